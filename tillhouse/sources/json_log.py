@@ -1,0 +1,60 @@
+"""Small JSON documents, such as the run manifest, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote the same document first."""
+
+
+class JsonLog:
+    """A JSON document kept as numbered files in a folder, of which the highest is current.
+
+    A file gets its number only once it is complete, so a reader never sees part of one, and the
+    earlier files are the document's history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(folder).getFileSystem(settings)
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The current number and document; 0 and an empty document if there is none yet."""
+        sorted_files = self._files.globStatus(self._path(f"{self.folder}/[0-9]*.json"))
+        if not sorted_files:
+            return 0, {}
+        path = sorted_files[len(sorted_files) - 1].getPath()
+        stream = self._files.open(path)
+        try:
+            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def read(self) -> dict[str, Any]:
+        """The current document."""
+        return self.latest()[1]
+
+    def write(self, number: int, document: dict[str, Any]) -> None:
+        """Add `document` under `number`, unless another writer has taken that number."""
+        draft = self._path(f"{self.folder}/draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        finally:
+            stream.close()
+        target = self._path(f"{self.folder}/{number:010d}.json")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise ConcurrentWriteError(f"{target} was written by another job; run this one again.")
+
+    def update(self, **fields: Any) -> None:
+        """Set some fields and keep the others, creating the document if it is absent."""
+        number, document = self.latest()
+        self.write(number + 1, {**document, **fields})

@@ -17,7 +17,7 @@ def month_name(day: Column | str) -> Column:
 
 
 def month_number(day: Column | str) -> Column:
-    """Months counted from year 0: cheaper to group by than a label, and months can be subtracted."""
+    """Months counted from year 0: cheaper to group by than labels, and they can be subtracted."""
     return F.year(day) * 12 + F.month(day) - 1
 
 

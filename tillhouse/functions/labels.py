@@ -14,7 +14,7 @@ THOUSAND = 1_000
 
 
 def short_rupees(amount: Column) -> Column:
-    """Money in its largest unit: '₹50.06 Cr', '₹2.5L', '₹12.3K' or '₹999'. Missing money is '₹0'."""
+    """Money in its largest unit: '₹50.06 Cr', '₹2.5L', '₹12.3K' or '₹999'. A null is '₹0'."""
     value = F.coalesce(F.nanvl(amount.cast("double"), F.lit(0.0)), F.lit(0.0))
 
     def in_units(unit: int, places: int, suffix: str) -> Column:

@@ -25,6 +25,11 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sums of columns under their own names, to add up figures that are already totals."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def rounded_mean(column: str) -> Column:
     """The mean of a column as the reports show it."""
     return F.round(F.avg(column), 2)

@@ -51,12 +51,11 @@ def _learn_centres(points: DataFrame, clusters: int, restarts: int, seed: int) -
     cells = _weighted_cells(points, [F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
     if cells.count() < clusters * MIN_CELLS_PER_CLUSTER:
         cells = _weighted_cells(points, AXES)
-        if cells.isEmpty():
-            return [[0.0] * len(AXES)]
-    learners = [
-        KMeans(k=clusters, weightCol="weight", tol=0.01, maxIter=40, seed=seed + restart)
-        for restart in range(restarts)
-    ]
+        if cells.count() <= clusters:
+            return [row.features.tolist() for row in cells.collect()] or [[0.0] * len(AXES)]
+    # Cells drawn at random are already spread over the space, as their weight plays no part.
+    settings = {"k": clusters, "weightCol": "weight", "initMode": "random", "tol": 0.02}
+    learners = [KMeans(**settings, maxIter=40, seed=seed + start) for start in range(restarts)]
     models = concurrently(points.sparkSession, *(partial(each.fit, cells) for each in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -78,22 +78,30 @@ def daily_forecast(orders: DataFrame, days: int = 28, hold_out: bool = True) ->
     from the earlier ones, so that `actual_revenue` shows how good the forecast is.
     """
     sales = checkpoint(
-        orders.groupBy("category", "order_date").agg(measures.total_orders(), measures.total_revenue())
+        orders.groupBy("category", "order_date").agg(
+            measures.total_orders(), measures.total_revenue()
+        )
     )
     start = F.date_add(sales.agg(F.max("order_date")).scalar(), 1 - days if hold_out else 1)
     sales = sales.withColumn("day", F.datediff("order_date", start))
     day, revenue = F.col("day"), F.col("total_revenue")
 
     # At most a year of daily counts.
-    volume = dict(sales.where(day.between(-VOLUME_DAYS, -1)).groupBy(day).sum("total_orders").collect())
+    volume = dict(
+        sales.where(day.between(-VOLUME_DAYS, -1)).groupBy(day).sum("total_orders").collect()
+    )
     history = np.array([volume.get(past, 0) for past in range(min(volume, default=0), 0)], float)
     expected = F.lit([float(count) for count in _project_volume(history, days)])
     recent_orders = max(float(history[-MIX_DAYS:].sum()), 1.0)
 
     categories = sales.groupBy("category").agg(
         F.min(day).alias("first_day"),
-        (measures.sum_where(day.between(-MIX_DAYS, -1), revenue) / recent_orders).alias("per_order"),
-        F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct(day, revenue)))).alias("actual"),
+        (
+            measures.sum_where(day.between(-MIX_DAYS, -1), revenue) / recent_orders
+        ).alias("per_order"),
+        F.map_from_entries(
+            F.collect_list(F.when(day >= 0, F.struct(day, revenue)))
+        ).alias("actual"),
     )
     return (
         categories.where(F.col("first_day") < 0)
@@ -102,6 +110,8 @@ def daily_forecast(orders: DataFrame, days: int = 28, hold_out: bool = True) ->
             "category",
             F.date_add(start, day).alias("forecast_date"),
             F.coalesce(F.try_element_at("actual", day), F.lit(0)).alias("actual_revenue"),
-            (F.greatest("per_order", F.lit(0.0)) * F.col("expected_orders")).alias("predicted_revenue"),
+            (
+                F.greatest("per_order", F.lit(0.0)) * F.col("expected_orders")
+            ).alias("predicted_revenue"),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector
@@ -29,26 +29,27 @@ def with_hashed_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return hasher.transform(rows)
 
 
-def fit_linear_predictor(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, family: str
-) -> Column:
-    """Fit a generalised linear model, and return its linear predictor as an expression.
+def weighted_cells(
+    rows: DataFrame, features: Sequence[Column], outcome: Column, exposure: Column
+) -> DataFrame:
+    """Rows with alike features as one, whose `label` is its outcome per unit of exposure."""
+    cells = rows.groupBy(*(F.floor(value / CELL_WIDTH) for value in features)).agg(
+        array_to_vector(F.array(*map(F.avg, features))).alias("features"),
+        (F.sum(outcome) / F.sum(exposure)).alias("label"),
+        F.sum(exposure).alias("weight"),
+    )
+    return checkpoint(cells.select("features", "label", "weight"))
+
 
-    The expression works on any rows that have the features' input columns. Without training rows
-    it is 0.
+def fit_linear_predictor(cells: DataFrame, features: Sequence[Column], family: str) -> Column:
+    """Fit a generalised linear model to `weighted_cells`, and return its linear predictor.
+
+    The predictor is a plain expression of the features. Without training rows it is 0.
     """
-    cells = checkpoint(
-        rows.groupBy(*(F.floor(value / CELL_WIDTH) for value in features.values()))
-        .agg(
-            array_to_vector(F.array(*map(F.avg, features.values()))).alias("features"),
-            F.avg(label).alias("label"),
-            F.count("*").alias("weight"),
-        )
-        .select("features", "label", "weight")
-    )
     if cells.isEmpty():
         return F.lit(0.0)
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3)
-    model = learner.fit(cells)
-    terms = (value * float(weight) for value, weight in zip(features.values(), model.coefficients))
+    model = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=1e-3, tol=1e-3
+    ).fit(cells)
+    terms = (value * float(weight) for value, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

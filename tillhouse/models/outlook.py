@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_where
-from tillhouse.models.fitting import fit_linear_predictor
+from tillhouse.models.fitting import fit_linear_predictor, weighted_cells
 from tillhouse.operators.customers import without_guests
 from tillhouse.session import checkpoint
 
@@ -21,8 +21,9 @@ from tillhouse.session import checkpoint
 HALF_LIFE_DAYS = 120
 # A customer's mean order value is blended with the shop's as if by this many more orders.
 PRIOR_ORDERS = 4
-# Log odds and log rates are kept within this distance of 0, however unusual a customer is.
-PREDICTOR_LIMIT = 20.0
+# No kind of customer is expected to speed up by more than this factor, so a single account that
+# turns into a reseller cannot derail the fit.
+MAX_SPEED_UP = 20.0
 
 
 def _as_of(day: date, horizon_days: int) -> Column:
@@ -57,24 +58,23 @@ def _training_and_present(
     return training, present
 
 
-def _fit(training: DataFrame, label: Column, family: str) -> Column:
-    features = {
-        "recency": F.log1p(F.col("recency_days") / 30),
-        "tenure": F.log1p(F.col("tenure_days") / 30),
-        "frequency": F.log("frequency"),
-        "pace": F.log(F.col("recent_orders") + 0.1),
-        # Lets the effect of pace level off, so that resellers do not bend the fit for the rest.
-        "thin_history": 1 / (F.col("recent_orders") + 1),
-    }
-    predictor = fit_linear_predictor(training, features, label, family)
-    return F.least(F.greatest(predictor, F.lit(-PREDICTOR_LIMIT)), F.lit(PREDICTOR_LIMIT))
+def _features() -> list[Column]:
+    # The counts enter as reciprocals, which level off: a reseller is no outlier among them.
+    return [
+        F.log1p(F.col("recency_days") / 30),
+        F.log1p(F.col("tenure_days") / 30),
+        2 / F.sqrt("frequency"),
+        2 / F.sqrt(F.col("recent_orders") + 0.5),
+        F.log((F.col("recent_orders") + 0.1) / F.col("frequency")),
+    ]
 
 
 def repeat_purchase(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Each known customer's chance of ordering in the horizon, by logistic regression."""
     training, present = _training_and_present(orders, cutoff, horizon_days)
     bought_again = (F.col("actual_orders") > 0).cast("int")
-    log_odds = _fit(training, bought_again, "binomial")
+    cells = weighted_cells(training, _features(), bought_again, exposure=F.lit(1))
+    log_odds = fit_linear_predictor(cells, _features(), "binomial")
     return present.select(
         "customer_id",
         "recency_days",
@@ -85,9 +85,13 @@ def repeat_purchase(orders: DataFrame, cutoff: date, horizon_days: int = 90) ->
 
 
 def customer_value(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
-    """Each known customer's expected spend: orders by Poisson regression, times order value."""
+    """Each known customer's expected spend: their orders, by Poisson regression, times value."""
     training, present = _training_and_present(orders, cutoff, horizon_days)
-    expected_orders = F.exp(_fit(training, F.col("actual_orders"), "poisson"))
+    pace = F.col("recent_orders") + 0.1
+    cells = weighted_cells(training, _features(), F.col("actual_orders"), exposure=pace)
+    limited = cells.withColumn("label", F.least("label", F.lit(MAX_SPEED_UP)))
+    change = F.exp(fit_linear_predictor(limited, _features(), "poisson"))
+    expected_orders = pace * F.least(change, F.lit(MAX_SPEED_UP))
     shop_value = present.agg(F.try_divide(F.sum("past_spend"), F.sum("frequency"))).scalar()
     order_value = (F.col("past_spend") + PRIOR_ORDERS * shop_value) / (
         F.col("frequency") + PRIOR_ORDERS

@@ -14,122 +14,151 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import HotKeys, join_lookup
 from tillhouse.operators.ranking import with_running_totals
-from tillhouse.session import materialize
+from tillhouse.session import concurrently, materialize
 
 # How much of a score comes from the customer's own families, the rest being popularity.
-OWN_TASTE = 0.5
+OWN_TASTE = 0.2
 # A customer with more products than this has them linked in several chains, side by side.
 CHAIN_LENGTH = 10_000
-# Positions on a shelf are kept as bits, this many to a block.
+LINKS_PER_PURCHASE = 3
+# Places on a shelf are kept as bits, this many to a block. A larger family counts as several.
 BLOCK = 64
 
-_SHELF = ("is_family", "family")
+_BLOCK_KEY = ("is_family", "family", "block")
 
 
-def product_families(purchases: DataFrame) -> DataFrame:
-    """Each product with its `buyers` and `family`, from distinct customer and product pairs.
+def _co_purchases(purchases: DataFrame) -> DataFrame:
+    """How often each `product_id` is linked to each `partner`, for pairs linked more than once.
 
-    Each customer's products are shuffled into a chain, which links every purchase to the next. A
-    product's partner is the one it is linked to most in excess of chance, and its family is named
-    after the more popular of the two.
+    Each customer's products are shuffled into a chain, and every purchase is linked to the next
+    few. All purchases take part, and the links grow in step with them, not with their square.
     """
     product = F.col("product_id")
-    popularity = materialize(purchases.groupBy(product).agg(F.count("*").alias("buyers")))
-    chains = purchases.groupBy("customer_id").agg(F.ceil(F.count("*") / CHAIN_LENGTH).alias("chains"))
-    long_chains = materialize(chains.where(F.col("chains") > 1))
+    chains = F.ceil(F.count("*") / CHAIN_LENGTH).alias("chains")
+    heavy_buyers = materialize(purchases.groupBy("customer_id").agg(chains).where("chains > 1"))
     chain = Window.partitionBy(
         "customer_id", F.pmod(F.xxhash64(product), F.coalesce("chains", F.lit(1)))
     ).orderBy(F.xxhash64("customer_id", product), product)
-    links = (
-        join_lookup(purchases, long_chains, ["customer_id"])
-        .select(product, F.lead(product).over(chain).alias("partner"))
+    following = [F.lead(product, step).over(chain) for step in range(1, LINKS_PER_PURCHASE + 1)]
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "partner")
+    return (
+        join_lookup(purchases, heavy_buyers, ["customer_id"])
+        .select(product, F.array(*following).alias("partners"))
+        .select(product, F.explode("partners").alias("partner"))
         .dropna()
-        .groupBy(F.least(product, "partner").alias("low"), F.greatest(product, "partner").alias("high"))
+        .groupBy(
+            F.least(product, "partner").alias("low"), F.greatest(product, "partner").alias("high")
+        )
         .count()
-        # A single link is no evidence of anything.
         .where(F.col("count") > 1)
+        .select("count", both_ways)
     )
-    both_ways = materialize(
-        links.select("count", F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "partner"))
-    )
-    rated = join_lookup(
-        join_lookup(both_ways, popularity, ["product_id"]),
-        popularity.toDF("partner", "partner_buyers"),
-        ["partner"],
+
+
+def product_families(purchases: DataFrame) -> DataFrame:
+    """Each product with its `buyers`, their share (`popularity`) and its `family`.
+
+    A product's closest partner is the one it is linked to most in excess of chance. Its family is
+    named after the more popular of the two. `purchases` are distinct customer and product pairs.
+    """
+    product, buyers = F.col("product_id"), F.count("*")
+    share = buyers / purchases.agg(F.count("*")).scalar()
+    counted = purchases.groupBy(product).agg(buyers.alias("buyers"), share.alias("popularity"))
+    products, links = concurrently(
+        purchases.sparkSession,
+        lambda: materialize(counted),
+        lambda: materialize(_co_purchases(purchases)),
     )
-    share = F.col("partner_buyers") / popularity.agg(F.sum("buyers")).scalar()
-    excess = F.col("count") - 2 * F.col("buyers") * share
+    partners = products.toDF("partner", "partner_buyers", "partner_popularity")
+    by_chance = 2 * LINKS_PER_PURCHASE * F.col("buyers") * F.col("partner_popularity")
+    excess = F.col("count") - by_chance
     leads = F.array("buyers", product) > F.array("partner_buyers", "partner")
     head = F.when(leads, product).otherwise(F.col("partner"))
     families = (
-        rated.where(excess > 0)
+        join_lookup(join_lookup(links, products, ["product_id"]), partners, ["partner"])
+        .where(excess > 0)
         .groupBy(product)
         .agg(F.max_by(head, F.struct(excess, "partner")).alias("family"))
     )
-    return popularity.join(families, "product_id", "left").withColumn(
+    return products.join(families, "product_id", "left").withColumn(
         "family", F.coalesce("family", product)
     )
 
 
 def _shelves(families: DataFrame) -> DataFrame:
-    """Every product on its family's shelf and on the catalogue's, with `position` and `share`."""
+    """Every product on its family's shelf and on the catalogue's, with its `block` and `bit`."""
     placed = families.select(
         "product_id",
         "buyers",
+        "popularity",
         F.lit(1).alias("products"),
         F.explode(F.array(F.lit(True), F.lit(False))).alias("is_family"),
         "family",
     ).withColumn("family", F.when(F.col("is_family"), F.col("family")).otherwise(0))
     ranked = with_running_totals(
-        placed, [F.desc("buyers"), F.asc("product_id")], ["products", "buyers"], _SHELF
+        placed, [F.desc("buyers"), F.asc("product_id")], ["products", "buyers"], _BLOCK_KEY[:2]
     )
+    position = F.col("products_running") - 1
     return materialize(
         ranked.select(
-            *_SHELF,
             "product_id",
-            "buyers",
-            (F.col("products_running") - 1).alias("position"),
-            F.col("products_total").alias("shelf_size"),
-            (F.col("buyers") / F.col("buyers_total")).alias("share"),
+            *_BLOCK_KEY[:2],
+            F.floor(position / BLOCK).alias("block"),
+            (position % BLOCK).cast("int").alias("bit"),
+            (F.col("buyers") / F.col("buyers_total")).alias("shelf_share"),
+            "popularity",
         )
     )
 
 
-def _first_unbought(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """At least the first `count` free positions on each shelf that a customer has bought from.
+def _bought_blocks(purchases: DataFrame, shelves: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Each block that a customer has bought from, with a mask of what they have `bought`."""
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    places = shelves.select("product_id", *_BLOCK_KEY, mask.alias("mask"))
+    return (
+        join_lookup(purchases, places, ["product_id"], "inner", hot_keys)
+        .groupBy("customer_id", *_BLOCK_KEY)
+        .agg(F.bit_or("mask").alias("bought"))
+    )
+
+
+def _front_blocks(bought_blocks: DataFrame, count: int) -> DataFrame:
+    """The catalogue's blocks that can hold a customer's first `count` products not yet bought.
 
-    Blocks are looked at from the first on, and only as long as those before lack that many free
-    positions. A reseller who has bought most of the catalogue is thus many small rows.
+    Those are the first block, and any that follows one with fewer free places than that. A
+    reseller who has bought most of the catalogue is thus many small rows, not one large one.
     """
-    position, block, taken = F.col("position"), F.col("block"), F.bit_count("bought")
-    visit = ("customer_id", *_SHELF, "shelf_size")
-    locations = shelves.select("product_id", *visit[1:], position)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % BLOCK).cast("int"))
-    blocks = (
-        join_lookup(purchases, locations, ["product_id"], "inner")
-        .groupBy(*visit, F.floor(position / BLOCK).alias("block"))
-        .agg(F.bit_or(bit).alias("bought"))
-    )
-    nothing = F.lit(0).cast("long")
-    next_needed = F.when(taken > BLOCK - count, block + 1).otherwise(0)
+    block, nothing = F.col("block"), F.lit(0).cast("long")
+    overflow = F.when(F.bit_count("bought") > BLOCK - count, block + 1).otherwise(nothing)
     notes = F.array(
         F.struct(block, "bought", F.lit(False).alias("needed")),
         F.struct(nothing.alias("block"), nothing.alias("bought"), F.lit(True).alias("needed")),
-        F.struct(next_needed.alias("block"), nothing.alias("bought"), F.lit(True).alias("needed")),
+        F.struct(overflow.alias("block"), nothing.alias("bought"), F.lit(True).alias("needed")),
     )
-    open_blocks = (
-        blocks.select(*visit, F.inline(notes))
-        .groupBy(*visit, block)
+    return (
+        bought_blocks.select("customer_id", *_BLOCK_KEY[:2], F.inline(notes))
+        .groupBy("customer_id", *_BLOCK_KEY)
         .agg(F.bit_or("bought").alias("bought"), F.bool_or("needed").alias("needed"))
-        .where(F.col("needed") & (block * BLOCK < F.col("shelf_size")))
+        .where("needed")
+        .drop("needed")
     )
-    reach = F.least(taken + count, F.lit(BLOCK), F.col("shelf_size") - block * BLOCK).cast("int")
+
+
+def _scored_offers(blocks: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """From each of a customer's blocks, at least the first `count` products not yet bought."""
+    offer = F.struct("bit", "product_id", "shelf_share", "popularity")
+    contents = shelves.groupBy(*_BLOCK_KEY).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    taken = F.bit_count("bought")
+    # Belief in a family grows with each purchase from it: 1/5 after one, 1/2 after two.
+    belief = F.when(F.col("is_family"), taken**2 / (taken**2 + 4)).otherwise(0.0)
+    score = OWN_TASTE * belief * F.col("shelf_share") + (1 - OWN_TASTE) * F.col("popularity")
     return (
-        open_blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), reach - 1)))
+        join_lookup(blocks, materialize(contents), _BLOCK_KEY, "inner")
+        .select("*", F.inline(F.slice("offers", 1, taken + count)))
         .where(F.getbit("bought", "bit") == 0)
-        .select("customer_id", *_SHELF, (block * BLOCK + F.col("bit")).alias("position"))
+        .select("customer_id", "product_id", score.alias("score"))
     )
 
 
@@ -138,22 +167,25 @@ def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
     if not 1 <= count <= BLOCK:
         raise ValueError(f"Between 1 and {BLOCK} products can be recommended.")
     purchases = materialize(orders.select("customer_id", "product_id").dropna().distinct())
-    shelves = _shelves(product_families(purchases))
+    shelves, best_sellers = _shelves(product_families(purchases)), HotKeys(
+        purchases, ["product_id"]
+    )
+    own, catalogue = (
+        _bought_blocks(purchases, shelves.where(F.col("is_family") == kind), best_sellers)
+        for kind in (True, False)
+    )
+    blocks = materialize(own.unionByName(_front_blocks(catalogue, count)))
 
-    in_families = shelves.where("is_family").select("product_id", *_SHELF)
-    tastes = join_lookup(purchases, in_families, ["product_id"]).groupBy("customer_id", *_SHELF).count()
-    candidates = materialize(
-        _first_unbought(purchases, shelves, count).join(tastes, ["customer_id", *_SHELF], "left")
+    rank = F.row_number().over(
+        Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     )
-    # Belief in a family grows with each purchase from it: 1/3 after one, 1/2 after two.
-    belief = F.coalesce(F.col("count") / (F.col("count") + 2), F.lit(0.0))
-    popularity = F.col("buyers") / purchases.agg(F.count("*")).scalar()
-    score = OWN_TASTE * belief * F.col("share") + (1 - OWN_TASTE) * popularity
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # A product is offered at most twice. Spark applies the first rank filter before the shuffle.
     return (
-        join_lookup(candidates, shelves, [*_SHELF, "position"], "inner")
+        _scored_offers(blocks, shelves, count)
+        .withColumn("rec_rank", rank)
+        .where(F.col("rec_rank") <= 2 * count)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .select("customer_id", F.row_number().over(best_first).alias("rec_rank"), "product_id", "score")
+        .agg(F.max("score").alias("score"))
+        .select("customer_id", rank.alias("rec_rank"), "product_id", "score")
         .where(F.col("rec_rank") <= count)
     )

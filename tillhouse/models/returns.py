@@ -16,7 +16,7 @@ from tillhouse.session import checkpoint, constant_rows
 
 INPUTS = ("category", "payment_method", "tier", "delivery_band", "discount_band")
 
-# The ridge penalty as a prior: a value's effect on the log odds is expected to be about 1 / sqrt of this.
+# The ridge penalty, as one over the variance expected of a value's effect on the log odds.
 PRIOR_PRECISION = 8.0
 LEAST_PROBABILITY = 1e-6
 
@@ -38,7 +38,9 @@ def settled_orders(orders: DataFrame) -> DataFrame:
 def fit_return_model(settled: DataFrame) -> LogisticRegressionModel:
     """A logistic regression of returns on category, payment, tier, delivery time and discount."""
     # One made-up order of each outcome keeps the fit defined when an outcome has never occurred.
-    prior = constant_rows(settled.sparkSession, [(0, 1), (1, 1)], record(is_returned=INT, count=LONG))
+    prior = constant_rows(
+        settled.sparkSession, [(0, 1), (1, 1)], record(is_returned=INT, count=LONG)
+    )
     counts = _with_inputs(settled).groupBy(*INPUTS, "is_returned").count()
     cells = checkpoint(
         with_hashed_features(counts.unionByName(prior, allowMissingColumns=True), INPUTS)

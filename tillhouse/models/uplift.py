@@ -21,8 +21,8 @@ from tillhouse.session import checkpoint, constant_rows
 PROFILE = ("age_group", "category", "payment_method", "tier", "traffic_source")
 
 # Ridge strength: a segment's own effect is half believed once it has this much weight, which is
-# about 5,000 orders. That suits effects of a few percent on order values that vary severalfold.
-PRIOR_WEIGHT = 1_250.0
+# about 10,000 orders. That suits effects of a few percent on order values that vary severalfold.
+PRIOR_WEIGHT = 2_500.0
 
 
 def _contrasts(orders: DataFrame, profile: Sequence[str]) -> DataFrame:
@@ -51,7 +51,9 @@ def fit_uplift_model(orders: DataFrame, profile: Sequence[str] = PROFILE) -> Lin
     Comparing the arms within each kind of order cancels what that kind is worth anyway.
     """
     # A faint prior of no effect keeps the fit defined even if no kind of order has both arms.
-    prior = constant_rows(orders.sparkSession, [(-1, 1e-6), (1, 1e-6)], record(label=DOUBLE, weight=DOUBLE))
+    prior = constant_rows(
+        orders.sparkSession, [(-1, 1e-6), (1, 1e-6)], record(label=DOUBLE, weight=DOUBLE)
+    )
     contrasts = _contrasts(orders, profile).where(F.col("weight") > 0)
     cells = checkpoint(
         with_hashed_features(contrasts.unionByName(prior, allowMissingColumns=True), profile)
@@ -60,7 +62,9 @@ def fit_uplift_model(orders: DataFrame, profile: Sequence[str] = PROFILE) -> Lin
     spread = F.sqrt(_weighted_mean(label**2, "weight") - _weighted_mean(label, "weight") ** 2)
     # Spark states the penalty per unit of weight, and divides it by the spread of the label.
     penalty = cells.agg(PRIOR_WEIGHT * spread / F.sum("weight")).first()[0]
-    learner = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=30)
+    learner = LinearRegression(
+        weightCol="weight", regParam=penalty, standardization=False, maxIter=30
+    )
     return learner.fit(cells)
 
 
@@ -82,11 +86,15 @@ def uplift_by_segment(
     """
     is_past = F.col("order_date") < cutoff
     model = fit_uplift_model(orders.where(is_past), profile)
-    later = checkpoint(with_predicted_uplift(_contrasts(orders.where(~is_past), profile), model, profile))
+    later = checkpoint(
+        with_predicted_uplift(_contrasts(orders.where(~is_past), profile), model, profile)
+    )
     predicted = F.col("predicted_uplift_pct")
     overall = later.agg(F.greatest(_weighted_mean(predicted, "orders"), F.lit(0.0))).scalar()
     return (
-        later.unpivot(["orders", "label", "weight", predicted], list(profile), "dimension", "segment")
+        later.unpivot(
+            ["orders", "label", "weight", predicted], list(profile), "dimension", "segment"
+        )
         .dropna(subset=["segment"])
         .groupBy("dimension", "segment")
         .agg(

@@ -121,7 +121,9 @@ def frequent_cart_sets(pages: DataFrame, min_carts: int = 5, one_in: int = 10_00
     )
     cart_count = carts.select("id").distinct().count()
     threshold = max(min_carts, math.ceil(cart_count / one_in))
-    frequent = materialize(contents.groupBy("product_id").count().where(F.col("count") >= threshold))
+    frequent = materialize(
+        contents.groupBy("product_id").count().where(F.col("count") >= threshold)
+    )
     # Only frequent products are gathered per cart. There are at most `one_in` times the mean
     # cart size of them, however many carts there are and however large one of them is.
     baskets = checkpoint(

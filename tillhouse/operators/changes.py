@@ -55,7 +55,9 @@ def amend_orders(fact: DataFrame, changes: DataFrame) -> DataFrame:
         "order_id",
         F.struct(*AMENDABLE_COLUMNS, F.current_timestamp().alias("loaded_at")).alias("update"),
     )
-    values = {name: F.coalesce(f"update.{name}", name) for name in (*AMENDABLE_COLUMNS, "loaded_at")}
+    values = {
+        name: F.coalesce(f"update.{name}", name) for name in (*AMENDABLE_COLUMNS, "loaded_at")
+    }
     amended = fact.join(updates, "order_id", "left").withColumns(values)
     return flag_returns(amended).select(fact.columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,22 +30,11 @@ def purchase_history(orders: DataFrame) -> DataFrame:
     )
 
 
-def combine_profiles(profiles: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """Fold profiles of disjoint sets of orders into one per customer.
-
-    The result does not depend on how the orders were divided, which is what lets a stored
-    dimension take in a new batch.
-    """
-    sources = {name: f"{name}_order_id" for name in CUSTOMER_ATTRIBUTES}
-    return profiles.groupBy("customer_id").agg(
-        *(F.min_by(name, source).alias(name) for name, source in sources.items()),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-        F.sum("total_orders").alias("total_orders"),
-        F.sum("total_spend").cast("double").alias("total_spend"),
-        *(F.min(source).alias(source) for source in sources.values()),
-        *more_aggregates,
-    )
+def _first_attribute(name: str, order_id: str) -> list[Column]:
+    """An attribute's non-null value with the lowest order id, and that id."""
+    dated = F.struct(F.col(order_id).alias("order_id"), name)
+    first = F.min(F.when(F.col(name).isNotNull(), dated))
+    return [first[name].alias(name), first["order_id"].alias(f"{name}_order_id")]
 
 
 def customer_profiles(orders: DataFrame) -> DataFrame:
@@ -51,19 +42,30 @@ def customer_profiles(orders: DataFrame) -> DataFrame:
 
     Each attribute is the customer's first non-null value in booking order, that is by `order_id`.
     """
-    single_orders = without_guests(orders).withColumns(
-        {
-            "first_order_date": F.col("order_date"),
-            "last_order_date": F.col("order_date"),
-            "total_orders": F.lit(1),
-            "total_spend": F.col("amount"),
-            **{
-                f"{name}_order_id": F.when(F.col(name).isNotNull(), F.col("order_id"))
-                for name in CUSTOMER_ATTRIBUTES
-            },
-        }
+    attributes = (_first_attribute(name, "order_id") for name in CUSTOMER_ATTRIBUTES)
+    return (
+        without_guests(orders)
+        .groupBy("customer_id")
+        .agg(
+            *chain.from_iterable(attributes),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            measures.total_orders(),
+            F.sum("amount").cast("double").alias("total_spend"),
+        )
+    )
+
+
+def combine_profiles(profiles: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Fold profiles of disjoint sets of orders into the profiles of all those orders together."""
+    attributes = (_first_attribute(name, f"{name}_order_id") for name in CUSTOMER_ATTRIBUTES)
+    return profiles.groupBy("customer_id").agg(
+        *chain.from_iterable(attributes),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        *measures.sums("total_orders", "total_spend"),
+        *more_aggregates,
     )
-    return combine_profiles(single_orders)
 
 
 def revenue_rank(orders: DataFrame) -> DataFrame:
@@ -103,7 +105,10 @@ def rolling_active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
 
     def change(on: Column, buyers: Column, lapsed: Column, revenue: Column) -> Column:
         return F.struct(
-            on.alias("day"), buyers.alias("buyers"), lapsed.alias("lapsed"), revenue.alias("revenue")
+            on.alias("day"),
+            buyers.alias("buyers"),
+            lapsed.alias("lapsed"),
+            revenue.alias("revenue"),
         )
 
     start = change(day, F.col("buyers"), F.lit(0), F.col("revenue"))
@@ -111,7 +116,7 @@ def rolling_active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
     changes = (
         spells.select(F.inline(F.array(start, end)))
         .groupBy("day")
-        .agg(*(F.sum(name).alias(name) for name in ("buyers", "lapsed", "revenue")))
+        .agg(*measures.sums("buyers", "lapsed", "revenue"))
     )
 
     # From here on there is one row per calendar day.
@@ -135,5 +140,7 @@ def rolling_active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
         of_the_day("buyers").alias("daily_customers"),
         of_the_day("revenue").alias("daily_revenue"),
         F.sum(of_the_day("buyers") - of_the_day("lapsed")).over(so_far).alias(f"customers_{days}d"),
-        F.sum(of_the_day("revenue")).over(so_far.rowsBetween(1 - days, 0)).alias(f"revenue_{days}d"),
+        F.sum(of_the_day("revenue")).over(
+            so_far.rowsBetween(1 - days, 0)
+        ).alias(f"revenue_{days}d"),
     )

@@ -134,7 +134,9 @@ def bootstrap_lift(
         .groupBy("shard")
         .applyInPandas(lambda shard: draw(shard), kernels.RESAMPLE_SCHEMA)
         .groupBy("metric", "resample")
-        .agg(*(F.sum(F.col(name).cast("decimal(38,9)")).cast("double").alias(name) for name in sums))
+        .agg(
+            *(F.sum(F.col(name).cast("decimal(38,9)")).cast("double").alias(name) for name in sums)
+        )
     )
     ratio = F.try_divide(F.try_divide("sum_b", "n_b"), F.try_divide("sum_a", "n_a"))
     lift, is_observed = 100 * (ratio - 1), F.col("resample") == 0

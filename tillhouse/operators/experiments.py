@@ -185,7 +185,9 @@ def with_welch_test(summary: DataFrame) -> DataFrame:
     )
     return summary.withColumns(
         {"t_statistic": welch_statistic(), "degrees_of_freedom": degrees}
-    ).withColumn("p_value_ttest", student_p_value(F.col("t_statistic"), F.col("degrees_of_freedom")))
+    ).withColumn(
+        "p_value_ttest", student_p_value(F.col("t_statistic"), F.col("degrees_of_freedom"))
+    )
 
 
 def with_rank_test(distributions: DataFrame) -> DataFrame:
@@ -317,7 +319,8 @@ def ab_test_by_segment(
     as city or channel, whose number does not grow with the orders, and not ids.
     """
     segments = [
-        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment")) for name in dimensions
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment"))
+        for name in dimensions
     ]
     by_segment = orders.select("*", F.inline(F.array(*segments))).dropna(subset=["segment"])
     moments = arm_moments(by_segment, [metric], ["dimension", "segment"])

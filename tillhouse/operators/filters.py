@@ -73,16 +73,23 @@ def filter_orders(orders: DataFrame, selection: OrderFilter) -> DataFrame:
     return selection.apply(orders).orderBy(newest_first())
 
 
+def _newest(orders: DataFrame, count: int) -> DataFrame:
+    # The earliest date that matters is found from the date column alone. As a filter it then lets
+    # the scan of the other columns skip the files that hold only older orders.
+    dates = orders.select("order_date").orderBy(F.desc("order_date")).limit(count)
+    candidates = orders.where(F.col("order_date") >= dates.agg(F.min("order_date")).scalar())
+    return candidates.orderBy(newest_first()).limit(count)
+
+
 def recent_orders(orders: DataFrame, count: int = 20) -> DataFrame:
     """The newest orders, with the columns of the dashboard's order list."""
-    return orders.select(*RECENT_ORDER_COLUMNS).orderBy(newest_first()).limit(count)
+    return _newest(orders.select(*RECENT_ORDER_COLUMNS), count)
 
 
 def export_preview(orders: DataFrame, selection: OrderFilter, count: int = 50) -> DataFrame:
     """The first rows of an export, numbered, each with the size of the whole export."""
     matching = selection.apply(orders)
-    head = matching.orderBy(newest_first()).limit(count)
-    return head.select(
+    return _newest(matching, count).select(
         F.row_number().over(Window.orderBy(newest_first())).alias("row_no"),
         matching.agg(F.count("*")).scalar().alias("match_count"),
         "*",

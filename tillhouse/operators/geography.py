@@ -57,25 +57,33 @@ def geo_highlights(cities: DataFrame) -> DataFrame:
 
 
 def geo_rollup(orders: DataFrame) -> DataFrame:
-    """Orders, revenue, returns and exact buyers for the country, each zone, state and city."""
-    hierarchy = ("zone", "state", "city")
-    # A rollup copies its input once per level, so it starts from one row per place and buyer.
-    buyers = orders.groupBy(*hierarchy, "customer_id").agg(
-        measures.total_orders(), measures.total_revenue(), measures.total_returns()
-    )
-    level = (
-        F.when(F.grouping("zone") == 1, "total")
-        .when(F.grouping("state") == 1, "zone")
-        .when(F.grouping("city") == 1, "state")
-        .otherwise("city")
-    )
+    """Orders, revenue, returns and exact buyers for the country, each zone, state and city.
+
+    A distinct count in a rollup would shuffle every buyer once per level. Instead each buyer's few
+    places are sorted, and the first row within each area is marked, so the marks can be summed.
+    """
+    hierarchy, levels = ("zone", "state", "city"), ("total", "zone", "state", "city")
     totals = ("total_orders", "total_revenue", "total_returns")
+    places = Window.partitionBy("customer_id").orderBy(*hierarchy)
+    marks = {}
+    for depth, level in enumerate(levels):
+        area = F.struct("customer_id", *hierarchy[:depth])
+        is_first = F.col("customer_id").isNotNull() & ~area.eqNullSafe(F.lag(area).over(places))
+        marks[f"new_in_{level}"] = is_first.cast("int")
+    cities = (
+        orders.groupBy("customer_id", *hierarchy)
+        .agg(measures.total_orders(), measures.total_revenue(), measures.total_returns())
+        .withColumns(marks)
+        .groupBy(*hierarchy)
+        .agg(*measures.sums(*totals, *marks))
+    )
+    row_depth = sum(1 - F.grouping(name) for name in hierarchy)
     return (
-        buyers.rollup(*hierarchy)
+        cities.rollup(*hierarchy)
         .agg(
-            level.alias("geo_level"),
-            *(F.sum(name).alias(name) for name in totals),
-            measures.unique_customers(),
+            F.lit(list(levels))[row_depth].alias("geo_level"),
+            *measures.sums(*totals),
+            F.array(*map(F.sum, marks))[row_depth].alias("unique_customers"),
         )
         .select("geo_level", *hierarchy, *totals, "unique_customers")
     )

@@ -93,8 +93,10 @@ def join_lookup(
     return rows.join(lookup, columns, how).drop("_salt")
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on grouping keys, where null is a group like any other and matches itself."""
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on grouping keys, where null is a group too and matches itself."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +13,29 @@ from tillhouse.schemas import DATE, DOUBLE, INT, LONG, ORDER, TEXT
 from tillhouse.sources.formats import CSV_DIALECT
 
 # A quoted or a plain field. The quantifiers are possessive, so long fields cannot backtrack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ORDER) - 1}}}\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 
 # Casts alone would also take padded numbers, 'NaN', '1d' and dates such as '2024-4'.
 _SPELLINGS = {
-    INT: r"[+-]?\d+",
-    LONG: r"[+-]?\d+",
-    DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?",
+    INT: r"[+-]?\d++",
+    LONG: r"[+-]?\d++",
+    DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
     DATE: r"\d{4}-\d{2}-\d{2}",
 }
 
 
-def _read_as(text: Column, kind: DataType) -> Column:
+def _field_of(kind: DataType) -> str:
     if kind == TEXT:
-        return text
-    value = F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+        return _ANY_FIELD
+    return f'(?:{_SPELLINGS[kind]}|"(?:{_SPELLINGS[kind]})?"|)'
+
+
+def _is_record(kinds: Iterable[DataType]) -> Column:
+    return F.col("line").rlike(r"\A" + ",".join(map(_field_of, kinds)) + r"\z")
+
+
+def _cast(text: Column, kind: DataType) -> Column:
+    value = text.try_cast(kind)
     return F.when(F.abs(value) < math.inf, value) if kind == DOUBLE else value
 
 
@@ -35,18 +43,20 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with the order's typed columns and a `reason` if unreadable.
 
     The reason is 'malformed' for a line that is not one record of twenty fields, and 'bad_value'
-    when a number or date is not spelled as one. Empty fields are null; nothing is trimmed.
+    when a number or date is not one. Empty fields are null; nothing is trimmed.
     """
     as_text = ", ".join(f"`{name}` string" for name in ORDER.names)
-    split = lines.where(F.col("line_no") != 1).withColumn(
-        "_fields", F.from_csv("line", as_text, CSV_DIALECT)
-    )
-    text = F.col("_fields")
-    typed = split.withColumns({f.name: _read_as(text[f.name], f.dataType) for f in ORDER.fields})
-    unreadable = [
-        text[f.name].isNotNull() & F.col(f.name).isNull() for f in ORDER if f.dataType != TEXT
-    ]
-    reason = F.when(~F.col("line").rlike(_WHOLE_RECORD), "malformed").when(
-        F.greatest(*unreadable), "bad_value"
+    is_well_spelled = _is_record(field.dataType for field in ORDER)
+    fields = F.when(is_well_spelled, F.from_csv("line", as_text, CSV_DIALECT))
+    # Exploding the one value keeps later filters from being rewritten into parsers of their own.
+    split = lines.where(F.col("line_no") != 1).withColumn("_text", F.explode(F.array(fields)))
+
+    text = F.col("_text")
+    typed = split.withColumns({f.name: _cast(text[f.name], f.dataType) for f in ORDER})
+    out_of_range = [text[name].isNotNull() & F.col(name).isNull() for name in ORDER.names]
+    reason = (
+        F.when(text.isNotNull(), F.when(F.greatest(*out_of_range), "bad_value"))
+        .when(_is_record([TEXT] * len(ORDER)), "bad_value")
+        .otherwise("malformed")
     )
-    return typed.withColumn("reason", reason).drop("_fields")
+    return typed.withColumn("reason", reason).drop("_text")

@@ -93,7 +93,7 @@ def top_products(orders: DataFrame, count: int = 10) -> DataFrame:
         per_category.groupBy("product_name")
         .agg(
             measures.leader("category", F.col("total_orders")).alias("category"),
-            *(F.sum(name).alias(name) for name in totals),
+            *measures.sums(*totals),
         )
         .orderBy(F.desc("total_revenue"), F.asc_nulls_last("product_name"))
         .limit(count)

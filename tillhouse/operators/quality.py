@@ -90,7 +90,9 @@ def foreign_key_uses(rows: DataFrame, column: str, parent: DataFrame) -> DataFra
 
     Counting first leaves one row per value, so a hot key cannot skew the join.
     """
-    return rows.groupBy(column).count().join(parent.withColumn("known", F.lit(True)), column, "left")
+    return rows.groupBy(column).count().join(
+        parent.withColumn("known", F.lit(True)), column, "left"
+    )
 
 
 def orphan_count(column: str) -> Column:

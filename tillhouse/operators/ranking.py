@@ -1,57 +1,42 @@
-"""Exact ranks, running totals and quantiles over tables too large for one task.
+"""Exact ranks and running totals over tables too large for one task.
 
 A window without a partition sends every row to a single task. Here the rows are instead cut into
-consecutive *slices* of the ordering. Each slice is totalled, the few totals tell what precedes
+consecutive *slices* of the ordering. Each slice is totalled, those few totals tell what precedes
 every slice, and the window runs inside the slices, side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import percent
+from tillhouse.functions import measures
 from tillhouse.operators.joins import join_groups
-from tillhouse.session import checkpoint, materialize
+from tillhouse.session import checkpoint
 
 Ordering = Sequence[Column | str]
 
 
-def _slice(
-    rows: DataFrame, order: Ordering, amounts: Sequence[str], keys: Sequence[str]
+def _sums_in_other_slices(
+    sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
-    """Add each row's slice and, per amount, the sum before, through and over all slices."""
-    # Range bounds come from a sample, so the cut is stored: both of its uses must see the same.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    group = Window.partitionBy(*keys)
-    bounds = {}
-    for name in amounts:
-        through = F.sum(name).over(group.orderBy("_slice"))
-        bounds[f"_{name}_before"] = through - F.col(name)
-        bounds[f"_{name}_through"] = through
-        bounds[f"{name}_total"] = F.sum(name).over(group)
-    totals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = materialize(totals.withColumns(bounds).drop(*amounts))
-    return join_groups(sliced, offsets, [*keys, "_slice"])
-
+    """For groups that span several slices: each amount's sum before, and outside, each slice.
 
-def _accumulate(
-    sliced: DataFrame, order: Ordering, amounts: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    Only one group can straddle a cut, so there are fewer than two rows per slice.
+    """
+    group, sums = Window.partitionBy(*keys), {}
+    for name in amounts:
+        sums[f"_{name}_before"] = F.sum(name).over(group.orderBy("_slice")) - F.col(name)
+        sums[f"_{name}_outside"] = F.sum(name).over(group) - F.col(name)
+    return (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*measures.sums(*amounts))
+        .withColumns({**sums, "_slices": F.count("*").over(group)})
+        .where(F.col("_slices") > 1)
+        .select(*keys, "_slice", *sums)
     )
-    running = {
-        f"{name}_running": F.col(f"_{name}_before") + F.sum(name).over(so_far) for name in amounts
-    }
-    bounds = [f"_{name}_{end}" for name in amounts for end in ("before", "through")]
-    return sliced.withColumns(running).drop("_slice", *bounds)
 
 
 def with_running_totals(
@@ -62,63 +47,32 @@ def with_running_totals(
     The running total includes the row itself. Amounts must not be null, and `order` must tell all
     rows of a group apart: that is also what lets a run of equal values span several slices.
     """
-    return _accumulate(_slice(rows, order, amounts, keys), order, amounts, keys)
+    # Range bounds come from a sample, so the cut is stored: both of its uses must see the same.
+    sliced = checkpoint(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    is_cut = sliced.rdd.getNumPartitions() > 1
+    if is_cut:
+        carried = _sums_in_other_slices(sliced, amounts, keys)
+        sliced = join_groups(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
+
+    whole = Window.partitionBy(*keys, "_slice")
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = []
+    for name in amounts:
+        for kind, frame, others in (("running", so_far, "before"), ("total", whole, "outside")):
+            carry = F.coalesce(f"_{name}_{others}", F.lit(0)) if is_cut else 0
+            totals.append((F.sum(name).over(frame) + carry).alias(f"{name}_{kind}"))
+    return sliced.select(*rows.columns, *totals)
 
 
 def with_rank(rows: DataFrame, order: Ordering, name: str = "rank") -> DataFrame:
     """Number all rows from 1 in `order`, which should end in a unique column to break ties."""
     counted = with_running_totals(rows.withColumn("_rows", F.lit(1)), order, ["_rows"])
-    return counted.withColumnRenamed("_rows_running", name).drop("_rows", "_rows_total")
-
-
-def quantile_cuts(
-    rows: DataFrame, columns: Sequence[str], bins: int, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The values of `columns` at each group's sorted positions floor(k * (n - 1) / bins).
-
-    There is one row per `cut_no` k, from 0 (the minimum) to `bins` (the maximum). A value of the
-    group lies above the k-th linearly interpolated quantile exactly when it lies above cut k,
-    because no value falls between the two. So bins need no floating-point arithmetic.
-    """
-
-    def cuts_between(before: Column, through: Column) -> Column:
-        last = F.col("count_total") - 1
-        return F.filter(
-            F.sequence(F.lit(0), F.lit(bins)),
-            lambda k: (k * last >= before * bins) & (k * last < through * bins),
-        )
-
-    sliced = _slice(rows.groupBy(*keys, *columns).count(), columns, ["count"], keys)
-    # Only the few slices that hold a cut are sorted.
-    wanted = sliced.where(F.size(cuts_between(F.col("_count_before"), F.col("_count_through"))) > 0)
-    through = F.col("count_running")
-    return _accumulate(wanted, columns, ["count"], keys).select(
-        *keys, F.explode(cuts_between(through - F.col("count"), through)).alias("cut_no"), *columns
-    )
-
-
-def bin_number(is_above_edges: Iterable[Column]) -> Column:
-    """The bin of a value, from 1, given for each edge whether the value lies above it."""
-    return sum((is_above.cast("int") for is_above in is_above_edges), F.lit(1))
-
-
-def with_quantile_score(
-    rows: DataFrame, column: str, name: str = "score", bins: int = 5, reverse: bool = False
-) -> DataFrame:
-    """Score a column from 1 to `bins` by its exact quantiles; `reverse` scores low values highest.
-
-    Equal values share the lowest bin that fits, which may leave another bin empty. A null has no
-    score. `rows` is read twice, so checkpoint it first if it is costly.
-    """
-    if bins < 2:
-        raise ValueError("A quantile score needs at least two bins.")
-    value = F.col(column)
-    cuts = quantile_cuts(rows.where(value.isNotNull()), [column], bins)
-    edges = cuts.where(F.col("cut_no").between(1, bins - 1)).collect()
-    score = bin_number(value > F.lit(edge[column]) for edge in edges)
-    return rows.withColumn(name, F.when(value.isNotNull(), bins + 1 - score if reverse else score))
+    return counted.select(*rows.columns, F.col("_rows_running").alias(name))
 
 
 def with_share_of_total(rows: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:
     """Add each row's unrounded percent of the measure's total; null if the total is 0."""
-    return rows.withColumn(name, percent(F.col(measure), rows.agg(F.sum(measure)).scalar()))
+    total = rows.agg(F.sum(measure)).scalar()
+    return rows.withColumn(name, measures.percent(F.col(measure), total))

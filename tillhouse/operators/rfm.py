@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import measures
 from tillhouse.functions.rounding import round_exact, round_scaled
 from tillhouse.operators.customers import without_guests
-from tillhouse.operators.ranking import bin_number, quantile_cuts
+from tillhouse.operators.quantiles import Key, bin_number, quantile_cuts
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.session import checkpoint, concurrently, constant_rows
 
 BINS = 5
 SEGMENTS = ("Champions", "Loyal", "Potential Loyalist", "At Risk", "Need Attention", "Lost")
-SCORE_COLUMNS = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+
+Cuts = dict[str, list[Key]]
 
 
 def customer_activity(orders: DataFrame) -> DataFrame:
@@ -34,81 +33,51 @@ def customer_activity(orders: DataFrame) -> DataFrame:
     )
 
 
-def _staleness() -> Column:
-    """Recency less a constant: it sorts customers alike, but needs no latest date to be known."""
-    return -F.unix_date("last_order_date")
+def _measures() -> dict[str, list[Column]]:
+    """Each measure's sort key. Only frequency has its ties broken, so its bins are equally large.
 
+    Recency is measured up to a constant here, so that no latest date has to be known yet.
+    """
+    untied = F.lit(0).cast("long")
+    return {
+        "recency": [-F.unix_date("last_order_date"), untied],
+        "frequency": [F.col("frequency"), F.col("customer_id")],
+        "monetary": [F.col("monetary"), untied],
+    }
 
-@dataclass(frozen=True)
-class Quintiles:
-    """Where a customer base divides into fifths. Scoring against them needs no join or shuffle.
 
-    Each list holds four cuts, and a value scores one more for every cut strictly below it. A
-    frequency cut may name a customer id, which then divides the customers of that frequency.
-    """
+def exact_cuts(customers: DataFrame) -> Cuts:
+    """Each measure's minimum, four quintile edges and maximum."""
+    return quantile_cuts(customers, _measures(), BINS)
 
-    least_staleness: int
-    staleness: list[int]
-    frequency: list[tuple[int, int | None]]
-    monetary: list[int]
-
-    @classmethod
-    def exact(cls, customers: DataFrame) -> Quintiles:
-        """Exact quintiles. Frequency is divided by rank, so its five bins are equally large."""
-        orderings = {
-            "staleness": (_staleness(), F.lit(0)),
-            "frequency": (F.col("frequency"), F.col("customer_id")),
-            "monetary": (F.col("monetary"), F.lit(0)),
-        }
-        stacked = [
-            F.struct(F.lit(name).alias("measure"), value.alias("value"), tie.alias("tie"))
-            for name, (value, tie) in orderings.items()
-        ]
-        values = customers.select(F.inline(F.array(*stacked)))
-        cuts = defaultdict(list)
-        # Six cuts for each of three measures.
-        for cut in sorted(quantile_cuts(values, ["value", "tie"], BINS, ["measure"]).collect()):
-            cuts[cut.measure].append(cut)
-        return cls(
-            min((cut.value for cut in cuts["staleness"]), default=0),
-            [cut.value for cut in cuts["staleness"][1:-1]],
-            [(cut.value, cut.tie) for cut in cuts["frequency"][1:-1]],
-            [cut.value for cut in cuts["monetary"][1:-1]],
-        )
 
-    @classmethod
-    def approximate(cls, customers: DataFrame, accuracy: int = 2_000) -> Quintiles:
-        """Quintiles from one pass, off by at most 1 / `accuracy` of the customers.
-
-        Equal frequencies are not divided, so equal customers always get equal scores.
-        """
-        shares = [k / BINS for k in range(1, BINS)]
-        sketches = [
-            F.percentile_approx(value, shares, accuracy)
-            for value in (_staleness(), "frequency", "monetary")
-        ]
-        least, staleness, frequency, monetary = customers.agg(F.min(_staleness()), *sketches).first()
-        if least is None:
-            return cls(0, [], [], [])
-        return cls(least, staleness, [(cut, None) for cut in frequency], monetary)
-
-    def score(self, customers: DataFrame) -> DataFrame:
-        """Add `recency_days`, the three scores from 1 to 5 (the best) and their sum `rfm_score`."""
-        frequency = F.col("frequency")
-
-        def is_more_frequent(cut: int, customer_id: int | None) -> Column:
-            if customer_id is None:
-                return frequency > cut
-            return (frequency > cut) | ((frequency == cut) & (F.col("customer_id") > customer_id))
-
-        return customers.withColumns(
-            {
-                "recency_days": _staleness() - self.least_staleness + 1,
-                "r_score": BINS + 1 - bin_number(_staleness() > cut for cut in self.staleness),
-                "f_score": bin_number(is_more_frequent(*cut) for cut in self.frequency),
-                "m_score": bin_number(F.col("monetary") > cut for cut in self.monetary),
-            }
-        ).withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
+def approximate_cuts(customers: DataFrame, accuracy: int = 2_000) -> Cuts:
+    """Like `exact_cuts`, but from one pass, and off by at most 1 / `accuracy` of the customers.
+
+    Ties in frequency are not broken, so equal customers always get equal scores.
+    """
+    shares = [k / BINS for k in range(1, BINS + 1)]
+    sketches = [
+        F.array_prepend(F.percentile_approx(value, shares, accuracy), F.min(value)).alias(name)
+        for name, (value, _) in _measures().items()
+    ]
+    found = customers.agg(*sketches).first().asDict()
+    return {name: [(cut,) for cut in cuts or []] for name, cuts in found.items()}
+
+
+def with_scores(customers: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add `recency_days`, three scores from 1 to 5 (the best) and their sum, without a shuffle."""
+    keys = _measures()
+    bins = {name: bin_number(key, cuts[name][1:-1]) for name, key in keys.items()}
+    most_recent = cuts["recency"][0][0] if cuts["recency"] else 0
+    return customers.withColumns(
+        {
+            "recency_days": keys["recency"][0] - most_recent + 1,
+            "r_score": BINS + 1 - bins["recency"],
+            "f_score": bins["frequency"],
+            "m_score": bins["monetary"],
+        }
+    ).withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
 
 
 def with_segment(scores: DataFrame) -> DataFrame:
@@ -131,19 +100,24 @@ def rfm_scores(customers: DataFrame, approximate: bool = False) -> DataFrame:
     Recency counts from the day after the latest order of any of these customers.
     """
     customers = checkpoint(customers)
-    find_quintiles = Quintiles.approximate if approximate else Quintiles.exact
-    return find_quintiles(customers).score(customers)
+    find_cuts = approximate_cuts if approximate else exact_cuts
+    return with_scores(customers, find_cuts(customers))
 
 
 def rfm_segments(orders: DataFrame, approximate: bool = False) -> DataFrame:
     """Every customer with their three measures, scores and segment."""
     scores = rfm_scores(customer_activity(orders), approximate)
-    return with_segment(scores).select(*SCORE_COLUMNS, "rfm_score", "segment")
+    measured = ("customer_id", "recency_days", "frequency", "monetary")
+    return with_segment(scores).select(
+        *measured, "r_score", "f_score", "m_score", "rfm_score", "segment"
+    )
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Size, average behaviour and revenue of each segment, the highest revenue first."""
-    means = {"avg_monetary": "monetary", "avg_frequency": "frequency", "avg_recency": "recency_days"}
+    means = {
+        "avg_monetary": "monetary", "avg_frequency": "frequency", "avg_recency": "recency_days"
+    }
     return (
         segments.groupBy("segment")
         .agg(
@@ -192,12 +166,12 @@ def segment_migration(orders: DataFrame, as_of: date) -> DataFrame:
     was_customer = F.col("earlier.frequency") > 0
     earlier, present = concurrently(
         orders.sparkSession,
-        lambda: Quintiles.exact(customers.where(was_customer).select("customer_id", "earlier.*")),
-        lambda: Quintiles.exact(customers.select("customer_id", "present.*")),
+        lambda: exact_cuts(customers.where(was_customer).select("customer_id", "earlier.*")),
+        lambda: exact_cuts(customers.select("customer_id", "present.*")),
     )
 
-    def add_segment(rows: DataFrame, moment: str, quintiles: Quintiles) -> DataFrame:
-        segmented = with_segment(quintiles.score(rows.select("*", f"{moment}.*")))
+    def add_segment(rows: DataFrame, moment: str, cuts: Cuts) -> DataFrame:
+        segmented = with_segment(with_scores(rows.select("*", f"{moment}.*"), cuts))
         return segmented.select(*rows.columns, F.col("segment").alias(f"{moment}_segment"))
 
     return (
@@ -226,7 +200,7 @@ def segment_category_mix(orders: DataFrame) -> DataFrame:
     mix = (
         purchases.join(rfm_segments(orders).select("customer_id", "segment"), "customer_id")
         .groupBy("segment", "category")
-        .agg(F.count("*").alias("customers"), *(F.sum(name).alias(name) for name in totals))
+        .agg(F.count("*").alias("customers"), *measures.sums(*totals))
     )
     segment_revenue = F.sum("total_revenue").over(Window.partitionBy("segment"))
     return mix.withColumn("share_pct", measures.percent(F.col("total_revenue"), segment_revenue))

@@ -23,13 +23,17 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     return (
         without_guests(orders)
         .groupBy("order_date", "category")
-        .agg(measures.total_orders(), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers"))
+        .agg(
+            measures.total_orders(), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers")
+        )
     )
 
 
 def approx_unique_customers(sketches: DataFrame) -> DataFrame:
     """Buyers per month and category, per month, per category and in all, from daily sketches."""
-    merged = (F.sum("total_orders").alias("total_orders"), F.hll_union_agg("buyers").alias("buyers"))
+    merged = (
+        F.sum("total_orders").alias("total_orders"), F.hll_union_agg("buyers").alias("buyers")
+    )
     grains = F.array(*map(F.lit, ("month_category", "month", "category", "total")))
     return (
         sketches.groupBy(calendar.month_label("order_date").alias("month"), "category")
@@ -53,12 +57,17 @@ def approx_order_value_quantiles(
     shares = [percent / 100 for percent in percentiles]
     return (
         orders.groupBy(F.trunc("order_date", "month").alias("month"), "category")
-        .agg(measures.total_orders(), F.percentile_approx("amount", shares, accuracy).alias("found"))
+        .agg(
+            measures.total_orders(), F.percentile_approx("amount", shares, accuracy).alias("found")
+        )
         .select(
             calendar.month_label("month").alias("month"),
             "category",
             "total_orders",
-            *(F.col("found")[i].alias(f"p{percent}_amount") for i, percent in enumerate(percentiles)),
+            *(
+                F.col("found")[i].alias(f"p{percent}_amount")
+                for i, percent in enumerate(percentiles)
+            ),
         )
     )
 

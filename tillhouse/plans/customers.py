@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cohorts, customers, ranking, rfm
+from tillhouse.operators import cohorts, customers, quantiles, ranking, rfm
 from tillhouse.plans.periods import END_OF_FIRST_HALF
 from tillhouse.session import checkpoint
 from tillhouse.sources.landing import read_orders
@@ -26,7 +26,7 @@ def spend_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact quintile of spend, from 1 to 5."""
     activity = rfm.customer_activity(read_orders(spark, data_dir))
     spend = checkpoint(activity.select("customer_id", "monetary"))
-    return ranking.with_quantile_score(spend, "monetary", "spend_quintile")
+    return quantiles.with_quantile_score(spend, "monetary", "spend_quintile")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Approximate reports and learned models, which are judged by their error and have no one answer."""
+"""Approximate reports and learned models, which have an error rather than one right answer."""
 
 from __future__ import annotations
 

@@ -100,7 +100,9 @@ def _rounded(places: int, *names: str) -> str:
     return ", ".join(f"{half_even(name, places)} AS {name}" for name in names)
 
 
-_DESCRIBED = "n_a, n_b, " + _rounded(2, "mean_a", "mean_b", "std_a", "std_b", "median_a", "median_b")
+_DESCRIBED = "n_a, n_b, " + _rounded(
+    2, "mean_a", "mean_b", "std_a", "std_b", "median_a", "median_b"
+)
 _SIZED = f"{_rounded(4, 'cohens_d')}, {_rounded(2, 'lift_pct')}"
 _TESTED = f"{_rounded(4, 't_statistic', 'p_value_ttest', 'p_value_mwu')}, {_SIZED}"
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import calendar
-from tillhouse.operators import carts, catalogue, orders
-from tillhouse.schemas import LONG, record
-from tillhouse.session import constant_rows
+from tillhouse.operators import catalogue, orders
 from tillhouse.sources.landing import read_if_landed, read_orders, read_table
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import extract
@@ -17,8 +13,7 @@ from tillhouse.warehouse import extract
 
 def _staged(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     with store.release() as release:
-        extract.stage(release, name, rows)
-    return store.read(name)
+        return extract.stage(release, name, rows)
 
 
 def read_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +39,11 @@ def extract_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("product_id", "rating_score", "rating_count")
 
 
-def saved_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole saved catalogue, cleaned, including the products without a name."""
-    snapshot = read_table(spark, data_dir, "product_snapshot")
-    return catalogue.clean_products(snapshot, read_table(spark, data_dir, "category_map"))
-
-
 def map_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved product's raw category and its report label."""
-    return saved_products(spark, data_dir).select("product_id", "category", "category_mapped")
+    return extract.saved_products(spark, data_dir).select(
+        "product_id", "category", "category_mapped"
+    )
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +60,8 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one line for each item of the fetched carts."""
-    store, pages = TableStore.scratch(spark, "carts"), read_table(spark, data_dir, "cart_pages")
-    with store.release() as release:
-        extract.stage_cart_lines(release, pages)
-    return store.read_like(extract.STAGED_CARTS, carts.flatten_carts(pages))
+    with TableStore.scratch(spark, "carts").release() as release:
+        return extract.stage_cart_lines(release, read_table(spark, data_dir, "cart_pages"))
 
 
 def enrich_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +70,7 @@ def enrich_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = orders.latest_messages(
         feed.select("order_id", *orders.MESSAGE_SEQUENCE, "product_id", "quantity", "discount")
     )
-    enriched = orders.enrich_with_products(latest, saved_products(spark, data_dir))
+    enriched = orders.enrich_with_products(latest, extract.saved_products(spark, data_dir))
     return enriched.select(
         "order_id", "product_id", "product_name", "category", "unit_price", "quantity", "discount"
     )
@@ -116,7 +105,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the orders of the feed with all the columns of the fact."""
     enriched = orders.enrich_orders(
         read_table(spark, data_dir, "order_feed"),
-        saved_products(spark, data_dir),
+        extract.saved_products(spark, data_dir),
         read_table(spark, data_dir, "city_geography"),
     )
     return _staged(TableStore.scratch(spark, "orders"), extract.STAGED_ORDERS, enriched)
@@ -131,5 +120,4 @@ def stage_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extract, and report what it has staged."""
     landed = extract.LandedData.read(spark, data_dir)
-    report = asdict(extract.run_extract(landed, TableStore.scratch(spark, "staging")))
-    return constant_rows(spark, [list(report.values())], record(**dict.fromkeys(report, LONG)))
+    return extract.run_extract(landed, TableStore.scratch(spark, "staging"))

@@ -2,70 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.ingestion import saved_products
-from tillhouse.sources.landing import read_table, stream_table
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import orders, visits
+from tillhouse.streaming.jobs import start_live_table
 
 
-def _caught_up(
-    table: str, start: Callable[..., StreamingQuery], source: DataFrame, *lookups: DataFrame
-) -> DataFrame:
-    store = TableStore.scratch(source.sparkSession, table)
-    start(source, store, *lookups).awaitTermination()
+def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = TableStore.scratch(spark, table)
+    start_live_table(table, data_dir, store).awaitTermination()
     return store.read(table)
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every order, from the stream of messages."""
-    current = _caught_up(
-        orders.CURRENT_ORDERS,
-        orders.start_order_upserts,
-        stream_table(spark, data_dir, "order_feed"),
-        saved_products(spark, data_dir),
-        read_table(spark, data_dir, "city_geography"),
-    )
     ids = ("order_id", "message_id", "customer_id", "product_id")
-    return current.select(*ids, "order_date", "city", "status", "tier", "category", "amount")
+    return _caught_up(spark, data_dir, orders.CURRENT_ORDERS).select(
+        *ids, "order_date", "city", "status", "tier", "category", "amount"
+    )
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running totals, from the stream of messages."""
-    feed = stream_table(spark, data_dir, "order_feed")
-    products = saved_products(spark, data_dir)
-    return _caught_up(orders.CUSTOMER_TOTALS, orders.start_customer_totals, feed, products)
+    return _caught_up(spark, data_dir, orders.CUSTOMER_TOTALS)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report, from the stream of booked orders."""
-    booked = stream_table(spark, data_dir, "order_history")
-    return _caught_up(orders.MONTHLY_REVENUE, orders.start_monthly_revenue, booked)
+    return _caught_up(spark, data_dir, orders.MONTHLY_REVENUE)
 
 
 def stream_ab_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment's standing at the end of each day, from the stream of booked orders."""
-    booked = stream_table(spark, data_dir, "order_history")
-    return _caught_up(orders.AB_MONITOR, orders.start_ab_monitor, booked)
+    return _caught_up(spark, data_dir, orders.AB_MONITOR)
 
 
 def stream_hourly_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and visitors for each hour and stage, from the stream of site events."""
-    events = stream_table(spark, data_dir, "visit_events")
-    return _caught_up(visits.HOURLY_STAGES, visits.start_hourly_stages, events)
+    return _caught_up(spark, data_dir, visits.HOURLY_STAGES)
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's sessions, from the stream of site events."""
-    events = stream_table(spark, data_dir, "visit_events")
-    return _caught_up(visits.SESSIONS, visits.start_visitor_sessions, events)
+    return _caught_up(spark, data_dir, visits.SESSIONS)
 
 
 def stream_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart reminders that are due, from the stream of site events."""
-    events = stream_table(spark, data_dir, "visit_events")
-    return _caught_up(visits.REMINDERS, visits.start_cart_recovery, events)
+    return _caught_up(spark, data_dir, visits.REMINDERS)

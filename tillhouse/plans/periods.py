@@ -8,5 +8,5 @@ FINANCIAL_YEAR = OrderFilter(date(2024, 4, 1), date(2025, 3, 31))
 SECOND_HALF = OrderFilter(date(2024, 10, 1), date(2025, 3, 31))
 END_OF_FIRST_HALF = date(2024, 9, 30)
 
-# Models learn from the orders before this day, and are judged on the quarter that it begins.
+# Models learn from the orders before this day, and are evaluated on the quarter that it begins.
 START_OF_LAST_QUARTER = date(2025, 1, 1)

@@ -159,12 +159,12 @@ FROM ({CATEGORY_SUMMARY})
 """
 
 
-def _with_commonest(key: str, columns: str, figures: str) -> str:
+def _with_commonest(key: str, columns: str, ties: str, figures: str) -> str:
     """Figures per key, beside the values of `columns` that most of the key's orders have."""
     return f"""
     WITH commonest AS (
         SELECT {key}, {columns} FROM order_history GROUP BY {key}, {columns}
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {columns}) = 1
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {ties}) = 1
     ),
     figures AS (SELECT {key}, {figures} FROM order_history GROUP BY 1)
     SELECT commonest.*, figures.* EXCLUDE ({key})
@@ -175,7 +175,7 @@ def _with_commonest(key: str, columns: str, figures: str) -> str:
 _PRODUCT_FIGURES = f"{SALES_FIGURES}, {RETURN_RATE} AS return_rate_pct"
 
 TOP_PRODUCTS = f"""
-SELECT * FROM ({_with_commonest("product_name", "category", _PRODUCT_FIGURES)})
+SELECT * FROM ({_with_commonest("product_name", "category", "category", _PRODUCT_FIGURES)})
 ORDER BY total_revenue DESC, product_name NULLS LAST LIMIT 10
 """
 
@@ -196,6 +196,7 @@ FROM listed FULL JOIN sold ON id = product_id GROUP BY 1, 2, 3, 4
 CITY_PERFORMANCE = _with_commonest(
     "city",
     "state, zone, tier",
+    "state NULLS FIRST, zone NULLS FIRST, tier NULLS FIRST",
     f"""{SALES_FIGURES}, {MEAN_DELIVERY} AS avg_delivery_days, {RETURN_RATE} AS return_rate_pct,
         {BUYERS} AS unique_customers""",
 )

@@ -83,7 +83,8 @@ reach (visitor_id, other) AS (
     UNION
     SELECT accounts.visitor_id, seen.visitor_id
     FROM (
-        SELECT DISTINCT reach.visitor_id, customer_id FROM reach JOIN seen ON other = seen.visitor_id
+        SELECT DISTINCT reach.visitor_id, customer_id
+        FROM reach JOIN seen ON other = seen.visitor_id
     ) accounts
     JOIN seen USING (customer_id)
 )

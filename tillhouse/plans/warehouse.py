@@ -10,7 +10,6 @@ from tillhouse.operators import catalogue, quality
 from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.operators.orders import as_fact
 from tillhouse.operators.records import conform
-from tillhouse.plans.ingestion import saved_products
 from tillhouse.plans.periods import FINANCIAL_YEAR, SECOND_HALF
 from tillhouse.schemas import CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, ORDER, TEXT, record
 from tillhouse.session import constant_rows
@@ -68,7 +67,7 @@ def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved catalogue as the product dimension."""
     store = TableStore.scratch(spark, "warehouse")
     with store.release() as release:
-        load.load_products(release, saved_products(spark, data_dir))
+        load.load_products(release, extract.saved_products(spark, data_dir))
     return store.read(DIM_PRODUCTS.name).drop("loaded_at")
 
 
@@ -91,7 +90,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged CSV records and the saved catalogue as a warehouse, and report its checks."""
     checks = load.run_load(
         TableStore.scratch(spark, "warehouse"),
-        saved_products(spark, data_dir),
+        extract.saved_products(spark, data_dir),
         _staged_order_lines(spark, data_dir),
         sequence="line_id",
     )
@@ -145,7 +144,7 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     updates.merge_order_feed(
         store,
         read_table(spark, data_dir, "order_feed"),
-        saved_products(spark, data_dir),
+        extract.saved_products(spark, data_dir),
         read_table(spark, data_dir, "city_geography"),
     )
     booked = ("order_id", "customer_id", "product_id", "order_date", "amount")
@@ -158,7 +157,7 @@ def upsert_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved catalogue as the dimension, upsert the fetched one, and show what changed."""
     store = TableStore.scratch(spark, "warehouse")
     with store.release() as release:
-        load.load_products(release, saved_products(spark, data_dir))
+        load.load_products(release, extract.saved_products(spark, data_dir))
     fetched = catalogue.fetched_products(read_table(spark, data_dir, "product_pages"))
     category_map = read_table(spark, data_dir, "category_map")
     updates.upsert_products(store, catalogue.clean_products(fetched, category_map))

@@ -228,7 +228,9 @@ REFRESH_DASHBOARD = " UNION ALL ".join(
     for name, rows, revenue, source in _DATASETS
 )
 
-_BLANKS_AS_NULL = ", ".join(f"nullif({f.name}, '') AS {f.name}" for f in ORDER if f.dataType == TEXT)
+_BLANKS_AS_NULL = ", ".join(
+    f"nullif({f.name}, '') AS {f.name}" for f in ORDER if f.dataType == TEXT
+)
 
 EXPORT_ORDERS_CSV = f"""
 SELECT * REPLACE ({_BLANKS_AS_NULL}) FROM order_history

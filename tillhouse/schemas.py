@@ -91,6 +91,8 @@ CART = record(
     id=LONG, user_id=LONG, products=T.ArrayType(record(id=LONG, product_id=LONG, quantity=INT))
 )
 
+CART_LINE = record(cart_id=LONG, user_id=LONG, cart_date=DATE, product_id=LONG, quantity=INT)
+
 VISIT_EVENT = record(
     event_id=LONG,
     event_time=TIME,

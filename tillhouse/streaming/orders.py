@@ -70,7 +70,7 @@ def _add_to_monthly_revenue(batch: DataFrame, release: Release) -> None:
         month_start = F.to_date("month", "yyyy-MM").alias("month_start")
         stored = release.store.read(MONTHLY_REVENUE).select(month_start, *figures)
         additions = additions.unionByName(stored)
-    totals = additions.groupBy("month_start").agg(*(F.sum(name).alias(name) for name in figures))
+    totals = additions.groupBy("month_start").agg(*measures.sums(*figures))
     release.replace(MONTHLY_REVENUE, sales.monthly_report(totals.fillna(0)).drop("month_name"))
 
 
@@ -95,7 +95,7 @@ def _ledger_entries(orders: DataFrame, sign: int) -> DataFrame:
 
 
 def _sum_per_day(ledger: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _LEDGER_FIGURES)
+    sums = measures.sums(*_LEDGER_FIGURES)
     return ledger.groupBy("customer_id", "order_date").agg(*sums)
 
 
@@ -124,7 +124,7 @@ def _update_customers(entries: DataFrame, release: Release) -> None:
     days = _sum_per_day(history.join(entries, "customer_id", "left_semi").unionByName(entries))
     has_orders = F.col("frequency") > 0
     totals = days.groupBy("customer_id").agg(
-        *(F.sum(name).alias(name) for name in _LEDGER_FIGURES),
+        *measures.sums(*_LEDGER_FIGURES),
         F.max(F.when(has_orders, F.col("order_date"))).alias("last_order_date"),
     )
     changes = totals.withColumn("gone", ~has_orders)

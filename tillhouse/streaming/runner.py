@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.joins import fits_broadcast, join_groups
 from tillhouse.session import materialize
 from tillhouse.sources.store import Release, TableStore
 
@@ -36,6 +36,8 @@ def start_stream(
     def publish(batch: DataFrame, number: int) -> None:
         batch_store = TableStore(batch.sparkSession, store.root)
         if number <= batch_store.properties().get(progress, -1):
+            # Spark's own state for the batch is saved only if the batch is read to its end.
+            batch.write.save(format="noop", mode="append")
             return
         with batch_store.release() as release:
             step(batch, release)
@@ -62,11 +64,8 @@ def first_sightings(release: Release, name: str, rows: DataFrame, period: str) -
         rows = materialize(rows)
         periods = [row[period] for row in rows.select(period).distinct().collect()]
         seen = release.store.read(name).where(F.col(period).isin(periods))
-        twins = {column: f"_seen_{column}" for column in rows.columns}
-        same = [F.col(column).eqNullSafe(F.col(twin)) for column, twin in twins.items()]
-        seen = seen.withColumnsRenamed(twins)
         if fits_broadcast(rows):
             # What is remembered is then filtered where it lies, and is not shuffled.
-            seen = seen.join(F.broadcast(rows), same, "left_semi")
-        rows = rows.join(seen, same, "left_anti")
+            seen = join_groups(seen, F.broadcast(rows), rows.columns, "left_semi")
+        rows = join_groups(rows, seen, rows.columns, "left_anti")
     return release.append(name, rows.sortWithinPartitions(period))

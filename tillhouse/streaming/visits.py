@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import calendar
+from tillhouse.functions import calendar, measures
 from tillhouse.operators import visits
 from tillhouse.operators.funnel import identified_events
 from tillhouse.operators.joins import join_groups
@@ -44,8 +44,10 @@ def _count_hours(batch: DataFrame, release: Release) -> None:
     ).unionByName(visitors.select(*group, F.lit(1).alias("visitors")), allowMissingColumns=True)
     if release.store.has(HOURLY_STAGES):
         touched = events.select(*group).distinct()
-        additions = additions.unionByName(join_groups(release.store.read(HOURLY_STAGES), touched, group))
-    counts = additions.groupBy(*group).agg(*(F.sum(name).alias(name) for name in figures))
+        additions = additions.unionByName(
+            join_groups(release.store.read(HOURLY_STAGES), touched, group)
+        )
+    counts = additions.groupBy(*group).agg(*measures.sums(*figures))
     release.upsert(HOURLY_STAGES, counts.fillna(0), group)
 
 

@@ -28,7 +28,7 @@ class Dataset:
 
 
 def datasets(selection: OrderFilter) -> dict[str, Dataset]:
-    """The datasets by name. The filter reaches the order list, and its dates the headline figures."""
+    """The datasets by name. The filter reaches the order list, and its dates the KPIs."""
     dates = {"date_from": selection.date_from, "date_to": selection.date_to}
     return {
         "kpis": Dataset(partial(sales.kpi_summary, **dates)),

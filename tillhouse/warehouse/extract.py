@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import catalogue
 from tillhouse.operators.carts import flatten_carts
 from tillhouse.operators.orders import enrich_orders
-from tillhouse.session import concurrently
+from tillhouse.schemas import CART_LINE
+from tillhouse.session import concurrently, constant_rows
 from tillhouse.sources.landing import read_if_landed, read_table
 from tillhouse.sources.store import MissingTableError, Release, TableStore
 
@@ -57,14 +58,10 @@ class Catalogue:
         return catalogue.clean_products(self.raw_products.dropna(subset=["title"]), category_map)
 
 
-@dataclass(frozen=True)
-class ExtractReport:
-    """What an extract has staged."""
-
-    product_count: int
-    cart_line_count: int
-    order_count: int
-    total_revenue: int
+def saved_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing folder's whole saved catalogue, cleaned, including the products without a name."""
+    snapshot = read_table(spark, data_dir, "product_snapshot")
+    return catalogue.clean_products(snapshot, read_table(spark, data_dir, "category_map"))
 
 
 def save_snapshot(store: TableStore, raw_products: DataFrame) -> DataFrame:
@@ -85,7 +82,9 @@ def read_catalogue(
     before any run has saved one, `first_snapshot`.
     """
     if pages is not None and catalogue.has_product_list(pages):
-        return Catalogue(save_snapshot(store, catalogue.fetched_products(pages, named_only)), "fresh")
+        return Catalogue(
+            save_snapshot(store, catalogue.fetched_products(pages, named_only)), "fresh"
+        )
     if store.has(SNAPSHOT):
         return Catalogue(store.read(SNAPSHOT), "snapshot")
     if first_snapshot is not None:
@@ -93,41 +92,45 @@ def read_catalogue(
     raise MissingTableError(f"No usable catalogue response, and no snapshot in {store.root}.")
 
 
-def stage(release: Release, name: str, rows: DataFrame, *totals: Column) -> dict[str, int]:
-    """Write `rows` as CSV with a header. Returns their `count` and `totals`, taken on the way."""
-    written = Observation()
-    release.replace(name, rows.observe(written, F.count("*").alias("count"), *totals), "staging_csv")
-    return written.get
+def stage(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Write `rows` as CSV with a header, and return them as read back from the files."""
+    return release.replace(name, rows, "staging_csv")
 
 
-def stage_cart_lines(release: Release, pages: DataFrame | None) -> int:
-    """Stage the lines of the fetched carts, only if there are any, and return how many."""
-    if pages is None or flatten_carts(pages).isEmpty():
-        release.withdraw(STAGED_CARTS)
-        return 0
-    return stage(release, STAGED_CARTS, flatten_carts(pages))["count"]
+def stage_cart_lines(release: Release, pages: DataFrame | None) -> DataFrame:
+    """Stage the lines of the fetched carts and return them. Without any, no file is written."""
+    if pages is not None and not (lines := flatten_carts(pages)).isEmpty():
+        return stage(release, STAGED_CARTS, lines)
+    release.withdraw(STAGED_CARTS)
+    return constant_rows(release.store.spark, [], CART_LINE)
 
 
-def run_extract(landed: LandedData, store: TableStore) -> ExtractReport:
-    """Replace the three staged tables together, and record the run in the manifest."""
+def run_extract(landed: LandedData, store: TableStore) -> DataFrame:
+    """Replace the three staged tables together, and record the run in the manifest.
+
+    Returns one row with the counts and the revenue that the staged files hold.
+    """
     fetched = read_catalogue(store, landed.product_pages, landed.product_snapshot)
     products = fetched.cleaned(landed.category_map)
     orders = enrich_orders(landed.order_feed, products, landed.city_geography)
-    revenue = F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue")
     with store.release() as release:
-        staged_products, cart_lines, staged_orders = concurrently(
+        staged_products, staged_lines, staged_orders = concurrently(
             store.spark,
             lambda: stage(release, STAGED_PRODUCTS, products),
             lambda: stage_cart_lines(release, landed.cart_pages),
-            lambda: stage(release, STAGED_ORDERS, orders, revenue),
+            lambda: stage(release, STAGED_ORDERS, orders),
         )
-    report = ExtractReport(
-        staged_products["count"], cart_lines, staged_orders["count"], staged_orders["revenue"]
+    totals = staged_orders.agg(
+        staged_products.agg(F.count("*")).scalar().alias("product_count"),
+        staged_lines.agg(F.count("*")).scalar().alias("cart_line_count"),
+        F.count("*").alias("order_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("total_revenue"),
     )
+    counted = totals.first()
     store.manifest.update(
         extracted_at=datetime.now(UTC).isoformat(),
         source=landed.origin,
         catalogue=fetched.read_from,
-        **asdict(report),
+        **counted.asDict(),
     )
-    return report
+    return constant_rows(store.spark, [counted], totals.schema)

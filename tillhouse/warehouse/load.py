@@ -28,17 +28,19 @@ REJECTED_PRODUCTS = "quarantine_products"
 log = logging.getLogger(__name__)
 
 
-def in_storage_order(fact: DataFrame) -> DataFrame:
-    """Arrange fact rows for writing: few files per month, each sorted by date.
+def gather_months(orders: DataFrame) -> DataFrame:
+    """Bring each month's orders together, so that a month is stored as a few large files.
 
     Rebalancing, unlike repartitioning, divides a large month between tasks.
     """
-    return fact.hint("rebalance", "month").sortWithinPartitions("month", "order_date")
+    months = orders.withColumn("_month", F.trunc("order_date", "month"))
+    return months.hint("rebalance", "_month").drop("_month")
 
 
 def write_fact(release: Release, orders: DataFrame) -> DataFrame:
     """Replace the order fact with orders that are known to keep its rules."""
-    rows = in_storage_order(conform(as_fact(orders), FACT_ORDERS))
+    # The derived columns are added after the shuffle, which then carries fewer bytes.
+    rows = conform(as_fact(gather_months(orders)), FACT_ORDERS)
     return release.replace(FACT_ORDERS.name, rows, partition_by="month")
 
 
@@ -65,7 +67,9 @@ def load_orders(
     Of several versions of an order, the one with the highest `sequence` column is loaded.
     """
     accepted, rejected = quality.screen(orders, FACT_ORDERS, sequence)
-    steps = [lambda: write_fact(release, accepted), lambda: release.replace(REJECTED_ORDERS, rejected)]
+    steps = [
+        lambda: write_fact(release, accepted), lambda: release.replace(REJECTED_ORDERS, rejected)
+    ]
     if with_customers:
         steps.append(lambda: write_customers(release, accepted))
     concurrently(orders.sparkSession, *steps)

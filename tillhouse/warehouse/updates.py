@@ -14,7 +14,7 @@ from tillhouse.operators.records import conform
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, WarehouseTable
 from tillhouse.session import checkpoint, concurrently, materialize
 from tillhouse.sources.store import Release, TableStore
-from tillhouse.warehouse.load import in_storage_order
+from tillhouse.warehouse.load import gather_months
 
 REJECTED_FEED = "quarantine_feed"
 MONTHLY_RETURNS = "monthly_returns"
@@ -35,28 +35,33 @@ def merge_order_feed(
 ) -> None:
     """Insert the feed's new orders into the fact, and amend stored ones with late news.
 
-    Only the months that change are rewritten. New orders without an id, a date or a price are
-    quarantined. Feeds must be merged oldest first; merging the last one again changes nothing.
+    Only the months that change are rewritten, and a stored customer dimension takes in the new
+    orders too. New orders without an id, a date or a price are quarantined. Feeds must be merged
+    oldest first; merging the last one again changes nothing.
     """
     fact, kind = store.read(FACT_ORDERS.name), F.col("change_kind")
     judged = materialize(changes.order_changes(fact, enrich_orders(feed, products, geography)))
-    changed = judged.where(kind.isin("inserted", "updated"))
+    inserted, changed = judged.where(kind == "inserted"), judged.where(
+        kind.isin("inserted", "updated")
+    )
     months = [row.month for row in changed.select("month").distinct().collect()]
 
     amended = changes.amend_orders(fact.where(F.col("month").isin(months)), judged)
-    merged = amended.unionByName(conform(judged.where(kind == "inserted"), FACT_ORDERS))
+    merged = gather_months(amended.unionByName(conform(inserted, FACT_ORDERS)))
     rejected = (
         judged.where(kind == "rejected")
         .drop("change_kind")
         .unionByName(feed.where(F.col("order_id").isNull()), allowMissingColumns=True)
     )
     with store.release() as release:
-        concurrently(
-            store.spark,
-            lambda: release.replace_partitions(FACT_ORDERS.name, in_storage_order(merged), months),
+        steps = [
+            lambda: release.replace_partitions(FACT_ORDERS.name, merged, months),
             lambda: release.replace(_changes_name(FACT_ORDERS), changed.select("order_id", kind)),
             lambda: release.replace(REJECTED_FEED, rejected),
-        )
+        ]
+        if store.has(DIM_CUSTOMERS.name):
+            steps.append(lambda: _fold_into_customers(release, inserted))
+        concurrently(store.spark, *steps)
 
 
 def _replace_dimension(release: Release, table: WarehouseTable, rows: DataFrame) -> None:
@@ -71,9 +76,15 @@ def _replace_dimension(release: Release, table: WarehouseTable, rows: DataFrame)
     )
 
 
+def _fold_into_customers(release: Release, orders: DataFrame) -> None:
+    merged = changes.merge_customers(release.store.read(DIM_CUSTOMERS.name), orders)
+    _replace_dimension(release, DIM_CUSTOMERS, merged)
+
+
 def upsert_products(store: TableStore, products: DataFrame) -> None:
     """Upsert clean products into the dimension, keeping those that the fetch missed."""
-    upserted = changes.upsert_products(store.read(DIM_PRODUCTS.name), products)
+    stored = store.read_like(DIM_PRODUCTS.name, conform(products, DIM_PRODUCTS))
+    upserted = changes.upsert_products(stored, products)
     with store.release() as release:
         _replace_dimension(release, DIM_PRODUCTS, upserted)
 
@@ -87,8 +98,7 @@ def merge_customers(store: TableStore, orders: DataFrame, batch_name: str) -> bo
     if batch_name in store.properties().get("customer_batches", []):
         return False
     with store.release() as release:
-        merged = changes.merge_customers(store.read(DIM_CUSTOMERS.name), orders)
-        _replace_dimension(release, DIM_CUSTOMERS, merged)
+        _fold_into_customers(release, orders)
         release.properties.setdefault("customer_batches", []).append(batch_name)
     return True
 

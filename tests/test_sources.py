@@ -15,8 +15,8 @@ from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.schemas import LONG, ORDER, TEXT, record
 from tillhouse.sources import landing
 from tillhouse.sources import store as store_module
+from tillhouse.sources.files import ConcurrentWriteError
 from tillhouse.sources.formats import read_csv
-from tillhouse.sources.json_log import ConcurrentWriteError
 from tillhouse.sources.store import MissingTableError
 
 
@@ -135,6 +135,17 @@ def test_a_reader_keeps_the_release_that_it_started_with(spark, store):
     assert (rows_of(earlier), rows_of(store.read("table"))) == ([("a", 1)], [("a", 2)])
 
 
+def test_only_folders_that_no_release_will_use_are_listed_as_superseded(spark, store):
+    with store.release() as release:
+        release.replace("table", pairs(spark, ("a", 1)))
+        release.replace("other", pairs(spark, ("a", 1)))
+    first = store.folders("table")
+    with store.release() as release:
+        release.replace("table", pairs(spark, ("a", 2)))
+        assert store.superseded_folders() == []
+    assert store.superseded_folders() == first
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(store):
     with pytest.raises(ConcurrentWriteError), store.release() as slow:
         slow.properties["writer"] = "slow"

@@ -10,7 +10,7 @@ from tests.builders import event, rows_of
 from tests.comparison import assert_matches_sql, run_in_duckdb
 from tests.odd_shop import OddShop, land_odd_shop, write_rows
 from tillhouse.plans import live_sql
-from tillhouse.sources.json_log import JsonLog
+from tillhouse.sources.files import JsonLog
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import orders, visits
 from tillhouse.streaming.jobs import LIVE_TABLES, start_live_table

@@ -85,6 +85,16 @@ def run_verify(spark: SparkSession, options: Options) -> DataFrame:
     return load.verify(store)
 
 
+def run_tables(spark: SparkSession, options: Options) -> None:
+    """List the stored tables with their folders."""
+    store = TableStore(spark, options.store)
+    if options.superseded:
+        print(*store.superseded_folders(), sep="\n")
+        return
+    for name in sorted(store.table_names()):
+        print(name, *store.folders(name))
+
+
 def run_update(spark: SparkSession, options: Options) -> DataFrame:
     """Upsert the fetched catalogue, then merge the order feed into the fact."""
     store = TableStore(spark, options.store)
@@ -170,6 +180,9 @@ def build_parser() -> argparse.ArgumentParser:
         add(job, store)
     for job in (run_dashboard, run_export):
         add(job, store, selection)
+    add(run_tables, store).add_argument(
+        "--superseded", action="store_true", help="list the folders that are no longer used"
+    )
     sql = add(run_sql, store)
     sql.add_argument("statement")
     sql.add_argument("--param", **pairs, help="the text for :NAME in the statement")

@@ -30,7 +30,7 @@ SIGNIFICANCE_LEVEL = 0.05
 NO_WINNER = "No winner (inconclusive)"
 
 # Cohen's conventional names for a standardised difference above each size.
-EFFECT_SIZES = ((0.8, "Large"), (0.5, "Medium"), (0.2, "Small"), (-1.0, "Negligible"))
+EFFECT_SIZES = ((0.8, "Large"), (0.5, "Medium"), (0.2, "Small"))
 
 DESCRIPTIVES = ("n_a", "n_b", "mean_a", "mean_b", "std_a", "std_b", "median_a", "median_b")
 _REPORTED_PLACES = {
@@ -209,7 +209,8 @@ def with_effect_size(summary: DataFrame) -> DataFrame:
     """Add `cohens_d`, `lift_pct` and the `effect_size_label`."""
     spread = F.sqrt((F.col("var_a") + F.col("var_b")) / 2)
     cohens_d = _ratio_or_zero(F.col("mean_a") - F.col("mean_b"), spread)
-    label = F.coalesce(*(F.when(F.abs("cohens_d") > size, name) for size, name in EFFECT_SIZES))
+    sizes = (F.when(F.abs("cohens_d") > size, name) for size, name in EFFECT_SIZES)
+    label = F.coalesce(*sizes, F.lit("Negligible"))
     return summary.withColumns({"cohens_d": cohens_d, "lift_pct": lift_pct()}).withColumn(
         "effect_size_label", label
     )

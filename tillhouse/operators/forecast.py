@@ -210,6 +210,20 @@ def actuals_with_forecast(
     )
 
 
+def forecast_highlights(chart: DataFrame) -> DataFrame:
+    """From one series' `actuals_with_forecast`: the next month, the last one projected, the fit."""
+    return (
+        chart.where(F.col("row_type") == "forecast")
+        .groupBy("r_squared", "slope")
+        .agg(
+            F.min("month").alias("next_month"),
+            F.min_by("forecast", "t").alias("next_forecast"),
+            F.max("month").alias("outlook_month"),
+            F.max_by("forecast", "t").alias("outlook_forecast"),
+        )
+    )
+
+
 def format_forecast(chart: DataFrame) -> DataFrame:
     """The projected months of `actuals_with_forecast` as money labels, with a dash for nothing."""
 

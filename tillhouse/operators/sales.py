@@ -28,6 +28,30 @@ def kpi_summary(
     )
 
 
+def kpi_comparison(
+    orders: DataFrame, period: OrderFilter, earlier_period: OrderFilter
+) -> DataFrame:
+    """Each headline figure of a period beside that of an earlier one, with the change."""
+    current, earlier = (
+        kpi_summary(selection.apply(orders)).withColumn("is_current", F.lit(flag))
+        for selection, flag in ((period, True), (earlier_period, False))
+    )
+    is_current, value = F.col("is_current"), F.col("value")
+    change = F.col("current_value") - F.col("earlier_value")
+    return (
+        current.union(earlier)
+        .unpivot("is_current", None, "kpi", "value")
+        .groupBy("kpi")
+        .agg(
+            F.max(F.when(is_current, value)).alias("current_value"),
+            F.max(F.when(~is_current, value)).alias("earlier_value"),
+        )
+        .withColumns(
+            {"change": change, "change_pct": measures.percent(change, F.col("earlier_value"))}
+        )
+    )
+
+
 def period_growth(orders: DataFrame, newest: int = 25_000, basis: str = "total") -> DataFrame:
     """Growth against the period that ends the day before the `newest` orders begin.
 

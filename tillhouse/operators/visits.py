@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import calendar
+from tillhouse.functions import calendar, measures
 from tillhouse.operators.funnel import identified_events
 
 SESSION_GAP_MINUTES = 30
@@ -61,6 +61,34 @@ def visitor_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     return join_fragments(session_fragments(distinct, gap_minutes), gap_minutes)
 
 
+def monthly_traffic(sessions: DataFrame) -> DataFrame:
+    """Sessions, visitors and buying visitors by the month in which the sessions began.
+
+    `session_growth_pct` is against the calendar month before, and null if that had no sessions.
+    """
+    month, count = F.col("month_no"), F.col("sessions")
+    month_before = Window.orderBy(month).rangeBetween(-1, -1)
+    earlier = F.sum(count).over(month_before)
+    return (
+        sessions.groupBy("visitor_id", calendar.month_number("session_start").alias("month_no"))
+        .agg(F.count("*").alias("sessions"), F.bool_or("purchased").alias("purchased"))
+        .groupBy(month)
+        .agg(
+            *measures.sums("sessions"),
+            F.count("*").alias("visitors"),
+            F.count_if("purchased").alias("buyers"),
+        )
+        .select(
+            calendar.label_of_month(month).alias("month"),
+            count,
+            "visitors",
+            "buyers",
+            measures.percent(F.col("buyers"), F.col("visitors")).alias("conversion_pct"),
+            measures.percent(count - earlier, earlier).alias("session_growth_pct"),
+        )
+    )
+
+
 def combine_cart_activity(activity: DataFrame) -> DataFrame:
     """Fold rows of `cart_activity` into one per visitor and slot. Repeats change nothing."""
     return activity.groupBy("visitor_id", "slot").agg(

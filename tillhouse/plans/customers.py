@@ -86,6 +86,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(read_orders(spark, data_dir))
 
 
+def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole retention table as a matrix, with a column for each month of life."""
+    return cohorts.cohort_matrix(read_orders(spark, data_dir))
+
+
 def cohort_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight months of the first eight cohorts, as a matrix."""
     return cohorts.cohort_heatmap(read_orders(spark, data_dir))

@@ -84,10 +84,8 @@ _TESTS = f"""(
            coalesce(p_value_ttest < 0.05, false) AS significant,
            printf('%.1f%%', 100 * (1 - p_value_ttest)) AS confidence,
            if(significant, if(gain > 0, 'B', 'A'), 'No winner (inconclusive)') AS winner,
-           ['Negligible', 'Small', 'Medium', 'Large'][
-               1 + (abs(cohens_d) > 0.2)::INT + (abs(cohens_d) > 0.5)::INT
-                 + (abs(cohens_d) > 0.8)::INT
-           ] AS effect_size_label,
+           CASE WHEN abs(cohens_d) > 0.8 THEN 'Large' WHEN abs(cohens_d) > 0.5 THEN 'Medium'
+                WHEN abs(cohens_d) > 0.2 THEN 'Small' ELSE 'Negligible' END AS effect_size_label,
            printf('B is %.1f%% %s A', abs(lift_pct), if(gain < 0, 'below', 'above')) AS comparison,
            printf('On mean %s, %s; the difference is %s at the 0.05 level.', metric,
                   coalesce(comparison, 'the lift is undefined'),

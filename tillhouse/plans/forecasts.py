@@ -31,6 +31,11 @@ def actuals_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.actuals_with_forecast(read_orders(spark, data_dir))
 
 
+def forecast_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast and the three-month outlook, with how well the line fits."""
+    return forecast.forecast_highlights(actuals_with_forecast(spark, data_dir))
+
+
 def format_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three months and their band as money labels."""
     return forecast.format_forecast(actuals_with_forecast(spark, data_dir))

@@ -85,6 +85,13 @@ SELECT month, t, 'forecast', NULL, {half_even("forecast")}, {half_even("ci_lower
 FROM {_SHOP_PROJECTIONS}
 """
 
+FORECAST_HIGHLIGHTS = f"""
+WITH projected AS (SELECT * FROM ({ACTUALS_WITH_FORECAST}) WHERE row_type = 'forecast')
+SELECT near.r_squared, near.slope, near.month AS next_month, near.forecast AS next_forecast,
+       far.month AS outlook_month, far.forecast AS outlook_forecast
+FROM projected near JOIN projected far ON far.t = near.t + 2
+"""
+
 _FORECAST_LABELS = ", ".join(
     f"if({name} <> 0, {short_rupees(name)}, '—') AS {name}_label"
     for name in ("forecast", "ci_lower", "ci_upper")

@@ -3,6 +3,7 @@
 from tillhouse.plans.common_sql import ARM_ORDERS, LATEST_MESSAGES, RETURNS, REVENUE, TIMED_EVENTS
 from tillhouse.plans.ingestion_sql import ENRICH_ORDERS
 from tillhouse.plans.sales_sql import MONTHLY_REVENUE
+from tillhouse.plans.shoppers_sql import VISITOR_SESSIONS
 
 STREAM_ORDER_UPSERTS = f"""
 SELECT order_id, message_id, m.customer_id, m.product_id, m.order_date, m.city, m.status, tier,
@@ -43,21 +44,7 @@ SELECT date_trunc('hour', event_time) AS hour_start, stage, count(*) AS event_co
 FROM (SELECT DISTINCT * FROM visit_events WHERE event_time IS NOT NULL) GROUP BY 1, 2
 """
 
-STREAM_VISITOR_SESSIONS = f"""
-WITH gaps AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY visitor_id ORDER BY event_time) AS gap
-    FROM {TIMED_EVENTS}
-),
-numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
-                  OVER (PARTITION BY visitor_id ORDER BY event_time) AS session_no
-    FROM gaps
-)
-SELECT visitor_id, min(event_time) AS session_start, max(event_time) AS session_end,
-       count(*) AS event_count, count(*) FILTER (stage = 'viewed') AS product_views,
-       count(*) FILTER (stage = 'purchased') > 0 AS purchased
-FROM numbered GROUP BY visitor_id, session_no
-"""
+STREAM_VISITOR_SESSIONS = VISITOR_SESSIONS
 
 STREAM_CART_RECOVERY = f"""
 WITH timed AS (SELECT *, event_time + INTERVAL 2 HOUR AS due_at FROM {TIMED_EVENTS})

@@ -5,6 +5,7 @@ from datetime import date
 from tillhouse.operators.filters import OrderFilter
 
 FINANCIAL_YEAR = OrderFilter(date(2024, 4, 1), date(2025, 3, 31))
+PREVIOUS_YEAR = OrderFilter(date(2023, 4, 1), date(2024, 3, 31))
 SECOND_HALF = OrderFilter(date(2024, 10, 1), date(2025, 3, 31))
 END_OF_FIRST_HALF = date(2024, 9, 30)
 

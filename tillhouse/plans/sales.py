@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import measures
 from tillhouse.operators import filters, geography, products, sales
 from tillhouse.operators.ranking import with_share_of_total
-from tillhouse.plans.periods import FINANCIAL_YEAR, SECOND_HALF
+from tillhouse.plans.periods import FINANCIAL_YEAR, PREVIOUS_YEAR, SECOND_HALF
 from tillhouse.sources.landing import read_orders, read_table
 
 # Deliveries of the leading categories in the key markets.
@@ -27,6 +27,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpi_summary(orders, FINANCIAL_YEAR.date_from, FINANCIAL_YEAR.date_to)
 
 
+def kpi_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each headline figure of the financial year against that of the year before."""
+    return sales.kpi_comparison(read_orders(spark, data_dir), FINANCIAL_YEAR, PREVIOUS_YEAR)
+
+
 def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much orders and revenue have grown with the newest 25,000 orders."""
     return sales.period_growth(read_orders(spark, data_dir))

@@ -20,10 +20,29 @@ from tillhouse.plans.common_sql import (
 _ALL_ORDERS = "(SELECT count(*) FROM order_history)"
 _ALL_REVENUE = "(SELECT sum(amount) FROM order_history)"
 
-KPI_SUMMARY = f"""
-SELECT {SALES_FIGURES}, {BUYERS} AS unique_customers, {RETURN_RATE} AS return_rate,
-       {MEAN_DELIVERY} AS avg_delivery_days, {MEAN_DISCOUNT} AS avg_discount
-FROM order_history WHERE order_date BETWEEN '2024-04-01' AND '2025-03-31'
+
+def _kpis(first_day: str, last_day: str) -> str:
+    return f"""
+    SELECT {SALES_FIGURES}, {BUYERS} AS unique_customers, {RETURN_RATE} AS return_rate,
+           {MEAN_DELIVERY} AS avg_delivery_days, {MEAN_DISCOUNT} AS avg_discount
+    FROM order_history WHERE order_date BETWEEN '{first_day}' AND '{last_day}'
+    """
+
+
+def _listed(kpis: str, name: str) -> str:
+    return f"""(
+        SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM ({kpis}))
+        UNPIVOT INCLUDE NULLS ({name} FOR kpi IN (COLUMNS(*)))
+    )"""
+
+
+KPI_SUMMARY = _kpis("2024-04-01", "2025-03-31")
+
+KPI_YEAR_OVER_YEAR = f"""
+SELECT *, current_value - earlier_value AS change,
+       {percent("change", "earlier_value")} AS change_pct
+FROM {_listed(KPI_SUMMARY, "current_value")}
+JOIN {_listed(_kpis("2023-04-01", "2024-03-31"), "earlier_value")} USING (kpi)
 """
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import carts, funnel, identity
+from tillhouse.operators import carts, funnel, identity, visits
 from tillhouse.sources.landing import read_orders, read_table
 
 
@@ -24,6 +24,16 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.cart_abandonment(events, read_table(spark, data_dir, "product_snapshot"))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed events cut into sessions in one batch, as for a backfill."""
+    return visits.visitor_sessions(read_table(spark, data_dir, "visit_events"))
+
+
+def monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sessions and their growth, its visitors, and how many of them bought."""
+    return visits.monthly_traffic(visitor_sessions(spark, data_dir))
+
+
 def unique_visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped into people or households by the accounts that they share."""
     return identity.visitor_groups(read_table(spark, data_dir, "visit_events"))

@@ -74,6 +74,35 @@ SELECT cart_date, count(*) AS carts, count(*) FILTER (abandoned) AS abandoned_ca
 FROM judged GROUP BY 1
 """
 
+VISITOR_SESSIONS = f"""
+WITH gaps AS (
+    SELECT *, event_time - lag(event_time) OVER (PARTITION BY visitor_id ORDER BY event_time) AS gap
+    FROM {TIMED_EVENTS}
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY visitor_id ORDER BY event_time) AS session_no
+    FROM gaps
+)
+SELECT visitor_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS event_count, count(*) FILTER (stage = 'viewed') AS product_views,
+       count(*) FILTER (stage = 'purchased') > 0 AS purchased
+FROM numbered GROUP BY visitor_id, session_no
+"""
+
+MONTHLY_TRAFFIC = f"""
+WITH months AS (
+    SELECT date_trunc('month', session_start) AS first_day, count(*) AS sessions,
+           count(DISTINCT visitor_id) AS visitors,
+           count(DISTINCT visitor_id) FILTER (purchased) AS buyers
+    FROM ({VISITOR_SESSIONS}) GROUP BY 1
+)
+SELECT strftime(m.first_day, '%Y-%m') AS month, m.sessions, m.visitors, m.buyers,
+       {percent("m.buyers", "m.visitors")} AS conversion_pct,
+       {percent("m.sessions - earlier.sessions", "earlier.sessions")} AS session_growth_pct
+FROM months m LEFT JOIN months earlier ON earlier.first_day + INTERVAL 1 MONTH = m.first_day
+"""
+
 UNIQUE_VISITOR_GROUPS = """
 WITH RECURSIVE seen AS (
     SELECT DISTINCT visitor_id, customer_id FROM visit_events WHERE visitor_id IS NOT NULL

@@ -13,7 +13,7 @@ from tillhouse.operators.records import conform
 from tillhouse.plans.periods import FINANCIAL_YEAR, SECOND_HALF
 from tillhouse.schemas import CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, ORDER, TEXT, record
 from tillhouse.session import constant_rows
-from tillhouse.sources.landing import read_if_landed, read_orders, read_table
+from tillhouse.sources.landing import read_if_landed, read_or_empty, read_orders, read_table
 from tillhouse.sources.store import MissingTableError, TableStore
 from tillhouse.warehouse import dashboard, export, extract, load, updates, views
 
@@ -130,7 +130,7 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the booked orders as a loaded fact, and record the checks in a manifest."""
-    checks = quality.fact_checks(read_orders(spark, data_dir)).select(
+    checks = quality.fact_checks(read_or_empty(spark, data_dir, "order_history")).select(
         "total_orders", "revenue_crore", "unique_customers", "categories", "date_range", "is_empty"
     )
     return load.record_checks(TableStore.scratch(spark, "warehouse"), checks)
@@ -141,12 +141,12 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.scratch(spark, "warehouse")
     with store.release() as release:
         load.write_fact(release, read_orders(spark, data_dir))
-    updates.merge_order_feed(
-        store,
-        read_table(spark, data_dir, "order_feed"),
-        extract.saved_products(spark, data_dir),
-        read_table(spark, data_dir, "city_geography"),
+    # The lookups only label new orders; without them the merge itself is the same.
+    labels, geography = (
+        read_or_empty(spark, data_dir, name) for name in ("category_map", "city_geography")
     )
+    products = catalogue.clean_products(read_table(spark, data_dir, "product_snapshot"), labels)
+    updates.merge_order_feed(store, read_table(spark, data_dir, "order_feed"), products, geography)
     booked = ("order_id", "customer_id", "product_id", "order_date", "amount")
     return updates.read_with_changes(store, FACT_ORDERS).select(
         *booked, "status", "delivery_days", "is_returned", "change_kind"

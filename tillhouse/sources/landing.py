@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.json_values import parse_document
 from tillhouse.schemas import CART, LANDED_TABLES
+from tillhouse.session import constant_rows
 
 # The cart service's own field names, in the order of `schemas.CART`.
 CART_RESPONSE = """struct<carts: array<struct<
@@ -35,6 +36,12 @@ def read_if_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
         return None
 
 
+def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, but a table that is not there has no rows."""
+    table = read_if_landed(spark, data_dir, name)
+    return constant_rows(spark, [], LANDED_TABLES[name]) if table is None else table
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked orders, which most reports start from."""
     return read_table(spark, data_dir, "order_history")

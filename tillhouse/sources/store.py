@@ -4,8 +4,8 @@ Overwriting files in place cannot be undone, so a job that stops halfway would l
 warehouse. Here every write goes to a new folder, and a *release*, one small JSON file written
 last, says which folders make up each table. Readers see the previous release until then.
 
-Nothing is ever removed: folders that the current release no longer names are history, to be
-expired by the storage's own retention rules. A store expects one writing job at a time.
+Nothing is ever removed. Folders that the current release no longer names are history, which
+`superseded_folders` lists for a clean-up. A store expects one writing job at a time.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.records import latest_per_key
 from tillhouse.session import scratch_path
+from tillhouse.sources.files import Files, JsonLog
 from tillhouse.sources.formats import FORMATS
-from tillhouse.sources.json_log import JsonLog
 
 # So many added folders of one generation are rewritten as one folder of the next. A long-running
 # stream thus keeps few folders, and rewrites a row only a logarithmic number of times.
@@ -64,6 +64,10 @@ def _tables_of(release: dict[str, Any]) -> dict[str, _Table]:
     }
 
 
+def _release_of(folder: str) -> int:
+    return int(folder.split("/")[-1].split("-")[0])
+
+
 class TableStore:
     """The tables under `root` as of the newest release, and the manifest of the runs."""
 
@@ -94,10 +98,29 @@ class TableStore:
         """Where the files of a table are."""
         return [self._location(part) for part in self._table(name).parts]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Later releases do not change the DataFrame that is returned."""
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current release does not use, and that a clean-up may expire.
+
+        Those of a release that is still being written are not listed.
+        """
+        number, current = self._releases.latest()
+        in_use = {part.folder for table in _tables_of(current).values() for part in table.parts}
+        files = Files(self.spark, self.root)
+        written = ("/".join(path.split("/")[-2:]) for path in files.matching("*/[0-9]*-*"))
+        return [
+            f"{self.root}/{folder}"
+            for folder in written
+            if folder not in in_use and _release_of(folder) <= number
+        ]
+
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. Later releases do not change the DataFrame that is returned.
+
+        `matching` keeps the rows that agree with one of its own in all its columns. Those must be
+        key columns, so that only the wanted keys have their current row looked for.
+        """
         table = self._table(name)
-        rows = self._read_parts(table, table.parts)
+        rows = self._read_parts(table, table.parts, matching)
         return rows.where(~F.col("_removed")).drop("_release", "_removed") if table.key else rows
 
     def read_like(self, name: str, template: DataFrame) -> DataFrame:
@@ -122,7 +145,9 @@ class TableStore:
     def _location(self, part: _Part) -> str:
         return f"{self.root}/{part.folder}"
 
-    def _read_parts(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
+    def _read_parts(
+        self, table: _Table, parts: Sequence[_Part], matching: DataFrame | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
 
         def load(*some: _Part) -> DataFrame:
@@ -132,10 +157,14 @@ class TableStore:
         if table.partition_by:
             partition = F.col(table.partition_by)
             visible = (load(part).where(~partition.isin(part.hidden)) for part in parts)
-            return reduce(DataFrame.unionByName, visible).select(schema.names)
+            rows = reduce(DataFrame.unionByName, visible)
+        else:
+            rows = load(*parts)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(parts) > 1:
-            return latest_per_key(load(*parts), table.key, [*table.newest_by, "_release"])
-        return load(*parts)
+            rows = latest_per_key(rows, table.key, [*table.newest_by, "_release"])
+        return rows.select(schema.names)
 
 
 @dataclass

@@ -25,14 +25,13 @@ class LiveTable:
 
 
 _geography = partial(read_table, name="city_geography")
+_snapshot = partial(read_table, name="product_snapshot")
 
 LIVE_TABLES = {
     orders.CURRENT_ORDERS: LiveTable(
         "order_feed", orders.start_order_upserts, (saved_products, _geography)
     ),
-    orders.CUSTOMER_TOTALS: LiveTable(
-        "order_feed", orders.start_customer_totals, (saved_products,)
-    ),
+    orders.CUSTOMER_TOTALS: LiveTable("order_feed", orders.start_customer_totals, (_snapshot,)),
     orders.MONTHLY_REVENUE: LiveTable("order_history", orders.start_monthly_revenue),
     orders.AB_MONITOR: LiveTable("order_history", orders.start_ab_monitor),
     visits.HOURLY_STAGES: LiveTable("visit_events", visits.start_hourly_stages),

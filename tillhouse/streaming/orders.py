@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import measures
+from tillhouse.functions.pricing import to_rupees
 from tillhouse.operators import experiments, sales
-from tillhouse.operators.joins import HotKeys
+from tillhouse.operators.joins import HotKeys, join_lookup
 from tillhouse.operators.orders import (
     MESSAGE_SEQUENCE,
-    enrich_with_products,
     flag_returns,
     latest_messages,
     price_orders,
     priced_messages,
 )
-from tillhouse.session import checkpoint, concurrently, materialize
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.store import Release, TableStore
 from tillhouse.streaming.runner import first_sightings, start_stream
 
@@ -103,7 +103,7 @@ def _book_orders(incoming: DataFrame, release: Release) -> DataFrame:
     """Remember each order's newest state, and return the ledger entries that this causes."""
     withdrawn = incoming.limit(0)
     if release.store.has(_COUNTED_ORDERS):
-        counted = release.store.read(_COUNTED_ORDERS).join(incoming, "order_id", "left_semi")
+        counted = release.store.read(_COUNTED_ORDERS, matching=incoming.select("order_id"))
         earlier = counted.select("order_id", F.struct(*incoming.columns).alias("earlier"))
         earlier_sequence = F.struct(*(f"earlier.{name}" for name in MESSAGE_SEQUENCE))
         is_news = F.col("earlier").isNull() | (F.struct(*MESSAGE_SEQUENCE) > earlier_sequence)
@@ -120,10 +120,11 @@ def _book_orders(incoming: DataFrame, release: Release) -> DataFrame:
 
 def _update_customers(entries: DataFrame, release: Release) -> None:
     """Recompute the totals of the customers named in new ledger entries."""
-    history = release.store.read_like(_CUSTOMER_LEDGER, entries)
-    days = _sum_per_day(history.join(entries, "customer_id", "left_semi").unionByName(entries))
+    if release.store.has(_CUSTOMER_LEDGER):
+        affected = entries.select("customer_id").distinct()
+        entries = entries.unionByName(release.store.read(_CUSTOMER_LEDGER, matching=affected))
     has_orders = F.col("frequency") > 0
-    totals = days.groupBy("customer_id").agg(
+    totals = _sum_per_day(entries).groupBy("customer_id").agg(
         *measures.sums(*_LEDGER_FIGURES),
         F.max(F.when(has_orders, F.col("order_date"))).alias("last_order_date"),
     )
@@ -132,25 +133,29 @@ def _update_customers(entries: DataFrame, release: Release) -> None:
 
 
 def start_customer_totals(
-    feed: DataFrame, store: TableStore, products: DataFrame, every: str | None = None
+    feed: DataFrame, store: TableStore, raw_products: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's orders, spend, returns and last order date live.
 
     A newer message withdraws what the order contributed before, even from another customer. A
     latest date cannot be withdrawn from a total, so contributions are kept per customer and day.
     """
-    counted = ("order_id", *MESSAGE_SEQUENCE, "customer_id", "order_date", "amount", "is_returned")
+    identity = ("order_id", *MESSAGE_SEQUENCE, "customer_id", "order_date")
+    prices = raw_products.select(
+        F.col("id").alias("product_id"), to_rupees(F.col("price")).alias("unit_price")
+    )
 
     def update(batch: DataFrame, release: Release) -> None:
+        hot_keys = HotKeys(batch, ["product_id"])
         incoming = (
-            latest_messages(batch)
-            .transform(enrich_with_products, products, HotKeys(batch, ["product_id"]))
+            join_lookup(latest_messages(batch), prices, ["product_id"], hot_keys=hot_keys)
             .transform(price_orders)
             .transform(flag_returns)
+            .select(*identity, "amount", "is_returned")
         )
-        _update_customers(_book_orders(materialize(incoming.select(*counted)), release), release)
+        _update_customers(_book_orders(checkpoint(incoming), release), release)
 
-    needed = feed.select(*counted[:5], "product_id", "quantity", "discount", "status")
+    needed = feed.select(*identity, "product_id", "quantity", "discount", "status")
     return start_stream(CUSTOMER_TOTALS, needed, store, update, every)
 
 
@@ -166,6 +171,7 @@ def cumulative_comparison(days: DataFrame) -> DataFrame:
         mean_offset = F.try_divide(F.sum(n * offset).over(so_far), total)
         mean_square = F.try_divide(F.sum(n * (variance + offset**2)).over(so_far), total)
         moments[f"n_{arm}"] = total
+        # Amounts are whole rupees, so rounding recovers each day's exact sum.
         moments[f"mean_{arm}"] = F.try_divide(F.sum(F.rint(n * mean)).over(so_far), total)
         moments[f"var_{arm}"] = mean_square - mean_offset**2
     return (

@@ -10,7 +10,7 @@ from tillhouse.functions import calendar, measures
 from tillhouse.operators import visits
 from tillhouse.operators.funnel import identified_events
 from tillhouse.operators.joins import join_groups
-from tillhouse.session import checkpoint, concurrently, materialize
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.store import Release, TableStore
 from tillhouse.streaming.runner import first_sightings, start_stream
 
@@ -81,10 +81,8 @@ def _restate_visitors(
 
 
 def _stored_for(release: Release, name: str, visitors: DataFrame) -> DataFrame | None:
-    if not release.store.has(name):
-        return None
-    stored = release.store.read(name)
-    return checkpoint(stored.join(visitors, "visitor_id", "left_semi").select(stored.columns))
+    store = release.store
+    return checkpoint(store.read(name, matching=visitors)) if store.has(name) else None
 
 
 def _extend_sessions(batch: DataFrame, release: Release) -> None:
@@ -119,13 +117,15 @@ def _update_reminders(batch: DataFrame, release: Release) -> None:
     )
     before = None
     if store.has(_CART_ACTIVITY):
-        history = store.read(_CART_ACTIVITY)
         # Besides the visitors of this batch, those whose wait was not yet over may now be due.
-        waiting = history.where(visits.due_at() >= earlier_clock.scalar())
-        affected = materialize(activity.unionByName(waiting).select("visitor_id").distinct())
-        activity = visits.combine_cart_activity(
-            history.join(affected, "visitor_id", "left_semi").unionByName(activity)
+        # A wait lasts one slot, so they were active in the earlier clock's slot or the one before.
+        earlier_slot = calendar.time_slot(F.col("event_time"), visits.REMINDER_DELAY_MINUTES)
+        waiting = store.read(_CART_ACTIVITY).where(
+            F.col("slot") >= earlier_clock.select(earlier_slot - 1).scalar()
         )
+        affected = checkpoint(activity.unionByName(waiting).select("visitor_id").distinct())
+        history = store.read(_CART_ACTIVITY, matching=affected)
+        activity = visits.combine_cart_activity(history.unionByName(activity))
         before = _stored_for(release, REMINDERS, affected)
     reminders = visits.due_reminders(activity, clock.scalar())
     _restate_visitors(release, REMINDERS, reminders, ["visitor_id", "event_id"], before)

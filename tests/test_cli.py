@@ -2,7 +2,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import orders_of
 from tillhouse.cli import main
+from tillhouse.warehouse import dashboard, load
 
 
 @pytest.fixture
@@ -39,6 +41,15 @@ def test_a_report_can_be_saved(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cities")).count() == 15
 
 
+def test_a_failed_dataset_shows_in_the_exit_status(run, spark, store, monkeypatch):
+    load.load_history(store, orders_of(spark, [{}]))
+    broken = dashboard.Dataset(lambda orders: orders.select("no_such_column"))
+    monkeypatch.setattr(dashboard, "datasets", lambda selection: {"broken": broken})
+    status, printed = run("dashboard {store}")
+    assert status == 1 and "Some datasets failed" in printed
+    assert run("tables {store}")[1].split()[::2] == ["dim_customers", "fact_orders"]
+
+
 def test_loading_before_extracting_fails_with_advice(run):
     status, printed = run("load {store}")
     assert status == 1 and "run the extract first" in printed

@@ -141,9 +141,12 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, a
     purchases = frame(spark, "customer_id long, product_id long", pairs)
     products = recommendations.product_families(purchases).collect()
     result = recommendations.recommend_products(purchases.union(purchases)).collect()
+    families = {
+        p.family: [other for other in products if other.family == p.family] for p in products
+    }
 
     def score(product, owned):
-        family = [other for other in products if other.family == product.family]
+        family = families[product.family]
         taken = sum(other.product_id in owned for other in family)
         own_taste = taken**2 / (taken**2 + 4) * product.buyers / sum(o.buyers for o in family)
         return 0.2 * own_taste + 0.8 * product.buyers / len(pairs)

@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from tests.builders import orders_of
+from tests.conftest import using_settings
+from tillhouse import sizing
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.plans import customers, experiments, ingestion, sales, shoppers, warehouse
 from tillhouse.warehouse import load
@@ -78,5 +80,14 @@ def test_four_metrics_are_tested_in_one_scan(plan_of):
     assert count_nodes(plan_of(experiments.welch_t_test), "Scan parquet") == 1
 
 
+def test_packed_rows_are_shared_out_only_while_they_would_leave_cores_idle(
+    spark, plan_of, monkeypatch
+):
+    monkeypatch.setattr(sizing, "WORTH_SPREADING_BYTES", 0)
+    assert count_nodes(plan_of(warehouse.read_staged_orders), "Exchange") == 1
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
+        assert count_nodes(plan_of(warehouse.read_staged_orders), "Exchange") == 0
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(plan_of):
     assert plan_of(warehouse.read_staged_orders).count("from_csv(") == 1

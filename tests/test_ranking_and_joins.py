@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pandas as pd
 import pytest
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 from tests.builders import column_of, frame, rows_of
 from tillhouse.operators.joins import HotKeys, join_groups, join_lookup
 from tillhouse.operators.quantiles import quantile_cuts, with_quantile_score
-from tillhouse.operators.ranking import with_rank, with_running_totals, with_share_of_total
+from tillhouse.operators.ranking import (
+    with_rank,
+    with_running_minimum,
+    with_running_totals,
+    with_share_of_total,
+)
 from tillhouse.operators.records import latest_per_key
 
 BIGINTS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3) | st.integers(2**62, 2**62 + 9)
@@ -32,6 +38,14 @@ def test_running_totals_over_many_slices_equal_a_plain_loop(spark, as_if_large):
     assert rows_of(result, "id", "x_running", "x_total") == sorted(expected)
 
 
+def test_running_minimum_over_many_slices(spark, as_if_large):
+    draw = random.Random(1)
+    values = [draw.randrange(200) - number for number in range(500)]
+    rows = frame(spark, "id long, x long", enumerate(values))
+    result = with_running_minimum(rows, ["id"], "x", "least")
+    assert rows_of(result, "id", "least") == list(enumerate(accumulate(values, min)))
+
+
 def test_a_value_shared_by_all_rows_is_still_ranked_by_several_tasks(spark, as_if_large):
     ranked = with_rank(spark.range(8_000).withColumn("x", F.lit(7)), ["x", "id"])
     assert ranked.where(F.col("rank") != F.col("id") + 1).isEmpty()

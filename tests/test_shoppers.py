@@ -33,12 +33,10 @@ def test_stages_count_only_in_order_strictly_later_and_within_the_window(spark,
 
 
 def test_a_crawler_whose_events_are_cut_into_pieces_still_counts_once(spark, as_if_large):
-    number = F.col("id")
+    number, start = F.col("id"), F.lit(NOON.isoformat()).cast("timestamp_ntz")
     events = spark.range(30_000, numPartitions=8).select(
         F.when(number % 3 == 0, 0).otherwise(number % 4_999).alias("visitor_id"),
-        (
-            F.lit(NOON.isoformat()).cast("timestamp_ntz") + minutes(1) * (number % 7_919)
-        ).alias("event_time"),
+        (start + minutes(1) * (number % 7_919)).alias("event_time"),
         F.lit(list(funnel.STAGES))[F.pmod(F.hash(number), F.lit(5))].alias("stage"),
     )
     reached = {}

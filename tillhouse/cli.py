@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.filters import OrderFilter
@@ -32,6 +33,10 @@ from tillhouse.warehouse import dashboard, export, extract, load, updates, views
 Options = argparse.Namespace
 
 
+class IncompleteRunError(RuntimeError):
+    """A job has published what it could, but part of its work failed."""
+
+
 def ready_made_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the plan modules, by name."""
     areas = (
@@ -115,7 +120,10 @@ def run_update(spark: SparkSession, options: Options) -> DataFrame:
 def run_dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Recompute and store the dashboard's datasets."""
     store = TableStore(spark, options.store)
-    return dashboard.refresh_dashboard(store, store.read(FACT_ORDERS.name), _selection(options))
+    stored = dashboard.refresh_dashboard(store, store.read(FACT_ORDERS.name), _selection(options))
+    if failures := store.manifest.read()["failed_datasets"]:
+        raise IncompleteRunError(f"Some datasets failed; the others were stored: {failures}")
+    return stored
 
 
 def run_export(spark: SparkSession, options: Options) -> None:
@@ -201,8 +209,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     try:
         result = options.run(spark, options)
-    except MissingTableError as error:
-        print(error, file=sys.stderr)
+    except (MissingTableError, AnalysisException, IncompleteRunError) as error:
+        print(str(error).splitlines()[0], file=sys.stderr)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)

@@ -57,13 +57,12 @@ def robust_trend(orders: DataFrame, key: str = "city") -> DataFrame:
 
 def _project_volume(history: np.ndarray, days: int) -> list[float]:
     """Expected orders on the days after `history`: a robust trend times a weekday factor."""
-    if history.size == 0:
-        return [0.0] * days
+    if history.size < 2 * WEEK:
+        return [float(history.sum()) / max(history.size, 1)] * days
     t = np.arange(history.size + days)
     intercept, slope, _ = kernels.least_absolute_line(history)
+    # The floor keeps the ratios to the trend finite where the line dips to zero.
     trend = np.maximum(intercept + slope * t, history.mean() / 10)
-    if history.size < 2 * WEEK or not history.any():
-        return [history.mean()] * days
     ratios = history / trend[: history.size]
     factors = np.array([np.median(ratios[weekday::WEEK]) for weekday in range(WEEK)])
     return (trend * factors[t % WEEK])[history.size :].tolist()
@@ -91,27 +90,23 @@ def daily_forecast(orders: DataFrame, days: int = 28, hold_out: bool = True) ->
         sales.where(day.between(-VOLUME_DAYS, -1)).groupBy(day).sum("total_orders").collect()
     )
     history = np.array([volume.get(past, 0) for past in range(min(volume, default=0), 0)], float)
-    expected = F.lit([float(count) for count in _project_volume(history, days)])
+    expected = F.posexplode(F.lit(_project_volume(history, days))).alias("day", "expected_orders")
     recent_orders = max(float(history[-MIX_DAYS:].sum()), 1.0)
 
+    recent_revenue = measures.sum_where(day.between(-MIX_DAYS, -1), revenue)
+    held_out = F.collect_list(F.when(day >= 0, F.struct(day, revenue)))
     categories = sales.groupBy("category").agg(
         F.min(day).alias("first_day"),
-        (
-            measures.sum_where(day.between(-MIX_DAYS, -1), revenue) / recent_orders
-        ).alias("per_order"),
-        F.map_from_entries(
-            F.collect_list(F.when(day >= 0, F.struct(day, revenue)))
-        ).alias("actual"),
+        F.greatest(recent_revenue / recent_orders, F.lit(0.0)).alias("per_order"),
+        F.map_from_entries(held_out).alias("actual"),
     )
     return (
         categories.where(F.col("first_day") < 0)
-        .select("*", F.posexplode(expected).alias("day", "expected_orders"))
+        .select("*", expected)
         .select(
             "category",
             F.date_add(start, day).alias("forecast_date"),
             F.coalesce(F.try_element_at("actual", day), F.lit(0)).alias("actual_revenue"),
-            (
-                F.greatest("per_order", F.lit(0.0)) * F.col("expected_orders")
-            ).alias("predicted_revenue"),
+            (F.col("per_order") * F.col("expected_orders")).alias("predicted_revenue"),
         )
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.records import latest_per_key
-from tillhouse.session import checkpoint, materialize
+from tillhouse.session import checkpoint, materialize, shuffle_partitions
+from tillhouse.sizing import spread_over_cores
 
 # FP-growth keeps each task's share of the carts as one tree in memory, and walks it recursively.
 # It is used only while no cart is longer, and no product in more carts, than this.
@@ -49,7 +50,8 @@ def latest_carts(pages: DataFrame) -> DataFrame:
     """Each cart as it was last fetched, with its distinct `products`."""
     products = F.array_distinct(F.array_compact(F.transform("cart.products", _product_of)))
     appearances = (
-        pages.select("fetched_at", "page_id", F.posexplode("carts").alias("position", "cart"))
+        spread_over_cores(pages, "page_id")
+        .select("fetched_at", "page_id", F.posexplode("carts").alias("position", "cart"))
         .select("*", F.col("cart.id").alias("cart_id"), "cart.user_id", products.alias("products"))
         .drop("cart")
         .where(F.col("cart_id").isNotNull())
@@ -95,7 +97,7 @@ def _mine_sets(baskets: DataFrame, min_carts: int, busiest_product: int) -> Data
         return baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
     # The miners round the support up to a count, so aim half a cart low.
     support = (min_carts - 0.5) / count
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     if longest <= TREE_DEPTH_LIMIT and busiest_product <= TREE_CARTS_LIMIT:
         return FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
     # PrefixSpan finds the same sets in one-step sequences. It is slower, but keeps growing a
@@ -112,7 +114,7 @@ def frequent_cart_sets(pages: DataFrame, min_carts: int = 5, one_in: int = 10_00
     A cart holds the products of all its fetches. `lift` says how much more often a set occurs
     than it would if its products were chosen independently.
     """
-    carts = pages.select(F.inline("carts")).where(F.col("id").isNotNull())
+    carts = spread_over_cores(pages, "page_id").select(F.inline("carts")).dropna(subset=["id"])
     contents = checkpoint(
         carts.select(F.col("id").alias("cart_id"), F.explode("products").alias("item"))
         .select("cart_id", _product_of(F.col("item")).alias("product_id"))

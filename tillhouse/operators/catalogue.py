@@ -10,6 +10,7 @@ from tillhouse.functions.pricing import RUPEES_PER_DOLLAR, to_rupees
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.records import latest_per_key
 from tillhouse.schemas import PRODUCT, RAW_PRODUCT
+from tillhouse.sizing import spread_over_cores
 
 # The fields stay variants until their kind is checked, so that "12" is not taken for a price.
 CATALOGUE_RESPONSE = """struct<products: array<struct<
@@ -39,9 +40,10 @@ def fetched_products(pages: DataFrame, named_only: bool = True) -> DataFrame:
     without a title are passed over as well, so an older version with a title wins over them.
     """
     element = F.col("element")
-    versions = pages.select(
+    elements = spread_over_cores(pages, "page_id").select(
         "fetched_at", "page_id", F.posexplode(_product_list()).alias("position", "element")
-    ).select(
+    )
+    versions = elements.select(
         "fetched_at",
         "page_id",
         "position",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import calendar, measures
 from tillhouse.operators.customers import combine_profiles, customer_profiles
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.orders import flag_returns, latest_messages
 from tillhouse.operators.quality import lacks_required
 from tillhouse.schemas import FACT_ORDERS, PRODUCT
@@ -135,8 +136,10 @@ def restate_months(summary: DataFrame, orders: DataFrame, feed: DataFrame) -> Da
     """
     late = latest_messages(feed.select("order_id", "updated_at", "message_id", "status"))
     new_statuses = late.select("order_id", F.col("status").alias("new_status")).dropna()
-    changed = orders.join(new_statuses, "order_id").where(
-        ~F.col("status").eqNullSafe(F.col("new_status"))
+    changed = (
+        within_range_of(orders, feed, "order_id")
+        .join(new_statuses, "order_id")
+        .where(~F.col("status").eqNullSafe(F.col("new_status")))
     )
     returns_now, returns_then = (
         F.count_if(measures.is_returned(status)) for status in ("new_status", "status")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tillhouse.operators.experiments import (
     value_counts,
 )
 from tillhouse.operators.funnel import identified_events, time_of_stage
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, shuffle_partitions
 
 IMBALANCE_LEVEL = 0.001
 
@@ -126,17 +126,20 @@ def bootstrap_lift(
     """
     counts = checkpoint(value_counts(orders, metrics))
     shards = counts.count() // VALUES_PER_SHARD + 1
-    draw = partial(kernels.poisson_resamples, resamples=resamples, seed=seed)
-    sums = ("n_a", "n_b", "sum_a", "sum_b")
+
+    def draw(shard: pd.DataFrame) -> pd.DataFrame:
+        return kernels.poisson_resamples(shard, resamples, seed)
+
+    def exact_sum(name: str) -> Column:
+        return F.sum(F.col(name).cast("decimal(38,9)")).cast("double").alias(name)
+
     totals = (
         counts.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .repartition(min(shards, shuffle_partitions(orders.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInPandas(lambda shard: draw(shard), kernels.RESAMPLE_SCHEMA)
+        .applyInPandas(draw, kernels.RESAMPLE_SCHEMA)
         .groupBy("metric", "resample")
-        .agg(
-            *(F.sum(F.col(name).cast("decimal(38,9)")).cast("double").alias(name) for name in sums)
-        )
+        .agg(*map(exact_sum, ("n_a", "n_b", "sum_a", "sum_b")))
     )
     ratio = F.try_divide(F.try_divide("sum_b", "n_b"), F.try_divide("sum_a", "n_a"))
     lift, is_observed = 100 * (ratio - 1), F.col("resample") == 0

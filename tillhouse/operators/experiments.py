@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import labels, measures
 from tillhouse.functions.distributions import normal_p_value, student_p_value
 from tillhouse.functions.rounding import round_scaled
-from tillhouse.operators.ranking import with_running_totals
-from tillhouse.schemas import TEXT, record
-from tillhouse.session import constant_rows
+from tillhouse.operators.ranking import with_running_minimum, with_running_totals
 
 METRICS = ("amount", "delivery_days", "discount_pct", "is_returned")
 SEGMENT_DIMENSIONS = ("category", "city", "age_group", "traffic_source", "payment_method")
@@ -103,18 +101,18 @@ def value_counts(
 
     A null value counts for nothing, but keeps a metric without values in the table.
     """
-    stacked = in_experiment(orders).unpivot(
-        [*keys, in_arm("a").alias("is_a")],
-        [metric_value(metric).alias(metric) for metric in metrics],
-        "metric",
-        "value",
-    )
+    # Metrics go by number while orders are counted: grouping by their names takes twice as long.
+    numbered = F.posexplode(F.array(*map(metric_value, metrics))).alias("metric", "value")
+    stacked = in_experiment(orders).select(*keys, in_arm("a").alias("is_a"), numbered)
     if not keys:
-        names = constant_rows(orders.sparkSession, [(m,) for m in metrics], record(metric=TEXT))
-        stacked = stacked.unionByName(names, allowMissingColumns=True)
+        every_metric = orders.sparkSession.range(len(metrics), numPartitions=1)
+        numbers = every_metric.select(F.col("id").cast("int").alias("metric"))
+        stacked = stacked.unionByName(numbers, allowMissingColumns=True)
     value, is_a = F.col("value"), F.col("is_a")
-    return stacked.groupBy(*keys, "metric", value).agg(
-        F.count(F.when(is_a, value)).alias("a"), F.count(F.when(~is_a, value)).alias("b")
+    return (
+        stacked.groupBy(*keys, "metric", value)
+        .agg(F.count(F.when(is_a, value)).alias("a"), F.count(F.when(~is_a, value)).alias("b"))
+        .withColumn("metric", F.lit(list(metrics))[F.col("metric")])
     )
 
 
@@ -296,7 +294,7 @@ def ab_test(
     The verdict follows Welch's test, with no correction for testing several metrics. The higher
     mean wins; pass `higher_is_better=False` for metrics such as returns or delivery days.
     """
-    judged = (
+    decided = (
         arm_distributions(orders, metrics, keys)
         .transform(with_welch_test)
         .transform(with_rank_test)
@@ -305,7 +303,17 @@ def ab_test(
     )
     tests = ("t_statistic", "p_value_ttest", "p_value_mwu", "cohens_d", "lift_pct")
     verdict = ("significant", "confidence", "winner", "effect_size_label", "interpretation")
-    return _report(judged, keys, *DESCRIPTIVES, *tests, *verdict)
+    return _report(decided, keys, *DESCRIPTIVES, *tests, *verdict)
+
+
+def with_adjusted_p_value(tests: DataFrame, p_value: str, key: Sequence[str]) -> DataFrame:
+    """Add the Benjamini-Hochberg `p_adjusted` to a table of tests, each named by its `key`."""
+    ranked = with_running_totals(tests.withColumn("tests", F.lit(1)), [p_value, *key], ["tests"])
+    scaled = F.col(p_value) * (F.col("tests_total") / F.col("tests_running"))
+    stepped = with_running_minimum(
+        ranked.withColumn("scaled", scaled), [F.desc("tests_running")], "scaled", "p_adjusted"
+    )
+    return stepped.select(*tests.columns, "p_adjusted")
 
 
 def ab_test_by_segment(
@@ -314,31 +322,27 @@ def ab_test_by_segment(
     dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
     level: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
-    """Welch's test inside every segment, with Benjamini-Hochberg control of false discoveries.
+    """Welch's test inside every value of the text columns `dimensions`.
 
-    The adjustment ranks all tests together, one row each, so `dimensions` should be labels such
-    as city or channel, whose number does not grow with the orders, and not ids.
+    Among so many tests some would look significant by chance, so the verdicts follow p-values
+    that are adjusted to keep the expected share of false discoveries below `level`.
     """
-    segments = [
-        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment"))
-        for name in dimensions
-    ]
-    by_segment = orders.select("*", F.inline(F.array(*segments))).dropna(subset=["segment"])
-    moments = arm_moments(by_segment, [metric], ["dimension", "segment"])
-    tests = with_welch_test(moments.where(welch_statistic().isNotNull()))
-
-    p_value, adjusted = F.col("p_value_ttest"), F.col("p_adjusted")
-    scaled = p_value / F.cume_dist().over(Window.orderBy(p_value))
-    return (
-        tests.withColumn("p_adjusted", scaled)
-        .withColumn("p_adjusted", F.min(adjusted).over(Window.orderBy(p_value.desc())))
-        .select(
-            "dimension",
-            "segment",
-            *DESCRIPTIVES[:4],
-            "t_statistic",
-            round_scaled(p_value, 4).alias("p_value"),
-            round_scaled(adjusted, 4).alias("p_adjusted"),
-            is_significant(adjusted, level).alias("significant"),
-        )
+    key = ("dimension", "segment")
+    segments = orders.select("*", F.posexplode(F.array(*dimensions)).alias(*key))
+    testable = (
+        arm_moments(segments.dropna(subset=["segment"]), [metric], key)
+        .where(welch_statistic().isNotNull())
+        .withColumn("dimension", F.lit(list(dimensions))[F.col("dimension")])
+    )
+    adjusted = F.col("p_adjusted")
+    return with_adjusted_p_value(with_welch_test(testable), "p_value_ttest", key).select(
+        *key,
+        "n_a",
+        "n_b",
+        "mean_a",
+        "mean_b",
+        "t_statistic",
+        round_scaled(F.col("p_value_ttest"), 4).alias("p_value"),
+        round_scaled(adjusted, 4).alias("p_adjusted"),
+        is_significant(adjusted, level).alias("significant"),
     )

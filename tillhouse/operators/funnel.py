@@ -71,8 +71,10 @@ def conversion_funnel(
 ) -> DataFrame:
     """Visitors reaching each stage in the last `days` days, with drop-off and cart abandonment."""
     events = identified_events(events)
-    first_day = F.date_sub(F.max("event_time").cast("date"), days - 1).cast("timestamp_ntz")
-    recent = events.where(F.col("event_time") >= events.agg(first_day).scalar())
+    first_day = F.date_sub(F.max("event_time").cast("date"), days - 1)
+    # As a literal, the start lets each stage's scan skip the older files.
+    start = F.lit(events.agg(first_day).first()[0]).cast("timestamp_ntz")
+    recent = events.where(F.col("event_time") >= start)
     reached = funnel_progress(recent, ["visitor_id"], stages).agg(
         *(F.count(stage).alias(stage) for stage in stages)
     )

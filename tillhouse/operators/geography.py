@@ -65,11 +65,13 @@ def geo_rollup(orders: DataFrame) -> DataFrame:
     hierarchy, levels = ("zone", "state", "city"), ("total", "zone", "state", "city")
     totals = ("total_orders", "total_revenue", "total_returns")
     places = Window.partitionBy("customer_id").orderBy(*hierarchy)
-    marks = {}
-    for depth, level in enumerate(levels):
-        area = F.struct("customer_id", *hierarchy[:depth])
-        is_first = F.col("customer_id").isNotNull() & ~area.eqNullSafe(F.lag(area).over(places))
-        marks[f"new_in_{level}"] = is_first.cast("int")
+    is_first = [F.row_number().over(places) == 1]
+    for area in hierarchy:
+        is_first.append(is_first[-1] | ~F.lag(area).over(places).eqNullSafe(F.col(area)))
+    marks = {
+        f"new_in_{level}": (F.col("customer_id").isNotNull() & first).cast("int")
+        for level, first in zip(levels, is_first)
+    }
     cities = (
         orders.groupBy("customer_id", *hierarchy)
         .agg(measures.total_orders(), measures.total_revenue(), measures.total_returns())

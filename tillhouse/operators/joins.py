@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, shuffle_partitions
+from tillhouse.sizing import fits_broadcast
 
 # The share of rows looked at to find hot keys. It steers where rows go, never which rows join.
 PROFILED_SHARE = 0.01
@@ -16,12 +17,6 @@ PROFILED_SHARE = 0.01
 PIECES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 class HotKeys:
     """The join keys that hold too many of some rows for one task.
 
@@ -42,7 +37,7 @@ class HotKeys:
         """
         if fits_broadcast(self._rows):
             return None
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self._rows.sparkSession)
         profiled = self._rows.select(self.on).sample(PROFILED_SHARE, seed=0)
         counts = profiled.groupBy(F.xxhash64(*self.on).alias("_key_hash")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
@@ -93,10 +88,20 @@ def join_lookup(
     return rows.join(lookup, columns, how).drop("_salt")
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` lies between the lowest and the highest in `other`.
+
+    No match is lost by joining only these. Where keys rise over time and `other` is recent, the
+    scan skips the older files by their statistics, and far fewer rows are shuffled.
+    """
+    lowest, highest = (other.agg(extreme(key)).scalar() for extreme in (F.min, F.max))
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on grouping keys, where null is a group too and matches itself."""
+    """Join on grouping keys, where null matches null. The keys are kept from the left side."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillhouse.schemas import DATE, DOUBLE, INT, LONG, ORDER, TEXT
+from tillhouse.sizing import spread_over_cores
 from tillhouse.sources.formats import CSV_DIALECT
 
 # A quoted or a plain field. The quantifiers are possessive, so long fields cannot backtrack.
@@ -48,8 +49,9 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     as_text = ", ".join(f"`{name}` string" for name in ORDER.names)
     is_well_spelled = _is_record(field.dataType for field in ORDER)
     fields = F.when(is_well_spelled, F.from_csv("line", as_text, CSV_DIALECT))
+    records = spread_over_cores(lines.where(F.col("line_no") != 1), "line_id")
     # Exploding the one value keeps later filters from being rewritten into parsers of their own.
-    split = lines.where(F.col("line_no") != 1).withColumn("_text", F.explode(F.array(fields)))
+    split = records.withColumn("_text", F.explode(F.array(fields)))
 
     text = F.col("_text")
     typed = split.withColumns({f.name: _cast(text[f.name], f.dataType) for f in ORDER})

@@ -13,7 +13,7 @@ from tillhouse.functions import measures
 from tillhouse.functions.labels import CRORE
 from tillhouse.operators.joins import join_lookup
 from tillhouse.schemas import WarehouseTable
-from tillhouse.session import checkpoint, materialize
+from tillhouse.session import materialize
 
 
 def lacks_required(table: WarehouseTable) -> Column:
@@ -33,7 +33,7 @@ def screen(
     reason = F.col("reason")
     given = reason if "reason" in rows.columns else F.lit(None).cast("string")
     missing = F.when(lacks_required(table), "missing_required")
-    checked = checkpoint(rows.withColumn("reason", F.coalesce(given, missing)))
+    checked = materialize(rows.withColumn("reason", F.coalesce(given, missing)))
 
     # Only the keys are shuffled. Few repeat, so the wide rows can usually stay where they are.
     repeated = materialize(
@@ -46,12 +46,12 @@ def screen(
         repeat = F.when(F.col(sequence) < F.col("_last"), "superseded")
     else:
         repeat = F.when(F.col("_copies").isNotNull(), "duplicate_key")
-    judged = (
+    screened = (
         join_lookup(checked, repeated, [table.key])
         .withColumn("reason", F.coalesce(reason, repeat))
         .select(checked.columns)
     )
-    return judged.where(reason.isNull()).drop("reason"), judged.where(reason.isNotNull())
+    return screened.where(reason.isNull()).drop("reason"), screened.where(reason.isNotNull())
 
 
 def duplicate_count(key: str) -> Column:

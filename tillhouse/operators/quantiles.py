@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,43 +37,42 @@ class _Bin:
     count: int = 0
 
     def holds(self, key: Sequence[Column]) -> Column:
+        """Whether a row with this key is in the bin."""
         if self.low is None:
             return key[0].isNotNull()
-        return reduce(
-            and_, (x.between(low, high) for x, low, high in zip(key, self.low, self.high))
-        )
+        bounds = zip(key, self.low, self.high)
+        return reduce(and_, (column.between(low, high) for column, low, high in bounds))
 
     def subdivide(self, key: Sequence[Column]) -> Column:
         """A finer bin's number, which never falls as the key rises."""
         if self.low is None:
-            return F.floor(F.signum(key[0]) * F.log1p(F.abs(key[0] * 1.0)) * BINS_PER_LOG_UNIT)
-        column, low, high = next(
-            each for each in zip(key, self.low, self.high) if each[1] < each[2]
-        )
-        # Measured from the middle, no two bigints are too far apart to be subtracted.
+            size = F.log1p(F.abs(key[0].cast("double")))
+            return F.floor(F.signum(key[0]) * size * BINS_PER_LOG_UNIT)
+        # The leading columns on which all rows of the bin agree are settled.
+        place = [low < high for low, high in zip(self.low, self.high)].index(True)
+        low, high = self.low[place], self.high[place]
+        # Measured from the middle, no bigint is too far away to be subtracted.
         middle = (low + high + 1) // 2 if isinstance(low, int) else low
-        return F.floor((column - middle) / float(high - low) * BINS_PER_RANGE)
+        return F.floor((key[place] - middle) / float(high - low) * BINS_PER_RANGE)
 
 
 def _histograms(
     rows: DataFrame, orderings: Mapping[str, Sequence[Column]], bins: Sequence[_Bin]
 ) -> dict[_Bin, list[_Bin]]:
     """Divide each of `bins` into its non-empty finer bins, in order, in one pass over `rows`."""
-    entries = []
+    key_names = [f"key_{place}" for place, _ in enumerate(orderings[bins[0].ordering])]
+    memberships, entries = [], []
     for number, each in enumerate(bins):
         key = orderings[each.ordering]
-        entry = F.struct(
-            F.lit(number).alias("bin"),
-            each.subdivide(key).alias("finer"),
-            F.array(*key).alias("key"),
-        )
-        entries.append(F.when(each.holds(key), entry))
-    columns = [F.col("key")[place] for place in range(len(key))]
+        values = zip((F.lit(number), each.subdivide(key), *key), ("bin", "finer", *key_names))
+        memberships.append(each.holds(key))
+        entries.append(F.when(memberships[-1], F.struct(*(x.alias(name) for x, name in values))))
     counted = (
-        rows.select(F.inline(F.array(*entries)))
+        rows.where(reduce(or_, memberships))
+        .select(F.inline(F.array(*entries)))
         .where(F.col("bin").isNotNull())
         .groupBy("bin", "finer")
-        .agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns)), F.count("*"))
+        .agg(F.struct(*map(F.min, key_names)), F.struct(*map(F.max, key_names)), F.count("*"))
     )
     finer = defaultdict(list)
     for number, _, low, high, count in sorted(counted.collect()):
@@ -99,9 +98,9 @@ def quantile_cuts(
     of the n keys lies above the k-th linearly interpolated quantile exactly when it lies above cut
     k, because no key falls between the two. So binning by cuts needs no floating-point arithmetic.
 
-    A key is a number, optionally followed by numbers that break its ties. All orderings need keys
-    of one length and type. Rows whose number is null are left out. `rows` is read several times,
-    so checkpoint it first unless it is a stored table.
+    A key is a finite number, optionally followed by non-null numbers that break its ties. All
+    orderings need keys of one length and type. Rows whose number is null are left out. `rows` is
+    read several times, so checkpoint it first unless it is a stored table.
     """
     wholes = [_Bin(name) for name in orderings]
     targets = []

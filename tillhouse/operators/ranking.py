@@ -19,6 +19,15 @@ from tillhouse.session import checkpoint
 Ordering = Sequence[Column | str]
 
 
+def _slice(rows: DataFrame, order: Ordering) -> tuple[DataFrame, bool]:
+    """The rows with the number of their `_slice`, and whether Spark needed more than one."""
+    # Range bounds come from a sample, so the cut is stored: both of its uses must see the same.
+    sliced = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    )
+    return sliced, sliced.rdd.getNumPartitions() > 1
+
+
 def _sums_in_other_slices(
     sliced: DataFrame, amounts: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
@@ -47,11 +56,7 @@ def with_running_totals(
     The running total includes the row itself. Amounts must not be null, and `order` must tell all
     rows of a group apart: that is also what lets a run of equal values span several slices.
     """
-    # Range bounds come from a sample, so the cut is stored: both of its uses must see the same.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    is_cut = sliced.rdd.getNumPartitions() > 1
+    sliced, is_cut = _slice(rows, [*keys, *order])
     if is_cut:
         carried = _sums_in_other_slices(sliced, amounts, keys)
         sliced = join_groups(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
@@ -66,6 +71,17 @@ def with_running_totals(
     return sliced.select(*rows.columns, *totals)
 
 
+def with_running_minimum(rows: DataFrame, order: Ordering, column: str, name: str) -> DataFrame:
+    """Add the least value of `column` up to and including each row, in a unique `order`."""
+    sliced, is_cut = _slice(rows, order)
+    least = F.min(column).over(Window.partitionBy("_slice").orderBy(*order))
+    if is_cut:
+        earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = sliced.groupBy("_slice").agg(F.min(F.min(column)).over(earlier).alias("_before"))
+        sliced, least = sliced.join(F.broadcast(carried), "_slice"), F.least(least, "_before")
+    return sliced.select(*rows.columns, least.alias(name))
+
+
 def with_rank(rows: DataFrame, order: Ordering, name: str = "rank") -> DataFrame:
     """Number all rows from 1 in `order`, which should end in a unique column to break ties."""
     counted = with_running_totals(rows.withColumn("_rows", F.lit(1)), order, ["_rows"])

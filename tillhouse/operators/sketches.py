@@ -20,20 +20,14 @@ FREQUENT_ITEMS_ERROR = 3.5
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per day and category, the customers' orders and a HyperLogLog sketch of the `buyers`."""
-    return (
-        without_guests(orders)
-        .groupBy("order_date", "category")
-        .agg(
-            measures.total_orders(), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers")
-        )
-    )
+    buyers = F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers")
+    days = without_guests(orders).groupBy("order_date", "category")
+    return days.agg(measures.total_orders(), buyers)
 
 
 def approx_unique_customers(sketches: DataFrame) -> DataFrame:
     """Buyers per month and category, per month, per category and in all, from daily sketches."""
-    merged = (
-        F.sum("total_orders").alias("total_orders"), F.hll_union_agg("buyers").alias("buyers")
-    )
+    merged = (*measures.sums("total_orders"), F.hll_union_agg("buyers").alias("buyers"))
     grains = F.array(*map(F.lit, ("month_category", "month", "category", "total")))
     return (
         sketches.groupBy(calendar.month_label("order_date").alias("month"), "category")
@@ -54,21 +48,14 @@ def approx_order_value_quantiles(
     orders: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 1_000
 ) -> DataFrame:
     """Percentiles of order value per month and category, within 1 / `accuracy` of their rank."""
-    shares = [percent / 100 for percent in percentiles]
+    amounts = F.percentile_approx("amount", [percent / 100 for percent in percentiles], accuracy)
+    named = (
+        amounts[place].alias(f"p{percent}_amount") for place, percent in enumerate(percentiles)
+    )
     return (
         orders.groupBy(F.trunc("order_date", "month").alias("month"), "category")
-        .agg(
-            measures.total_orders(), F.percentile_approx("amount", shares, accuracy).alias("found")
-        )
-        .select(
-            calendar.month_label("month").alias("month"),
-            "category",
-            "total_orders",
-            *(
-                F.col("found")[i].alias(f"p{percent}_amount")
-                for i, percent in enumerate(percentiles)
-            ),
-        )
+        .agg(measures.total_orders(), *named)
+        .withColumn("month", calendar.month_label("month"))
     )
 
 

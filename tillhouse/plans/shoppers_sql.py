@@ -60,7 +60,7 @@ filled AS (
     SELECT visitor_id, cart_date, max(added) AS added, sum(price * 83.5) AS worth
     FROM items LEFT JOIN product_snapshot ON id = product_id GROUP BY 1, 2
 ),
-judged AS (
+decided AS (
     SELECT *, NOT EXISTS (
         SELECT 1 FROM timed e
         WHERE e.visitor_id = c.visitor_id AND stage = 'purchased'
@@ -71,7 +71,7 @@ judged AS (
 SELECT cart_date, count(*) AS carts, count(*) FILTER (abandoned) AS abandoned_carts,
        {percent("abandoned_carts", "carts")} AS abandonment_pct,
        coalesce(sum(worth) FILTER (abandoned), 0) AS lost_value
-FROM judged GROUP BY 1
+FROM decided GROUP BY 1
 """
 
 VISITOR_SESSIONS = f"""

@@ -40,7 +40,7 @@ _SOME_UNREADABLE = " OR ".join(
 )
 _ORDER_COLUMNS = ", ".join(ORDER.names)
 
-_JUDGED_LINES = f"""(
+_SCREENED_LINES = f"""(
     WITH split AS (
         SELECT *, list_transform(
             regexp_extract_all(line || ',', '{_FIELD},', 1),
@@ -62,12 +62,12 @@ _JUDGED_LINES = f"""(
 )"""
 
 READ_STAGED_ORDERS = f"""
-SELECT line_id, {_ORDER_COLUMNS} FROM {_JUDGED_LINES}
+SELECT line_id, {_ORDER_COLUMNS} FROM {_SCREENED_LINES}
 WHERE coalesce(fault, '') NOT IN ('malformed', 'bad_value')
 """
 
 QUARANTINE_ORDER_CSV = f"""
-SELECT line_id, file_name, line_no, line, reason FROM {_JUDGED_LINES} WHERE reason IS NOT NULL
+SELECT line_id, file_name, line_no, line, reason FROM {_SCREENED_LINES} WHERE reason IS NOT NULL
 """
 
 
@@ -106,7 +106,7 @@ CONFORM_SCHEMA = ingestion_sql.as_fact("order_history")
 LOAD_DIM_PRODUCTS = f"SELECT * FROM ({ingestion_sql.SAVED_PRODUCTS}) WHERE product_name IS NOT NULL"
 
 LOAD_FACT_ORDERS = ingestion_sql.as_fact(
-    f"(SELECT {_ORDER_COLUMNS} FROM {_JUDGED_LINES} WHERE reason IS NULL)"
+    f"(SELECT {_ORDER_COLUMNS} FROM {_SCREENED_LINES} WHERE reason IS NULL)"
 )
 
 _FIRST_ATTRIBUTES = ", ".join(

@@ -179,7 +179,10 @@ def cumulative_comparison(days: DataFrame) -> DataFrame:
         .withColumns(moments)
         .select(
             "order_date",
-            *experiments.DESCRIPTIVES[:4],
+            "n_a",
+            "n_b",
+            "mean_a",
+            "mean_b",
             experiments.lift_pct().alias("lift_pct"),
             experiments.welch_statistic().alias("t_statistic"),
         )

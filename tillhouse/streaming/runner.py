@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import fits_broadcast, join_groups
+from tillhouse.operators.joins import join_groups
 from tillhouse.session import checkpoint
+from tillhouse.sizing import fits_broadcast
 from tillhouse.sources.store import Release, TableStore
 
 BatchStep = Callable[[DataFrame, Release], None]

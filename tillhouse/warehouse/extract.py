@@ -13,6 +13,7 @@ from tillhouse.operators.carts import flatten_carts
 from tillhouse.operators.orders import enrich_orders
 from tillhouse.schemas import CART_LINE
 from tillhouse.session import concurrently, constant_rows
+from tillhouse.sizing import spread_over_cores
 from tillhouse.sources.landing import read_if_landed, read_table
 from tillhouse.sources.store import MissingTableError, Release, TableStore
 
@@ -82,9 +83,8 @@ def read_catalogue(
     before any run has saved one, `first_snapshot`.
     """
     if pages is not None and catalogue.has_product_list(pages):
-        return Catalogue(
-            save_snapshot(store, catalogue.fetched_products(pages, named_only)), "fresh"
-        )
+        fetched = catalogue.fetched_products(pages, named_only)
+        return Catalogue(save_snapshot(store, fetched), "fresh")
     if store.has(SNAPSHOT):
         return Catalogue(store.read(SNAPSHOT), "snapshot")
     if first_snapshot is not None:
@@ -99,8 +99,8 @@ def stage(release: Release, name: str, rows: DataFrame) -> DataFrame:
 
 def stage_cart_lines(release: Release, pages: DataFrame | None) -> DataFrame:
     """Stage the lines of the fetched carts and return them. Without any, no file is written."""
-    if pages is not None and not (lines := flatten_carts(pages)).isEmpty():
-        return stage(release, STAGED_CARTS, lines)
+    if pages is not None and not flatten_carts(pages).isEmpty():
+        return stage(release, STAGED_CARTS, flatten_carts(spread_over_cores(pages, "page_id")))
     release.withdraw(STAGED_CARTS)
     return constant_rows(release.store.spark, [], CART_LINE)
 

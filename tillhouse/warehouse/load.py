@@ -68,7 +68,8 @@ def load_orders(
     """
     accepted, rejected = quality.screen(orders, FACT_ORDERS, sequence)
     steps = [
-        lambda: write_fact(release, accepted), lambda: release.replace(REJECTED_ORDERS, rejected)
+        lambda: write_fact(release, accepted),
+        lambda: release.replace(REJECTED_ORDERS, rejected),
     ]
     if with_customers:
         steps.append(lambda: write_customers(release, accepted))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes
+from tillhouse.operators.joins import within_range_of
 from tillhouse.operators.orders import enrich_orders
 from tillhouse.operators.records import conform
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, WarehouseTable
@@ -40,16 +41,16 @@ def merge_order_feed(
     oldest first; merging the last one again changes nothing.
     """
     fact, kind = store.read(FACT_ORDERS.name), F.col("change_kind")
-    judged = materialize(changes.order_changes(fact, enrich_orders(feed, products, geography)))
-    inserted, changed = judged.where(kind == "inserted"), judged.where(
-        kind.isin("inserted", "updated")
-    )
+    incoming = enrich_orders(feed, products, geography)
+    outcomes = materialize(changes.order_changes(within_range_of(fact, feed, "order_id"), incoming))
+    inserted = outcomes.where(kind == "inserted")
+    changed = outcomes.where(kind.isin("inserted", "updated"))
     months = [row.month for row in changed.select("month").distinct().collect()]
 
-    amended = changes.amend_orders(fact.where(F.col("month").isin(months)), judged)
+    amended = changes.amend_orders(fact.where(F.col("month").isin(months)), outcomes)
     merged = gather_months(amended.unionByName(conform(inserted, FACT_ORDERS)))
     rejected = (
-        judged.where(kind == "rejected")
+        outcomes.where(kind == "rejected")
         .drop("change_kind")
         .unionByName(feed.where(F.col("order_id").isNull()), allowMissingColumns=True)
     )

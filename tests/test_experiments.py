@@ -93,10 +93,9 @@ def test_ranks_and_medians_of_several_experiments_equal_brute_force(spark, as_if
 
 
 def test_swapping_the_arms_turns_the_statistics_and_keeps_the_p_values(spark):
-    one, other = (
-        experiments.ab_test(arms(spark, a, b)).first()
-        for a, b in [(CONTROL, VARIANT), (VARIANT, CONTROL)]
-    )
+    orders = arms(spark, CONTROL, VARIANT)
+    one = experiments.ab_test(orders).first()
+    other = experiments.ab_test(experiments.with_arms(orders, control="B", variant="A")).first()
     assert (one.t_statistic, one.cohens_d) == (-other.t_statistic, -other.cohens_d)
     assert (one.p_value_ttest, one.p_value_mwu) == (other.p_value_ttest, other.p_value_mwu)
 

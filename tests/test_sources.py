@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import column_of, frame, rows_of
+from tests.builders import NOON, column_of, frame, rows_of
 from tillhouse.operators import carts, catalogue
 from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.schemas import LONG, ORDER, TEXT, record
@@ -23,7 +23,7 @@ from tillhouse.sources.store import MissingTableError
 def awkward_texts(count):
     """Made-up strings of the characters that CSV and JSON readers tend to get wrong."""
     draw = random.Random(9)
-    alphabet = "a,\"\\\n\r \t#'é茶😀\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}"
+    alphabet = "\0a,\"\\\n\r \t#'é茶😀\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}"
     return ["".join(draw.choices(alphabet, k=draw.randrange(6))) for _ in range(count)]
 
 
@@ -108,6 +108,20 @@ def test_responses_saved_as_files(spark, tmp_path):
     assert rows_of(lines) == [(1, 8, 4, 2), (1, 8, 5, 1), (2, 0, 5, 1)]
 
 
+def test_a_repeated_key_or_a_stray_element_does_not_cost_a_page_its_products(spark):
+    # The bodies are made up for this test, and the last four are corrupted on purpose.
+    bodies = [
+        '{"products": [{"id": 1, "title": "Old", "title": "New"}]}',
+        '{"products": [3, {"id": 2, "title": "Lamp"}, "x"]}',
+        '{"products": [{"id": 3, "title": "Cut"}], "total": 1',
+        '{"products": [{"id": 4, "title": "Closed twice"}]}}',
+        '{"products": [{"id": 5, "title": "No number", "price": NaN}]}',
+        "{'products': [{'id': 6, 'title': 'Wrong quotes'}]}",
+    ]
+    pages = frame(spark, "product_pages", [(n, NOON, body) for n, body in enumerate(bodies)])
+    assert rows_of(catalogue.fetched_products(pages), "id", "title") == [(1, "New"), (2, "Lamp")]
+
+
 def pairs(spark, *rows):
     return frame(spark, "key string, value int", rows)
 

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,9 +36,16 @@ class Deliveries:
         self.store = TableStore(spark, str(folder / "store"))
         self.files = 0
 
-    def deliver(self, rows):
+    def land(self, rows):
+        """A file is written aside and moved in whole, so that a stream never sees a part."""
         self.files += 1
-        write_rows(f"{self.landing}/{self.source}.parquet/{self.files}.parquet", self.source, rows)
+        draft, table = Path(self.landing, "draft"), Path(self.landing, f"{self.source}.parquet")
+        write_rows(draft, self.source, rows)
+        table.mkdir(exist_ok=True)
+        draft.rename(table / f"{self.files}.parquet")
+
+    def deliver(self, rows):
+        self.land(rows)
         return self.catch_up()
 
     def catch_up(self):
@@ -88,6 +96,19 @@ def test_a_live_table_equals_the_batch_result_after_every_delivery(crashed_runs,
     crashed_runs[table].result()
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    stream = Deliveries(spark, tmp_path, visits.HOURLY_STAGES)
+    stream.land([event(1, 1, 0, "viewed")])
+    running = start_live_table(stream.table, stream.landing, stream.store, every="1 second")
+    try:
+        running.processAllAvailable()
+        stream.land([event(1, 1, 0, "viewed"), event(2, 1, 59, "viewed")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(stream.store.read(stream.table), "event_count", "visitors") == [(2, 1)]
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path):
     stream = Deliveries(spark, tmp_path, visits.SESSIONS)
     apart = [event(1, 1, 0, "visited"), event(2, 1, 60, "purchased")]

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """A JSON document read with a DDL `schema`; null unless the text is valid to its very end.
 
-    Spark's parser stops after the first value and ignores what follows. Putting the text in a
-    list, before a mark, makes it read on.
+    Spark's parsers stop after the first value and ignore what follows, so the text is put in an
+    envelope with a mark behind it. The variant parser goes first, because it lets a list keep its
+    other elements when one does not fit. Only the older parser accepts a key that is repeated.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", schema))
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
+    layout = f"struct<document: {schema}, is_whole: boolean>"
+    opened = F.coalesce(
+        F.try_parse_json(envelope).try_cast(layout), F.from_json(envelope, layout, _STRICT_JSON)
+    )
+    # Going through an array makes sure that the envelope is parsed once, and not for each field.
+    return F.get(F.filter(F.array(opened), lambda each: each["is_whole"]), 0)["document"]
 
 
 def json_text(value: Column) -> Column:

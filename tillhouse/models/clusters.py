@@ -42,19 +42,23 @@ def _standardised(customers: DataFrame) -> DataFrame:
 
 
 def _weighted_cells(points: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
-    centre = array_to_vector(F.array(*map(F.avg, AXES))).alias("features")
-    cells = points.groupBy(*cell).agg(centre, F.count("*").alias("weight"))
-    return checkpoint(cells.select("features", "weight"))
+    cells = points.groupBy(*cell).agg(
+        F.array(*map(F.avg, AXES)).alias("centre"), F.count("*").alias("weight")
+    )
+    # Sorted, so that a seed draws the same starting cells however the rows have arrived.
+    ordered = cells.sortWithinPartitions("centre")
+    return checkpoint(ordered.select(array_to_vector(F.col("centre")).alias("features"), "weight"))
 
 
 def _learn_centres(points: DataFrame, clusters: int, restarts: int, seed: int) -> list[Centre]:
     cells = _weighted_cells(points, [F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
     if cells.count() < clusters * MIN_CELLS_PER_CLUSTER:
-        cells = _weighted_cells(points, AXES)
+        # So few points have many poor local optima. Take them as they are, and try more starts.
+        cells, restarts = _weighted_cells(points, AXES), restarts * 5
         if cells.count() <= clusters:
             return [row.features.tolist() for row in cells.collect()] or [[0.0] * len(AXES)]
-    # Cells drawn at random are already spread over the space, as their weight plays no part.
-    settings = {"k": clusters, "weightCol": "weight", "initMode": "random", "tol": 0.02}
+    # A far outlier can take up a whole seeding step, so allow one step for every centre.
+    settings = {"k": clusters, "initSteps": clusters, "weightCol": "weight", "tol": 0.02}
     learners = [KMeans(**settings, maxIter=40, seed=seed + start) for start in range(restarts)]
     models = concurrently(points.sparkSession, *(partial(each.fit, cells) for each in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -54,6 +54,13 @@ def in_experiment(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("ab_group").isin(list(ARMS.values())))
 
 
+def with_arms(rows: DataFrame, control: str, variant: str, column: str = "ab_group") -> DataFrame:
+    """Make any two values of a column the arms A and B, so that all the tests compare those."""
+    assigned = F.col(column)
+    arm = F.when(assigned == control, ARMS["a"]).when(assigned == variant, ARMS["b"])
+    return rows.withColumn("ab_group", arm)
+
+
 def is_significant(p_value: Column, level: float = SIGNIFICANCE_LEVEL) -> Column:
     """Whether an unrounded p-value is below the level; false if it is null."""
     return F.coalesce(p_value < level, F.lit(False))

@@ -36,9 +36,9 @@ def test_a_report_reads_only_its_columns(plan_of):
 
 
 def test_all_order_filters_reach_the_scan(plan_of):
-    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(sales.filter_orders))
+    scans = re.findall(r"PushedFilters: .*", plan_of(sales.filter_orders))
     for condition in ("GreaterThanOrEqual(order_date", "In(category", "In(city", "EqualTo(status"):
-        assert condition in pushed
+        assert scans and all(condition in pushed for pushed in scans)
 
 
 def test_a_date_range_skips_the_other_months_of_the_fact(spark, store, explain):

@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column_of, orders_of, rows_of
 from tillhouse.operators import forecast, geography, products, sales
-from tillhouse.operators.filters import OrderFilter, filter_orders, recent_orders
+from tillhouse.operators.filters import OrderFilter, filter_orders, recent_orders, sort_newest_first
 
 
 def daily_orders(spark, days):
@@ -98,6 +99,18 @@ def test_filters_combine_and_list_the_newest_first(spark, selection, expected):
     assert column_of(filter_orders(orders_of(spark, rows), selection), "order_id") == list(expected)
 
 
+def test_a_sale_day_with_a_third_of_the_orders_is_sorted_by_several_tasks(spark):
+    number = F.col("id")
+    day = F.when(number % 3 == 0, 40).otherwise(number % 100).cast("int")
+    orders = spark.range(300_000).select(
+        number.cast("string").alias("order_id"), F.date_from_unix_date(day).alias("order_date")
+    )
+    listed = sort_newest_first(orders).withColumn("task", F.spark_partition_id()).toPandas()
+    assert listed.order_id.nunique() == len(listed) == 300_000
+    assert listed.order_date.is_monotonic_decreasing
+    assert listed.task.value_counts().max() < 300_000 / 6
+
+
 def test_recent_orders_reach_back_as_many_days_as_needed(spark):
     newest = recent_orders(daily_orders(spark, [1, 5, 5, 9]), 2)
     assert column_of(newest, "order_id") == ["O-000003", "O-000001"]

@@ -197,6 +197,18 @@ def test_upserts_and_appends_stay_right_while_their_folders_are_merged(spark, st
     assert len(store.folders("current")) == len(store.folders("log")) == 3
 
 
+def test_rows_of_another_shape_are_not_added_to_a_table(spark, store):
+    rows = pairs(spark, ("a", 1))
+    with store.release() as release:
+        release.append("table", rows)
+        with pytest.raises(ValueError, match="value:bigint"):
+            release.append("table", rows.selectExpr("key", "bigint(value) AS value"))
+        with pytest.raises(ValueError, match="keyed by"):
+            release.upsert("table", rows, ["key"])
+        with pytest.raises(ValueError, match="not partitioned"):
+            release.replace_partitions("table", rows, ["a"])
+
+
 def test_the_manifest_keeps_fields_that_an_update_does_not_name(store):
     assert store.manifest.read() == {}
     for number in range(11):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, orders_of, rows_of
 from tests.odd_shop import land_odd_shop
-from tillhouse.operators import quality
+from tillhouse.operators import filters, quality
 from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.operators.records import conform
@@ -213,7 +213,8 @@ def test_a_failed_dataset_is_withdrawn_and_the_others_are_replaced(store, histor
     assert store.table_names() == ["steady"] and store.read("steady").count() == 3
 
 
-def test_an_export_is_plain_csv_that_runs_newest_first_across_files(store, history, as_if_large):
+def test_an_export_is_plain_csv_that_runs_newest_first_across_files(store, history, monkeypatch):
+    monkeypatch.setattr(filters, "MIN_ROWS_PER_PARTITION", 1)
     year = OrderFilter(date(2024, 1, 1), date(2024, 12, 31))
     export.export_orders(store, history.limit(5), year)
     name = export.export_orders(store, history, year)

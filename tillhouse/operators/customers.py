@@ -89,58 +89,30 @@ def revenue_rank(orders: DataFrame) -> DataFrame:
 def rolling_active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
     """Buyers and revenue for every calendar day, and exactly for the `days` days that end on it.
 
-    Orders are not copied into each window that holds them. A customer's order day instead makes
-    them active until it lapses or their next order day takes over, and a running sum of those
-    starts and ends counts the active customers.
+    Orders are not copied into each window that holds them. A day on which a customer orders
+    instead counts them for a spell, until it lapses or their next such day takes over. Spells never
+    overlap, so they can be added up first, and only their totals are spread over the calendar.
     """
-    day, is_customer = F.col("order_date"), F.col("customer_id").isNotNull().cast("int")
+    day, age = F.col("order_date"), F.col("age")
     # A customer has at most one row per calendar day here, however many orders they place.
-    buyer_days = orders.groupBy("customer_id", day).agg(F.sum("amount").alias("revenue"))
-    next_visit = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
+    next_day = F.lead(day).over(Window.partitionBy("customer_id").orderBy(day))
     spells = (
-        buyer_days.withColumn("ends_on", F.least(F.date_add(day, days), next_visit))
-        .groupBy(day, "ends_on")
-        .agg(F.sum(is_customer).alias("buyers"), F.sum("revenue").alias("revenue"))
+        orders.groupBy("customer_id", day)
+        .agg(F.sum("amount").alias("revenue"))
+        .withColumn("length", F.least(F.datediff(next_day, day), F.lit(days)))
+        .groupBy(day, "length")
+        .agg(F.count("customer_id").alias("buyers"), *measures.sums("revenue"))
     )
-
-    def change(on: Column, buyers: Column, lapsed: Column, revenue: Column) -> Column:
-        return F.struct(
-            on.alias("day"),
-            buyers.alias("buyers"),
-            lapsed.alias("lapsed"),
-            revenue.alias("revenue"),
+    buyers, revenue = F.col("buyers"), F.col("revenue")
+    figures = (
+        spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add(day, age).alias("report_date"))
+        .agg(
+            measures.sum_where(age == 0, buyers).alias("daily_customers"),
+            measures.sum_where(age == 0, revenue).alias("daily_revenue"),
+            measures.sum_where(age < F.col("length"), buyers).alias(f"customers_{days}d"),
+            F.sum(revenue).alias(f"revenue_{days}d"),
         )
-
-    start = change(day, F.col("buyers"), F.lit(0), F.col("revenue"))
-    end = change(F.col("ends_on"), F.lit(0), F.col("buyers"), F.lit(None))
-    changes = (
-        spells.select(F.inline(F.array(start, end)))
-        .groupBy("day")
-        .agg(*measures.sums("buyers", "lapsed", "revenue"))
-    )
-
-    # From here on there is one row per calendar day.
-    last_order_day = F.max(F.when(F.col("revenue").isNotNull(), F.col("day")))
-    until = F.least(
-        F.date_sub(F.lead("day").over(Window.orderBy("day")), 1),
-        last_order_day.over(Window.partitionBy()),
-    )
-    every_day = (
-        changes.withColumn("until", until)
-        .where(F.col("day") <= F.col("until"))
-        .withColumn("report_date", F.explode(F.sequence("day", "until")))
-    )
-
-    def of_the_day(name: str) -> Column:
-        return F.coalesce(F.when(F.col("report_date") == F.col("day"), F.col(name)), F.lit(0))
-
-    so_far = Window.orderBy("report_date")
-    return every_day.select(
-        "report_date",
-        of_the_day("buyers").alias("daily_customers"),
-        of_the_day("revenue").alias("daily_revenue"),
-        F.sum(of_the_day("buyers") - of_the_day("lapsed")).over(so_far).alias(f"customers_{days}d"),
-        F.sum(of_the_day("revenue")).over(
-            so_far.rowsBetween(1 - days, 0)
-        ).alias(f"revenue_{days}d"),
     )
+    every_day = orders.agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("report_date"))
+    return every_day.join(figures, "report_date", "left").fillna(0)

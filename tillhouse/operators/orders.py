@@ -12,8 +12,10 @@ from tillhouse.functions.rounding import round_scaled
 from tillhouse.operators.joins import HotKeys, join_lookup
 from tillhouse.operators.records import latest_per_key
 from tillhouse.schemas import ENRICHED_ORDER
+from tillhouse.sizing import fits_broadcast, with_known_size
 
 MESSAGE_SEQUENCE = ("updated_at", "message_id")
+PRODUCT_COLUMNS = ("product_id", "product_name", "category_mapped", "price_inr")
 
 
 def latest_messages(feed: DataFrame) -> DataFrame:
@@ -25,12 +27,11 @@ def enrich_with_products(
     orders: DataFrame, products: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add `product_name`, the report `category` and `unit_price`; null for an unknown product."""
-    lookup = products.select(
-        "product_id",
-        "product_name",
-        F.col("category_mapped").alias("category"),
-        F.col("price_inr").alias("unit_price"),
+    lookup = products.select(*PRODUCT_COLUMNS).withColumnsRenamed(
+        {"category_mapped": "category", "price_inr": "unit_price"}
     )
+    if not fits_broadcast(orders):
+        lookup = with_known_size(lookup)
     return join_lookup(orders, lookup, ["product_id"], hot_keys=hot_keys)
 
 

@@ -1,9 +1,11 @@
-"""Decisions that depend on how large a table is, from Spark's estimate and without reading it."""
+"""Decisions that depend on how large a table is, going by Spark's own estimate."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import materialize
+
 # A table smaller than this is parsed faster than it can be handed around.
 WORTH_SPREADING_BYTES = 2**20
 
@@ -18,6 +20,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """A table that may be far smaller than its estimate, stored so that its true size is known.
+
+    Spark estimates a join by multiplying the sizes of its sides, which rules out a broadcast.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def spread_over_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share out a table of rows that are costly to unpack, if its files would leave cores idle.
 

@@ -10,6 +10,7 @@ Nothing is ever removed. Folders that the current release no longer names are hi
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ from tillhouse.sources.formats import FORMATS
 # stream thus keeps few folders, and rewrites a row only a logarithmic number of times.
 PARTS_PER_MERGE = 8
 
+_PART_PATH = re.compile(r"(?P<folder>[^/]+/(?P<release>\d{6,})-[0-9a-f]{8})$")
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
@@ -56,6 +59,10 @@ class _Table:
     newest_by: list[str] = field(default_factory=list)
     parts: list[_Part] = field(default_factory=list)
 
+    def shape(self) -> str:
+        """The columns and key, which rows must share to be added to the table."""
+        return f"{StructType.fromJson(self.schema).simpleString()} keyed by {self.key}"
+
 
 def _tables_of(release: dict[str, Any]) -> dict[str, _Table]:
     return {
@@ -64,10 +71,6 @@ def _tables_of(release: dict[str, Any]) -> dict[str, _Table]:
     }
 
 
-def _release_of(folder: str) -> int:
-    return int(folder.split("/")[-1].split("-")[0])
-
-
 class TableStore:
     """The tables under `root` as of the newest release, and the manifest of the runs."""
 
@@ -105,12 +108,11 @@ class TableStore:
         """
         number, current = self._releases.latest()
         in_use = {part.folder for table in _tables_of(current).values() for part in table.parts}
-        files = Files(self.spark, self.root)
-        written = ("/".join(path.split("/")[-2:]) for path in files.matching("*/[0-9]*-*"))
+        paths = Files(self.spark, self.root).matching("*/[0-9]*-*")
         return [
-            f"{self.root}/{folder}"
-            for folder in written
-            if folder not in in_use and _release_of(folder) <= number
+            f"{self.root}/{found['folder']}"
+            for found in filter(None, map(_PART_PATH.search, paths))
+            if found["folder"] not in in_use and int(found["release"]) <= number
         ]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
@@ -192,6 +194,8 @@ class Release:
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make `rows` the content of the listed partitions, leaving the others' files alone."""
         table = self.tables[name]
+        if not table.partition_by:
+            raise ValueError(f"The table '{name}' is not partitioned.")
         added = self._write(name, table, rows)
         added.partitions = list(partitions)
         for part in table.parts:
@@ -234,6 +238,8 @@ class Release:
 
     def _add(self, name: str, layout: _Table, rows: DataFrame) -> DataFrame:
         table = self.tables.setdefault(name, layout)
+        if table.shape() != layout.shape():
+            raise ValueError(f"The table '{name}' is {table.shape()}, not {layout.shape()}.")
         added = self._write(name, table, rows)
         table.parts.append(added)
         while True:

@@ -12,12 +12,14 @@ from tillhouse.operators import experiments, sales
 from tillhouse.operators.joins import HotKeys, join_lookup
 from tillhouse.operators.orders import (
     MESSAGE_SEQUENCE,
+    PRODUCT_COLUMNS,
     flag_returns,
     latest_messages,
     price_orders,
     priced_messages,
 )
 from tillhouse.session import checkpoint, concurrently
+from tillhouse.sizing import with_known_size
 from tillhouse.sources.store import Release, TableStore
 from tillhouse.streaming.runner import first_sightings, start_stream
 
@@ -41,6 +43,7 @@ def start_order_upserts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep one priced, enriched row per order. An older message never overwrites a newer one."""
+    products = with_known_size(products.select(*PRODUCT_COLUMNS))
 
     def upsert(batch: DataFrame, release: Release) -> None:
         orders = priced_messages(batch, products, geography)
@@ -99,11 +102,11 @@ def _sum_per_day(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("customer_id", "order_date").agg(*sums)
 
 
-def _book_orders(incoming: DataFrame, release: Release) -> DataFrame:
+def _book_orders(incoming: DataFrame, order_ids: DataFrame, release: Release) -> DataFrame:
     """Remember each order's newest state, and return the ledger entries that this causes."""
     withdrawn = incoming.limit(0)
     if release.store.has(_COUNTED_ORDERS):
-        counted = release.store.read(_COUNTED_ORDERS, matching=incoming.select("order_id"))
+        counted = release.store.read(_COUNTED_ORDERS, matching=order_ids)
         earlier = counted.select("order_id", F.struct(*incoming.columns).alias("earlier"))
         earlier_sequence = F.struct(*(f"earlier.{name}" for name in MESSAGE_SEQUENCE))
         is_news = F.col("earlier").isNull() | (F.struct(*MESSAGE_SEQUENCE) > earlier_sequence)
@@ -124,7 +127,8 @@ def _update_customers(entries: DataFrame, release: Release) -> None:
         affected = entries.select("customer_id").distinct()
         entries = entries.unionByName(release.store.read(_CUSTOMER_LEDGER, matching=affected))
     has_orders = F.col("frequency") > 0
-    totals = _sum_per_day(entries).groupBy("customer_id").agg(
+    days = _sum_per_day(entries)
+    totals = days.groupBy("customer_id").agg(
         *measures.sums(*_LEDGER_FIGURES),
         F.max(F.when(has_orders, F.col("order_date"))).alias("last_order_date"),
     )
@@ -153,7 +157,9 @@ def start_customer_totals(
             .transform(flag_returns)
             .select(*identity, "amount", "is_returned")
         )
-        _update_customers(_book_orders(checkpoint(incoming), release), release)
+        # Taken from the batch itself, whose size is known, the ids of a small batch are broadcast.
+        order_ids = batch.select("order_id").distinct()
+        _update_customers(_book_orders(checkpoint(incoming), order_ids, release), release)
 
     needed = feed.select(*identity, "product_id", "quantity", "discount", "status")
     return start_stream(CUSTOMER_TOTALS, needed, store, update, every)

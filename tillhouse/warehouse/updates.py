@@ -31,6 +31,15 @@ def read_with_changes(store: TableStore, table: WarehouseTable) -> DataFrame:
     return noted.fillna("unchanged", ["change_kind"])
 
 
+def _rewrite_months(release: Release, fact: DataFrame, changed: DataFrame) -> None:
+    """Apply inserted and updated orders to the fact, rewriting only the months they fall in."""
+    months = [row.month for row in changed.select("month").distinct().collect()]
+    amended = changes.amend_orders(fact.where(F.col("month").isin(months)), changed)
+    inserted = conform(changed.where(F.col("change_kind") == "inserted"), FACT_ORDERS)
+    merged = gather_months(amended.unionByName(inserted))
+    release.replace_partitions(FACT_ORDERS.name, merged, months)
+
+
 def merge_order_feed(
     store: TableStore, feed: DataFrame, products: DataFrame, geography: DataFrame
 ) -> None:
@@ -40,28 +49,24 @@ def merge_order_feed(
     orders too. New orders without an id, a date or a price are quarantined. Feeds must be merged
     oldest first; merging the last one again changes nothing.
     """
-    fact, kind = store.read(FACT_ORDERS.name), F.col("change_kind")
-    incoming = enrich_orders(feed, products, geography)
-    outcomes = materialize(changes.order_changes(within_range_of(fact, feed, "order_id"), incoming))
-    inserted = outcomes.where(kind == "inserted")
-    changed = outcomes.where(kind.isin("inserted", "updated"))
-    months = [row.month for row in changed.select("month").distinct().collect()]
-
-    amended = changes.amend_orders(fact.where(F.col("month").isin(months)), outcomes)
-    merged = gather_months(amended.unionByName(conform(inserted, FACT_ORDERS)))
-    rejected = (
-        outcomes.where(kind == "rejected")
-        .drop("change_kind")
-        .unionByName(feed.where(F.col("order_id").isNull()), allowMissingColumns=True)
-    )
+    incoming, kind = enrich_orders(feed, products, geography), F.col("change_kind")
     with store.release() as release:
+        fact = store.read(FACT_ORDERS.name)
+        nearby = within_range_of(fact, feed, "order_id")
+        outcomes = materialize(changes.order_changes(nearby, incoming))
+        changed = outcomes.where(kind.isin("inserted", "updated"))
+        rejected = (
+            outcomes.where(kind == "rejected")
+            .drop("change_kind")
+            .unionByName(feed.where(F.col("order_id").isNull()), allowMissingColumns=True)
+        )
         steps = [
-            lambda: release.replace_partitions(FACT_ORDERS.name, merged, months),
+            lambda: _rewrite_months(release, fact, changed),
             lambda: release.replace(_changes_name(FACT_ORDERS), changed.select("order_id", kind)),
             lambda: release.replace(REJECTED_FEED, rejected),
         ]
         if store.has(DIM_CUSTOMERS.name):
-            steps.append(lambda: _fold_into_customers(release, inserted))
+            steps.append(lambda: _fold_into_customers(release, outcomes.where(kind == "inserted")))
         concurrently(store.spark, *steps)
 
 
@@ -84,10 +89,9 @@ def _fold_into_customers(release: Release, orders: DataFrame) -> None:
 
 def upsert_products(store: TableStore, products: DataFrame) -> None:
     """Upsert clean products into the dimension, keeping those that the fetch missed."""
-    stored = store.read_like(DIM_PRODUCTS.name, conform(products, DIM_PRODUCTS))
-    upserted = changes.upsert_products(stored, products)
     with store.release() as release:
-        _replace_dimension(release, DIM_PRODUCTS, upserted)
+        stored = store.read_like(DIM_PRODUCTS.name, conform(products, DIM_PRODUCTS))
+        _replace_dimension(release, DIM_PRODUCTS, changes.upsert_products(stored, products))
 
 
 def merge_customers(store: TableStore, orders: DataFrame, batch_name: str) -> bool:

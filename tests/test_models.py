@@ -41,6 +41,22 @@ def test_return_risk_ignores_the_outcomes_that_it_scores(odd_orders):
     assert before and all(0 < probability < 1 for _, probability in before)
 
 
+def test_return_risk_recovers_each_categorys_rate_on_held_out_orders(spark):
+    returned_one_in = {"Dresses": 2, "": 5, None: 10, "Tea": 50}
+    rows = [
+        {"category": category, "order_date": day, "status": "Delivered" if n % step else "Returned"}
+        for category, step in returned_one_in.items()
+        for day in (CUTOFF - timedelta(1), CUTOFF)
+        for n in range(2_000)
+    ]
+    orders = orders_of(spark, [*rows, {"status": "returned"}, {"order_date": CUTOFF}])
+    scored = returns.return_risk(orders, CUTOFF).join(orders, "order_id")
+    rates = scored.groupBy("category").avg("is_returned", "return_probability").collect()
+    assert len(rates) == 4
+    for _, actual, predicted in rates:
+        assert predicted == pytest.approx(actual, abs=0.015)
+
+
 def test_return_risk_copes_with_one_outcome_and_unseen_values(spark):
     later = {"status": "Returned", "order_date": CUTOFF, "category": "New", "discount_pct": 1e300}
     orders = orders_of(spark, [{"status": "Delivered", "category": "Toys"}] * 50 + [later])
@@ -61,6 +77,31 @@ def test_orders_after_the_cutoff_change_no_prediction(odd_orders, model, predict
     assert before and all(value >= 0 for _, value in before)
 
 
+def test_regulars_are_told_from_lapsed_customers_on_held_out_orders(spark):
+    # Odd customers order every 20 days throughout. Even ones spent more, but stopped long ago.
+    rows = [
+        {
+            "customer_id": who,
+            "order_date": CUTOFF + timedelta(day),
+            "amount": 100 if who % 2 else 900,
+        }
+        for who in range(60)
+        for day in range(-600 - who, 90 if who % 2 else -500, 20)
+    ]
+    orders = orders_of(spark, [*rows, {"amount": -50}, {"customer_id": 99, "order_date": CUTOFF}])
+
+    chances = rows_of(outlook.repeat_purchase(orders, CUTOFF), "bought_again", "repeat_probability")
+    assert len(chances) == 60
+    assert all(abs(bought - chance) < 0.1 for bought, chance in chances)
+
+    values = outlook.customer_value(orders, CUTOFF).toPandas()
+    lapsed, regulars = (
+        group.predicted_spend for _, group in values.groupby(values.customer_id % 2)
+    )
+    assert lapsed.max() < regulars.min()
+    assert values.predicted_spend.sum() == pytest.approx(values.actual_spend.sum(), rel=0.25)
+
+
 def test_an_account_that_turns_into_a_reseller_does_not_derail_the_value_model(spark, odd_orders):
     burst = spark.range(300_000).select(
         F.lit(1).cast("long").alias("customer_id"),
@@ -128,6 +169,20 @@ def test_there_are_six_clusters_unless_customers_are_fewer(spark, distinct):
     assert set(numbers) == set(range(1, min(distinct, 6) + 1))
 
 
+def test_clusters_on_one_axis_are_nearly_the_best_of_all_divisions(spark):
+    spends = [-5, 0, 3, 4, 20, 21, 25, 90, 400, 410, 2_000, 2_100, 9_000, 10**9]
+    orders = orders_of(spark, [{"customer_id": n, "amount": x} for n, x in enumerate(spends)])
+    numbers = [n for _, n in rows_of(clusters.cluster_customers(orders), "monetary", "cluster_no")]
+
+    def spread(cuts):
+        parts = np.split(np.log1p(np.maximum(spends, 0)), cuts)
+        return sum(part.var() * part.size for part in parts)
+
+    best = min(map(spread, combinations(range(1, len(spends)), 5)))
+    cuts = np.flatnonzero(np.diff(numbers)) + 1
+    assert len(cuts) == 5 and spread(cuts) <= 1.2 * best
+
+
 def test_recommendations_equal_scoring_every_product_for_every_customer(spark, as_if_large):
     draw, catalogue = random.Random(8), range(200)
     bought = {

@@ -88,6 +88,7 @@ def crashed_runs(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(JsonLog, "write", write_or_crash)
+        patch.setattr("tillhouse.sources.store.PARTS_PER_MERGE", 3)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in LIVE_TABLES}
 
 

@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, orders_of, rows_of
+from tests.comparison import run_in_duckdb
 from tests.odd_shop import land_odd_shop
 from tillhouse.operators import filters, quality
 from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.operators.records import conform
+from tillhouse.plans.ingestion_sql import EXTRACT_TO_STAGING
+from tillhouse.plans.warehouse import run_manifest
+from tillhouse.plans.warehouse_sql import BUILD_WAREHOUSE
 from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDER
 from tillhouse.sources.landing import read_orders
 from tillhouse.sources.store import MissingTableError
@@ -64,6 +68,15 @@ def test_a_build_can_be_stopped_and_repeated(spark, store, landed, monkeypatch):
     assert contents(store) == first
 
 
+def test_the_manifest_agrees_with_figures_worked_out_from_the_landed_tables(spark, shop):
+    recorded = {(step, entry): value for step, entry, value in run_manifest(spark, shop).collect()}
+    columns, (staged,) = run_in_duckdb(EXTRACT_TO_STAGING, shop)
+    assert [recorded["extract", name] for name, _ in columns] == [str(value) for value in staged]
+    months = run_in_duckdb(BUILD_WAREHOUSE, shop)[1]
+    assert recorded["load", "total_orders"] == str(sum(month[1] for month in months))
+    assert recorded["load", "total_revenue"] == str(sum(month[2] for month in months))
+
+
 def test_a_reload_leaves_no_stale_months(spark, store, history):
     load.load_history(store, history)
     load.load_history(store, orders_of(spark, [{"customer_id": 500}]))

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         # The tests run thousands of tiny queries, for which compiling matters more than running.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "tables"),
         "spark.log.level": "ERROR",

@@ -36,6 +36,12 @@ def test_a_day_in_the_life_of_a_warehouse(run, store):
     assert "orders_2025-03-01_end" in folder and any(Path(folder.strip()).glob("*.csv"))
 
 
+def test_landed_order_lines_are_loaded_verified_and_restated(run):
+    loaded = run("load {landing} {store}")
+    assert loaded[0] == 0 and loaded == run("verify {store}")
+    assert "net_revenue_after" in run("restate {landing} {store}")[1]
+
+
 def test_a_report_can_be_saved(run, spark, tmp_path):
     assert run("report top_cities {landing} --output", str(tmp_path / "cities"))[0] == 0
     assert spark.read.parquet(str(tmp_path / "cities")).count() == 15

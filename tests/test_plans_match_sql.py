@@ -1,6 +1,6 @@
 """Every plan whose result can be stated, against its DuckDB statement."""
 
-import importlib
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest

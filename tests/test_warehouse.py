@@ -107,6 +107,8 @@ def test_missing_inputs_are_named(store):
         extract.read_catalogue(store, None)
     with pytest.raises(MissingTableError, match="run the extract first"):
         load.load_staged(store)
+    with pytest.raises(MissingTableError, match="no staged orders"):
+        load.load_landed(store, store.root)
 
 
 def test_verifying_nothing_records_an_empty_warehouse(store):

@@ -64,7 +64,8 @@ def run_extract(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_load(spark: SparkSession, options: Options) -> DataFrame:
     """Replace the warehouse's tables with what is staged, and verify them."""
-    return load.load_staged(TableStore(spark, options.store))
+    store = TableStore(spark, options.store)
+    return load.load_landed(store, options.landing) if options.landing else load.load_staged(store)
 
 
 def run_build(spark: SparkSession, options: Options) -> DataFrame:
@@ -117,6 +118,14 @@ def run_update(spark: SparkSession, options: Options) -> DataFrame:
     return updates.read_with_changes(store, FACT_ORDERS).groupBy("change_kind").count()
 
 
+def run_restate(spark: SparkSession, options: Options) -> DataFrame:
+    """Correct the stored monthly returns and net revenue from the order feed."""
+    store, history = TableStore(spark, options.store), read_orders(spark, options.landing)
+    feed = read_table(spark, options.landing, "order_feed")
+    updates.restate_monthly_returns(store, history, feed)
+    return store.read(updates.MONTHLY_RETURNS).orderBy("month")
+
+
 def run_dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Recompute and store the dashboard's datasets."""
     store = TableStore(spark, options.store)
@@ -182,10 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for job in (run_build, run_extract, run_ensure, run_update):
+    for job in (run_build, run_extract, run_ensure, run_update, run_restate):
         add(job, landing, store)
-    for job in (run_load, run_verify):
-        add(job, store)
+    add(run_load, store).add_argument(
+        "--landing", help="load this folder's order_csv and product_snapshot instead"
+    )
+    add(run_verify, store)
     for job in (run_dashboard, run_export):
         add(job, store, selection)
     add(run_tables, store).add_argument(

@@ -1,6 +1,5 @@
 """Models learned from the order history.
 
-They share one plan. Spark first reduces the training rows to weighted cells of alike rows, so the
-iterations of a fit run over a table that no longer grows with the orders. Scoring is then one
-pass over the rows.
+Where a fit iterates, Spark first reduces the training rows to weighted cells of alike rows, so the
+iterations run over a table that no longer grows with the orders. Scoring is then one pass.
 """

@@ -26,7 +26,8 @@ LINKS_PER_PURCHASE = 3
 # Places on a shelf are kept as bits, this many to a block. A larger family counts as several.
 BLOCK = 64
 
-_BLOCK_KEY = ("is_family", "family", "block")
+_SHELF_KEY = ("is_family", "family")
+_BLOCK_KEY = (*_SHELF_KEY, "block")
 
 
 def _co_purchases(purchases: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def _shelves(families: DataFrame) -> DataFrame:
         "family",
     ).withColumn("family", F.when(F.col("is_family"), F.col("family")).otherwise(0))
     ranked = with_running_totals(
-        placed, [F.desc("buyers"), F.asc("product_id")], ["products", "buyers"], _BLOCK_KEY[:2]
+        placed, [F.desc("buyers"), F.asc("product_id")], ["products", "buyers"], _SHELF_KEY
     )
     position = F.col("products_running") - 1
     return materialize(
         ranked.select(
             "product_id",
-            *_BLOCK_KEY[:2],
+            *_SHELF_KEY,
             F.floor(position / BLOCK).alias("block"),
             (position % BLOCK).cast("int").alias("bit"),
             (F.col("buyers") / F.col("buyers_total")).alias("shelf_share"),
@@ -138,7 +139,7 @@ def _front_blocks(bought_blocks: DataFrame, count: int) -> DataFrame:
         F.struct(overflow.alias("block"), nothing.alias("bought"), F.lit(True).alias("needed")),
     )
     return (
-        bought_blocks.select("customer_id", *_BLOCK_KEY[:2], F.inline(notes))
+        bought_blocks.select("customer_id", *_SHELF_KEY, F.inline(notes))
         .groupBy("customer_id", *_BLOCK_KEY)
         .agg(F.bit_or("bought").alias("bought"), F.bool_or("needed").alias("needed"))
         .where("needed")
@@ -167,9 +168,8 @@ def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
     if not 1 <= count <= BLOCK:
         raise ValueError(f"Between 1 and {BLOCK} products can be recommended.")
     purchases = materialize(orders.select("customer_id", "product_id").dropna().distinct())
-    shelves, best_sellers = _shelves(product_families(purchases)), HotKeys(
-        purchases, ["product_id"]
-    )
+    shelves = _shelves(product_families(purchases))
+    best_sellers = HotKeys(purchases, ["product_id"])
     own, catalogue = (
         _bought_blocks(purchases, shelves.where(F.col("is_family") == kind), best_sellers)
         for kind in (True, False)

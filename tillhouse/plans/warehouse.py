@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
 from tillhouse.operators import catalogue, quality
-from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.operators.orders import as_fact
 from tillhouse.operators.records import conform
 from tillhouse.plans.periods import FINANCIAL_YEAR, SECOND_HALF
 from tillhouse.schemas import CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, ORDER, TEXT, record
 from tillhouse.session import constant_rows
-from tillhouse.sources.landing import read_if_landed, read_or_empty, read_orders, read_table
-from tillhouse.sources.store import MissingTableError, TableStore
+from tillhouse.sources.landing import read_or_empty, read_orders, read_table
+from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import dashboard, export, extract, load, updates, views
 
 _BUSY_GROUPS = """
@@ -28,22 +27,15 @@ _BUSY_GROUPS = """
 """
 
 
-def _staged_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_if_landed(spark, data_dir, "order_csv")
-    if lines is None:
-        raise MissingTableError(f"There are no staged orders (order_csv) in {data_dir}.")
-    return parse_order_lines(lines)
-
-
 def read_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged CSV record that can be read as an order, before any rule of the fact applies."""
-    records = _staged_order_lines(spark, data_dir)
+    records = load.landed_order_lines(spark, data_dir)
     return records.where(F.col("reason").isNull()).select("line_id", *ORDER.names)
 
 
 def quarantine_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the staged lines that a load would refuse, each with the reason."""
-    _, rejected = quality.screen(_staged_order_lines(spark, data_dir), FACT_ORDERS, "line_id")
+    _, rejected = quality.screen(load.landed_order_lines(spark, data_dir), FACT_ORDERS, "line_id")
     lines = rejected.select("line_id", "file_name", "line_no", "line", "reason")
     with TableStore.scratch(spark, "quarantine").release() as release:
         return release.replace(load.REJECTED_ORDERS, lines)
@@ -74,7 +66,7 @@ def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged CSV records as the order fact. Of an order sent twice, the later counts."""
     store = TableStore.scratch(spark, "warehouse")
-    records = _staged_order_lines(spark, data_dir)
+    records = load.landed_order_lines(spark, data_dir)
     with store.release() as release:
         load.load_orders(release, records, "line_id", with_customers=False)
     return store.read(FACT_ORDERS.name).drop("loaded_at")
@@ -88,12 +80,7 @@ def build_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged CSV records and the saved catalogue as a warehouse, and report its checks."""
-    checks = load.run_load(
-        TableStore.scratch(spark, "warehouse"),
-        extract.saved_products(spark, data_dir),
-        _staged_order_lines(spark, data_dir),
-        sequence="line_id",
-    )
+    checks = load.load_landed(TableStore.scratch(spark, "warehouse"), data_dir)
     sizes = ("product_count", "customer_count", "total_orders", "total_revenue", "revenue_crore")
     return checks.select(
         *sizes, "categories", "first_date", "last_date", "orphan_orders", "view_count"

@@ -34,6 +34,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self._system.exists(self._path(name))
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(name))
@@ -50,7 +54,7 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.exists(name) or not self._system.rename(draft, target):
             raise ConcurrentWriteError(f"{target} was written by another job; run this one again.")
 
 
@@ -60,13 +64,22 @@ class JsonLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._files = Files(spark, folder)
+        self._last_seen = 0
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current number and document; 0 and an empty document if there is none yet."""
-        name = self._files.last_matching("[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._files.read(name))
+        # A long history is listed only once. After that it is enough to look for the next number.
+        number = self._last_seen
+        if not number and (name := self._files.last_matching("[0-9]*.json")):
+            number = int(name.removesuffix(".json"))
+        while self._files.exists(self._name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number, json.loads(self._files.read(self._name(number))) if number else {}
 
     def read(self) -> dict[str, Any]:
         """The current document."""
@@ -74,9 +87,7 @@ class JsonLog:
 
     def write(self, number: int, document: dict[str, Any]) -> None:
         """Add `document` under `number`, unless another writer has taken that number."""
-        self._files.create(
-            f"{number:010d}.json", json.dumps(document, indent=2, ensure_ascii=False)
-        )
+        self._files.create(self._name(number), json.dumps(document, indent=2, ensure_ascii=False))
 
     def update(self, **fields: Any) -> None:
         """Set some fields and keep the others, creating the document if it is absent."""

@@ -10,6 +10,7 @@ Nothing is ever removed. Folders that the current release no longer names are hi
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -85,6 +86,12 @@ class TableStore:
         """A new, empty store in the session's shared folder."""
         return cls(spark, scratch_path(spark, label))
 
+    def in_session(self, spark: SparkSession) -> TableStore:
+        """The same store, read through another session, such as that of a stream's batch."""
+        twin = copy.copy(self)
+        twin.spark = spark
+        return twin
+
     def table_names(self) -> list[str]:
         """The names of the stored tables."""
         return list(_tables_of(self._releases.read()))

@@ -35,7 +35,7 @@ def start_stream(
     progress = f"last_batch_of_{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        batch_store = TableStore(batch.sparkSession, store.root)
+        batch_store = store.in_session(batch.sparkSession)
         if number <= batch_store.properties().get(progress, -1):
             # Spark's own state for the batch is saved only if the batch is read to its end.
             batch.write.save(format="noop", mode="append")

@@ -1,4 +1,8 @@
-"""The twelve datasets behind the dashboard, computed and stored in one run."""
+"""The twelve datasets behind the dashboard, computed and stored in one run.
+
+Each dataset scans the few columns it needs. On columnar files that costs less than caching the
+orders for all of them would, and it lets a dataset fail alone.
+"""
 
 from __future__ import annotations
 

@@ -8,19 +8,20 @@ from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.operators.customers import customer_profiles
+from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.operators.orders import as_fact
 from tillhouse.operators.records import conform
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, ENRICHED_ORDER, FACT_ORDERS, PRODUCT
 from tillhouse.session import concurrently, constant_rows
 from tillhouse.sources.formats import read_csv
+from tillhouse.sources.landing import read_if_landed
 from tillhouse.sources.store import MissingTableError, Release, TableStore
-from tillhouse.warehouse import views
-from tillhouse.warehouse.extract import STAGED_ORDERS, STAGED_PRODUCTS, LandedData, run_extract
+from tillhouse.warehouse import extract, views
 
 REJECTED_ORDERS = "quarantine_orders"
 REJECTED_PRODUCTS = "quarantine_products"
@@ -128,16 +129,30 @@ def run_load(
 
 def load_staged(store: TableStore) -> DataFrame:
     """Run the load on the CSV files that the extract has staged in the same store."""
-    if not store.has(STAGED_ORDERS):
+    if not store.has(extract.STAGED_ORDERS):
         raise MissingTableError(f"No orders are staged in {store.root}; run the extract first.")
-    products = read_csv(store.spark, store.folders(STAGED_PRODUCTS), PRODUCT)
-    orders = read_csv(store.spark, store.folders(STAGED_ORDERS), ENRICHED_ORDER)
+    products = read_csv(store.spark, store.folders(extract.STAGED_PRODUCTS), PRODUCT)
+    orders = read_csv(store.spark, store.folders(extract.STAGED_ORDERS), ENRICHED_ORDER)
     return run_load(store, products, orders)
 
 
-def build_warehouse(landed: LandedData, store: TableStore) -> DataFrame:
+def landed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed records of the order files that were staged elsewhere and landed as lines."""
+    lines = read_if_landed(spark, data_dir, "order_csv")
+    if lines is None:
+        raise MissingTableError(f"There are no staged orders (order_csv) in {data_dir}.")
+    return parse_order_lines(lines)
+
+
+def load_landed(store: TableStore, data_dir: str) -> DataFrame:
+    """Run the load on a landing folder's order lines and saved catalogue. Later lines win."""
+    orders = landed_order_lines(store.spark, data_dir)
+    return run_load(store, extract.saved_products(store.spark, data_dir), orders, "line_id")
+
+
+def build_warehouse(landed: extract.LandedData, store: TableStore) -> DataFrame:
     """The whole job: the extract, then the load. Running it again gives the same tables."""
-    run_extract(landed, store)
+    extract.run_extract(landed, store)
     return load_staged(store)
 
 

@@ -208,9 +208,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(run_stream, landing, store)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    add(run_report, landing).add_argument(
-        "plan", choices=sorted(ready_made_plans()), metavar="PLAN", help="one of: %(choices)s"
-    )
+    report, plans = add(run_report, landing), ready_made_plans()
+    report.add_argument("plan", choices=plans, metavar="PLAN", help="one of those below")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name:30}{plan.__doc__}" for name, plan in plans.items())
     return parser
 
 

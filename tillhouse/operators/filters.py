@@ -93,7 +93,7 @@ def sort_newest_first(orders: DataFrame) -> DataFrame:
     in_day = F.when(count > F.col("_capacity"), F.pmod(F.xxhash64("order_id"), count)).otherwise(0)
     partition = F.floor((F.col("_newer") + in_day) / F.col("_capacity")).cast("int")
     return (
-        join_groups(orders, F.broadcast(days), ["order_date"])
+        join_groups(orders, F.broadcast(days), ["order_date"], "left")
         .select(*orders.columns, partition.alias("_partition"))
         .repartitionById(partitions, "_partition")
         .drop("_partition")

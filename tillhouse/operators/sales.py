@@ -63,7 +63,7 @@ def period_growth(orders: DataFrame, newest: int = 25_000, basis: str = "total")
         raise ValueError(f"The basis is 'total' or 'recent', not {basis!r}.")
     days = orders.groupBy("order_date").agg(measures.total_orders(), measures.total_revenue())
     # One row per calendar day, so the cutoff is found without sorting any orders.
-    later_days = Window.orderBy("order_date").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.orderBy(F.desc("order_date")).rowsBetween(Window.unboundedPreceding, -1)
     later_orders = F.coalesce(F.sum("total_orders").over(later_days), F.lit(0))
     is_earlier, every_day = F.col("is_earlier"), F.lit(True)
     totals = days.withColumn("is_earlier", later_orders >= newest).agg(

@@ -179,6 +179,11 @@ def test_a_late_return_rewrites_only_the_month_in_which_it_was_booked(spark, sto
     assert [folder.name for folder in rewritten] == ["month=2024-06"]
     fact = store.read(FACT_ORDERS.name)
     assert rows_of(fact, "month", "is_returned") == [("2024-06", 1), ("2024-07", 0)]
+    noted = partial(updates.read_with_changes, store, FACT_ORDERS)
+    assert rows_of(noted(), "change_kind") == [("unchanged",), ("updated",)]
+
+    load.load_history(store, orders_of(spark, booked))
+    assert rows_of(noted(), "change_kind") == [("unchanged",)] * 2
 
 
 def test_upserting_the_same_products_again_keeps_even_their_load_times(spark, store, shop):

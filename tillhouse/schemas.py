@@ -139,6 +139,11 @@ class WarehouseTable:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, int | float] = field(default_factory=dict)
 
+    @property
+    def changes_name(self) -> str:
+        """The table in which an incremental update notes what it did to this one's rows."""
+        return f"{self.name}_changes"
+
 
 DIM_PRODUCTS = WarehouseTable("dim_products", PRODUCT, "product_id", required=("product_name",))
 

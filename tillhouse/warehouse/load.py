@@ -16,7 +16,14 @@ from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.order_lines import parse_order_lines
 from tillhouse.operators.orders import as_fact
 from tillhouse.operators.records import conform
-from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, ENRICHED_ORDER, FACT_ORDERS, PRODUCT
+from tillhouse.schemas import (
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    ENRICHED_ORDER,
+    FACT_ORDERS,
+    PRODUCT,
+    WarehouseTable,
+)
 from tillhouse.session import concurrently, constant_rows
 from tillhouse.sources.formats import read_csv
 from tillhouse.sources.landing import read_if_landed
@@ -38,16 +45,23 @@ def gather_months(orders: DataFrame) -> DataFrame:
     return months.hint("rebalance", "_month").drop("_month")
 
 
+def _reload(
+    release: Release, table: WarehouseTable, rows: DataFrame, partition_by: str | None = None
+) -> DataFrame:
+    """Replace a table with conformed rows. Notes on earlier updates no longer apply to it."""
+    release.withdraw(table.changes_name)
+    return release.replace(table.name, conform(rows, table), partition_by=partition_by)
+
+
 def write_fact(release: Release, orders: DataFrame) -> DataFrame:
     """Replace the order fact with orders that are known to keep its rules."""
     # The derived columns are added after the shuffle, which then carries fewer bytes.
-    rows = conform(as_fact(gather_months(orders)), FACT_ORDERS)
-    return release.replace(FACT_ORDERS.name, rows, partition_by="month")
+    return _reload(release, FACT_ORDERS, as_fact(gather_months(orders)), partition_by="month")
 
 
 def write_customers(release: Release, orders: DataFrame) -> DataFrame:
     """Replace the customer dimension with the one that follows from `orders`."""
-    return release.replace(DIM_CUSTOMERS.name, conform(customer_profiles(orders), DIM_CUSTOMERS))
+    return _reload(release, DIM_CUSTOMERS, customer_profiles(orders))
 
 
 def load_products(release: Release, products: DataFrame) -> None:
@@ -55,7 +69,7 @@ def load_products(release: Release, products: DataFrame) -> None:
     accepted, rejected = quality.screen(products, DIM_PRODUCTS)
     concurrently(
         products.sparkSession,
-        lambda: release.replace(DIM_PRODUCTS.name, conform(accepted, DIM_PRODUCTS)),
+        lambda: _reload(release, DIM_PRODUCTS, accepted),
         lambda: release.replace(REJECTED_PRODUCTS, rejected),
     )
 

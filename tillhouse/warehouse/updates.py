@@ -21,13 +21,12 @@ REJECTED_FEED = "quarantine_feed"
 MONTHLY_RETURNS = "monthly_returns"
 
 
-def _changes_name(table: WarehouseTable) -> str:
-    return f"{table.name}_changes"
-
-
 def read_with_changes(store: TableStore, table: WarehouseTable) -> DataFrame:
-    """A table with what its latest update noted about each row, such as the `change_kind`."""
-    noted = store.read(table.name).join(store.read(_changes_name(table)), table.key, "left")
+    """A table with what the latest update since its load noted, such as the `change_kind`."""
+    rows = store.read(table.name)
+    if not store.has(table.changes_name):
+        return rows.withColumn("change_kind", F.lit("unchanged"))
+    noted = rows.join(store.read(table.changes_name), table.key, "left")
     return noted.fillna("unchanged", ["change_kind"])
 
 
@@ -62,7 +61,7 @@ def merge_order_feed(
         )
         steps = [
             lambda: _rewrite_months(release, fact, changed),
-            lambda: release.replace(_changes_name(FACT_ORDERS), changed.select("order_id", kind)),
+            lambda: release.replace(FACT_ORDERS.changes_name, changed.select("order_id", kind)),
             lambda: release.replace(REJECTED_FEED, rejected),
         ]
         if store.has(DIM_CUSTOMERS.name):
@@ -78,7 +77,7 @@ def _replace_dimension(release: Release, table: WarehouseTable, rows: DataFrame)
     concurrently(
         rows.sparkSession,
         lambda: release.replace(table.name, rows.select(stored)),
-        lambda: release.replace(_changes_name(table), rows.select(table.key, *notes)),
+        lambda: release.replace(table.changes_name, rows.select(table.key, *notes)),
     )
 
 

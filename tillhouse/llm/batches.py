@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import unicode_text
 
 # Working arrays are some tens of times the text they describe. A longer text is a slice of its own.
 SLICE_BYTES = 6 * 2**20
@@ -27,7 +27,7 @@ ID_LISTS = pa.list_(pa.int32())
 
 
 class PerWorker[T]:
-    """An object, such as a compiled model, that each Python worker builds once for all its tasks."""
+    """An object, such as a compiled model, that a Python worker builds once for all its tasks."""
 
     def __init__(self, spark: SparkSession, build: Callable[[], T]) -> None:
         self._cell = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
@@ -76,10 +76,12 @@ def map_texts(
     docs: DataFrame, function: Callable[[pa.Array], Sequence[Any]], added: str
 ) -> DataFrame:
     """Each row's `doc_id`, with the `added` columns that `function` makes from arrays of texts."""
-    return map_last_column(docs.select("doc_id", whole_text().alias("text")), function, added)
+    return map_last_column(docs.select("doc_id", unicode_text().alias("text")), function, added)
 
 
-def one_by_one(function: Callable[[Any], tuple], added: str) -> Callable[[pa.Array], list[pa.Array]]:
+def one_by_one(
+    function: Callable[[Any], tuple], added: str
+) -> Callable[[pa.Array], list[pa.Array]]:
     """Turn a function from one value to a row of `added` columns into a function of arrays."""
     kinds = [to_arrow_type(field.dataType) for field in StructType.fromDDL(added)]
 

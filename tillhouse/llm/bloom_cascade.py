@@ -84,7 +84,7 @@ def _let_through(rows: DataFrame, keys: Column, level: BloomFilter) -> DataFrame
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
-    """The filters that tell the `key`s of `listed` from all others in `universe`'s arrays of `keys`.
+    """The filters that tell each `key` of `listed` from all other `keys` of the `universe`.
 
     The universe may repeat keys and be of any size. The first filter is made so tight that fewer
     keys pass by mistake than are listed, so only those and the listed ones are ever shuffled.
@@ -105,5 +105,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
     )
     while count := mistaken.count():
         levels.append(BloomFilter.of(mistaken, count, LATER_ERROR_RATE, seed=len(levels)))
-        included, mistaken = mistaken, materialize(_let_through(included, F.array("key"), levels[-1]))
+        passed = _let_through(included, F.array("key"), levels[-1])
+        included, mistaken = mistaken, materialize(passed)
     return levels

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +12,13 @@ BROADCAST_KEYS = 2_000_000
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column as the operators read it: null is empty, and invalid bytes are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
+    """A text column as the operators read it: null is empty."""
+    return F.coalesce(F.col(name), F.lit(""))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` worked out once per row however often a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def unicode_text(name: str = "text") -> Column:
+    """`whole_text` for Python, which needs bytes that are not UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(whole_text(name))
 
 
 def are_few(stored_keys: DataFrame) -> bool:

@@ -110,7 +110,7 @@ class WordCrf(NamedTuple):
     def marginals(
         self, words: pa.Array, tokens: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """`forward_backward` for chains of `tokens`, which are positions in the distinct `words`."""
+        """`forward_backward` for chains of `tokens`, which are positions in `words`."""
         return forward_backward(self._potentials(words), tokens, lengths, np.exp(self.transitions))
 
     @classmethod

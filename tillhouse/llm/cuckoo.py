@@ -47,7 +47,7 @@ class CuckooFilter:
         return self._slot_of(*self._homes(key)) is not None
 
     def add(self, key: int) -> bool:
-        """Insert a key. False means overflow: a fingerprint was lost, and the filter is unusable."""
+        """Insert a key. False means overflow: a fingerprint is lost, and the filter spoilt."""
         fingerprint, bucket, other = self._homes(key)
         free = self._slot_of(_EMPTY, bucket, other)
         if free is None:

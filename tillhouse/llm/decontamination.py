@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import bind
 from tillhouse.llm import corpus
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import materialize
@@ -40,7 +41,7 @@ def _shingles(width: int, hashed: bool = False) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - width)
         return F.when(F.size(words) >= width, F.transform(starts, shingle))
 
-    return corpus.bind(_words(corpus.whole_text()), of_words)
+    return bind(_words(corpus.whole_text()), of_words)
 
 
 def _needed(shingles: Column, threshold: float) -> Column:
@@ -49,7 +50,7 @@ def _needed(shingles: Column, threshold: float) -> Column:
 
 
 def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
-    """One row per distinct `shingle` of each `item`, which is a number given to each distinct row."""
+    """One row per distinct `shingle` of each `item`, a number given to each distinct row."""
     items = benchmark.select("item_id", "text").distinct()
     shingled = items.select(
         F.monotonically_increasing_id().alias("item"),
@@ -95,9 +96,9 @@ def _document_sketch(sketches: DataFrame, width: int) -> Column:
     def bottom(hashes: Column) -> Column:
         ceilings = [F.when(F.size(hashes) >= needed, top) for _, needed, top in partitions]
         ceiling = F.array_max(F.array(*ceilings).cast("array<long>"))
-        return corpus.bind(ceiling, lambda top: F.filter(hashes, lambda value: value <= top))
+        return bind(ceiling, lambda top: F.filter(hashes, lambda value: value <= top))
 
-    return F.array_distinct(corpus.bind(_shingles(width, hashed=True), bottom))
+    return F.array_distinct(bind(_shingles(width, hashed=True), bottom))
 
 
 def _join_on_hash(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import corpus
@@ -96,7 +96,7 @@ class DigestIndex(NamedTuple):
         buckets = max(expected_documents // BUCKET_KEYS + 1, shuffle_partitions(spark))
         return cls(spark.createDataFrame([], _SHARD_COLUMNS).limit(0), buckets)
 
-    def _beside(self, keys: DataFrame, *stored: str):
+    def _beside(self, keys: DataFrame, *stored: str) -> PandasCogroupedOps:
         bucket = F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
         shards = self.shards.select("bucket", *stored).groupBy("bucket")
         return shards.cogroup(keys.withColumn("bucket", bucket).groupBy("bucket"))
@@ -105,7 +105,8 @@ class DigestIndex(NamedTuple):
         # Copies are counted before the shuffle, so a hot text cannot swell its bucket.
         changes = keys.groupBy("key").agg((sign * F.count("*")).alias("holders"))
         paired = self._beside(changes, "slots", "keys", "holders")
-        return self._replace(shards=materialize(paired.applyInArrow(_apply_changes, _SHARD_COLUMNS)))
+        changed = paired.applyInArrow(_apply_changes, _SHARD_COLUMNS)
+        return self._replace(shards=materialize(changed))
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """The index with the `text` of each of these rows added."""
@@ -128,7 +129,8 @@ class DigestIndex(NamedTuple):
         paired = self._beside(digests.select("key").distinct(), "slots")
         hits = materialize(paired.applyInArrow(_probe, "key long"))
         indexed = live_docs.limit(0) if hits.isEmpty() else live_docs
-        return _verify(_content_of(hits, docs, digests), _content_of(hits, indexed, _digests(indexed)))
+        known = _content_of(hits, indexed, _digests(indexed))
+        return _verify(_content_of(hits, docs, digests), known)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ INLINE_TAGS = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements whose content is not text of the page, and is skipped up to their end tag.
 OPAQUE_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())

@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm import batches
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import unicode_text
 from tillhouse.llm.crf import WordCrf
 
 UNDETERMINED = "und"
@@ -75,7 +75,7 @@ class LanguageModel(NamedTuple):
         """Each text's leading language, that language's expected share of words, and the words."""
         words = Words.of(texts)
         owners = np.arange(len(texts)).repeat(words.lengths)
-        totals = np.array([np.bincount(owners, each, len(texts)) for each in self._beliefs(words).T])
+        totals = [np.bincount(owners, each, len(texts)) for each in self._beliefs(words).T]
         return [*self._best((totals / np.maximum(words.lengths, 1)).T), words.lengths]
 
     def of_words(self, texts: pa.Array) -> list[pa.Array]:
@@ -86,27 +86,40 @@ class LanguageModel(NamedTuple):
         return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
 
-def _sample(labelled: DataFrame, documents: int, characters: int) -> list:
-    """Excerpts of at most so many documents, shared evenly by the languages and drawn by content."""
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart.")
-    if not counts:
-        return []
-    rates = [(F.lit(lang), F.lit(documents / len(counts) / count)) for lang, count in counts]
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    turn = draw / F.create_map(*chain(*rates))[F.col("lang")]
+def _draw(labelled: DataFrame, rates: dict[str, float], limit: int, characters: int) -> list[Row]:
+    """Excerpts of the distinct texts whose hash falls within their language's rate."""
+    rate = F.create_map(*map(F.lit, chain(*rates.items())))[F.col("lang")]
+    turn = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 / rate
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
     return (
         labelled.where(turn < 1)
         .select(turn.alias("turn"), "lang", F.substring("text", start, characters).alias("text"))
         .distinct()
         .orderBy("turn", "lang", "text")
-        .limit(documents)
+        .limit(limit)
         .collect()
     )
 
 
+def _sample(labelled: DataFrame, documents: int, characters: int) -> list[Row]:
+    """Excerpts of at most so many documents, shared evenly by the languages, one each at least."""
+    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart.")
+    share, sample = max(documents // max(len(counts), 1), 1), {}
+    rates = {lang: share / count for lang, count in sorted(counts)}
+    while rates:
+        drawn = _draw(labelled, rates, 2 * share * len(rates), characters)
+        sample |= {lang: [row for row in drawn if row.lang == lang][:share] for lang in rates}
+        # A language whose rows are mostly copies comes short, and is drawn again more densely.
+        rates = {
+            lang: rate * max(share / (len(sample[lang]) + 1), 2)
+            for lang, rate in rates.items()
+            if rate < 1 and 2 * len(sample[lang]) < share
+        }
+    return list(chain(*sample.values()))
+
+
 def _spliced(lengths: np.ndarray) -> np.ndarray:
     """Chains of token positions, made of runs of consecutive words from texts in random order."""
     random, count = np.random.default_rng(0), lengths.sum()
@@ -126,7 +139,7 @@ def fit_languages(
     The model is fitted on at most `sample_documents` of them, with an excerpt of at most
     `sample_characters` from a random place in each. If they hold no word, it knows no language.
     """
-    labelled = docs.select("lang", whole_text().alias("text")).dropna()
+    labelled = docs.select("lang", unicode_text().alias("text")).dropna()
     sample = _sample(labelled, sample_documents, sample_characters)
     words = Words.of(pa.array([row.text for row in sample], pa.string()))
     if not len(words.tokens):

@@ -140,8 +140,10 @@ gpl-2-or-later      (?:gnu )?<gpl> VERSION2(?: 0)? OR_LATER
 gpl-3-or-later      (?:gnu )?<gpl> VERSION3(?: 0)? OR_LATER
 gpl-2-or-later      <gplv2|gpl2> OR_LATER
 gpl-3-or-later      <gplv3|gpl3> OR_LATER
-lgpl-2              (?:gnu )?<library> general public LICENSE VERSION2
+lgpl-2              (?:gnu )?<lesser|library> general public LICENSE VERSION2
+lgpl-2-or-later     (?:gnu )?<lesser|library> general public LICENSE VERSION2(?: 0)? OR_LATER
 lgpl-2.1            (?:gnu )?<lesser> general public LICENSE VERSION2 1
+lgpl-2.1-or-later   (?:gnu )?<lesser> general public LICENSE VERSION2 1 OR_LATER
 lgpl-3              (?:gnu )?<lesser> general public LICENSE VERSION3
 lgpl-3-or-later     (?:gnu )?<lesser> general public LICENSE VERSION3(?: 0)? OR_LATER
 lgpl-2              (?:gnu )?<lgpl> VERSION2

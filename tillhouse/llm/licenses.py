@@ -66,7 +66,8 @@ class Scanner:
         same span and priority, the earlier rule's stays. A pinned rule's match always stays.
         """
         words = text.lower().translate(_WORD_BYTES).split()
-        due = {number for word in self._keywords.intersection(words) for number in self._gated[word]}
+        keywords = self._keywords.intersection(words)
+        due = {number for keyword in keywords for number in self._gated[keyword]}
         spaced = b" %b " % b" ".join(words) if due else b""
         matches = sorted(
             (first, -last, -self._rules[number].priority, number)
@@ -80,7 +81,8 @@ class Scanner:
             (label, _, priority, pinned), last = self._rules[number], -minus_last
             inside = any(other >= priority and end >= last for other, end in reach.items())
             reach[priority] = max(reach.get(priority, last), last)
-            detections.append(Detection(first, last, label, priority, pinned, inside and not pinned))
+            suppressed = inside and not pinned
+            detections.append(Detection(first, last, label, priority, pinned, suppressed))
         return len(words), detections
 
 
@@ -90,11 +92,11 @@ def labels_of(detections: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Each row's `doc_id`, `n_words`, all its `detections`, and the `labels` that are not suppressed.
+    """Each row's `doc_id`, `n_words`, `detections`, and the `labels` of those not suppressed.
 
     `score` is the highest priority behind those labels, as a share of 100. Texts of any length are
-    read whole, ignoring punctuation and the case of A to Z. A null or empty text has no words and no
-    labels, and scores 0. Rows are read alone, so null and repeated ids pass through.
+    read whole, ignoring punctuation and the case of A to Z. A null or empty text has no words and
+    no labels, and scores 0. Rows are read alone, so null and repeated ids pass through.
     """
     scanner = batches.PerWorker(docs.sparkSession, partial(Scanner, rules))
     each = batches.one_by_one(lambda text: scanner.get().scan(text), _COLUMNS)

@@ -12,17 +12,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.llm import batches
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import unicode_text
 from tillhouse.llm.html_blocks import HEADING_TAGS, Block, Element, Page
 from tillhouse.llm.min_cut import source_side
 
+PAGE_TAGS = frozenset(["", "html", "body"])
 # Elements that are boilerplate by their tag.
 FRAME_TAGS = frozenset(
     "aside button dialog fieldset footer form header label menu nav search select".split()
@@ -39,17 +40,30 @@ FRAME_NAMES = frozenset(
 # Words in a class, id or role by which pages commonly mark their article.
 BODY_NAMES = frozenset("article content entry main post story".split())
 # Elements that only arrange text within whatever holds them.
-TEXT_TAGS = HEADING_TAGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
-)
+ARRANGING_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+
 NOTICE = re.compile(
     r"©|\ball rights reserved|\b(?:uses?|accept(?: all)?) cookies\b|\bprivacy policy\b"
     r"|\bterms of (?:use|service)\b|\bour newsletter\b|^(?:advertisement|sponsored)\b",
     re.IGNORECASE,
 )
 NOTICE_CHARACTERS = 300
+ADVERT_LABEL = re.compile(
+    r"advertisement|sponsored(?: content)?|anzeige|publicité|publicidad", re.IGNORECASE
+)
+# A holder with at most this many blocks is one advert if it begins with such a label.
+ADVERT_BLOCKS = 3
+# A heading after which nothing in its part of the page belongs to the article.
+CLOSING_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"(?: \(\d+\))?:?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|you (?:may|might) also like",
+    re.IGNORECASE,
+)
 
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" or "tag-social" describe what an element goes with, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,20 +74,21 @@ class Weights(NamedTuple):
 
     bias: int = -25
     per_doubling_of_length: int = 8
-    all_links: int = -70
+    all_links: int = -110
     ends_sentence: int = 5
     is_paragraph: int = 10
     is_title: int = 30
-    is_notice: int = -40
-    in_body: int = 50
-    outside_body: int = -45
+    is_notice: int = -70
+    in_marked_body: int = 80
+    in_guessed_body: int = 35
+    outside_body: int = -55
     in_frame: int = -300
     adjacent: int = 5
     same_holder: int = 15
 
 
 def _names(element: Element) -> set[str]:
-    values = " ".join(_NAMING.findall(element.attributes))
+    values = _MODIFIER.sub("", " ".join(_NAMING.findall(element.attributes)))
     return {part.lower() for part in _NAME_PART.findall(values)}
 
 
@@ -83,93 +98,123 @@ def _is_hidden(element: Element) -> bool:
 
 
 class _Layout:
-    """Where a page's text lies: in which frames, in which holders, and which element is its body.
+    """Where each block of a page lies: in which holder, and whether in a frame or in the body.
 
-    A *frame* is an element marked as boilerplate. A block's *holder* is the nearest element around
-    it that does more than arrange text.
+    A *holder* is an element with several blocks that does more than arrange them. A *frame* is a
+    part of the page that is marked as boilerplate. The *body* is where the article seems to be.
     """
 
     def __init__(self, page: Page) -> None:
-        self._page = page
+        self._blocks, root = page.blocks, page.elements[0]
         self._prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
         self._prose_before = [0, *accumulate(self._prose)]
         self._titles_before = [0, *accumulate(b.element.tag == "h1" for b in page.blocks)]
-        root = page.elements[0]
-        self.framed: set[Element] = set()
-        self.holders = {root: root}
         # The innermost element around each that is marked as the article.
         self._marked: dict[Element, Element | None] = {root: None}
+        holders, frames = {root: root}, set()
         for element in page.elements[1:]:
             parent, names = element.parent, _names(element) if element.attributes else set()
-            self.holders[element] = self.holders[parent] if element.tag in TEXT_TAGS else element
-            if parent in self.framed or self._is_frame(element, names):
-                self.framed.add(element)
+            if parent in frames or self._is_frame(element, names):
+                frames.add(element)
             is_marked = element.tag in ("article", "main") or not BODY_NAMES.isdisjoint(names)
+            is_marked &= element.tag != "p" and element.tag not in HEADING_TAGS
             self._marked[element] = element if is_marked else self._marked[parent]
-        self.body = self._find_body()
+            holds = element.stop - element.first > 1 and element.tag not in ARRANGING_TAGS
+            holders[element] = element if holds or is_marked else holders[parent]
+        self.holders = [holders[block.element] for block in page.blocks]
+        self.framed = [block.element in frames for block in page.blocks]
+        self._frame_by_wording()
+
+        core = self._core(root)
+        self.body_is_marked = bool(self._marked[core])
+        beside = self._beside(core, holders)
+        self.in_body = [
+            core.first <= number < core.stop or holder in beside
+            for number, holder in enumerate(self.holders)
+        ]
 
     def _has_title(self, element: Element) -> bool:
         return self._titles_before[element.stop] > self._titles_before[element.first]
 
     def _is_frame(self, element: Element, names: set[str]) -> bool:
-        if element.tag in ("html", "body", "main"):
+        if element.tag in PAGE_TAGS or element.tag == "main":
             return False
         if element.attributes and _is_hidden(element):
             return True
         marks = FRAME_NAMES & names | FRAME_TAGS & {element.tag}
         if not marks or not self._has_title(element):
             return bool(marks)
-        # An article's own header holds its title, and a form or a "with-sidebar" may wrap it all.
+        # An article's own header holds its title, and a form may wrap the whole page.
         if marks == {"header"}:
             return not self._marked[element.parent] and BODY_NAMES.isdisjoint(names)
         prose = self._prose_before[element.stop] - self._prose_before[element.first]
         return 2 * prose < self._prose_before[-1]
 
-    def _find_body(self) -> Element:
-        """The holder of the most prose, widened to the article that it is a part of."""
-        blocks, scores = self._page.blocks, Counter({self._page.elements[0]: 0.0})
-        for block, prose in zip(blocks, self._prose):
-            if block.element not in self.framed:
-                holder = self.holders[block.element]
+    def _frame_by_wording(self) -> None:
+        stop = 0
+        for number, (block, holder) in enumerate(zip(self._blocks, self.holders)):
+            if block.element.tag in HEADING_TAGS and CLOSING_HEADING.fullmatch(block.text):
+                stop = max(stop, holder.stop if block.element.tag != "h1" else 0)
+            elif ADVERT_LABEL.fullmatch(block.text):
+                is_box = holder.stop - holder.first <= ADVERT_BLOCKS and not self._has_title(holder)
+                stop = max(stop, holder.stop if is_box and holder.first == number else number + 1)
+            self.framed[number] |= number < stop
+
+    def _core(self, root: Element) -> Element:
+        """The holder of the most prose, favouring a marked or titled one, or its `article`."""
+        scores = Counter({root: 0.0})
+        for holder, prose, framed in zip(self.holders, self._prose, self.framed):
+            if not framed:
                 scores[holder] += prose
-                scores[holder.parent or holder] += prose / 2 if holder.parent else 0
 
-        def standing(element: Element) -> tuple[bool, float]:
-            article = self._marked[element]
-            titled = self._has_title(article or element) and element.tag not in ("", "html", "body")
-            return bool(article) and titled, scores[element] * (1 + 2 * bool(article) + 2 * titled)
+        def standing(holder: Element) -> tuple[bool, float]:
+            marked = self._marked[holder]
+            titled = self._has_title(marked or holder) and holder.tag not in PAGE_TAGS
+            declared = titled and bool(marked) and marked.tag == "article"
+            return declared, scores[holder] * (5 if marked else 1) * (3 if titled else 1)
 
-        body = around = max(scores, key=standing)
+        core = around = max(scores, key=standing)
         while around and around.tag != "article":
             around = around.parent
-        return around or body
+        return around or core
+
+    def _beside(self, core: Element, holders: dict[Element, Element]) -> set[Element]:
+        """Where the title stands apart from the text: the holders that share a parent with both."""
+        parent = holders[core.parent or core]
+        if self._has_title(core) or not self._has_title(parent) or parent.tag in PAGE_TAGS:
+            return set()
+        siblings = {each for each in self.holders if holders[each.parent or each] is parent}
+        if self._marked[core] is core:
+            return {parent, *filter(self._has_title, siblings)}
+        return {parent, *siblings}
 
 
 def _log_odds(number: int, block: Block, layout: _Layout, weights: Weights) -> int:
-    text, tag = block.text, block.element.tag
-    if block.element in layout.framed:
+    if layout.framed[number]:
         return weights.in_frame
+    text, tag = block.text, block.element.tag
+    in_body = weights.in_marked_body if layout.body_is_marked else weights.in_guessed_body
     return round(
         weights.bias
         + weights.per_doubling_of_length * min(log2(1 + len(text) / 10), 5)
         + weights.all_links * block.link_share
         + weights.ends_sentence * (text[-1] in ".!?。")
         + weights.is_paragraph * (tag == "p")
-        + weights.is_title * (tag == "h1") * (1 + (0 < layout.body.first - number <= 3))
+        + weights.is_title * (tag == "h1")
         + weights.is_notice * bool(len(text) < NOTICE_CHARACTERS and NOTICE.search(text))
-        + (weights.in_body if layout.body.first <= number < layout.body.stop else weights.outside_body)
+        + (in_body if layout.in_body[number] else weights.outside_body)
     )
 
 
-def _ties(blocks: list[Block], layout: _Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
-    for before, after in pairwise(range(len(blocks))):
-        yield before, after, weights.adjacent
+def _ties(layout: _Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
     latest: dict[Element, int] = {}
-    for number, block in enumerate(blocks):
-        holder = layout.holders[block.element]
-        if holder in latest:
-            yield latest[holder], number, weights.same_holder
-        latest[holder] = number
+    for number, holder in enumerate(layout.holders):
+        if number:
+            yield number - 1, number, weights.adjacent
+        if not layout.framed[number]:
+            if holder in latest:
+                yield latest[holder], number, weights.same_holder
+            latest[holder] = number
 
 
 def main_text(html: str, weights: Weights = Weights()) -> str:
@@ -177,7 +222,7 @@ def main_text(html: str, weights: Weights = Weights()) -> str:
     page = Page(html)
     layout = _Layout(page)
     odds = [_log_odds(number, block, layout, weights) for number, block in enumerate(page.blocks)]
-    content = source_side(odds, _ties(page.blocks, layout, weights))
+    content = source_side(odds, _ties(layout, weights))
     return "\n".join(page.blocks[number].text for number in sorted(content))
 
 
@@ -194,6 +239,6 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     left out. Rows are read alone, so null and repeated ids and URLs pass through.
     """
     columns = "text string, n_chars long"
-    rows = pages.select("page_id", "url", whole_text("html").alias("html"))
+    rows = pages.select("page_id", "url", unicode_text("html").alias("html"))
     each = batches.one_by_one(partial(_with_length, weights=weights), columns)
     return batches.map_last_column(rows, each, columns)

@@ -62,7 +62,8 @@ def parse_model(content: bytes) -> PieceModel:
         elif number in sections:
             sections[number].update(_fields(message))
     trainer, normaliser = sections[2], sections[3]
-    kind, marks_word_ends, marks_spaces = trainer.get(3, UNIGRAM), trainer.get(24), normaliser.get(5, 1)
+    kind = trainer.get(3, UNIGRAM)
+    marks_word_ends, marks_spaces = trainer.get(24), normaliser.get(5, 1)
     if kind not in (UNIGRAM, BPE) or marks_word_ends or not marks_spaces:
         raise ValueError("Only unigram and BPE models that mark the starts of words are supported.")
     if any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces):

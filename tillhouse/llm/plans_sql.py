@@ -24,8 +24,8 @@ HAVING 5 * count(*) >= 4 * item_shingles
 
 URL_VERDICTS = """
 WITH rules(rule_host, rule_path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ), parsed AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

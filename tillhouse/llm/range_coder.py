@@ -167,8 +167,9 @@ def decode_block(block: bytes) -> np.ndarray:
     if block[:4] != MAGIC or zlib.crc32(block[:-4]).to_bytes(4, "little") != block[-4:]:
         raise CorruptBlockError("A token block is damaged: its bytes fail their checksum.")
     _, count, vocabulary, lanes, checksum = struct.unpack_from(HEADER, block)
-    lengths = np.frombuffer(block, "<u2", lanes, struct.calcsize(HEADER)).astype(np.int64)
-    digits = np.frombuffer(block, "<u4", offset=struct.calcsize(HEADER) + 2 * lanes).astype(np.int64)
+    body = memoryview(block)[struct.calcsize(HEADER) :]
+    lengths = np.frombuffer(body[: 2 * lanes], "<u2").astype(np.int64)
+    digits = np.frombuffer(body[2 * lanes :], "<u4").astype(np.int64)
     at = np.cumsum(lengths) - lengths + 1
     code = digits[at - 1] << DIGIT_BITS | digits[at]
     model, span = _Model(vocabulary, lanes), np.full(lanes, FULL_RANGE)

@@ -1,10 +1,10 @@
 """A uniform shuffle of all rows into shards of exactly equal sizes.
 
 Rows start in *sources* and end in *segments*, consecutive stretches of a shard; both are small
-enough for one task. How many rows each source sends to each segment is drawn from the hypergeometric
-law that a uniform permutation would give. Each source permutes its rows and deals them out by those
-counts, and each segment permutes what it receives (Gustedt, "Randomized permutations in a coarse
-grained parallel environment", 2003). Nothing is sorted across tasks.
+enough for one task. How many rows each source sends to each segment is drawn from the
+hypergeometric law that a uniform permutation would give. Each source permutes its rows and deals
+them out by those counts, and each segment permutes what it receives (Gustedt, "Randomized
+permutations in a coarse grained parallel environment", 2003). Nothing is sorted across tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ TASK_ROWS = 1_000_000
 FEWEST_PARTS, MOST_PARTS = 256, 2**14
 
 
-def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarray:
+def draw_without_replacement(
+    random: np.random.Generator, urn: np.ndarray, count: int
+) -> np.ndarray:
     """How many of each colour are among `count` balls drawn from an urn of any size.
 
     Every ball is taken with the same chance, and the surplus or lack is mended in the same way.
@@ -60,7 +62,9 @@ def _source_rows(bands: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Reco
         yield pa.record_batch({"source": band["sources"], "bounds": [row.cumsum() for row in rows]})
 
 
-def _draw_matrix(spark: SparkSession, sent: np.ndarray, received: np.ndarray, seed: int) -> DataFrame:
+def _draw_matrix(
+    spark: SparkSession, sent: np.ndarray, received: np.ndarray, seed: int
+) -> DataFrame:
     """Each `source` with the running sums of its row as `bounds`.
 
     Sums of rows follow the same law as rows, so only those of bands of sources are drawn here. The
@@ -69,7 +73,9 @@ def _draw_matrix(spark: SparkSession, sent: np.ndarray, received: np.ndarray, se
     bands = np.array_split(np.arange(len(sent)), isqrt(len(sent)))
     random = np.random.default_rng([seed, 0])
     sums = communication_matrix(random, [sent[band].sum() for band in bands], received)
-    table = pa.table({"sources": bands, "sent": [sent[band] for band in bands], "received": [*sums]})
+    table = pa.table(
+        {"sources": bands, "sent": [sent[band] for band in bands], "received": [*sums]}
+    )
     drawn = spark.createDataFrame(table).mapInArrow(
         partial(_source_rows, seed=seed), "source long, bounds array<long>"
     )
@@ -96,15 +102,14 @@ def assign_shards(
     """All rows with their columns, and with a `shard` and a `slot` in it, both gapless from 0.
 
     Shard sizes are at most one apart. Existing columns of those two names are replaced. The result
-    depends only on the `key`s and the `seed`, not on how the rows are partitioned. Rows with null or
-    repeated keys get slots of their own too, but start in one source; if they are many, pass no key,
-    and rows are told apart by their place in a stored copy.
+    depends only on the `key`s and the `seed`, not on how the rows are partitioned. Rows with null
+    or repeated keys get slots of their own too, but start in one source; if they are many, pass no
+    key, and rows are told apart by their place in a stored copy.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     name = F.xxhash64(key) if key else F.monotonically_increasing_id()
-    others = [rows[place] for place, each in enumerate(rows.columns) if each not in ("shard", "slot")]
-    named = rows.select(F.struct(*others).alias("row"), name.alias("name"))
+    named = rows.drop("shard", "slot").select(F.struct("*").alias("row"), name.alias("name"))
     named = named if key else checkpoint(named)
 
     total = named.count()
@@ -118,7 +123,8 @@ def assign_shards(
     matrix = _draw_matrix(rows.sparkSession, sent, received.ravel(), seed)
 
     # The row's own hash settles ties, so that a retried task deals equal keys out as before.
-    rank = _local_rank("source", F.xxhash64(F.lit(seed), "name"), F.xxhash64(F.col("row").cast("string")))
+    content = F.xxhash64(F.col("row").cast("string"))
+    rank = _local_rank("source", F.xxhash64(F.lit(seed), "name"), content)
     dealt = _with_segment(named.withColumn("rank", rank).join(matrix, "source"), received.size)
     starts = (received.cumsum(axis=1) - received).ravel().tolist()
     first_slot = F.from_json(F.lit(str(starts)), "array<long>")[F.col("segment")]
@@ -133,6 +139,6 @@ def assign_shards(
 def write_shards(
     rows: DataFrame, path: str, shards: int, key: str | None = "doc_id", seed: int = 0
 ) -> None:
-    """Write the shuffled rows to the new folder `path`: a subfolder per shard, each file by slot."""
+    """Write the shuffled rows to the new folder `path`: a subfolder per shard, files by slot."""
     shuffled = assign_shards(rows, shards, key, seed).sortWithinPartitions("shard", "slot")
     shuffled.write.partitionBy("shard").parquet(path)

@@ -176,13 +176,14 @@ def near_duplicates(
     Fingerprints that differ in at most `max_distance` bits are linked, and a component is named by
     the least id that its links reach. That row is kept; a null id only if there is no other.
 
-    Words are split at ASCII white space, with A to Z lower-cased. A text of fewer than `width` words
-    is one shingle. A null or blank text has the fingerprint 0, which links like any other. Texts of
-    any length are read whole, and repeated rows get the same verdict.
+    Words are split at ASCII white space, with A to Z lower-cased. A text of fewer than `width`
+    words is one shingle. A null or blank text has the fingerprint 0, which links like any other.
+    Texts of any length are read whole, and repeated rows get the same verdict.
     """
     prints = materialize(fingerprints(docs, width))
     firsts = materialize(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")))
-    linked = materialize(near_components(firsts.select("value"), max_distance).join(firsts, "value"))
+    components = near_components(firsts.select("value"), max_distance)
+    linked = materialize(components.join(firsts, "value"))
     names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("least_id")))
     named = join_lookup(linked, names, ["component"]).select("value", "least_id")
     classes = firsts.join(named, "value", "left").select(

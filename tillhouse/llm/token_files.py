@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import batches, range_coder
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import unicode_text
 from tillhouse.operators.ranking import with_running_totals
 
 BLOCK_IDS = 4 * 2**20
@@ -145,7 +145,7 @@ def write_token_files(
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .withColumn("text", whole_text())
+        .withColumn("text", unicode_text())
         .mapInArrow(compress, _BLOCK_COLUMNS)
         .withColumn("part", F.spark_partition_id())
         .write.options(**_PARQUET_OPTIONS)

@@ -41,7 +41,7 @@ def _checked(rules: DataFrame) -> DataFrame:
 
 
 def _keys(rules: DataFrame) -> Column:
-    """A page's keys, cut only in the shapes that rules have, so their number is not up to the URL."""
+    """A page's keys, cut only in the shapes that rules have, however long its URL is."""
     shapes = rules.agg(F.to_json(F.collect_set(F.array("labels", "path_length")))).first()[0]
     host, path = F.col("host"), F.col("path")
 

@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
     both_ways = sentence_pieces.round_trip(docs, PIECE_MODEL)
-    return both_ways.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "lossless")
+    return both_ways.drop("decoded").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import as_tuples, prose, table
 from tillhouse.llm import plans
-from tillhouse.llm.main_text import Weights, extract_main_text, main_text
+from tillhouse.llm.main_text import Weights, extract_main_text, fit_weights, main_text
 from tillhouse.llm.min_cut import source_side
 
 # All pages here, and the reader comments on them, are made up.
@@ -55,6 +55,16 @@ LAYOUTS = {
     "split": f"""
         {MENU}<div><h1>A title</h1><div><p>{FIRST}</p><p>Yes</p></div><div>Advertisement</div>
         <div><h2>More</h2><p>{SECOND}</p></div></div><div>{OTHER}</div>""",
+    "long unnamed remarks": f"""
+        {MENU}<div>{STORY}</div><div>{f"<div><p>{OTHER}</p></div>" * 30}</div>""",
+    "site name as the title": f"""
+        <div><div><h1>Site</h1></div>{MENU}<div>{STORY.replace("h1>", "h2>")}</div>
+        <div><p>{OTHER}</p><p>Bye.</p></div></div>""",
+    "sections without a title": f"""
+        {MENU}<div class=x1><h2>A title</h2><p>{FIRST}<p>Yes</div><div class=x2>{OTHER}</div>
+        <div class=x1><h2>More</h2><p>{SECOND}</div>""",
+    "title above the text": f"""
+        {MENU}<h1>A title</h1><div>{STORY.partition("</h1>")[2]}</div><div>{OTHER}</div>""",
     "paragraphs as divs": f"{MENU}<div>{STORY.replace('p>', 'div>')}</div><div>Bye</div>",
     "scripts": f"""
         <head><title>No</title><style>p{{}}</style><script>a="<p>no</p>"</SCRIPT>
@@ -122,6 +132,17 @@ def test_odd_rows_and_an_empty_table(spark):
     assert extract_main_text(table(spark, [], **columns)).count() == 0
 
 
+def test_weights_learned_from_labelled_pages_carry_over_to_other_layouts(spark):
+    # These labels want no titles, which the default weights would keep.
+    pages, untitled = list(LAYOUTS.values()), STORY_TEXT.removeprefix("A title\n")
+    titled = [page for page in pages if "<h1>A title" in page]
+    weights = fit_weights(
+        table(spark, [(page, untitled) for page in titled[3:]], html="string", text="string")
+    )
+    assert [main_text(page, weights) for page in titled[:3]] == [untitled] * 3
+    assert fit_weights(table(spark, [(None, None)], html="string", text="string")) == Weights()
+
+
 def test_sample_pages_give_exactly_their_article_element(spark, data_root):
     def article(page):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])

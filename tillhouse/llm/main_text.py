@@ -1,6 +1,6 @@
 """Extracting a page's article by a minimum cut between content and boilerplate.
 
-A linear classifier gives each block of text its log-odds of being content, which become the
+A logistic classifier gives each block of text its log-odds of being content, which become the
 capacity of its edge from the source or to the sink. Blocks that are adjacent, or close in the tree,
 are tied by edges that it costs to cut. So a short line stays with the article around it, and a long
 one goes with its menu.
@@ -9,38 +9,22 @@ one goes with its menu.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
-from math import log2
+from math import log2, sumprod
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm import batches
 from tillhouse.llm.corpus import unicode_text
-from tillhouse.llm.html_blocks import HEADING_TAGS, Block, Element, Page
+from tillhouse.llm.html_blocks import Element, Page
 from tillhouse.llm.min_cut import source_side
-
-PAGE_TAGS = frozenset(["", "html", "body"])
-# Elements that are boilerplate by their tag.
-FRAME_TAGS = frozenset(
-    "aside button dialog fieldset footer form header label menu nav search select".split()
-)
-# Words in a class, id or role by which pages commonly mark boilerplate.
-FRAME_NAMES = frozenset(
-    "ad ads adsense adslot advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus foot footer gdpr header legal login masthead "
-    "menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar trending widget".split()
-)
-# Words in a class, id or role by which pages commonly mark their article.
-BODY_NAMES = frozenset("article content entry main post story".split())
-# Elements that only arrange text within whatever holds them.
-ARRANGING_TAGS = frozenset("blockquote dl figure ol table tbody thead tr ul".split())
+from tillhouse.llm.page_layout import Layout
+from tillhouse.session import checkpoint
 
 NOTICE = re.compile(
     r"©|\ball rights reserved|\b(?:uses?|accept(?: all)?) cookies\b|\bprivacy policy\b"
@@ -48,29 +32,15 @@ NOTICE = re.compile(
     re.IGNORECASE,
 )
 NOTICE_CHARACTERS = 300
-ADVERT_LABEL = re.compile(
-    r"advertisement|sponsored(?: content)?|anzeige|publicité|publicidad", re.IGNORECASE
-)
-# A holder with at most this many blocks is one advert if it begins with such a label.
-ADVERT_BLOCKS = 3
-# A heading after which nothing in its part of the page belongs to the article.
-CLOSING_HEADING = re.compile(
-    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)"
-    r"(?: \(\d+\))?:?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
-    r"|you (?:may|might) also like",
-    re.IGNORECASE,
-)
-
-_NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as "has-sidebar" or "tag-social" describe what an element goes with, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Capacities are whole numbers, so that the flow is exact. This many make one unit of log-odds.
+COST_UNITS = 10
 
 
 class Weights(NamedTuple):
-    """The classifier's weights and the costs of parting blocks, in tenths of a log-odds."""
+    """The classifier's weight for each feature, and then the two costs of parting blocks.
+
+    The defaults are set by hand, for use without labelled pages. `fit_weights` learns others.
+    """
 
     bias: int = -25
     per_doubling_of_length: int = 8
@@ -82,131 +52,32 @@ class Weights(NamedTuple):
     in_marked_body: int = 80
     in_guessed_body: int = 35
     outside_body: int = -55
-    in_frame: int = -300
+    in_frame: int = -400
     adjacent: int = 5
     same_holder: int = 15
 
 
-def _names(element: Element) -> set[str]:
-    values = _MODIFIER.sub("", " ".join(_NAMING.findall(element.attributes)))
-    return {part.lower() for part in _NAME_PART.findall(values)}
-
-
-def _is_hidden(element: Element) -> bool:
-    flags = _QUOTED.sub(" ", element.attributes).lower().replace("=", " ").split()
-    return "hidden" in flags or bool(_HIDING_STYLE.search(element.attributes))
-
-
-class _Layout:
-    """Where each block of a page lies: in which holder, and whether in a frame or in the body.
-
-    A *holder* is an element with several blocks that does more than arrange them. A *frame* is a
-    part of the page that is marked as boilerplate. The *body* is where the article seems to be.
-    """
-
-    def __init__(self, page: Page) -> None:
-        self._blocks, root = page.blocks, page.elements[0]
-        self._prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
-        self._prose_before = [0, *accumulate(self._prose)]
-        self._titles_before = [0, *accumulate(b.element.tag == "h1" for b in page.blocks)]
-        # The innermost element around each that is marked as the article.
-        self._marked: dict[Element, Element | None] = {root: None}
-        holders, frames = {root: root}, set()
-        for element in page.elements[1:]:
-            parent, names = element.parent, _names(element) if element.attributes else set()
-            if parent in frames or self._is_frame(element, names):
-                frames.add(element)
-            is_marked = element.tag in ("article", "main") or not BODY_NAMES.isdisjoint(names)
-            is_marked &= element.tag != "p" and element.tag not in HEADING_TAGS
-            self._marked[element] = element if is_marked else self._marked[parent]
-            holds = element.stop - element.first > 1 and element.tag not in ARRANGING_TAGS
-            holders[element] = element if holds or is_marked else holders[parent]
-        self.holders = [holders[block.element] for block in page.blocks]
-        self.framed = [block.element in frames for block in page.blocks]
-        self._frame_by_wording()
-
-        core = self._core(root)
-        self.body_is_marked = bool(self._marked[core])
-        beside = self._beside(core, holders)
-        self.in_body = [
-            core.first <= number < core.stop or holder in beside
-            for number, holder in enumerate(self.holders)
-        ]
-
-    def _has_title(self, element: Element) -> bool:
-        return self._titles_before[element.stop] > self._titles_before[element.first]
-
-    def _is_frame(self, element: Element, names: set[str]) -> bool:
-        if element.tag in PAGE_TAGS or element.tag == "main":
-            return False
-        if element.attributes and _is_hidden(element):
-            return True
-        marks = FRAME_NAMES & names | FRAME_TAGS & {element.tag}
-        if not marks or not self._has_title(element):
-            return bool(marks)
-        # An article's own header holds its title, and a form may wrap the whole page.
-        if marks == {"header"}:
-            return not self._marked[element.parent] and BODY_NAMES.isdisjoint(names)
-        prose = self._prose_before[element.stop] - self._prose_before[element.first]
-        return 2 * prose < self._prose_before[-1]
-
-    def _frame_by_wording(self) -> None:
-        stop = 0
-        for number, (block, holder) in enumerate(zip(self._blocks, self.holders)):
-            if block.element.tag in HEADING_TAGS and CLOSING_HEADING.fullmatch(block.text):
-                stop = max(stop, holder.stop if block.element.tag != "h1" else 0)
-            elif ADVERT_LABEL.fullmatch(block.text):
-                is_box = holder.stop - holder.first <= ADVERT_BLOCKS and not self._has_title(holder)
-                stop = max(stop, holder.stop if is_box and holder.first == number else number + 1)
-            self.framed[number] |= number < stop
-
-    def _core(self, root: Element) -> Element:
-        """The holder of the most prose, favouring a marked or titled one, or its `article`."""
-        scores = Counter({root: 0.0})
-        for holder, prose, framed in zip(self.holders, self._prose, self.framed):
-            if not framed:
-                scores[holder] += prose
-
-        def standing(holder: Element) -> tuple[bool, float]:
-            marked = self._marked[holder]
-            titled = self._has_title(marked or holder) and holder.tag not in PAGE_TAGS
-            declared = titled and bool(marked) and marked.tag == "article"
-            return declared, scores[holder] * (5 if marked else 1) * (3 if titled else 1)
-
-        core = around = max(scores, key=standing)
-        while around and around.tag != "article":
-            around = around.parent
-        return around or core
-
-    def _beside(self, core: Element, holders: dict[Element, Element]) -> set[Element]:
-        """Where the title stands apart from the text: the holders that share a parent with both."""
-        parent = holders[core.parent or core]
-        if self._has_title(core) or not self._has_title(parent) or parent.tag in PAGE_TAGS:
-            return set()
-        siblings = {each for each in self.holders if holders[each.parent or each] is parent}
-        if self._marked[core] is core:
-            return {parent, *filter(self._has_title, siblings)}
-        return {parent, *siblings}
-
-
-def _log_odds(number: int, block: Block, layout: _Layout, weights: Weights) -> int:
-    if layout.framed[number]:
-        return weights.in_frame
-    text, tag = block.text, block.element.tag
-    in_body = weights.in_marked_body if layout.body_is_marked else weights.in_guessed_body
-    return round(
-        weights.bias
-        + weights.per_doubling_of_length * min(log2(1 + len(text) / 10), 5)
-        + weights.all_links * block.link_share
-        + weights.ends_sentence * (text[-1] in ".!?。")
-        + weights.is_paragraph * (tag == "p")
-        + weights.is_title * (tag == "h1")
-        + weights.is_notice * bool(len(text) < NOTICE_CHARACTERS and NOTICE.search(text))
-        + (in_body if layout.in_body[number] else weights.outside_body)
-    )
-
-
-def _ties(layout: _Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
+def _features(page: Page, layout: Layout) -> Iterator[tuple[float, ...]]:
+    """Each block's features, in the order of `Weights`."""
+    for (text, link_share, element), inside, framed in zip(
+        page.blocks, layout.in_body, layout.framed
+    ):
+        yield (
+            1,
+            min(log2(1 + len(text) / 10), 5),
+            link_share,
+            text[-1] in ".!?。",
+            element.tag == "p",
+            element.tag == "h1",
+            len(text) < NOTICE_CHARACTERS and bool(NOTICE.search(text)),
+            inside and layout.body_is_marked,
+            inside and not layout.body_is_marked,
+            not inside,
+            framed,
+        )
+
+
+def _ties(layout: Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
     latest: dict[Element, int] = {}
     for number, holder in enumerate(layout.holders):
         if number:
@@ -220,8 +91,8 @@ def _ties(layout: _Layout, weights: Weights) -> Iterator[tuple[int, int, int]]:
 def main_text(html: str, weights: Weights = Weights()) -> str:
     """The blocks of one page that the cut leaves on the side of content, one per line."""
     page = Page(html)
-    layout = _Layout(page)
-    odds = [_log_odds(number, block, layout, weights) for number, block in enumerate(page.blocks)]
+    layout = Layout(page)
+    odds = [round(sumprod(each, weights[: len(each)])) for each in _features(page, layout)]
     content = source_side(odds, _ties(layout, weights))
     return "\n".join(page.blocks[number].text for number in sorted(content))
 
@@ -242,3 +113,31 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     rows = pages.select("page_id", "url", unicode_text("html").alias("html"))
     each = batches.one_by_one(partial(_with_length, weights=weights), columns)
     return batches.map_last_column(rows, each, columns)
+
+
+def _described_blocks(html: str) -> tuple[list]:
+    page = Page(html)
+    rounded = ([round(float(value), 1) for value in each] for each in _features(page, Layout(page)))
+    return ([(block.text, features) for block, features in zip(page.blocks, rounded)],)
+
+
+def fit_weights(labelled: DataFrame, regularization: float = 1e-4) -> Weights:
+    """Learn the classifier from pages' `html` and the `text` that should be extracted from each.
+
+    A block is content if it is a line of that text. Blocks with the same rounded features are
+    counted together, so all pages take part but are read only once. Without any, the defaults stay.
+    """
+    columns = "blocks array<struct<block: string, features: array<double>>>"
+    rows = labelled.select(F.split(unicode_text(), "\n").alias("lines"), unicode_text("html"))
+    cells = checkpoint(
+        batches.map_last_column(rows, batches.one_by_one(_described_blocks, columns), columns)
+        .select("lines", F.inline("blocks"))
+        .groupBy("features", F.array_contains("lines", F.col("block")).cast("int").alias("label"))
+        .count()
+        .withColumn("features", array_to_vector(F.col("features")))
+    )
+    if cells.isEmpty():
+        return Weights()
+    settings = {"family": "binomial", "fitIntercept": False, "standardization": False}
+    model = LogisticRegression(weightCol="count", regParam=regularization, **settings).fit(cells)
+    return Weights(*(round(COST_UNITS * weight) for weight in model.coefficients))

@@ -39,6 +39,7 @@ LARGEST_BUCKET = 4096
 # More masks make smaller buckets, but each is one more copy of the fingerprints to shuffle.
 MAX_MASKS = 36
 SHARD_NODES = 250_000
+SHARDS_PER_TASK = 8
 # These bound the arrays of one step: shingles unpacked into bits, and searches run together.
 SHINGLES_AT_ONCE = 2**15
 SEARCHES_AT_ONCE = 512
@@ -151,12 +152,13 @@ def near_components(values: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     """Each of the stored, distinct `value`s that has a neighbour, with its `component`'s name."""
     if not 0 <= radius < 12:
         raise ValueError(f"The distance must be from 0 to 11 bits, not {radius}.")
-    count = values.count()
-    masks = _masks(count, radius)
-    shards = max(count * len(masks) // SHARD_NODES + 1, shuffle_partitions(values.sparkSession))
+    spark, entries = values.sparkSession, _bucketed(values, _masks(values.count(), radius), radius)
+    shards = max(entries.count() // SHARD_NODES + 1, shuffle_partitions(spark))
+    tasks = max(shards // SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
     probes = materialize(
-        _bucketed(values, masks, radius)
-        .groupBy(F.pmod("bucket", F.lit(shards)).alias("shard"))
+        entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+        .repartition(tasks, "shard")
+        .groupBy("shard")
         .agg(F.collect_list(F.struct("bucket", "value")).alias("probes"))
         .selectExpr("shard", "probes.bucket AS probe_buckets", "probes.value AS probe_values")
     )

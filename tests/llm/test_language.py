@@ -87,6 +87,7 @@ def test_no_labels_one_label_and_no_rows(spark, model):
     for rows, expected in (([], "und"), ([("aa", "a")], "aa")):
         fitted = language.fit_languages(labelled(spark, rows))
         assert language.identify_languages(docs, fitted).first().lang_pred == expected
+        assert language.keep_identified(docs, fitted).count() == 1
     assert language.identify_languages(documents(spark, []), model).count() == 0
 
 

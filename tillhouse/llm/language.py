@@ -185,7 +185,12 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, that score `min_score` in one of `languages`, or in any."""
+    """The rows, with all their columns, that score `min_score` in one of `languages`, or in any.
+
+    A text without a letter never stays. A model that knows no language can reject nothing else.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = batches.PerWorker(docs.sparkSession, lambda: model)
     wanted = pa.array(model.languages if languages is None else languages, pa.string())
 
@@ -194,6 +199,5 @@ def keep_identified(
             found, scores, _ = shared.get().of_documents(part["text"].fill_null(""))
             yield part.filter(pc.and_(pc.is_in(found, wanted), scores >= min_score))
 
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    text_last = docs.select(*others, F.make_valid_utf8("text").alias("text"))
+    text_last = docs.selectExpr("* EXCEPT (text)", "make_valid_utf8(text) AS text")
     return text_last.mapInArrow(accepted, text_last.schema).to(docs.schema.toNullable())

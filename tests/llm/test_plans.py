@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import SYLLABLES, as_tuples, odd_rows, prose, table
 from tillhouse.llm import plans, plans_sql
+from tillhouse.llm.__main__ import main
 from tillhouse.session import materialize
 
 
@@ -41,6 +42,13 @@ def test_shards_describe_every_document(spark, data_root):
     )
 
 
+def test_a_plan_runs_from_the_command_line(spark, data_root, tmp_path):
+    output = tmp_path / "index"
+    main(["token_file_index", "--landing", str(data_root / "sf0.001"), "--output", str(output)])
+    index = pq.read_table(output).sort_by("doc_id").to_pandas()
+    assert len(index) == 200 and (index.start == index.n_tokens.cumsum() - index.n_tokens).all()
+
+
 def land(spark, folder, rows, items):
     docs = table(spark, rows, doc_id="int64", text="string", lang="string")
     docs.write.parquet(f"{folder}/documents.parquet")

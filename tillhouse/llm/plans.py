@@ -134,3 +134,17 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+PLANS = (
+    url_verdicts,
+    page_articles,
+    document_languages,
+    license_findings,
+    exact_copies,
+    near_copies,
+    benchmark_contamination,
+    sentence_piece_ids,
+    token_file_index,
+    shuffled_shards,
+)

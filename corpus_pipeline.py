@@ -1,7 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, tokenize.
 
 Each stage takes the session, what the stage before it kept, and the landing folder. All but the
-last return documents with the columns that they were given.
+last return documents with the columns that they were given, further ones included.
+
+Every stage reads whole texts of any length, and takes an empty table to an empty one. A null text
+counts as empty. Rows that share a `doc_id`, null included, are one document to the stages that
+compare documents, and of repeated rows only one is left after either deduplication.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from tillhouse.session import materialize
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language holds half the words.
 
-    The languages are learned from those of the documents that have a `lang`.
+    The languages are learned from those of the documents that have a `lang`. If none has, only the
+    documents without a letter are dropped.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 

@@ -4,24 +4,83 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+
+from tillhouse.functions.binding import bind
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+"?)'
+# Read as text, a string loses its quotes. This tag at its start still tells it from other values.
+_TAG = "~"
+
+
+def _opened(tagged: Column, bracket: str, schema: str) -> Column:
+    return F.when(tagged.startswith(bracket), F.from_json(tagged, schema, _STRICT_JSON))
+
+
+def _variant(tagged: Column) -> Column:
+    plain = F.regexp_replace(tagged, f'"{_TAG}{_STRING_CONTENT}', '"$1')
+    text = F.substr(tagged, F.lit(2)).cast("variant")
+    return F.when(tagged.startswith(_TAG), text).otherwise(F.try_parse_json(plain))
+
+
+def _variant_of_last_members(tagged: Column) -> Column:
+    def rebuilt(members: Column) -> Column:
+        last = F.filter(members, lambda one, at: F.array_position(members.key, one.key) == at + 1)
+        values = F.transform(last, lambda one: _variant(one.value))
+        names = F.transform(last, lambda one: F.substr(one.key, F.lit(2)))
+        return F.to_variant_object(F.map_from_arrays(names, values))
+
+    return bind(F.reverse(F.map_entries(_opened(tagged, "{", "map<string, string>"))), rebuilt)
+
+
+def _level_by_level(tagged: Column, kind: DataType) -> Column:
+    """Split an array or object into the texts of its members, and read each of those alone."""
+    if isinstance(kind, ArrayType):
+        elements = _opened(tagged, "[", "array<string>")
+        return F.transform(elements, lambda one: _level_by_level(one, kind.elementType))
+    if isinstance(kind, StructType):
+
+        def typed(members: Column) -> Column:
+            fields = (
+                _level_by_level(members[_TAG + f.name], f.dataType).alias(f.name) for f in kind
+            )
+            return F.when(members.isNotNull(), F.struct(*fields))
+
+        layout = ", ".join(f"`{_TAG}{name}` string" for name in kind.names)
+        return bind(_opened(tagged, "{", layout), typed)
+    if isinstance(kind, VariantType):
+        return F.coalesce(_variant(tagged), _variant_of_last_members(tagged))
+    return _variant(tagged).try_cast(kind)
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """A JSON document read with a DDL `schema`; null unless the text is valid to its very end.
 
-    Spark's parsers stop after the first value and ignore what follows, so the text is put in an
-    envelope with a mark behind it. The variant parser goes first, because it lets a list keep its
-    other elements when one does not fit. Only the older parser accepts a key that is repeated.
+    A member that does not fit its type is null, and of a repeated key the last value counts.
+
+    Spark's parsers ignore what follows the first value, so the text is put in an array with its
+    own hash behind it, which it cannot supply itself. The variant parser is fast but refuses a
+    repeated key; what it refuses goes to the older parser, one level at a time.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
-    layout = f"struct<document: {schema}, is_whole: boolean>"
-    opened = F.coalesce(
-        F.try_parse_json(envelope).try_cast(layout), F.from_json(envelope, layout, _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    at_once = bind(
+        F.try_parse_json(envelope),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == seal,
+            F.struct(F.try_variant_get(pair, "$[0]", schema).alias("value")),
+        ),
+    )
+    tagged = F.regexp_replace(envelope, f'"{_STRING_CONTENT}', f'"{_TAG}$1')
+    in_steps = bind(
+        F.from_json(tagged, "array<string>", _STRICT_JSON),
+        lambda pair: F.when(
+            F.get(pair, 1) == seal,
+            F.struct(_level_by_level(pair[0], DataType.fromDDL(schema)).alias("value")),
+        ),
     )
-    # Going through an array makes sure that the envelope is parsed once, and not for each field.
-    return F.get(F.filter(F.array(opened), lambda each: each["is_whole"]), 0)["document"]
+    return F.coalesce(at_once, in_steps)["value"]
 
 
 def json_text(value: Column) -> Column:

@@ -146,3 +146,16 @@ def test_bootstrap_of_undefined_and_of_tiny_arms(spark):
         ("discount_pct", None, None, None),
         ("is_returned", None, None, None),
     ]
+
+
+@pytest.mark.parametrize("a, b", [(0.1, 0.1), (12.3, 12.3), (0.1, 12.3)])
+def test_rounding_noise_in_a_constant_metric_is_no_evidence(spark, a, b):
+    in_a = F.hash("id") % 2 == 0
+    orders = spark.range(30_000, numPartitions=37).select(
+        F.col("id").cast("string").alias("order_id"),
+        (F.col("id") % 997).alias("customer_id"),
+        F.when(in_a, "A").otherwise("B").alias("ab_group"),
+        F.when(in_a, a).otherwise(b).alias("discount_pct"),
+    )
+    result = experiment_checks.clustered_test(orders, ["discount_pct"])
+    assert rows_of(result) == [("discount_pct", 997, b - a, 0.0, None, False)]

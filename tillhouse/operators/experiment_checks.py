@@ -78,17 +78,19 @@ def clustered_test(
     orders. Each guest order is a cluster of its own.
     """
     orders = in_experiment(orders)
-    sums = []
+    sums, constants = [], []
     for metric in metrics:
         for arm in ARMS:
             value = F.when(in_arm(arm), metric_value(metric))
             sums.append(F.count(value).cast("double").alias(f"{metric}_n_{arm}"))
             sums.append(F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{metric}_sum_{arm}"))
+            constant = F.when(F.min(value) == F.max(value), F.min(value))
+            constants.append(constant.alias(f"{metric}_constant_{arm}"))
     guest_order = F.when(F.col("customer_id").isNull(), F.col("order_id"))
     clusters = (
         orders.groupBy("customer_id", guest_order)
         .agg(*sums)
-        .withColumn("overall", orders.agg(F.struct(*sums)).scalar())
+        .withColumn("overall", orders.agg(F.struct(*sums, *constants)).scalar())
     )
 
     def summary(metric: str) -> Column:
@@ -97,10 +99,12 @@ def clustered_test(
             n, total = f"{metric}_n_{arm}", f"{metric}_sum_{arm}"
             overall_n, overall_total = F.col("overall")[n], F.col("overall")[total]
             size[arm] = F.col(n)
-            mean[arm] = F.try_divide(overall_total, overall_n)
-            # How far the cluster moves its arm's mean. Dividing last keeps a true zero exact.
+            # Sums of fractions carry rounding noise, which in a constant arm would pass for spread.
+            constant = F.col("overall")[f"{metric}_constant_{arm}"]
+            mean[arm] = F.coalesce(constant, F.try_divide(overall_total, overall_n))
+            # How far the cluster moves its arm's mean.
             excess = F.col(total) * overall_n - F.col(n) * overall_total
-            pull[arm] = F.try_divide(excess, overall_n**2)
+            pull[arm] = F.when(constant.isNull(), F.try_divide(excess, overall_n**2)).otherwise(0.0)
         count = F.count_if(size["a"] + size["b"] > 0)
         variance = F.try_divide(count, count - 1) * F.sum((pull["b"] - pull["a"]) ** 2)
         return F.struct(

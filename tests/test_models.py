@@ -134,6 +134,35 @@ def test_daily_forecast_learns_weekdays_and_overlooks_a_sale(spark):
     assert_same_rows(rows_of(result, "forecast_date", "predicted_revenue"), expected)
 
 
+def test_daily_forecast_follows_each_categorys_own_trend(spark):
+    draw = np.random.default_rng(0)
+    days = [
+        (category, date(2024, 1, 1) + timedelta(t), 1000, int(draw.poisson(mean)))
+        for t in range(400)
+        for category, mean in (("rising", 20 + t), ("falling", 420 - t))
+    ]
+    counts = frame(spark, "category string, order_date date, amount long, orders int", days)
+    orders = counts.withColumn("one", F.explode(F.array_repeat(F.lit(1), "orders")))
+    result = daily_revenue.daily_forecast(orders).toPandas()
+    before = {
+        name: 1000 * np.mean([day[3] for day in days[-112:-56] if day[0] == name])
+        for name in set(result.category)
+    }
+    naive_error = (result.category.map(before) - result.actual_revenue).abs().sum()
+    assert (result.predicted_revenue - result.actual_revenue).abs().sum() < 0.6 * naive_error
+
+
+def test_daily_forecast_learns_from_days_of_any_age(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(500)]
+    orders = orders_of(
+        spark, [{"order_date": day, "amount": 600 if day == days[0] else 100} for day in days]
+    )
+    result = daily_revenue.daily_forecast(
+        orders, days=1, hold_out=False, half_life_days=float("inf")
+    )
+    assert result.first().predicted_revenue == pytest.approx(101)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.just(0) | st.integers(-(10**9), 10**9), min_size=2, max_size=25))
 def test_no_line_through_two_points_has_a_smaller_absolute_error(values):
@@ -183,7 +212,10 @@ def test_clusters_on_one_axis_are_nearly_the_best_of_all_divisions(spark):
     assert len(cuts) == 5 and spread(cuts) <= 1.2 * best
 
 
-def test_recommendations_equal_scoring_every_product_for_every_customer(spark, as_if_large):
+@pytest.mark.parametrize("family_size", [None, 150], ids=["learned", "larger than a block"])
+def test_recommendations_equal_scoring_every_product_for_every_customer(
+    spark, as_if_large, monkeypatch, family_size
+):
     draw, catalogue = random.Random(8), range(200)
     bought = {
         customer: {10 * (customer % 20) + draw.randrange(10) for _ in range(draw.randrange(1, 7))}
@@ -194,6 +226,10 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, a
     }
     pairs = [(customer, product) for customer, products in bought.items() for product in products]
     purchases = frame(spark, "customer_id long, product_id long", pairs)
+    if family_size:
+        alone = recommendations.product_families(purchases, passes=0)
+        given = alone.withColumn("family", F.floor(F.col("product_id") / family_size))
+        monkeypatch.setattr(recommendations, "product_families", lambda _: given)
     products = recommendations.product_families(purchases).collect()
     result = recommendations.recommend_products(purchases.union(purchases)).collect()
     families = {

@@ -25,6 +25,11 @@ RESAMPLE_SCHEMA = "metric string, resample int, n_a long, n_b long, sum_a double
 # Halving the range of slopes this often narrows it beyond the precision of a double.
 SLOPE_BISECTIONS = 70
 
+WEEK = 7
+PATTERN_PASSES = 15
+# Holds a slope near 0 until there are about two weeks of days to learn it from.
+SLOPE_RESTRAINT = 250
+
 
 def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each piece of edges (`a`, `b`): its nodes, each with the least node connected to it."""
@@ -79,3 +84,25 @@ def least_absolute_line(series: np.ndarray) -> tuple[float, float, float]:
     remainder = series - slope * t
     intercept = float(np.median(remainder))
     return intercept, slope, float(np.abs(remainder - intercept).sum())
+
+
+def weekly_pattern(counts: np.ndarray, half_life: float) -> tuple[float, float, np.ndarray]:
+    """Fit daily counts as a line times weekday factors: level, slope and the factors.
+
+    Time is 0 on the day after the last count, whose weekday comes first. A day's weight halves
+    with every `half_life` days of age, and falls quickly if it lies far from the fit, as in a sale.
+    """
+    t = np.arange(-len(counts), 0)
+    weekday, by_age = t % WEEK, 0.5 ** (-t / half_life)
+    weights, factors = by_age, np.ones(WEEK)
+    for _ in range(PATTERN_PASSES):
+        design = factors[weekday] * np.array([np.ones(len(t)), t])
+        moments = (design * weights) @ design.T + np.diag([0, SLOPE_RESTRAINT])
+        level, slope = np.linalg.lstsq(moments, (design * weights) @ counts)[0]
+        line = np.maximum(level + slope * t, 0)
+        seen, expected = (np.bincount(weekday, weights * each, WEEK) for each in (counts, line))
+        factors = np.divide(seen, expected, out=np.ones(WEEK), where=expected > 0)
+        surprise = np.abs(counts - line * factors[weekday]) / np.sqrt(line + 1)
+        weights = by_age / (1 + (surprise / max(3, 4 * np.median(surprise))) ** 8)
+        factors /= factors.mean() or 1
+    return max(float(level), 0.0), float(slope), factors

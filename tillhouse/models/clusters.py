@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.rfm import customer_activity
@@ -17,7 +17,6 @@ AXES = ("x_recency", "x_frequency", "x_monetary")
 
 # In standard deviations. A cell is far smaller than a cluster, so it may be moved as one point.
 CELL_WIDTH = 0.15
-MIN_CELLS_PER_CLUSTER = 30
 
 Centre = Sequence[float]
 
@@ -41,8 +40,8 @@ def _standardised(customers: DataFrame) -> DataFrame:
     return customers.withColumns({"recency_days": recency, **axes})
 
 
-def _weighted_cells(points: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
-    cells = points.groupBy(*cell).agg(
+def _weighted_cells(points: DataFrame) -> DataFrame:
+    cells = points.groupBy(*(F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES)).agg(
         F.array(*map(F.avg, AXES)).alias("centre"), F.count("*").alias("weight")
     )
     # Sorted, so that a seed draws the same starting cells however the rows have arrived.
@@ -51,12 +50,10 @@ def _weighted_cells(points: DataFrame, cell: Sequence[Column | str]) -> DataFram
 
 
 def _learn_centres(points: DataFrame, clusters: int, restarts: int, seed: int) -> list[Centre]:
-    cells = _weighted_cells(points, [F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
-    if cells.count() < clusters * MIN_CELLS_PER_CLUSTER:
-        # So few points have many poor local optima. Take them as they are, and try more starts.
-        cells, restarts = _weighted_cells(points, AXES), restarts * 5
-        if cells.count() <= clusters:
-            return [row.features.tolist() for row in cells.collect()] or [[0.0] * len(AXES)]
+    cells = _weighted_cells(points)
+    if cells.count() < 2:
+        # K-means is undefined for a single point, and the mean of standardised points is known.
+        return [[0.0] * len(AXES)]
     # A far outlier can take up a whole seeding step, so allow one step for every centre.
     settings = {"k": clusters, "initSteps": clusters, "weightCol": "weight", "tol": 0.02}
     learners = [KMeans(**settings, maxIter=40, seed=seed + start) for start in range(restarts)]
@@ -78,7 +75,7 @@ def _assigned(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 
 def cluster_customers(
-    orders: DataFrame, clusters: int = 6, restarts: int = 4, seed: int = 0
+    orders: DataFrame, clusters: int = 6, restarts: int = 10, seed: int = 0
 ) -> DataFrame:
     """Every customer with a `cluster_no`, numbered from 1 by falling mean spend.
 

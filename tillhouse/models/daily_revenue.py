@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse import kernels
 from tillhouse.functions import measures
+from tillhouse.operators.joins import join_groups
 from tillhouse.schemas import DOUBLE, INT, LONG, extended
 from tillhouse.session import checkpoint
 
-WEEK = 7
-# How far back the forecast looks for the number of orders, and for what those orders are worth.
-VOLUME_DAYS = 52 * WEEK
-MIX_DAYS = 12 * WEEK
+# A day this old counts half as much as yesterday.
+HALF_LIFE_DAYS = 60
+# A category's own trend and weekdays count as much as the shop's once it has so many recent orders.
+PRIOR_ORDERS = 1_000
 
 
 def robust_trend(orders: DataFrame, key: str = "city") -> DataFrame:
@@ -55,26 +57,36 @@ def robust_trend(orders: DataFrame, key: str = "city") -> DataFrame:
     return days.groupBy(key).applyInPandas(fit, layout)
 
 
-def _project_volume(history: np.ndarray, days: int) -> list[float]:
-    """Expected orders on the days after `history`: a robust trend times a weekday factor."""
-    if history.size < 2 * WEEK:
-        return [float(history.sum()) / max(history.size, 1)] * days
-    t = np.arange(history.size + days)
-    intercept, slope, _ = kernels.least_absolute_line(history)
-    # The floor keeps the ratios to the trend finite where the line dips to zero.
-    trend = np.maximum(intercept + slope * t, history.mean() / 10)
-    ratios = history / trend[: history.size]
-    factors = np.array([np.median(ratios[weekday::WEEK]) for weekday in range(WEEK)])
-    return (trend * factors[t % WEEK])[history.size :].tolist()
+def _fit_categories(past: DataFrame, half_life_days: float) -> DataFrame:
+    """Each category's `level` and `slope` of daily orders, weekday `factors` and recent sums."""
+    layout = extended(
+        past.select("category").schema,
+        level=DOUBLE,
+        slope=DOUBLE,
+        factors=ArrayType(DOUBLE),
+        recent_orders=DOUBLE,
+        recent_revenue=DOUBLE,
+    )
+
+    def fit(days: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(-days["day"].min())
+        counts[days["day"]] = days["total_orders"]
+        pattern = kernels.weekly_pattern(counts, half_life_days)
+        recent = 0.5 ** (-days["day"] / half_life_days) @ days[["total_orders", "total_revenue"]]
+        return pd.DataFrame([(days["category"].iloc[0], *pattern, *recent)], columns=layout.names)
+
+    return checkpoint(past.groupBy("category").applyInPandas(fit, layout))
 
 
-def daily_forecast(orders: DataFrame, days: int = 28, hold_out: bool = True) -> DataFrame:
-    """Forecast each category's revenue for `days` days.
+def daily_forecast(
+    orders: DataFrame, days: int = 28, hold_out: bool = True, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Forecast each category's revenue for `days` days, as its orders times their mean value.
 
-    A day's revenue is the shop's expected orders that day times the category's recent revenue per
-    order of the shop. Trend and weekdays are thus learned from all orders, where they are clear,
-    and not from each category's noisy revenue. With `hold_out` the table's last days are forecast
-    from the earlier ones, so that `actual_revenue` shows how good the forecast is.
+    Every category's trend and weekday factors are fitted to all its earlier days, older ones
+    counting less, and are then drawn towards the shop's the fewer orders it has. With `hold_out`
+    the table's last days are forecast from the earlier ones, so that `actual_revenue` shows how
+    good the forecast is.
     """
     sales = checkpoint(
         orders.groupBy("category", "order_date").agg(
@@ -83,30 +95,25 @@ def daily_forecast(orders: DataFrame, days: int = 28, hold_out: bool = True) ->
     )
     start = F.date_add(sales.agg(F.max("order_date")).scalar(), 1 - days if hold_out else 1)
     sales = sales.withColumn("day", F.datediff("order_date", start))
-    day, revenue = F.col("day"), F.col("total_revenue")
-
-    # At most a year of daily counts.
-    volume = dict(
-        sales.where(day.between(-VOLUME_DAYS, -1)).groupBy(day).sum("total_orders").collect()
-    )
-    history = np.array([volume.get(past, 0) for past in range(min(volume, default=0), 0)], float)
-    expected = F.posexplode(F.lit(_project_volume(history, days))).alias("day", "expected_orders")
-    recent_orders = max(float(history[-MIX_DAYS:].sum()), 1.0)
-
-    recent_revenue = measures.sum_where(day.between(-MIX_DAYS, -1), revenue)
-    held_out = F.collect_list(F.when(day >= 0, F.struct(day, revenue)))
-    categories = sales.groupBy("category").agg(
-        F.min(day).alias("first_day"),
-        F.greatest(recent_revenue / recent_orders, F.lit(0.0)).alias("per_order"),
-        F.map_from_entries(held_out).alias("actual"),
-    )
-    return (
-        categories.where(F.col("first_day") < 0)
-        .select("*", expected)
-        .select(
-            "category",
-            F.date_add(start, day).alias("forecast_date"),
-            F.coalesce(F.try_element_at("actual", day), F.lit(0)).alias("actual_revenue"),
-            (F.col("per_order") * F.col("expected_orders")).alias("predicted_revenue"),
-        )
+    day, level, recent_orders = F.col("day"), F.col("level"), F.col("recent_orders")
+    fits = _fit_categories(sales.where(day < 0), half_life_days)
+
+    def per_order_of_shop(figure: Column, otherwise: float) -> Column:
+        return F.coalesce(F.try_divide(F.sum(figure), F.sum(level)), F.lit(otherwise))
+
+    weekdays = (per_order_of_shop(level * F.col("factors")[n], 1) for n in range(kernels.WEEK))
+    growth = per_order_of_shop(F.col("slope"), 0).alias("growth")
+    shop = fits.where(level > 0).agg(F.struct(growth, F.array(*weekdays).alias("factors"))).scalar()
+
+    trust, weekday = recent_orders / (recent_orders + PRIOR_ORDERS), day % kernels.WEEK
+    slope = trust * F.col("slope") + (1 - trust) * level * shop["growth"]
+    factor = trust * F.col("factors")[weekday] + (1 - trust) * shop["factors"][weekday]
+    expected_orders = F.greatest(level + slope * day, F.lit(0.0)) * factor
+    order_value = F.greatest(F.try_divide("recent_revenue", recent_orders), F.lit(0.0))
+    coming = fits.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    return join_groups(coming, sales.where(day >= 0), ["category", "day"], "left").select(
+        "category",
+        F.date_add(start, day).alias("forecast_date"),
+        F.coalesce("total_revenue", F.lit(0)).alias("actual_revenue"),
+        (expected_orders * order_value).alias("predicted_revenue"),
     )

@@ -21,9 +21,6 @@ from tillhouse.session import checkpoint
 HALF_LIFE_DAYS = 120
 # A customer's mean order value is blended with the shop's as if by this many more orders.
 PRIOR_ORDERS = 4
-# No kind of customer is expected to speed up by more than this factor, so a single account that
-# turns into a reseller cannot derail the fit.
-MAX_SPEED_UP = 20.0
 
 
 def _as_of(day: date, horizon_days: int) -> Column:
@@ -84,14 +81,20 @@ def repeat_purchase(orders: DataFrame, cutoff: date, horizon_days: int = 90) ->
     )
 
 
-def customer_value(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
-    """Each known customer's expected spend: their orders, by Poisson regression, times value."""
+def customer_value(
+    orders: DataFrame, cutoff: date, horizon_days: int = 90, max_speed_up: float = 20.0
+) -> DataFrame:
+    """Each known customer's expected spend: their orders, by Poisson regression, times value.
+
+    No kind of customer is taken to speed up by more than `max_speed_up` times, in learning or in
+    predicting, so a single account that turns into a reseller cannot derail the fit.
+    """
     training, present = _training_and_present(orders, cutoff, horizon_days)
     pace = F.col("recent_orders") + 0.1
     cells = weighted_cells(training, _features(), F.col("actual_orders"), exposure=pace)
-    limited = cells.withColumn("label", F.least("label", F.lit(MAX_SPEED_UP)))
+    limited = cells.withColumn("label", F.least("label", F.lit(max_speed_up)))
     change = F.exp(fit_linear_predictor(limited, _features(), "poisson"))
-    expected_orders = pace * F.least(change, F.lit(MAX_SPEED_UP))
+    expected_orders = pace * F.least(change, F.lit(max_speed_up))
     shop_value = present.agg(F.try_divide(F.sum("past_spend"), F.sum("frequency"))).scalar()
     order_value = (F.col("past_spend") + PRIOR_ORDERS * shop_value) / (
         F.col("frequency") + PRIOR_ORDERS

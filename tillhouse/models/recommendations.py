@@ -16,76 +16,94 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, join_lookup
 from tillhouse.operators.ranking import with_running_totals
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import materialize
 
 # How much of a score comes from the customer's own families, the rest being popularity.
 OWN_TASTE = 0.2
-# A customer with more products than this has them linked in several chains, side by side.
-CHAIN_LENGTH = 10_000
-LINKS_PER_PURCHASE = 3
-# Places on a shelf are kept as bits, this many to a block. A larger family counts as several.
+# Families settle within a few passes, as all their members vote for the same leader.
+VOTING_PASSES = 4
+# Places on a shelf are kept as bits, this many to a block. Scores do not depend on it.
 BLOCK = 64
 
 _SHELF_KEY = ("is_family", "family")
 _BLOCK_KEY = (*_SHELF_KEY, "block")
 
 
-def _co_purchases(purchases: DataFrame) -> DataFrame:
-    """How often each `product_id` is linked to each `partner`, for pairs linked more than once.
+def _votes(labelled: DataFrame, heavy_buyers: HotKeys, seed: int) -> DataFrame:
+    """Each product's `votes` for each `choice` of family, from purchases with their `family`.
 
-    Each customer's products are shuffled into a chain, and every purchase is linked to the next
-    few. All purchases take part, and the links grow in step with them, not with their square.
+    Every purchase votes for the family that leads among its customer's other purchases. That is
+    one of the customer's first two, so purchases are never paired with each other.
     """
-    product = F.col("product_id")
-    chains = F.ceil(F.count("*") / CHAIN_LENGTH).alias("chains")
-    heavy_buyers = materialize(purchases.groupBy("customer_id").agg(chains).where("chains > 1"))
-    chain = Window.partitionBy(
-        "customer_id", F.pmod(F.xxhash64(product), F.coalesce("chains", F.lit(1)))
-    ).orderBy(F.xxhash64("customer_id", product), product)
-    following = [F.lead(product, step).over(chain) for step in range(1, LINKS_PER_PURCHASE + 1)]
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "partner")
+    family, place = F.col("family"), F.col("place")
+    standing = Window.partitionBy("customer_id").orderBy(
+        F.desc("count"), F.xxhash64("customer_id", family, F.lit(seed))
+    )
+    favourites = (
+        labelled.groupBy("customer_id", family)
+        .count()
+        .withColumn("place", F.row_number().over(standing))
+        .where(place <= 2)
+        .groupBy("customer_id")
+        .agg(
+            F.min_by(family, place).alias("first"),
+            F.max(F.when(place == 2, family)).alias("second"),
+            F.max("count").alias("lead"),
+        )
+    )
+    leads_alone = (family == F.col("first")) & (F.col("lead") == 1)
+    choice = F.when(leads_alone, F.col("second")).otherwise(F.col("first"))
     return (
-        join_lookup(purchases, heavy_buyers, ["customer_id"])
-        .select(product, F.array(*following).alias("partners"))
-        .select(product, F.explode("partners").alias("partner"))
+        join_lookup(labelled, favourites, ["customer_id"], "inner", heavy_buyers)
+        .groupBy("product_id", choice.alias("choice"))
+        .agg(F.count("*").alias("votes"))
         .dropna()
-        .groupBy(
-            F.least(product, "partner").alias("low"), F.greatest(product, "partner").alias("high")
-        )
-        .count()
-        .where(F.col("count") > 1)
-        .select("count", both_ways)
     )
 
 
-def product_families(purchases: DataFrame) -> DataFrame:
+def _regrouped(families: DataFrame, votes: DataFrame) -> DataFrame:
+    """Move each product to the family that it votes for most in excess of chance, if any."""
+    product, count = F.col("product_id"), F.sum("votes")
+    voters = votes.groupBy(product).agg(count.alias("cast")).join(families, "product_id")
+    sizes = families.groupBy(F.col("family").alias("choice")).agg(F.sum("buyers").alias("size"))
+    choices = votes.groupBy("choice").agg((count / votes.agg(count).scalar()).alias("share"))
+    by_chance = F.col("cast") * F.col("share")
+    excess = F.col("votes") - by_chance - 2 * F.sqrt(by_chance)
+    # A product never joins a family smaller than itself, so two products cannot just swap names.
+    is_larger = F.array("size", "choice") >= F.array("buyers", product)
+    moves = (
+        votes.join(voters, "product_id")
+        .join(choices.join(sizes, "choice"), "choice")
+        .where(is_larger & (excess > 1))
+        .groupBy(product)
+        .agg(F.max_by("choice", F.struct(excess, "choice")).alias("choice"))
+    )
+    moved = families.join(moves, "product_id", "left")
+    return moved.withColumn("family", F.coalesce("choice", "family")).drop("choice")
+
+
+def product_families(purchases: DataFrame, passes: int = VOTING_PASSES) -> DataFrame:
     """Each product with its `buyers`, their share (`popularity`) and its `family`.
 
-    A product's closest partner is the one it is linked to most in excess of chance. Its family is
-    named after the more popular of the two. `purchases` are distinct customer and product pairs.
+    This is label propagation between products and customers: every product starts as a family of
+    its own, and in each pass all purchases vote. `purchases` are distinct customer and product
+    pairs.
     """
-    product, buyers = F.col("product_id"), F.count("*")
+    buyers = F.count("*")
     share = buyers / purchases.agg(F.count("*")).scalar()
-    counted = purchases.groupBy(product).agg(buyers.alias("buyers"), share.alias("popularity"))
-    products, links = concurrently(
-        purchases.sparkSession,
-        lambda: materialize(counted),
-        lambda: materialize(_co_purchases(purchases)),
-    )
-    partners = products.toDF("partner", "partner_buyers", "partner_popularity")
-    by_chance = 2 * LINKS_PER_PURCHASE * F.col("buyers") * F.col("partner_popularity")
-    excess = F.col("count") - by_chance
-    leads = F.array("buyers", product) > F.array("partner_buyers", "partner")
-    head = F.when(leads, product).otherwise(F.col("partner"))
-    families = (
-        join_lookup(join_lookup(links, products, ["product_id"]), partners, ["partner"])
-        .where(excess > 0)
-        .groupBy(product)
-        .agg(F.max_by(head, F.struct(excess, "partner")).alias("family"))
-    )
-    return products.join(families, "product_id", "left").withColumn(
-        "family", F.coalesce("family", product)
+    families = materialize(
+        purchases.groupBy("product_id")
+        .agg(buyers.alias("buyers"), share.alias("popularity"))
+        .withColumn("family", F.col("product_id"))
     )
+    best_sellers = HotKeys(purchases, ["product_id"])
+    heavy_buyers = HotKeys(purchases, ["customer_id"])
+    for number in range(passes):
+        labels = families.select("product_id", "family")
+        labelled = join_lookup(purchases, labels, ["product_id"], "inner", best_sellers)
+        votes = materialize(_votes(labelled, heavy_buyers, seed=number))
+        families = materialize(_regrouped(families, votes))
+    return families
 
 
 def _shelves(families: DataFrame) -> DataFrame:
@@ -114,25 +132,27 @@ def _shelves(families: DataFrame) -> DataFrame:
     )
 
 
-def _bought_blocks(purchases: DataFrame, shelves: DataFrame, hot_keys: HotKeys) -> DataFrame:
+def _bought_blocks(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
     """Each block that a customer has bought from, with a mask of what they have `bought`."""
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
     places = shelves.select("product_id", *_BLOCK_KEY, mask.alias("mask"))
     return (
-        join_lookup(purchases, places, ["product_id"], "inner", hot_keys)
+        join_lookup(purchases, places, ["product_id"], "inner")
         .groupBy("customer_id", *_BLOCK_KEY)
         .agg(F.bit_or("mask").alias("bought"))
     )
 
 
 def _front_blocks(bought_blocks: DataFrame, count: int) -> DataFrame:
-    """The catalogue's blocks that can hold a customer's first `count` products not yet bought.
+    """The blocks that can hold the first `count` products not yet bought on a customer's shelves.
 
     Those are the first block, and any that follows one with fewer free places than that. A
     reseller who has bought most of the catalogue is thus many small rows, not one large one.
+    `taken` counts what the customer has bought from the whole shelf.
     """
     block, nothing = F.col("block"), F.lit(0).cast("long")
     overflow = F.when(F.bit_count("bought") > BLOCK - count, block + 1).otherwise(nothing)
+    shelf = Window.partitionBy("customer_id", *_SHELF_KEY)
     notes = F.array(
         F.struct(block, "bought", F.lit(False).alias("needed")),
         F.struct(nothing.alias("block"), nothing.alias("bought"), F.lit(True).alias("needed")),
@@ -142,6 +162,7 @@ def _front_blocks(bought_blocks: DataFrame, count: int) -> DataFrame:
         bought_blocks.select("customer_id", *_SHELF_KEY, F.inline(notes))
         .groupBy("customer_id", *_BLOCK_KEY)
         .agg(F.bit_or("bought").alias("bought"), F.bool_or("needed").alias("needed"))
+        .withColumn("taken", F.sum(F.bit_count("bought")).over(shelf))
         .where("needed")
         .drop("needed")
     )
@@ -151,13 +172,13 @@ def _scored_offers(blocks: DataFrame, shelves: DataFrame, count: int) -> DataFra
     """From each of a customer's blocks, at least the first `count` products not yet bought."""
     offer = F.struct("bit", "product_id", "shelf_share", "popularity")
     contents = shelves.groupBy(*_BLOCK_KEY).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-    taken = F.bit_count("bought")
+    taken = F.col("taken")
     # Belief in a family grows with each purchase from it: 1/5 after one, 1/2 after two.
     belief = F.when(F.col("is_family"), taken**2 / (taken**2 + 4)).otherwise(0.0)
     score = OWN_TASTE * belief * F.col("shelf_share") + (1 - OWN_TASTE) * F.col("popularity")
     return (
         join_lookup(blocks, materialize(contents), _BLOCK_KEY, "inner")
-        .select("*", F.inline(F.slice("offers", 1, taken + count)))
+        .select("*", F.inline(F.slice("offers", 1, F.bit_count("bought") + count)))
         .where(F.getbit("bought", "bit") == 0)
         .select("customer_id", "product_id", score.alias("score"))
     )
@@ -169,12 +190,7 @@ def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
         raise ValueError(f"Between 1 and {BLOCK} products can be recommended.")
     purchases = materialize(orders.select("customer_id", "product_id").dropna().distinct())
     shelves = _shelves(product_families(purchases))
-    best_sellers = HotKeys(purchases, ["product_id"])
-    own, catalogue = (
-        _bought_blocks(purchases, shelves.where(F.col("is_family") == kind), best_sellers)
-        for kind in (True, False)
-    )
-    blocks = materialize(own.unionByName(_front_blocks(catalogue, count)))
+    blocks = materialize(_front_blocks(_bought_blocks(purchases, shelves), count))
 
     rank = F.row_number().over(
         Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -99,7 +99,7 @@ def test_filters_combine_and_list_the_newest_first(spark, selection, expected):
     assert column_of(filter_orders(orders_of(spark, rows), selection), "order_id") == list(expected)
 
 
-def test_a_sale_day_with_a_third_of_the_orders_is_sorted_by_several_tasks(spark):
+def test_a_sale_day_with_a_third_of_the_orders_is_sorted_by_several_tasks(spark, as_if_large):
     number = F.col("id")
     day = F.when(number % 3 == 0, 40).otherwise(number % 100).cast("int")
     orders = spark.range(300_000).select(
@@ -109,6 +109,8 @@ def test_a_sale_day_with_a_third_of_the_orders_is_sorted_by_several_tasks(spark)
     assert listed.order_id.nunique() == len(listed) == 300_000
     assert listed.order_date.is_monotonic_decreasing
     assert listed.task.value_counts().max() < 300_000 / 6
+    sale = listed[listed.order_date == listed.order_date.mode()[0]]
+    assert sale.order_id.is_monotonic_increasing and sale.task.nunique() > 2
 
 
 def test_recent_orders_reach_back_as_many_days_as_needed(spark):

@@ -9,14 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_groups
-from tillhouse.session import shuffle_partitions
-
 ANY_STATUS = "All"
 
-# Keeps a short list from being scattered over many tiny files.
-MIN_ROWS_PER_PARTITION = 20_000
-
 RECENT_ORDER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -75,30 +69,8 @@ def newest_first() -> list[Column]:
 
 
 def sort_newest_first(orders: DataFrame) -> DataFrame:
-    """Orders by falling date, within each partition and from one partition to the next.
-
-    `orderBy` would first read all columns once or twice just to sample its range bounds. Counts
-    per day give the bounds from the date column alone. A day's orders run by id, unless the day is
-    too large for one partition: it is then dealt over several, each sorted by id.
-    """
-    partitions, count = shuffle_partitions(orders.sparkSession), F.col("_count")
-    even_share = F.ceil(F.sum(count).over(Window.partitionBy()) / partitions)
-    # One row per calendar day, so it is safe to broadcast.
-    days = (
-        orders.groupBy("order_date")
-        .agg(F.count("*").alias("_count"))
-        .withColumn("_newer", F.sum(count).over(Window.orderBy(F.desc("order_date"))) - count)
-        .withColumn("_capacity", F.greatest(even_share, F.lit(MIN_ROWS_PER_PARTITION)))
-    )
-    in_day = F.when(count > F.col("_capacity"), F.pmod(F.xxhash64("order_id"), count)).otherwise(0)
-    partition = F.floor((F.col("_newer") + in_day) / F.col("_capacity")).cast("int")
-    return (
-        join_groups(orders, F.broadcast(days), ["order_date"], "left")
-        .select(*orders.columns, partition.alias("_partition"))
-        .repartitionById(partitions, "_partition")
-        .drop("_partition")
-        .sortWithinPartitions(newest_first())
-    )
+    """Orders by falling date and rising id. A very large day is divided by ranges of its ids."""
+    return orders.orderBy(newest_first())
 
 
 def filter_orders(orders: DataFrame, selection: OrderFilter) -> DataFrame:

@@ -197,6 +197,19 @@ def test_upserts_and_appends_stay_right_while_their_folders_are_merged(spark, st
     assert len(store.folders("current")) == len(store.folders("log")) == 3
 
 
+def test_merging_all_folders_forgets_removed_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    for gone in ("false", "id > 0"):
+        with store.release() as release:
+            release.upsert(
+                "table",
+                spark.range(100).selectExpr("id", f"{gone} AS gone"),
+                ["id"],
+                remove_if="gone",
+            )
+    assert rows_of(spark.read.parquet(*store.folders("table")), "id") == [(0,)]
+
+
 def test_rows_of_another_shape_are_not_added_to_a_table(spark, store):
     rows = pairs(spark, ("a", 1))
     with store.release() as release:

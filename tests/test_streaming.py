@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import event, rows_of
+from tests.builders import event, frame, rows_of
 from tests.comparison import assert_matches_sql, run_in_duckdb
 from tests.odd_shop import OddShop, land_odd_shop, write_rows
+from tests.scan_log import rows_scanned
 from tillhouse.plans import live_sql
 from tillhouse.sources.files import JsonLog
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming import orders, visits
-from tillhouse.streaming.jobs import LIVE_TABLES, start_live_table
+from tillhouse.streaming import orders, ranges, visits
+from tillhouse.streaming.jobs import LIVE_TABLES, read_live_table, start_live_table
 
 STATEMENTS = {
     orders.CURRENT_ORDERS: live_sql.STREAM_ORDER_UPSERTS,
@@ -50,12 +51,13 @@ class Deliveries:
 
     def catch_up(self):
         start_live_table(self.table, self.landing, self.store).awaitTermination()
-        return self.store.read(self.table)
+        return read_live_table(self.table, self.store)
 
     def assert_up_to_date(self):
         statement = STATEMENTS[self.table]
         columns = [name for name, _ in run_in_duckdb(statement, self.landing)[0]]
-        assert_matches_sql(self.store.read(self.table).select(columns), statement, self.landing)
+        current = read_live_table(self.table, self.store)
+        assert_matches_sql(current.select(columns), statement, self.landing)
 
 
 @pytest.fixture(scope="module")
@@ -136,3 +138,44 @@ def test_an_order_that_moves_to_another_customer_leaves_nothing_behind(spark, tm
     assert rows_of(stream.deliver([message(2, 10)])) == [(10, 1, 0, 0, None)]
     assert rows_of(stream.deliver([message(3, 20)])) == [(20, 1, 0, 0, None)]
     assert rows_of(stream.deliver([message(1, 30)])) == [(20, 1, 0, 0, None)]
+
+
+@pytest.mark.parametrize("table", [orders.CUSTOMER_TOTALS, visits.SESSIONS, visits.REMINDERS])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(
+    spark, tmp_path, monkeypatch, table
+):
+    def row(number):
+        seen = event(number, number % 200, number, "added_to_cart", customer_id=number % 200)
+        return {
+            **seen,
+            "message_id": number,
+            "updated_at": seen["event_time"],
+            "order_id": f"O-{number:08d}",
+        }
+
+    monkeypatch.setattr("tillhouse.sources.store.PARTS_PER_MERGE", 2)
+    read = {}
+    for history in (20_000, 200_000):
+        stream = Deliveries(spark, tmp_path / str(history), table)
+        for half in range(2):
+            stream.deliver([row(number) for number in range(half, history, 2)])
+        with rows_scanned(spark) as scanned:
+            stream.deliver([row(number) for number in (700, *range(history - 10, history + 10))])
+        read[history] = scanned.total()
+    assert 0 < read[200_000] < 2 * read[20_000] and read[200_000] < 20_000
+
+
+def test_ranges_cover_every_value_and_part_at_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
+    rows = frame(
+        spark,
+        "slot long, id string",
+        [(n, f"O-{n:03d}") for n in (1, 2, 5, 410, 499, 900)] + [(None, None)],
+    )
+    assert ranges.period_ranges(rows, "slot") == [(1, 5), (410, 499), (900, 900)]
+    assert sorted(ranges.id_ranges(rows, "id")) == [
+        ("O-001", "O-005"), ("O-410", "O-499"), ("O-900", "O-900")
+    ]
+    assert ranges.period_ranges(rows.limit(0), "slot") == ranges.id_ranges(
+        rows.limit(0), "id"
+    ) == []

@@ -135,5 +135,6 @@ def due_reminders(
             "last_event.customer_id",
             "last_event.product_id",
             due.alias("due_at"),
+            "slot",
         )
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import orders, visits
-from tillhouse.streaming.jobs import start_live_table
+from tillhouse.streaming.jobs import read_live_table, start_live_table
 
 
 def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     store = TableStore.scratch(spark, table)
     start_live_table(table, data_dir, store).awaitTermination()
-    return store.read(table)
+    return read_live_table(table, store)
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ class FileFormat:
 
 FORMATS = {
     "parquet": FileFormat("parquet"),
+    # In a sorted file, a filter on a range skips the other pages by their statistics.
+    "sorted_parquet": FileFormat("parquet", {"parquet.page.row.count.limit": "1024"}),
     "json": FileFormat("json"),
     # Staged text is `""` when empty and nothing when null. Spark tells the two apart on reading
     # only if its null marker is something else, so that is set to Unicode non-characters.

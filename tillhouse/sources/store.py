@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,12 +41,16 @@ class MissingTableError(LookupError):
 
 @dataclass
 class _Part:
-    """One folder of a table. `hidden` lists its partitions that a later folder has replaced."""
+    """One folder of a table. `hidden` lists its partitions that a later folder has replaced.
+
+    A folder with partitions also knows how many `rows` were written to it.
+    """
 
     folder: str
     generation: int = 0
     partitions: list[str] | None = None
     hidden: list[str] = field(default_factory=list)
+    rows: int | None = None
 
 
 @dataclass
@@ -58,6 +62,7 @@ class _Table:
     partition_by: str | None = None
     key: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
+    sorted_by: str | None = None
     parts: list[_Part] = field(default_factory=list)
 
     def shape(self) -> str:
@@ -122,16 +127,18 @@ class TableStore:
             if found["folder"] not in in_use and int(found["release"]) <= number
         ]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a table. Later releases do not change the DataFrame that is returned.
-
-        `matching` keeps the rows that agree with one of its own in all its columns. Those must be
-        key columns, so that only the wanted keys have their current row looked for.
-        """
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table. Later releases do not change the DataFrame that is returned."""
         table = self._table(name)
-        rows = self._read_parts(table, table.parts, matching)
+        rows = self._read_parts(table, table.parts)
         return rows.where(~F.col("_removed")).drop("_release", "_removed") if table.key else rows
 
+    def is_complete(self, name: str) -> bool:
+        """Whether a partitioned table still has all its rows. This opens every one of its files."""
+        table = self._table(name)
+        counted = (part for part in table.parts if part.rows is not None)
+        return all(self._read_parts(table, [_Part(p.folder)]).count() == p.rows for p in counted)
+
     def read_like(self, name: str, template: DataFrame) -> DataFrame:
         """The columns of `template` from a table; no rows if the table is not stored yet."""
         return self.read(name).select(template.columns) if self.has(name) else template.limit(0)
@@ -154,9 +161,7 @@ class TableStore:
     def _location(self, part: _Part) -> str:
         return f"{self.root}/{part.folder}"
 
-    def _read_parts(
-        self, table: _Table, parts: Sequence[_Part], matching: DataFrame | None = None
-    ) -> DataFrame:
+    def _read_parts(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
 
         def load(*some: _Part) -> DataFrame:
@@ -169,8 +174,6 @@ class TableStore:
             rows = reduce(DataFrame.unionByName, visible)
         else:
             rows = load(*parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(parts) > 1:
             rows = latest_per_key(rows, table.key, [*table.newest_by, "_release"])
         return rows.select(schema.names)
@@ -213,9 +216,13 @@ class Release:
             if part.partitions is None or set(part.partitions) - set(part.hidden)
         ]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return them as read from the new files."""
-        return self._add(name, _Table(rows.schema.jsonValue()), rows)
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
+        """Add `rows` to a table, and return them as read from the new files.
+
+        A table that is `sorted_by` a column can be read in ranges of it, without reading the rest.
+        """
+        layout = _Table(rows.schema.jsonValue(), "sorted_parquet", sorted_by=sorted_by)
+        return self._add(name, layout, rows)
 
     def upsert(
         self,
@@ -230,13 +237,15 @@ class Release:
         `remove_if` names a boolean column that is not stored: where it is true, the row takes its
         key out of the table instead. Only the changes are written. Reading picks each key's
         current row: the one with the highest `newest_by` columns, then the one released last.
+        The table is sorted by its first key column.
         """
         if remove_if:
             changes = rows.withColumn("_removed", F.col(remove_if)).drop(remove_if)
         else:
             changes = rows.withColumn("_removed", F.lit(False))
         changes = changes.withColumn("_release", F.lit(self.number).cast("long"))
-        layout = _Table(changes.schema.jsonValue(), key=list(key), newest_by=list(newest_by))
+        layout = _Table(changes.schema.jsonValue(), "sorted_parquet", sorted_by=key[0])
+        layout.key, layout.newest_by = list(key), list(newest_by)
         self._add(name, layout, changes)
 
     def withdraw(self, name: str) -> None:
@@ -254,12 +263,27 @@ class Release:
             peers = [part for part in table.parts if part.generation == generation]
             if len(peers) < PARTS_PER_MERGE:
                 return self.store._read_parts(table, [added])
-            merged = self._write(name, table, self.store._read_parts(table, peers))
+            merged = self._write(name, table, self._merged_rows(table, peers))
             merged.generation = generation + 1
             table.parts[-len(peers) :] = [merged]
 
+    def _merged_rows(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
+        rows = self.store._read_parts(table, parts)
+        if table.key and not table.newest_by and len(parts) == len(table.parts):
+            # No older row is left for a removal to hide, and none can arrive late.
+            rows = rows.where(~F.col("_removed"))
+        if table.sorted_by:
+            rows = rows.repartitionByRange(table.sorted_by, F.xxhash64(*rows.columns))
+        return rows
+
     def _write(self, name: str, table: _Table, rows: DataFrame) -> _Part:
         # The random suffix keeps a second attempt apart from the files of a stopped one.
         part = _Part(f"{name}/{self.number:06d}-{uuid.uuid4().hex[:8]}")
+        written = Observation()
+        if table.partition_by:
+            rows = rows.observe(written, F.count("*").alias("rows"))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         FORMATS[table.file_format].write(rows, self.store._location(part), table.partition_by)
+        part.rows = written.get["rows"] if table.partition_by else None
         return part

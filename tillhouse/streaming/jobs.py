@@ -17,11 +17,15 @@ from tillhouse.warehouse.extract import saved_products
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The landed table to stream, the job to start, and the readers of the lookups it needs."""
+    """The landed table to stream, the job to start, and the readers of the lookups it needs.
+
+    `present` turns the table as it is stored into the table as it is read.
+    """
 
     source: str
     start: Callable[..., StreamingQuery]
     lookups: tuple[Callable[[SparkSession, str], DataFrame], ...] = ()
+    present: Callable[[DataFrame], DataFrame] | None = None
 
 
 _geography = partial(read_table, name="city_geography")
@@ -31,12 +35,18 @@ LIVE_TABLES = {
     orders.CURRENT_ORDERS: LiveTable(
         "order_feed", orders.start_order_upserts, (saved_products, _geography)
     ),
-    orders.CUSTOMER_TOTALS: LiveTable("order_feed", orders.start_customer_totals, (_snapshot,)),
+    orders.CUSTOMER_TOTALS: LiveTable(
+        "order_feed", orders.start_customer_totals, (_snapshot,), orders.summed_totals
+    ),
     orders.MONTHLY_REVENUE: LiveTable("order_history", orders.start_monthly_revenue),
     orders.AB_MONITOR: LiveTable("order_history", orders.start_ab_monitor),
     visits.HOURLY_STAGES: LiveTable("visit_events", visits.start_hourly_stages),
-    visits.SESSIONS: LiveTable("visit_events", visits.start_visitor_sessions),
-    visits.REMINDERS: LiveTable("visit_events", visits.start_cart_recovery),
+    visits.SESSIONS: LiveTable(
+        "visit_events", visits.start_visitor_sessions, present=visits.without_slots
+    ),
+    visits.REMINDERS: LiveTable(
+        "visit_events", visits.start_cart_recovery, present=visits.without_slots
+    ),
 }
 
 
@@ -50,3 +60,9 @@ def start_live_table(
     table = LIVE_TABLES[name]
     lookups = [read(store.spark, data_dir) for read in table.lookups]
     return table.start(stream_table(store.spark, data_dir, table.source), store, *lookups, every)
+
+
+def read_live_table(name: str, store: TableStore) -> DataFrame:
+    """A live table as of its stream's last batch."""
+    stored, present = store.read(name), LIVE_TABLES[name].present
+    return present(stored) if present else stored

@@ -21,6 +21,7 @@ from tillhouse.operators.orders import (
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sizing import with_known_size
 from tillhouse.sources.store import Release, TableStore
+from tillhouse.streaming.ranges import id_ranges, overlaps
 from tillhouse.streaming.runner import first_sightings, start_stream
 
 CURRENT_ORDERS = "current_orders"
@@ -31,7 +32,6 @@ AB_MONITOR = "ab_monitor"
 
 _MONTHLY_BUYERS = "monthly_buyers"
 _COUNTED_ORDERS = "counted_orders"
-_CUSTOMER_LEDGER = "customer_ledger"
 _LEDGER_FIGURES = ("frequency", "monetary", "total_returns")
 
 
@@ -102,38 +102,32 @@ def _sum_per_day(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("customer_id", "order_date").agg(*sums)
 
 
-def _book_orders(incoming: DataFrame, order_ids: DataFrame, release: Release) -> DataFrame:
-    """Remember each order's newest state, and return the ledger entries that this causes."""
+def _book_orders(incoming: DataFrame, release: Release) -> None:
+    """Remember each order's newest state, and enter what that changes in its customers' totals."""
     withdrawn = incoming.limit(0)
     if release.store.has(_COUNTED_ORDERS):
-        counted = release.store.read(_COUNTED_ORDERS, matching=order_ids)
+        near = overlaps(id_ranges(incoming, "order_id"), "order_id")
+        counted = release.store.read(_COUNTED_ORDERS).where(near)
         earlier = counted.select("order_id", F.struct(*incoming.columns).alias("earlier"))
         earlier_sequence = F.struct(*(f"earlier.{name}" for name in MESSAGE_SEQUENCE))
         is_news = F.col("earlier").isNull() | (F.struct(*MESSAGE_SEQUENCE) > earlier_sequence)
         news = checkpoint(incoming.join(earlier, "order_id", "left").where(is_news))
         incoming, withdrawn = news.drop("earlier"), news.select("earlier.*")
     entries = _sum_per_day(_ledger_entries(incoming, +1).union(_ledger_entries(withdrawn, -1)))
-    booked, _ = concurrently(
+    changes = entries.where(F.greatest(*map(F.abs, _LEDGER_FIGURES)) > 0)
+    concurrently(
         incoming.sparkSession,
-        lambda: release.append(_CUSTOMER_LEDGER, entries),
+        lambda: release.append(CUSTOMER_TOTALS, changes, sorted_by="customer_id"),
         lambda: release.upsert(_COUNTED_ORDERS, incoming, ["order_id"]),
     )
-    return booked
 
 
-def _update_customers(entries: DataFrame, release: Release) -> None:
-    """Recompute the totals of the customers named in new ledger entries."""
-    if release.store.has(_CUSTOMER_LEDGER):
-        affected = entries.select("customer_id").distinct()
-        entries = entries.unionByName(release.store.read(_CUSTOMER_LEDGER, matching=affected))
+def summed_totals(ledger: DataFrame) -> DataFrame:
+    """The stored customer table with each customer's entries added up to one row."""
     has_orders = F.col("frequency") > 0
-    days = _sum_per_day(entries)
-    totals = days.groupBy("customer_id").agg(
-        *measures.sums(*_LEDGER_FIGURES),
-        F.max(F.when(has_orders, F.col("order_date"))).alias("last_order_date"),
-    )
-    changes = totals.withColumn("gone", ~has_orders)
-    release.upsert(CUSTOMER_TOTALS, changes, ["customer_id"], remove_if="gone")
+    last_date = F.max(F.when(has_orders, F.col("order_date"))).alias("last_order_date")
+    days = _sum_per_day(ledger).groupBy("customer_id")
+    return days.agg(*measures.sums(*_LEDGER_FIGURES), last_date).where(has_orders)
 
 
 def start_customer_totals(
@@ -141,8 +135,9 @@ def start_customer_totals(
 ) -> StreamingQuery:
     """Keep each customer's orders, spend, returns and last order date live.
 
-    A newer message withdraws what the order contributed before, even from another customer. A
-    latest date cannot be withdrawn from a total, so contributions are kept per customer and day.
+    A newer message withdraws what the order contributed before, even from another customer. The
+    table holds these changes as signed entries per customer and day, so a batch never reads a
+    customer's past, and a latest date can be withdrawn too. `summed_totals` adds them up.
     """
     identity = ("order_id", *MESSAGE_SEQUENCE, "customer_id", "order_date")
     prices = raw_products.select(
@@ -157,9 +152,7 @@ def start_customer_totals(
             .transform(flag_returns)
             .select(*identity, "amount", "is_returned")
         )
-        # Taken from the batch itself, whose size is known, the ids of a small batch are broadcast.
-        order_ids = batch.select("order_id").distinct()
-        _update_customers(_book_orders(checkpoint(incoming), order_ids, release), release)
+        _book_orders(checkpoint(incoming), release)
 
     needed = feed.select(*identity, "product_id", "quantity", "discount", "status")
     return start_stream(CUSTOMER_TOTALS, needed, store, update, every)

@@ -12,6 +12,7 @@ from tillhouse.operators.joins import join_groups
 from tillhouse.session import checkpoint
 from tillhouse.sizing import fits_broadcast
 from tillhouse.sources.store import Release, TableStore
+from tillhouse.streaming.ranges import overlaps, period_ranges
 
 BatchStep = Callable[[DataFrame, Release], None]
 
@@ -57,16 +58,15 @@ def start_stream(
 def first_sightings(release: Release, name: str, rows: DataFrame, period: str) -> DataFrame:
     """The distinct `rows` that no earlier batch has held. Table `name` remembers them.
 
-    `period` is a day or month column without nulls. Only the remembered rows of this batch's
-    periods are compared, so the files of other periods are skipped by their statistics.
+    `period` is a column of time slots, days or months, without nulls. Only the remembered rows of
+    this batch's periods are read.
     """
     rows = rows.distinct()
     if release.store.has(name):
         rows = checkpoint(rows)
-        periods = [row[period] for row in rows.select(period).distinct().collect()]
-        seen = release.store.read(name).where(F.col(period).isin(periods))
+        seen = release.store.read(name).where(overlaps(period_ranges(rows, period), period))
         if fits_broadcast(rows):
             # What is remembered is then filtered where it lies, and is not shuffled.
             seen = join_groups(seen, F.broadcast(rows), rows.columns, "left_semi")
         rows = join_groups(rows, seen, rows.columns, "left_anti")
-    return release.append(name, rows.sortWithinPartitions(period))
+    return release.append(name, rows, sorted_by=period)

@@ -12,6 +12,7 @@ from tillhouse.operators.funnel import identified_events
 from tillhouse.operators.joins import join_groups
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.store import Release, TableStore
+from tillhouse.streaming.ranges import overlaps, period_ranges, widened
 from tillhouse.streaming.runner import first_sightings, start_stream
 
 HOURLY_STAGES = "hourly_stages"
@@ -80,19 +81,34 @@ def _restate_visitors(
     release.upsert(name, changes, key, remove_if="gone")
 
 
-def _stored_for(release: Release, name: str, visitors: DataFrame) -> DataFrame | None:
-    store = release.store
-    return checkpoint(store.read(name, matching=visitors)) if store.has(name) else None
+def _of_visitors(rows: DataFrame, visitors: DataFrame) -> DataFrame:
+    wanted = visitors.select("visitor_id").distinct()
+    return checkpoint(rows.join(wanted, "visitor_id", "left_semi").select(rows.columns))
+
+
+def _session_slot(time: str) -> Column:
+    return calendar.time_slot(F.col(time), visits.SESSION_GAP_MINUTES)
 
 
 def _extend_sessions(batch: DataFrame, release: Release) -> None:
-    events = first_sightings(release, _SESSION_EVENTS, batch, "day")
-    fragments = visits.session_fragments(events)
-    before = _stored_for(release, SESSIONS, events.select("visitor_id").distinct())
-    if before is not None:
-        fragments = fragments.unionByName(before)
-    sessions = visits.join_fragments(fragments)
-    _restate_visitors(release, SESSIONS, sessions, ["visitor_id", "session_start"], before)
+    events = first_sightings(release, _SESSION_EVENTS, batch, "slot")
+    fragments, before = visits.session_fragments(events), None
+    if release.store.has(SESSIONS):
+        # A slot is as long as the gap, so an event can only join sessions in or next to its own.
+        near = widened(period_ranges(events, "slot"), before=1, after=1)
+        stored = release.store.read(SESSIONS).where(overlaps(near, "first_slot", "last_slot"))
+        before = _of_visitors(stored, events)
+        fragments = fragments.unionByName(before.select(fragments.columns))
+    slots = {
+        "last_slot": _session_slot("session_end"), "first_slot": _session_slot("session_start")
+    }
+    sessions = visits.join_fragments(fragments).withColumns(slots)
+    _restate_visitors(release, SESSIONS, sessions, [*slots, "visitor_id"], before)
+
+
+def without_slots(stored: DataFrame) -> DataFrame:
+    """Stored sessions or reminders, less the time slots by which their streams look them up."""
+    return stored.drop("slot", "first_slot", "last_slot")
 
 
 def start_visitor_sessions(
@@ -100,7 +116,7 @@ def start_visitor_sessions(
 ) -> StreamingQuery:
     """Keep every visitor's sessions, open ones included. A late event may unite two of them."""
     needed = identified_events(events).select(
-        _event_day(), "event_id", "visitor_id", "event_time", "stage"
+        _session_slot("event_time").alias("slot"), "event_id", "visitor_id", "event_time", "stage"
     )
     return start_stream(SESSIONS, needed, store, _extend_sessions, every)
 
@@ -113,22 +129,22 @@ def _update_reminders(batch: DataFrame, release: Release) -> None:
     clock, activity = concurrently(
         store.spark,
         lambda: release.replace(_EVENT_CLOCK, latest),
-        lambda: release.append(_CART_ACTIVITY, visits.cart_activity(batch)),
+        lambda: release.append(_CART_ACTIVITY, visits.cart_activity(batch), sorted_by="slot"),
     )
-    before = None
+    before, is_stale = None, F.lit(True)
     if store.has(_CART_ACTIVITY):
-        # Besides the visitors of this batch, those whose wait was not yet over may now be due.
-        # A wait lasts one slot, so they were active in the earlier clock's slot or the one before.
-        earlier_slot = calendar.time_slot(F.col("event_time"), visits.REMINDER_DELAY_MINUTES)
-        waiting = store.read(_CART_ACTIVITY).where(
-            F.col("slot") >= earlier_clock.select(earlier_slot - 1).scalar()
-        )
-        affected = checkpoint(activity.unionByName(waiting).select("visitor_id").distinct())
-        history = store.read(_CART_ACTIVITY, matching=affected)
-        activity = visits.combine_cart_activity(history.unionByName(activity))
-        before = _stored_for(release, REMINDERS, affected)
-    reminders = visits.due_reminders(activity, clock.scalar())
-    _restate_visitors(release, REMINDERS, reminders, ["visitor_id", "event_id"], before)
+        # A wait lasts one slot. So new activity can change the reminders of its own slot and the
+        # one before, and so can the clock as it leaves a slot. Each depends on the next slot, too.
+        slot = calendar.time_slot(F.col("event_time"), visits.REMINDER_DELAY_MINUTES)
+        waiting = widened(period_ranges(earlier_clock.withColumn("slot", slot), "slot"), before=1)
+        stale = [*waiting, *widened(period_ranges(activity, "slot"), before=1)]
+        near = store.read(_CART_ACTIVITY).where(overlaps(widened(stale, after=1), "slot"))
+        affected = checkpoint(activity.unionByName(near.where(overlaps(waiting, "slot"))))
+        activity = visits.combine_cart_activity(_of_visitors(near, affected).unionByName(activity))
+        is_stale = overlaps(stale, "slot")
+        before = _of_visitors(store.read(REMINDERS).where(is_stale), affected)
+    reminders = visits.due_reminders(activity, clock.scalar()).where(is_stale)
+    _restate_visitors(release, REMINDERS, reminders, ["slot", "visitor_id"], before)
 
 
 def start_cart_recovery(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import calendar, measures
 from tillhouse.functions.pricing import RUPEES_PER_DOLLAR
 from tillhouse.operators.joins import HotKeys, join_lookup
+from tillhouse.session import materialize
 
 STAGES = ("visited", "viewed", "added_to_cart", "checkout", "purchased")
 
@@ -41,18 +42,22 @@ def funnel_progress(
     one before. The columns `from_first_event` are copied from the event by which it entered.
     """
     time, entry = F.col("event_time"), F.struct("event_time", "event_id")
+    # Stages are mixed within the events' files. One scan sorts them into a folder each.
+    step = F.array_position(F.lit(list(stages)), F.col("stage")).alias("step")
+    narrow = events.select(*entity, time, "event_id", *from_first_event, step).where("step > 0")
+    events = materialize(narrow if from_first_event else narrow.drop("event_id"), "step")
     hot_keys = HotKeys(events, entity)
     progress = (
-        events.where(F.col("stage") == stages[0])
+        events.where(F.col("step") == 1)
         .groupBy(*entity)
         .agg(
             *(F.min_by(name, entry).alias(name) for name in from_first_event),
             F.min(time).alias(stages[0]),
         )
     )
-    for previous, stage in pairwise(stages):
+    for number, (previous, stage) in enumerate(pairwise(stages), start=2):
         known = progress.columns
-        candidates = events.where(F.col("stage") == stage).select(*entity, time)
+        candidates = events.where(F.col("step") == number).select(*entity, time)
         # A hot entity's row is copied to each piece of its events; the grouping reunites them.
         candidates, progress, on = hot_keys.split(candidates, progress)
         progress = (
@@ -72,7 +77,7 @@ def conversion_funnel(
     """Visitors reaching each stage in the last `days` days, with drop-off and cart abandonment."""
     events = identified_events(events)
     first_day = F.date_sub(F.max("event_time").cast("date"), days - 1)
-    # As a literal, the start lets each stage's scan skip the older files.
+    # As a literal, the start lets the scan skip the older files.
     start = F.lit(events.agg(first_day).first()[0]).cast("timestamp_ntz")
     recent = events.where(F.col("event_time") >= start)
     reached = funnel_progress(recent, ["visitor_id"], stages).agg(

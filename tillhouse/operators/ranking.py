@@ -82,6 +82,19 @@ def with_running_minimum(rows: DataFrame, order: Ordering, column: str, name: st
     return sliced.select(*rows.columns, least.alias(name))
 
 
+def with_previous(rows: DataFrame, order: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the value that `column` has in the row before, in a unique, ascending `order`."""
+    sliced, is_cut = _slice(rows, order)
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    previous = F.lag(column).over(in_slice)
+    if is_cut:
+        last = F.lag(F.max_by(column, F.struct(*order))).over(Window.orderBy("_slice"))
+        carried = sliced.groupBy("_slice").agg(last.alias("_before"))
+        sliced = sliced.join(F.broadcast(carried), "_slice")
+        previous = F.when(F.row_number().over(in_slice) == 1, F.col("_before")).otherwise(previous)
+    return sliced.select(*rows.columns, previous.alias(name))
+
+
 def with_rank(rows: DataFrame, order: Ordering, name: str = "rank") -> DataFrame:
     """Number all rows from 1 in `order`, which should end in a unique column to break ties."""
     counted = with_running_totals(rows.withColumn("_rows", F.lit(1)), order, ["_rows"])
@@ -90,5 +103,7 @@ def with_rank(rows: DataFrame, order: Ordering, name: str = "rank") -> DataFrame
 
 def with_share_of_total(rows: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:
     """Add each row's unrounded percent of the measure's total; null if the total is 0."""
-    total = rows.agg(F.sum(measure)).scalar()
+    # Asking for every column keeps both uses of `rows` alike, so that Spark computes them once.
+    whole = F.struct(F.sum(measure).alias("total"), F.max(F.xxhash64(*rows.columns)))
+    total = rows.agg(whole).scalar()["total"]
     return rows.withColumn(name, measures.percent(F.col(measure), total))

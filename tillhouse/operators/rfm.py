@@ -106,7 +106,12 @@ def rfm_scores(customers: DataFrame, approximate: bool = False) -> DataFrame:
 
 def rfm_segments(orders: DataFrame, approximate: bool = False) -> DataFrame:
     """Every customer with their three measures, scores and segment."""
-    scores = rfm_scores(customer_activity(orders), approximate)
+    return segments_of_activity(customer_activity(orders), approximate)
+
+
+def segments_of_activity(customers: DataFrame, approximate: bool = False) -> DataFrame:
+    """`rfm_segments` from a table with the columns of `customer_activity`."""
+    scores = rfm_scores(customers, approximate)
     measured = ("customer_id", "recency_days", "frequency", "monetary")
     return with_segment(scores).select(
         *measured, "r_score", "f_score", "m_score", "rfm_score", "segment"

@@ -78,10 +78,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune its columns and know its true size."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers prune its columns and know its true size.
+
+    With `partition_by`, a reader that wants one value of that column reads only those rows.
+    """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,34 +1,83 @@
 """The twelve datasets behind the dashboard, computed and stored in one run.
 
-Each dataset scans the few columns it needs. On columnar files that costs less than caching the
-orders for all of them would, and it lets a dataset fail alone.
+Four datasets follow from one aggregate per customer and month. Each of the others scans the few
+columns it needs, which on columnar files costs less than caching the orders for all would.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions import measures
 from tillhouse.operators import cohorts, experiments, forecast, geography, products, rfm, sales
+from tillhouse.operators.customers import without_guests
 from tillhouse.operators.filters import OrderFilter, filter_orders
-from tillhouse.session import concurrently
+from tillhouse.schemas import LONG, TEXT, record
+from tillhouse.session import concurrently, constant_rows, materialize
 from tillhouse.sources.store import Release, TableStore
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """How a dataset follows from the orders, and which of its columns, if any, holds revenue."""
+    """How a dataset follows from the orders, and which of its columns, if any, holds revenue.
+
+    The orders first pass through the `shared` steps, which are computed once for all datasets.
+    """
 
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Step
     revenue_column: str | None = "total_revenue"
+    shared: tuple[Step, ...] = ()
+
+
+def _customer_months(orders: DataFrame) -> DataFrame:
+    """Each customer's orders of a month as if they were one, dated like the last of them."""
+    return orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month_start")).agg(
+        F.max("order_date").alias("order_date"),
+        F.sum("amount").alias("amount"),
+        measures.total_orders(),
+        measures.total_returns(),
+    )
+
+
+def _months(customer_months: DataFrame) -> DataFrame:
+    return customer_months.groupBy("month_start").agg(
+        *measures.sums("total_orders", "total_returns"),
+        measures.total_revenue(),
+        F.count("customer_id").alias("unique_customers"),
+    )
+
+
+def _monthly(months: DataFrame) -> DataFrame:
+    return sales.monthly_report(months).orderBy("month")
+
+
+def _forecast(months: DataFrame) -> DataFrame:
+    as_orders = months.selectExpr("month_start AS order_date", "total_revenue AS amount")
+    return forecast.actuals_with_forecast(as_orders)
+
+
+def _segments(customer_months: DataFrame) -> DataFrame:
+    return rfm.segments_of_activity(
+        without_guests(customer_months)
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.sum("total_orders").alias("frequency"),
+            F.sum("amount").alias("monetary"),
+        )
+    )
 
 
 def datasets(selection: OrderFilter) -> dict[str, Dataset]:
@@ -37,16 +86,16 @@ def datasets(selection: OrderFilter) -> dict[str, Dataset]:
     return {
         "kpis": Dataset(partial(sales.kpi_summary, **dates)),
         "recent": Dataset(partial(filter_orders, selection=selection), "amount"),
-        "monthly": Dataset(sales.monthly_revenue),
+        "monthly": Dataset(_monthly, shared=(_customer_months, _months)),
         "categories": Dataset(products.category_summary),
         "cities": Dataset(geography.top_cities),
         "payments": Dataset(sales.payment_summary),
         "top_prods": Dataset(products.top_products),
         "ab_summary": Dataset(experiments.group_summary),
-        "rfm_raw": Dataset(rfm.rfm_segments, "monetary"),
-        "forecast": Dataset(forecast.actuals_with_forecast),
+        "rfm_raw": Dataset(_segments, "monetary", shared=(_customer_months,)),
+        "forecast": Dataset(_forecast, shared=(_customer_months, _months)),
         "ab_tests": Dataset(partial(experiments.ab_test, metrics=experiments.METRICS), None),
-        "cohort": Dataset(cohorts.cohort_matrix, None),
+        "cohort": Dataset(cohorts.cohort_matrix, None, shared=(_customer_months,)),
     }
 
 
@@ -56,13 +105,25 @@ def store_datasets(
     """Compute datasets side by side and publish them together. Returns the errors, by dataset.
 
     One that fails does not stop the others. It is left out of the release, so that the dashboard
-    never mixes figures from different runs or filters.
+    never mixes figures from different runs or filters. The manifest gets each one's rows and
+    revenue.
     """
-    failures = {}
+    failures, contents, computed, lock = {}, {}, {(): orders}, threading.RLock()
+
+    def after(steps: tuple[Step, ...]) -> DataFrame:
+        if steps not in computed:
+            with lock:
+                if steps not in computed:
+                    computed[steps] = materialize(steps[-1](after(steps[:-1])))
+        return computed[steps]
 
     def attempt(release: Release, name: str) -> None:
+        dataset, written = wanted[name], Observation()
+        revenue = F.sum(dataset.revenue_column or F.lit(None).cast("long")).alias("revenue")
         try:
-            release.replace(name, wanted[name].compute(orders))
+            rows = dataset.compute(after(dataset.shared))
+            release.replace(name, rows.observe(written, F.count("*").alias("row_count"), revenue))
+            contents[name] = written.get
         except Exception as error:
             log.exception("The dashboard dataset '%s' failed.", name)
             release.withdraw(name)
@@ -70,7 +131,9 @@ def store_datasets(
 
     with store.release() as release:
         concurrently(store.spark, *(partial(attempt, release, name) for name in wanted))
-    store.manifest.update(refreshed_at=datetime.now(UTC).isoformat(), failed_datasets=failures)
+    store.manifest.update(
+        refreshed_at=datetime.now(UTC).isoformat(), datasets=contents, failed_datasets=failures
+    )
     return failures
 
 
@@ -80,13 +143,7 @@ def refresh_dashboard(store: TableStore, orders: DataFrame, selection: OrderFilt
     A dataset that failed has a null `row_count`; its error is in the manifest.
     """
     wanted = datasets(selection)
-    failures = store_datasets(store, orders, wanted)
-
-    def describe(name: str) -> DataFrame:
-        nothing = F.lit(None).cast("long")
-        if name in failures:
-            return store.spark.range(1).select(F.lit(name), nothing, nothing)
-        revenue = F.sum(wanted[name].revenue_column or nothing)
-        return store.read(name).agg(F.lit(name), F.count("*"), revenue)
-
-    return reduce(DataFrame.union, map(describe, wanted)).toDF("dataset", "row_count", "revenue")
+    store_datasets(store, orders, wanted)
+    contents = dict.fromkeys(wanted, {}) | store.manifest.read()["datasets"]
+    listed = [(name, held.get("row_count"), held.get("revenue")) for name, held in contents.items()]
+    return constant_rows(store.spark, listed, record(dataset=TEXT, row_count=LONG, revenue=LONG))

@@ -1,8 +1,10 @@
+import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.builders import orders_of
+from tests.builders import orders_of, rows_of
 from tillhouse.cli import main
 from tillhouse.warehouse import dashboard, load
 
@@ -47,6 +49,64 @@ def test_a_report_can_be_saved(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cities")).count() == 15
 
 
+def test_reports_on_a_warehouse_take_the_users_own_settings(run, spark, store, tmp_path):
+    sold = [
+        {"order_date": date(2024, n, 1), "amount": 100 * n, "city": f"City {n}", "delivery_days": n}
+        for n in range(1, 5)
+    ]
+    load.load_history(
+        store,
+        orders_of(spark, [{**order, "ab_group": "AB"[n % 2]} for n, order in enumerate(sold)]),
+    )
+
+    def report(line, *columns):
+        folder = str(tmp_path / line.split()[0])
+        assert run(f"report {line} {{store}} --output", folder)[0] == 0
+        return rows_of(spark.read.parquet(folder), *columns)
+
+    assert report("kpis --from 2024-02-01 --to 2024-03-01", "total_revenue") == [(500,)]
+    assert report("growth", "total_orders", "orders_growth") == [(4, 0.0)]
+    assert report("top_cities --top 2", "city") == [("City 3",), ("City 4",)]
+    assert report("forecast --periods 5", "month", "forecast")[-1] == ("2024-09", 900)
+    assert report("ab_test --metric delivery_days", "mean_a", "mean_b") == [(2.0, 3.0)]
+    for line in (
+        "ab_test {store} --metric quantity", "kpis {store} --top 3", "top_cities {landing} --top 3"
+    ):
+        assert run(f"report {line}")[0] == 1
+
+
+def test_a_build_from_response_files_outlasts_an_outage(run, store, tmp_path):
+    # The responses are made up for this test, and one is cut off on purpose.
+    bodies = {
+        "catalogue/1.json": json.dumps(
+            {"products": [{"id": 1, "title": "Lamp", "price": 2}]}, indent=2
+        ),
+        "catalogue/2.json": '{"products": [{"id": 2, "title": "Cut',
+        "carts/1.json": json.dumps({"carts": [{"id": 5, "products": [{"productId": 1}]}]}),
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    for folder, source in (("catalogue", "fresh"), ("never-landed", "snapshot")):
+        folders = (
+            "--catalogue-responses",
+            str(tmp_path / folder),
+            "--cart-responses",
+            str(tmp_path / "carts"),
+        )
+        assert run("build {landing} {store}", *folders)[0] == 0
+        assert store.manifest.read()["catalogue"] == source
+        assert rows_of(store.read("dim_products"), "product_id", "price_inr") == [(1, 167.0)]
+    assert rows_of(store.read("staged_carts").drop("cart_date")) == [(5, 0, 1, 1)]
+    assert set(rows_of(store.read("fact_orders"), "product_name")) == {("Lamp",)}
+
+
+def test_orders_are_cleaned_and_their_statuses_counted_for_any_moment(run):
+    assert "duplicate_of" in run("clean {landing} {store}")[1]
+    assert "Delivered" in run("statuses {landing} {store}")[1]
+    assert "Delivered" not in run("statuses {landing} {store} --as-of 2020-01-01T12:00")[1]
+
+
 def test_a_failed_dataset_shows_in_the_exit_status(run, spark, store, monkeypatch):
     load.load_history(store, orders_of(spark, [{}]))
     broken = dashboard.Dataset(lambda orders: orders.select("no_such_column"))

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import orders_of
 from tests.conftest import using_settings
+from tests.scan_log import rows_scanned
 from tillhouse import sizing
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.plans import customers, experiments, ingestion, sales, shoppers, warehouse
@@ -80,6 +81,27 @@ def test_four_metrics_are_tested_in_one_scan(plan_of):
     assert count_nodes(plan_of(experiments.welch_t_test), "Scan parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "query, table, scans",
+    [
+        (shoppers.conversion_funnel, "visit_events", 2),
+        (shoppers.funnel_by_traffic_source, "visit_events", 1),
+        (shoppers.purchase_attribution, "visit_events", 1),
+        (sales.payment_summary, "order_history", 1),
+        (sales.status_breakdown, "order_history", 1),
+        (warehouse.order_status_history, "order_feed", 1),
+        # Eight datasets scan for themselves, the cities and the sorted list twice; four share one.
+        (warehouse.refresh_dashboard, "order_history", 11),
+    ],
+)
+def test_a_table_is_scanned_no_more_often_than_needed(spark, data_root, query, table, scans):
+    shop = data_root / "sf0.001"
+    with rows_scanned(spark) as scanned:
+        query(spark, str(shop)).collect()
+    rows = sum(count for location, count in scanned.items() if f"{table}.parquet" in location)
+    assert 0 < rows <= scans * spark.read.parquet(f"{shop}/{table}.parquet").count()
+
+
 def test_packed_rows_are_shared_out_only_while_they_would_leave_cores_idle(
     spark, plan_of, monkeypatch
 ):

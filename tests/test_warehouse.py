@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, orders_of, rows_of
-from tests.comparison import run_in_duckdb
+from tests.comparison import assert_same_rows, run_in_duckdb
 from tests.odd_shop import land_odd_shop
-from tillhouse.operators import filters, quality
+from tillhouse.operators import cohorts, forecast, quality, rfm, sales
 from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.operators.records import conform
@@ -22,7 +22,7 @@ from tillhouse.plans.warehouse_sql import BUILD_WAREHOUSE
 from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDER
 from tillhouse.sources.landing import read_orders
 from tillhouse.sources.store import MissingTableError
-from tillhouse.warehouse import dashboard, export, extract, load, updates, views
+from tillhouse.warehouse import dashboard, derived, export, extract, load, updates, views
 
 STAR = (FACT_ORDERS, DIM_PRODUCTS, DIM_CUSTOMERS)
 
@@ -149,6 +149,18 @@ def test_the_guard_writes_nothing_when_all_is_well_and_rebuilds_a_damaged_fact(s
     assert store.read(FACT_ORDERS.name).count() == 1
 
 
+@pytest.mark.parametrize(
+    "harm", [Path.unlink, partial(Path.write_bytes, data=b"PAR1")], ids=["lost", "cut"]
+)
+def test_the_guard_notices_one_bad_file_among_many(spark, store, harm):
+    months = [{"order_date": date(2024, month, 1)} for month in range(1, 13)]
+    build = partial(load.load_history, history=orders_of(spark, months))
+    load.ensure_warehouse(store, build)
+    harm(next(Path(store.root, FACT_ORDERS.name).rglob("month=2024-07/part-*.parquet")))
+    assert load.ensure_warehouse(store, build)
+    assert store.read(FACT_ORDERS.name).count() == 12
+
+
 def test_merging_a_feed_keeps_customers_in_step_and_can_be_repeated(
     spark, store, shop, landed, history
 ):
@@ -156,7 +168,7 @@ def test_merging_a_feed_keeps_customers_in_step_and_can_be_repeated(
     load.load_history(store, history)
     updates.merge_order_feed(store, *inputs)
     fact, customers = store.read(FACT_ORDERS.name), store.read(DIM_CUSTOMERS.name)
-    assert fact.count() > history.count()
+    assert fact.count() > history.count() and load.has_orders(store)
     assert rows_of(customers, *CUSTOMER.names) == rows_of(customer_profiles(fact), *CUSTOMER.names)
     rejected = store.read(updates.REJECTED_FEED)
     assert rejected.where(quality.lacks_required(FACT_ORDERS)).count() == rejected.count() > 0
@@ -233,8 +245,33 @@ def test_a_failed_dataset_is_withdrawn_and_the_others_are_replaced(store, histor
     assert store.table_names() == ["steady"] and store.read("steady").count() == 3
 
 
-def test_an_export_is_plain_csv_that_runs_newest_first_across_files(store, history, monkeypatch):
-    monkeypatch.setattr(filters, "MIN_ROWS_PER_PARTITION", 1)
+def test_datasets_from_shared_aggregates_equal_their_own_reports(store, history):
+    dashboard.refresh_dashboard(store, history, OrderFilter())
+    reports = {
+        "monthly": sales.monthly_revenue,
+        "forecast": forecast.actuals_with_forecast,
+        "rfm_raw": rfm.rfm_segments,
+        "cohort": cohorts.cohort_matrix,
+    }
+    for name, report in reports.items():
+        expected = report(history)
+        assert store.read(name).dtypes == expected.dtypes
+        assert_same_rows(store.read(name).collect(), expected.collect())
+
+
+def test_derived_tables_are_replaced_by_a_rerun(store, history, landed):
+    for _ in range(2):
+        derived.store_clean_orders(store, history, landed.city_geography)
+        derived.store_status_history(store, landed.order_feed)
+    cleaned, spells = store.read(derived.CLEAN_ORDERS), store.read(derived.STATUS_HISTORY)
+    assert cleaned.columns == [*ORDER.names, "repaired", "duplicate_of"]
+    assert cleaned.count() == history.count()
+    assert spells.where("is_current").count() == landed.order_feed.select(
+        "order_id"
+    ).dropna().distinct().count()
+
+
+def test_an_export_is_plain_csv_that_runs_newest_first_across_files(store, history, as_if_large):
     year = OrderFilter(date(2024, 1, 1), date(2024, 12, 31))
     export.export_orders(store, history.limit(5), year)
     name = export.export_orders(store, history, year)

@@ -6,12 +6,14 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.filters import OrderFilter
+from tillhouse.operators.sales import status_breakdown
+from tillhouse.operators.statuses import statuses_as_of
 from tillhouse.plans import (
     customers,
     estimates,
@@ -27,8 +29,8 @@ from tillhouse.schemas import DIM_PRODUCTS, FACT_ORDERS
 from tillhouse.session import build_session
 from tillhouse.sources.landing import read_if_landed, read_orders, read_table
 from tillhouse.sources.store import MissingTableError, TableStore
-from tillhouse.streaming.jobs import LIVE_TABLES, start_live_table
-from tillhouse.warehouse import dashboard, export, extract, load, updates, views
+from tillhouse.streaming.jobs import LIVE_TABLES, read_live_table, start_live_table
+from tillhouse.warehouse import dashboard, derived, export, extract, load, reports, updates, views
 
 Options = argparse.Namespace
 
@@ -56,9 +58,15 @@ def _selection(options: Options) -> OrderFilter:
     )
 
 
+def _responses(options: Options) -> extract.ResponseFolders:
+    return extract.ResponseFolders(
+        options.catalogue_responses, options.cart_responses, options.logged
+    )
+
+
 def run_extract(spark: SparkSession, options: Options) -> DataFrame:
     """Stage the landed catalogue, carts and orders as CSV."""
-    landed = extract.LandedData.read(spark, options.landing)
+    landed = extract.LandedData.read(spark, options.landing, _responses(options))
     return extract.run_extract(landed, TableStore(spark, options.store))
 
 
@@ -70,8 +78,8 @@ def run_load(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_build(spark: SparkSession, options: Options) -> DataFrame:
     """Extract, then load."""
-    landed = extract.LandedData.read(spark, options.landing)
-    return load.build_warehouse(landed, TableStore(spark, options.store))
+    store = TableStore(spark, options.store)
+    return load.build_from_responses(store, options.landing, _responses(options))
 
 
 def run_ensure(spark: SparkSession, options: Options) -> None:
@@ -126,6 +134,21 @@ def run_restate(spark: SparkSession, options: Options) -> DataFrame:
     return store.read(updates.MONTHLY_RETURNS).orderBy("month")
 
 
+def run_clean(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the booked orders repaired, and list those that were changed or are booked twice."""
+    store, history = TableStore(spark, options.store), read_orders(spark, options.landing)
+    geography = read_table(spark, options.landing, "city_geography")
+    cleaned = derived.store_clean_orders(store, history, geography)
+    return cleaned.where("repaired OR duplicate_of IS NOT NULL")
+
+
+def run_statuses(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the history of the feed's order statuses, and count them as of some moment."""
+    feed = read_table(spark, options.landing, "order_feed")
+    spells = derived.store_status_history(TableStore(spark, options.store), feed)
+    return status_breakdown(statuses_as_of(spells, options.as_of))
+
+
 def run_dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Recompute and store the dashboard's datasets."""
     store = TableStore(spark, options.store)
@@ -152,12 +175,18 @@ def run_stream(spark: SparkSession, options: Options) -> DataFrame:
     """Keep a live table current from the files that land."""
     store = TableStore(spark, options.store)
     start_live_table(options.table, options.landing, store, options.every).awaitTermination()
-    return store.read(options.table)
+    return read_live_table(options.table, store)
 
 
 def run_report(spark: SparkSession, options: Options) -> DataFrame:
-    """Run one of the ready-made plans over a landing folder."""
-    return ready_made_plans()[options.plan](spark, options.landing)
+    """Run a report on a warehouse with your own settings, or a ready-made plan on landed tables."""
+    given = {name: getattr(options, name) for name in ("metric", "periods", "top")}
+    given = {name: value for name, value in given.items() if value is not None}
+    if options.store:
+        return reports.run_report(spark, options.store, options.name, _selection(options), **given)
+    if given or _selection(options) != OrderFilter() or options.name not in ready_made_plans():
+        raise ValueError("With --landing, name a ready-made plan and give it no settings.")
+    return ready_made_plans()[options.name](spark, options.landing)
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -167,6 +196,24 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_report_options(report: argparse.ArgumentParser) -> None:
+    plans = ready_made_plans()
+    report.add_argument(
+        "name", choices={**plans, **reports.REPORTS}, metavar="NAME", help="see below"
+    )
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="the folder of a warehouse")
+    source.add_argument("--landing", help="the folder of landed tables")
+    report.add_argument("--metric", help="what ab_test compares")
+    report.add_argument("--periods", type=int, help="how many months to forecast")
+    report.add_argument("--top", type=int, help="how many products, cities or orders to list")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    described = (f"  {name:30}{plan.__doc__}" for name, plan in plans.items())
+    report.epilog = "\n".join(
+        ["With --store:", f"  {', '.join(reports.REPORTS)}", "", "With --landing:", *described]
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. Each `run_*` function is the command of that name."""
     pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
@@ -191,8 +238,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for job in (run_build, run_extract, run_ensure, run_update, run_restate):
+    for job in (run_build, run_extract):
+        command = add(job, landing, store)
+        command.add_argument("--catalogue-responses", help="a folder of JSON, for product_pages")
+        command.add_argument("--cart-responses", help="a folder of JSON, for cart_pages")
+        command.add_argument(
+            "--logged", action="store_true", help="responses are lines of a log, not a file each"
+        )
+    for job in (run_ensure, run_update, run_restate, run_clean):
         add(job, landing, store)
+    add(run_statuses, landing, store).add_argument(
+        "--as-of", type=datetime.fromisoformat, default=datetime.max, help="a time in UTC"
+    )
     add(run_load, store).add_argument(
         "--landing", help="load this folder's order_csv and product_snapshot instead"
     )
@@ -208,10 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(run_stream, landing, store)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    report, plans = add(run_report, landing), ready_made_plans()
-    report.add_argument("plan", choices=plans, metavar="PLAN", help="one of those below")
-    report.formatter_class = argparse.RawDescriptionHelpFormatter
-    report.epilog = "\n".join(f"{name:30}{plan.__doc__}" for name, plan in plans.items())
+    _add_report_options(add(run_report, selection))
     return parser
 
 
@@ -221,7 +275,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     try:
         result = options.run(spark, options)
-    except (MissingTableError, AnalysisException, IncompleteRunError) as error:
+    except (MissingTableError, AnalysisException, IncompleteRunError, ValueError) as error:
         print(str(error).splitlines()[0], file=sys.stderr)
         return 1
     if result is not None and options.output:

@@ -128,3 +128,18 @@ def product_performance(orders: DataFrame, raw_products: DataFrame) -> DataFrame
         .fillna(False, ["in_catalogue"])
         .fillna(0, ["total_orders", "units", "total_revenue", "unique_customers"])
     )
+
+
+def product_demand(products: DataFrame, cart_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every product with its cart lines, their units and their users, and its number of orders."""
+    carted = cart_lines.groupBy("product_id").agg(
+        F.count("*").alias("cart_lines"),
+        F.sum("quantity").alias("cart_units"),
+        F.count_distinct("user_id").alias("cart_users"),
+    )
+    return (
+        products.select("product_id", "product_name", "price_usd")
+        .join(carted, "product_id", "left")
+        .join(orders.groupBy("product_id").agg(measures.total_orders()), "product_id", "left")
+        .fillna(0, ["cart_lines", "cart_units", "cart_users", "total_orders"])
+    )

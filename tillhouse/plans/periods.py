@@ -7,6 +7,7 @@ from tillhouse.operators.filters import OrderFilter
 FINANCIAL_YEAR = OrderFilter(date(2024, 4, 1), date(2025, 3, 31))
 PREVIOUS_YEAR = OrderFilter(date(2023, 4, 1), date(2024, 3, 31))
 SECOND_HALF = OrderFilter(date(2024, 10, 1), date(2025, 3, 31))
+FESTIVE_SEASON = OrderFilter(date(2023, 10, 15), date(2024, 2, 10))
 END_OF_FIRST_HALF = date(2024, 9, 30)
 
 # Models learn from the orders before this day, and are evaluated on the quarter that it begins.

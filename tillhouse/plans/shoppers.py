@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import carts, funnel, identity, visits
+from tillhouse.operators import attribution, carts, funnel, identity, visits
 from tillhouse.sources.landing import read_orders, read_table
 
 
@@ -34,6 +34,11 @@ def monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.monthly_traffic(visitor_sessions(spark, data_dir))
 
 
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's purchases credited to the channels of the visits in the thirty days before."""
+    return attribution.purchase_attribution(read_table(spark, data_dir, "visit_events"))
+
+
 def unique_visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped into people or households by the accounts that they share."""
     return identity.visitor_groups(read_table(spark, data_dir, "visit_events"))

@@ -163,3 +163,20 @@ SELECT array_to_string(members, ',') AS product_ids, len(members)::INT AS set_si
        count(*) AS carts, count(*) / (SELECT n FROM shop) / max(chance) AS lift
 FROM holders WHERE len(members) > 1 GROUP BY members
 """
+
+PURCHASE_ATTRIBUTION = f"""
+WITH touches AS (
+    SELECT p.event_id, strftime(p.event_time, '%Y-%m') AS month,
+           if(v.event_id IS NULL, p.traffic_source, v.traffic_source) AS traffic_source,
+           row_number() OVER (PARTITION BY p.event_id ORDER BY v.event_time, v.event_id) AS place,
+           count(*) OVER (PARTITION BY p.event_id) AS places
+    FROM {TIMED_EVENTS} p LEFT JOIN {TIMED_EVENTS} v
+        ON v.visitor_id = p.visitor_id AND v.stage = 'visited'
+        AND v.event_time BETWEEN p.event_time - INTERVAL 720 HOURS AND p.event_time
+    WHERE p.stage = 'purchased'
+)
+SELECT month, traffic_source, count(*) FILTER (place = 1) AS first_touch,
+       count(*) FILTER (place = places) AS last_touch,
+       count(DISTINCT event_id) AS touched_purchases, sum(1 / places) AS linear_credit
+FROM touches GROUP BY 1, 2
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from tillhouse.functions import measures
 from tillhouse.operators import catalogue, quality
 from tillhouse.operators.orders import as_fact
 from tillhouse.operators.records import conform
-from tillhouse.plans.periods import FINANCIAL_YEAR, SECOND_HALF
+from tillhouse.plans.periods import FESTIVE_SEASON, FINANCIAL_YEAR, SECOND_HALF
 from tillhouse.schemas import CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, ORDER, TEXT, record
 from tillhouse.session import constant_rows
 from tillhouse.sources.landing import read_or_empty, read_orders, read_table
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse import dashboard, export, extract, load, updates, views
+from tillhouse.warehouse import dashboard, derived, export, extract, load, reports, updates, views
 
 _BUSY_GROUPS = """
     SELECT '{view}' AS view_name,
@@ -184,3 +186,47 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
         for view, (orders, revenue) in columns.items()
     )
     return views.run_sql(spark, statement, {"min_orders": 5})
+
+
+def clean_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the booked orders with spellings and places repaired, and double bookings flagged."""
+    store = TableStore.scratch(spark, "clean")
+    geography = read_table(spark, data_dir, "city_geography")
+    stored = derived.store_clean_orders(store, read_orders(spark, data_dir), geography)
+    repairable = ("city", "state", "zone", "tier", "status", "payment_method")
+    return stored.select(
+        "order_id", "customer_id", "order_date", "amount", *repairable, "repaired", "duplicate_of"
+    )
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every status that each order of the feed has been in, and for how long."""
+    feed = read_table(spark, data_dir, "order_feed")
+    return derived.store_status_history(TableStore.scratch(spark, "statuses"), feed)
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the booked orders as the fact, and list the leading figures of seven reports on it."""
+    store = TableStore.scratch(spark, "warehouse")
+    with store.release() as release:
+        load.write_fact(release, read_orders(spark, data_dir))
+    report = partial(reports.run_report, spark, store.root)
+
+    def figures(row: DataFrame, *names: str) -> DataFrame:
+        return row.unpivot([], names, "item", "value")
+
+    headline = ("total_orders", "total_revenue", "unique_customers")
+    months = report("forecast", periods=6).where(F.col("row_type") == "forecast")
+    items = {
+        "kpis": figures(report("kpis", FESTIVE_SEASON), *headline),
+        "growth": figures(report("growth"), "revenue_growth", "orders_growth"),
+        "top_products": report("top_products", top=25).select("product_name", "total_revenue"),
+        "top_cities": report("top_cities", top=5).select("city", "total_revenue"),
+        "recent_orders": report("recent_orders", top=100).select("order_id", "amount"),
+        "forecast": months.select("month", "forecast").dropna(),
+        "ab_test": figures(report("ab_test", metric="delivery_days"), "t_statistic"),
+    }
+    listed = (
+        rows.select(F.lit(name), rows[0], rows[1].cast("double")) for name, rows in items.items()
+    )
+    return reduce(DataFrame.union, listed).toDF("report", "item", "value")

@@ -1,15 +1,18 @@
 """The results of `plans.warehouse`, stated in DuckDB's SQL."""
 
-from tillhouse.plans import ingestion_sql, sales_sql
+from tillhouse.plans import experiments_sql, ingestion_sql, sales_sql
 from tillhouse.plans.common_sql import (
     BUYERS,
     CUSTOMER_ORDERS,
     LATEST_MESSAGES,
     MONTH,
+    MONTH_NO,
     RETURNED,
     RETURNS,
     REVENUE,
+    half_even,
     half_up,
+    month_of,
 )
 from tillhouse.schemas import ORDER, TEXT
 
@@ -256,3 +259,91 @@ SQL_OVER_VIEWS = " UNION ALL ".join(
     """
     for view, keys in _VIEW_KEYS.items()
 )
+
+
+def _respelled(column: str, known: str) -> str:
+    def folded(text: str) -> str:
+        return f"lower(nfc_normalize(trim({text}, ' ')))"
+
+    alike = f"list_filter({known}, lambda one: {folded('one')} = {folded(column)})"
+    return f"""CASE WHEN list_contains({known}, {column}) THEN {column}
+        WHEN trim({column}, ' ') <> '' THEN coalesce(list_min({alike}), {column}) END AS {column}"""
+
+
+_STATUSES = "['Delivered', 'Shipped', 'Processing', 'Returned', 'Cancelled']"
+_PAYMENT_METHODS = "['UPI', 'Credit Card', 'Debit Card', 'Net Banking', 'COD', 'Wallet']"
+
+CLEAN_ORDER_HISTORY = f"""
+WITH respelled AS (
+    SELECT order_id, customer_id, order_date, amount, state, zone, tier,
+           {_respelled("city", "cities")}, {_respelled("status", _STATUSES)},
+           {_respelled("payment_method", _PAYMENT_METHODS)},
+           [o.city, state, zone, tier, o.status, o.payment_method] AS as_booked,
+           min(order_id) OVER (PARTITION BY o.{", o.".join(ORDER.names[1:])}) AS first_id
+    FROM order_history o, (SELECT list(city) AS cities FROM city_geography)
+), placed AS (
+    SELECT order_id, customer_id, order_date, amount, city, coalesce(o.state, g.state) AS state,
+           coalesce(o.zone, g.zone) AS zone, coalesce(o.tier, g.tier) AS tier, status,
+           payment_method, as_booked, first_id
+    FROM respelled o LEFT JOIN city_geography g USING (city)
+)
+SELECT * EXCLUDE (as_booked, first_id),
+       [city, state, zone, tier, status, payment_method] IS DISTINCT FROM as_booked AS repaired,
+       if(customer_id IS NULL, NULL, nullif(first_id, order_id)) AS duplicate_of
+FROM placed
+"""
+
+ORDER_STATUS_HISTORY = """
+WITH states AS (
+    SELECT * FROM order_feed WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY message_id DESC) = 1
+), changes AS (
+    SELECT * FROM states
+    QUALIFY lag([status]) OVER (PARTITION BY order_id ORDER BY updated_at) IS DISTINCT FROM [status]
+), spells AS (
+    SELECT order_id, (row_number() OVER in_time)::INT AS spell_no, status,
+           updated_at AS valid_from, lead(updated_at) OVER in_time AS valid_to
+    FROM changes WINDOW in_time AS (PARTITION BY order_id ORDER BY updated_at)
+)
+SELECT *, (epoch_us(valid_to) - epoch_us(valid_from)) / 3.6e9 AS hours_in_status,
+       valid_to IS NULL AS is_current
+FROM spells
+"""
+
+
+def _leading(report: str, column: str, count: int) -> str:
+    return f"""(
+        SELECT '{report}', {column}, sum(amount) FROM order_history
+        GROUP BY 2 ORDER BY 3 DESC, 2 NULLS LAST LIMIT {count}
+    )"""
+
+
+WAREHOUSE_REPORTS = f"""
+SELECT 'kpis' AS report, unnest(['total_orders', 'total_revenue', 'unique_customers']) AS item,
+       unnest([count(*), {REVENUE}, {BUYERS}])::DOUBLE AS value
+FROM order_history WHERE order_date BETWEEN '2023-10-15' AND '2024-02-10'
+UNION ALL
+SELECT 'growth', unnest(['revenue_growth', 'orders_growth']),
+       unnest([revenue_growth, orders_growth])
+FROM ({sales_sql.PERIOD_GROWTH})
+UNION ALL {_leading("top_products", "product_name", 25)}
+UNION ALL {_leading("top_cities", "city", 5)}
+UNION ALL (
+    SELECT 'recent_orders', order_id, amount FROM order_history
+    ORDER BY order_date DESC, order_id LIMIT 100
+)
+UNION ALL
+SELECT 'forecast', {month_of("last_month + step")},
+       {half_even("greatest(intercept + slope * (months + step), 0)")}
+FROM (
+    SELECT max(month_no) AS last_month, count(*) AS months, regr_slope(revenue, t) AS slope,
+           regr_intercept(revenue, t) AS intercept, unnest(range(1, 7)) AS step
+    FROM (
+        SELECT {MONTH_NO} AS month_no, sum(amount) AS revenue, rank() OVER (ORDER BY month_no) AS t
+        FROM order_history GROUP BY 1
+    )
+) WHERE months > 1
+UNION ALL
+SELECT 'ab_test', 't_statistic', t_statistic FROM ({experiments_sql.AB_TEST_ALL_METRICS})
+WHERE metric = 'delivery_days'
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_if_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """Like `read_table`, but None if the table is not there, as after an outage of its service."""
+def if_present(read: Callable[..., DataFrame], *arguments: object) -> DataFrame | None:
+    """What a reader gives, or None if its path is not there, as after an outage of a service."""
     try:
-        return read_table(spark, data_dir, name)
+        return read(*arguments)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def read_if_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Like `read_table`, but None if the table is not there."""
+    return if_present(read_table, spark, data_dir, name)
+
+
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but a table that is not there has no rows."""
     table = read_if_landed(spark, data_dir, name)
@@ -69,6 +76,14 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_response_log(spark: SparkSession, path: str) -> DataFrame:
+    """Responses saved many to a file: a JSON line each, with `page_id`, `fetched_at` and `body`.
+
+    The body is the service's text, unchanged. A line that is itself broken has a null body.
+    """
+    return spark.read.json(path, LANDED_TABLES["product_pages"])
+
+
 def decode_cart_responses(responses: DataFrame) -> DataFrame:
     """Cart responses in the layout of `cart_pages`. A broken body has null `carts`."""
     carts = parse_document(F.col("body"), CART_RESPONSE)["carts"].cast(ArrayType(CART))

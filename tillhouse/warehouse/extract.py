@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import catalogue
 from tillhouse.operators.carts import flatten_carts
 from tillhouse.operators.orders import enrich_orders
-from tillhouse.schemas import CART_LINE
+from tillhouse.schemas import CART_LINE, LONG, record
 from tillhouse.session import concurrently, constant_rows
 from tillhouse.sizing import spread_over_cores
+from tillhouse.sources import landing
 from tillhouse.sources.landing import read_if_landed, read_table
 from tillhouse.sources.store import MissingTableError, Release, TableStore
 
@@ -23,6 +25,26 @@ STAGED_CARTS = "staged_carts"
 STAGED_ORDERS = "staged_orders"
 
 
+@dataclass(frozen=True)
+class ResponseFolders:
+    """Folders of the services' JSON responses: one per file or, if `logged`, one per line."""
+
+    catalogue: str | None = None
+    carts: str | None = None
+    logged: bool = False
+
+    def pages(self, spark: SparkSession) -> dict[str, DataFrame | None]:
+        """The landed tables that these folders stand for. A folder that is missing gives None."""
+        read = landing.read_response_log if self.logged else landing.read_responses
+        pages = {}
+        if self.catalogue:
+            pages["product_pages"] = landing.if_present(read, spark, self.catalogue)
+        if self.carts:
+            found = landing.if_present(read, spark, self.carts)
+            pages["cart_pages"] = None if found is None else landing.decode_cart_responses(found)
+        return pages
+
+
 @dataclass(frozen=True)
 class LandedData:
     """The inputs of one extract. Those that a service outage can take away may be None."""
@@ -36,13 +58,17 @@ class LandedData:
     origin: str = "unnamed"
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> LandedData:
-        """The tables of these names in a landing folder."""
+    def read(
+        cls, spark: SparkSession, data_dir: str, responses: ResponseFolders = ResponseFolders()
+    ) -> LandedData:
+        """The tables of these names in a landing folder, but for those that `responses` replace."""
+        pages = responses.pages(spark)
         needed = ("order_feed", "category_map", "city_geography")
-        optional = ("product_pages", "product_snapshot", "cart_pages")
+        optional = {"product_pages", "product_snapshot", "cart_pages"} - pages.keys()
         return cls(
             **{name: read_table(spark, data_dir, name) for name in needed},
             **{name: read_if_landed(spark, data_dir, name) for name in optional},
+            **pages,
             origin=data_dir,
         )
 
@@ -97,12 +123,30 @@ def stage(release: Release, name: str, rows: DataFrame) -> DataFrame:
     return release.replace(name, rows, "staging_csv")
 
 
+def _cart_lines(release: Release, pages: DataFrame | None) -> DataFrame | None:
+    """The lines of the fetched carts. Without any, those of an earlier run are withdrawn."""
+    if pages is None or flatten_carts(pages).isEmpty():
+        release.withdraw(STAGED_CARTS)
+        return None
+    return flatten_carts(spread_over_cores(pages, "page_id"))
+
+
 def stage_cart_lines(release: Release, pages: DataFrame | None) -> DataFrame:
     """Stage the lines of the fetched carts and return them. Without any, no file is written."""
-    if pages is not None and not flatten_carts(pages).isEmpty():
-        return stage(release, STAGED_CARTS, flatten_carts(spread_over_cores(pages, "page_id")))
-    release.withdraw(STAGED_CARTS)
-    return constant_rows(release.store.spark, [], CART_LINE)
+    if (lines := _cart_lines(release, pages)) is None:
+        return constant_rows(release.store.spark, [], CART_LINE)
+    return stage(release, STAGED_CARTS, lines)
+
+
+def _stage_counting(
+    release: Release, name: str, rows: DataFrame | None, **totals: Column
+) -> dict[str, int]:
+    """Stage `rows`, if there are any, and return totals that were taken while writing them."""
+    if rows is None:
+        return dict.fromkeys(totals, 0)
+    written = Observation()
+    stage(release, name, rows.observe(written, *(each.alias(key) for key, each in totals.items())))
+    return {key: value or 0 for key, value in written.get.items()}
 
 
 def run_extract(landed: LandedData, store: TableStore) -> DataFrame:
@@ -113,24 +157,20 @@ def run_extract(landed: LandedData, store: TableStore) -> DataFrame:
     fetched = read_catalogue(store, landed.product_pages, landed.product_snapshot)
     products = fetched.cleaned(landed.category_map)
     orders = enrich_orders(landed.order_feed, products, landed.city_geography)
+    rows, revenue = F.count("*"), F.sum("amount")
     with store.release() as release:
-        staged_products, staged_lines, staged_orders = concurrently(
+        staged, lines = partial(_stage_counting, release), _cart_lines(release, landed.cart_pages)
+        of_products, of_carts, of_orders = concurrently(
             store.spark,
-            lambda: stage(release, STAGED_PRODUCTS, products),
-            lambda: stage_cart_lines(release, landed.cart_pages),
-            lambda: stage(release, STAGED_ORDERS, orders),
+            lambda: staged(STAGED_PRODUCTS, products, product_count=rows),
+            lambda: staged(STAGED_CARTS, lines, cart_line_count=rows),
+            lambda: staged(STAGED_ORDERS, orders, order_count=rows, total_revenue=revenue),
         )
-    totals = staged_orders.agg(
-        staged_products.agg(F.count("*")).scalar().alias("product_count"),
-        staged_lines.agg(F.count("*")).scalar().alias("cart_line_count"),
-        F.count("*").alias("order_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("total_revenue"),
-    )
-    counted = totals.first()
+    totals = of_products | of_carts | of_orders
     store.manifest.update(
         extracted_at=datetime.now(UTC).isoformat(),
         source=landed.origin,
         catalogue=fetched.read_from,
-        **counted.asDict(),
+        **totals,
     )
-    return constant_rows(store.spark, [counted], totals.schema)
+    return constant_rows(store.spark, [[*totals.values()]], record(**dict.fromkeys(totals, LONG)))

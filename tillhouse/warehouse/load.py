@@ -170,12 +170,19 @@ def build_warehouse(landed: extract.LandedData, store: TableStore) -> DataFrame:
     return load_staged(store)
 
 
+def build_from_responses(
+    store: TableStore, data_dir: str, responses: extract.ResponseFolders
+) -> DataFrame:
+    """`build_warehouse`, with the catalogue and the carts read from the services' own responses."""
+    return build_warehouse(extract.LandedData.read(store.spark, data_dir, responses), store)
+
+
 def has_orders(store: TableStore) -> bool:
-    """Whether the store holds an order fact that can be read and is not empty."""
+    """Whether the store holds an order fact that is not empty, and whose files can all be read."""
     if not store.has(FACT_ORDERS.name):
         return False
     try:
-        return not store.read(FACT_ORDERS.name).isEmpty()
+        return store.is_complete(FACT_ORDERS.name) and not store.read(FACT_ORDERS.name).isEmpty()
     except (PySparkException, Py4JJavaError) as error:
         log.warning("The order fact in %s cannot be read: %s", store.root, error)
         return False

@@ -74,7 +74,8 @@ def test_scoring_customers_needs_no_shuffle_once_the_cuts_are_known(plan_of):
 
 def test_top_lists_are_cut_before_their_shuffle(plan_of):
     assert count_nodes(plan_of(sales.top_products), "TakeOrderedAndProject") == 1
-    assert "row_number(), 10, Partial" in plan_of(sales.top_products_per_city)
+    # Ten products, and the row of their market's total.
+    assert "row_number(), 11, Partial" in plan_of(sales.top_products_per_city)
 
 
 def test_four_metrics_are_tested_in_one_scan(plan_of):
@@ -88,10 +89,12 @@ def test_four_metrics_are_tested_in_one_scan(plan_of):
         (shoppers.funnel_by_traffic_source, "visit_events", 1),
         (shoppers.purchase_attribution, "visit_events", 1),
         (sales.payment_summary, "order_history", 1),
+        (sales.city_performance, "order_history", 1),
+        (sales.top_products_per_city, "order_history", 1),
         (sales.status_breakdown, "order_history", 1),
         (warehouse.order_status_history, "order_feed", 1),
-        # Eight datasets scan for themselves, the cities and the sorted list twice; four share one.
-        (warehouse.refresh_dashboard, "order_history", 11),
+        # Eight datasets scan for themselves, the sorted list twice, and four share one scan.
+        (warehouse.refresh_dashboard, "order_history", 10),
     ],
 )
 def test_a_table_is_scanned_no_more_often_than_needed(spark, data_root, query, table, scans):

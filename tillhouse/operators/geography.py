@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import calendar, measures
-from tillhouse.operators.joins import join_groups
 
 
 def _largest_first() -> list[Column]:
@@ -20,22 +19,42 @@ def city_performance(orders: DataFrame) -> DataFrame:
 
     Cities change tier over time. Each is shown with the state, zone and tier of most of its orders.
     """
-    # Text in an aggregate's buffer would force a sort of all orders, so places are chosen apart.
-    places = (
-        orders.groupBy("city", "state", "zone", "tier")
-        .count()
-        .withColumn("place", F.struct("state", "zone", "tier"))
-        .groupBy("city")
-        .agg(measures.leader("place", F.col("count")).alias("place"))
-        .select("city", "place.*")
+    place, is_place = ("state", "zone", "tier"), F.col("is_place")
+    totals = ("total_orders", "total_revenue", "total_returns", "days", "deliveries")
+    # One scan gives a row for each place of a city, and one for each of its buyers.
+    cells = orders.groupingSets(
+        [["city", *place], ["city", "customer_id"]], "city", *place, "customer_id"
+    ).agg(
+        (F.grouping("customer_id") == 1).alias("is_place"),
+        measures.total_orders(),
+        measures.total_revenue(),
+        measures.total_returns(),
+        F.sum("delivery_days").alias("days"),
+        F.count("delivery_days").alias("deliveries"),
     )
-    figures = orders.groupBy("city").agg(
-        *measures.sales_figures(),
-        measures.rounded_mean("delivery_days").alias("avg_delivery_days"),
-        measures.return_rate(),
-        measures.unique_customers(),
+    ratios = measures.ratios_of_totals()
+    # Text in an aggregate's buffer forces a sort, so buyers are counted before a place is chosen.
+    return (
+        cells.groupBy("city", is_place, F.struct(*place).alias("place"))
+        .agg(*measures.sums(*totals), F.count("customer_id").alias("unique_customers"))
+        .groupBy("city")
+        .agg(
+            measures.leader("place", F.when(is_place, F.col("total_orders"))).alias("place"),
+            *(measures.sum_where(is_place, F.col(name)).alias(name) for name in totals),
+            *measures.sums("unique_customers"),
+        )
+        .select(
+            "city",
+            "place.*",
+            "total_orders",
+            "total_revenue",
+            ratios["avg_order_value"].alias("avg_order_value"),
+            F.round(F.try_divide("days", "deliveries"), 2).alias("avg_delivery_days"),
+            ratios["return_rate_pct"].alias("return_rate_pct"),
+            "unique_customers",
+        )
+        .orderBy(_largest_first())
     )
-    return join_groups(places, figures, ["city"]).orderBy(_largest_first())
 
 
 def top_cities(orders: DataFrame, count: int = 15) -> DataFrame:
@@ -97,17 +116,21 @@ def top_products_per_city(orders: DataFrame, count: int = 10) -> DataFrame:
     sold = orders.where(F.col("product_id").isNotNull()).withColumn(
         "month_no", calendar.month_number("order_date")
     )
-    by_revenue = Window.partitionBy(*market).orderBy(F.desc("total_revenue"), "product_id")
+    # The row without a product is the market's total, and is ranked before all others.
+    by_revenue = Window.partitionBy(*market).orderBy(
+        F.col("product_id").isNotNull(), F.desc("total_revenue"), "product_id"
+    )
     # Spark applies the rank filter before the window's shuffle too, so a huge city sends only
-    # `count` rows from each task.
+    # a few rows from each task.
     best = (
-        sold.groupBy(*market, "product_id")
+        sold.groupingSets([[*market, "product_id"], market], *market, "product_id")
         .agg(measures.total_orders(), measures.total_revenue())
-        .withColumn("product_rank", F.row_number().over(by_revenue))
-        .where(F.col("product_rank") <= count)
+        .withColumn("place", F.row_number().over(by_revenue))
+        .where(F.col("place") <= count + 1)
+        .withColumn("market_revenue", F.first("total_revenue").over(by_revenue))
+        .withColumn("product_rank", F.col("place") - 1)
     )
-    markets = sold.groupBy(*market).agg(F.sum("amount").alias("market_revenue"))
-    return join_groups(best, markets, market).select(
+    return best.where(F.col("product_rank") > 0).select(
         "city",
         calendar.label_of_month(F.col("month_no")).alias("month"),
         "product_rank",

@@ -80,7 +80,10 @@ def test_daily_forecast_beats_the_mean_of_the_four_weeks_before(spark, shop, ord
     assert (result.predicted_revenue - result.actual_revenue).abs().sum() < naive_error
 
 
-def test_recommendations_hit_more_often_than_the_best_sellers(spark, shop, orders):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recommendations_hit_more_often_than_the_best_sellers(spark, data_root, size):
+    shop = str(data_root / size)
+    orders = pd.read_parquet(f"{shop}/order_history.parquet")
     purchases = orders.dropna(subset=["customer_id", "product_id"])
     past = purchases[purchases.order_date < CUTOFF]
     bought = past.groupby("customer_id").product_id.agg(set)

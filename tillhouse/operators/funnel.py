@@ -44,8 +44,8 @@ def funnel_progress(
     time, entry = F.col("event_time"), F.struct("event_time", "event_id")
     # Stages are mixed within the events' files. One scan sorts them into a folder each.
     step = F.array_position(F.lit(list(stages)), F.col("stage")).alias("step")
-    narrow = events.select(*entity, time, "event_id", *from_first_event, step).where("step > 0")
-    events = materialize(narrow if from_first_event else narrow.drop("event_id"), "step")
+    carried = ["event_id", *from_first_event] if from_first_event else []
+    events = materialize(events.select(*entity, time, *carried, step).where("step > 0"), "step")
     hot_keys = HotKeys(events, entity)
     progress = (
         events.where(F.col("step") == 1)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
@@ -40,6 +40,12 @@ class Dataset:
     revenue_column: str | None = "total_revenue"
     shared: tuple[Step, ...] = ()
 
+    def totals(self, rows: DataFrame) -> list[Column]:
+        """The count and the revenue of the dataset's `rows`; null revenue if they hold none."""
+        known = self.revenue_column in rows.columns
+        revenue = F.col(self.revenue_column) if known else F.lit(None).cast("long")
+        return [F.count("*").alias("row_count"), F.sum(revenue).alias("revenue")]
+
 
 def _customer_months(orders: DataFrame) -> DataFrame:
     """Each customer's orders of a month as if they were one, dated like the last of them."""
@@ -119,10 +125,9 @@ def store_datasets(
 
     def attempt(release: Release, name: str) -> None:
         dataset, written = wanted[name], Observation()
-        revenue = F.sum(dataset.revenue_column or F.lit(None).cast("long")).alias("revenue")
         try:
             rows = dataset.compute(after(dataset.shared))
-            release.replace(name, rows.observe(written, F.count("*").alias("row_count"), revenue))
+            release.replace(name, rows.observe(written, *dataset.totals(rows)))
             contents[name] = written.get
         except Exception as error:
             log.exception("The dashboard dataset '%s' failed.", name)

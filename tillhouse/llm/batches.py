@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.corpus import unicode_text
 
 # Working arrays are some tens of times the text they describe. A longer text is a slice of its own.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 3 * 2**20
 # The words whose ids a worker remembers. Their ids take about twice as much again.
 MEMO_BYTES = 24 * 2**20
 
@@ -45,16 +45,18 @@ def tokenizer_file(path: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even runs of rows whose last column, texts or lists, is of bounded size."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into even runs of rows whose last column, texts or lists, fits about `size`."""
     for batch in batches:
         values = batch.columns[-1]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         ends = np.cumsum(measure(values).fill_null(0).to_numpy() + 1, dtype=np.int64)
         if len(ends):
-            marks = np.linspace(0, ends[-1], ends[-1] // SLICE_BYTES + 2)
+            marks = np.linspace(0, ends[-1], ends[-1] // size + 2)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
                 yield batch.slice(start, stop - start)
+        # A worker outlives its task, and would otherwise hold on to its highest use for good.
+        pa.default_memory_pool().release_unused()
 
 
 def map_last_column(
@@ -114,22 +116,21 @@ class WordMemo:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = pa.chunked_array([], ID_LISTS)
 
     def _ids_of_distinct(self, words: pa.Array) -> pa.ListArray:
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(found >= 0)
-        places = np.full(len(words), -1)
-        places[found[known]] = known
-        new = words.filter(places < 0)
-        if not len(new):
-            return self._ids.take(places)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
-        if self._words.nbytes + new.nbytes <= MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        places = pc.index_in(self._words, words)
+        known, ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid()).chunks
+        unknown = np.delete(np.arange(len(words)), known)
+        if len(unknown):
+            new = words.take(unknown)
+            ids.append(self._encode(new))
+            if self._words.nbytes + new.nbytes <= MEMO_BYTES:
+                self._words = pa.chunked_array([*self._words.chunks, new])
+                self._ids = pa.chunked_array([*self._ids.chunks, ids[-1]])
+        in_order = pc.inverse_permutation(np.concatenate([known, unknown]))
+        return pa.chunked_array(ids, ID_LISTS).combine_chunks().take(in_order)
 
     def ids_of(self, texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
         """The ids of each text. `cuts` finds places in its bytes that no token can reach across."""

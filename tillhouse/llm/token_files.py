@@ -23,6 +23,8 @@ from tillhouse.llm.corpus import unicode_text
 from tillhouse.operators.ranking import with_running_totals
 
 BLOCK_IDS = 4 * 2**20
+# Every slice of text is looked up in the whole memo of words, so slices are larger than usual.
+SLICE_BYTES = 6 * 2**20
 # New words go to the tokenizer this many at a time, as a call costs more than a word.
 WORDS_PER_CALL = 128
 
@@ -126,7 +128,7 @@ def write_token_files(
         encoder = shared.get()
         tokenized = (
             pa.record_batch({"doc_id": part["doc_id"], "ids": encoder.encode(part["text"])})
-            for part in batches.slices(rows)
+            for part in batches.slices(rows, SLICE_BYTES)
         )
         for number, run in enumerate(_in_blocks(tokenized, block_ids)):
             lengths = run["ids"].value_lengths().to_numpy()

@@ -16,6 +16,8 @@ by side. One path remains, and it is the BPE segmentation (Berglund, Martens and
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import cache
 from itertools import pairwise
 from math import inf
 
@@ -84,20 +86,17 @@ class Normaliser:
         return "".join(written)
 
 
-class MergeGrammar(dict):
-    """A BPE model's grammar: from (state, piece) to the next state, or None for infinite weight.
-
-    The state is the last piece, or `_FREE` if there is none to merge with.
-    """
+class MergeGrammar:
+    """A BPE model's grammar. Its state is the last piece, or `_FREE` if nothing can merge."""
 
     def __init__(self, model: PieceModel) -> None:
-        super().__init__()
+        self._texts = [piece.text for piece in model.pieces]
         self._ranks = {piece.text: -piece.score for piece in model.pieces if piece.kind == NORMAL}
-        self._growth = [self._grow(piece.text) for piece in model.pieces]
+        self._growth = cache(self._grow)
 
-    def _grow(self, text: str) -> list[tuple[str, str, float]] | None:
+    def _grow(self, piece: int) -> list[tuple[str, str, float]] | None:
         """Each stage of merging a piece: its first part, its last, and the next merge's rank."""
-        parts, stages = list(text), []
+        parts, stages = list(self._texts[piece]), []
         while True:
             ranks = [self._ranks.get(left + right, inf) for left, right in pairwise(parts)]
             best = min(ranks, default=inf)
@@ -120,20 +119,18 @@ class MergeGrammar(dict):
                 return True
             i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
 
-    def __missing__(self, arc: tuple[int, int]) -> int | None:
-        state, piece = arc
-        grown = self._growth[piece]
-        allowed = grown and (state == _FREE or self._stay_apart(self._growth[state], grown))
-        if len(self) >= KEPT_GRAMMAR_ARCS:
-            self.clear()
-        self[arc] = target = piece if allowed else None
-        return target
+    def follow(self, state: int, piece: int) -> int | None:
+        """The state that a piece leads to, or None if its weight here is infinite."""
+        grown = self._growth(piece)
+        allowed = grown and (state == _FREE or self._stay_apart(self._growth(state), grown))
+        return piece if allowed else None
 
 
-class OpenGrammar(dict):
-    """A unigram model's grammar: one state, in which any piece may come."""
+class OpenGrammar:
+    """A unigram model's grammar."""
 
-    def __missing__(self, arc: tuple[int, int]) -> int:
+    def follow(self, state: int, piece: int) -> int:
+        """There is one state, in which any piece may come."""
         return _FREE
 
 
@@ -143,6 +140,8 @@ class Transducer:
     def __init__(self, model: PieceModel) -> None:
         self._normaliser = Normaliser(model)
         self._grammar = MergeGrammar(model) if model.merges else OpenGrammar()
+        self._arcs_from: dict[int, dict[int, int | None]] = defaultdict(dict)
+        self._arc_count = 0
         # A trie. Each character leads to the next state's arcs, and the piece that ends there.
         self._lexicon: dict[str, list] = {}
         self._bytes = {}
@@ -159,6 +158,13 @@ class Transducer:
         rarest = min(piece.score for piece in model.pieces if piece.kind == NORMAL)
         self._fallback_weight = UNKNOWN_PENALTY - rarest
 
+    def _compile_arc(self, state: int, piece: int) -> int | None:
+        self._arc_count += 1
+        if self._arc_count % KEPT_GRAMMAR_ARCS == 0:
+            self._arcs_from.clear()
+        self._arcs_from[state][piece] = target = self._grammar.follow(state, piece)
+        return target
+
     def _fall_back(self, path: tuple | None, character: str) -> tuple:
         if not self._bytes:
             return path if path and path[0] == self._unknown else (self._unknown, path)
@@ -168,7 +174,7 @@ class Transducer:
 
     def shortest_path(self, data: bytes) -> list[int]:
         """The ids of a stretch of text. Arcs only go forward, so one pass relaxes them all."""
-        symbols, grammar = self._normaliser.run(data), self._grammar
+        symbols = self._normaliser.run(data)
         length = len(symbols)
         # By input position and grammar state: the least weight so far, and that path's ids.
         reached: dict[int, dict] = {0: {_FREE: (0.0, None)}}
@@ -180,13 +186,15 @@ class Transducer:
 
         for start, first in enumerate(symbols):
             for state, (so_far, path) in reached.pop(start, {}).items():
-                node, stop = self._lexicon.get(first), start + 1
+                node, stop, known = self._lexicon.get(first), start + 1, self._arcs_from[state]
                 if node is None or node[1] is None:
                     relax(stop, _FREE, so_far + self._fallback_weight, self._fall_back(path, first))
                 while node:
                     arcs, piece, weight = node
-                    if piece is not None and (target := grammar[state, piece]) is not None:
-                        relax(stop, target, so_far + weight, (piece, path))
+                    if piece is not None:
+                        target = known[piece] if piece in known else self._compile_arc(state, piece)
+                        if target is not None:
+                            relax(stop, target, so_far + weight, (piece, path))
                     node = stop < length and arcs.get(symbols[stop])
                     stop += 1
 

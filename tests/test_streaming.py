@@ -176,6 +176,5 @@ def test_ranges_cover_every_value_and_part_at_the_widest_gaps(spark, monkeypatch
     assert sorted(ranges.id_ranges(rows, "id")) == [
         ("O-001", "O-005"), ("O-410", "O-499"), ("O-900", "O-900")
     ]
-    assert ranges.period_ranges(rows.limit(0), "slot") == ranges.id_ranges(
-        rows.limit(0), "id"
-    ) == []
+    assert ranges.period_ranges(rows.limit(0), "slot") == []
+    assert ranges.id_ranges(rows.limit(0), "id") == []

@@ -266,9 +266,8 @@ def test_derived_tables_are_replaced_by_a_rerun(store, history, landed):
     cleaned, spells = store.read(derived.CLEAN_ORDERS), store.read(derived.STATUS_HISTORY)
     assert cleaned.columns == [*ORDER.names, "repaired", "duplicate_of"]
     assert cleaned.count() == history.count()
-    assert spells.where("is_current").count() == landed.order_feed.select(
-        "order_id"
-    ).dropna().distinct().count()
+    order_ids = landed.order_feed.select("order_id").dropna().distinct()
+    assert rows_of(spells.where("is_current"), "order_id") == rows_of(order_ids)
 
 
 def test_an_export_is_plain_csv_that_runs_newest_first_across_files(store, history, as_if_large):

@@ -26,9 +26,8 @@ def test_draws_follow_the_hypergeometric_law():
 def test_the_matrix_has_exact_margins_for_a_trillion_rows():
     sent, received = [10**11, 0, 9 * 10**11], np.full(4, 25 * 10**10)
     matrix = np.array([*sharding.communication_matrix(np.random.default_rng(0), sent, received)])
-    assert matrix.min() >= 0 and list(matrix.sum(axis=1)) == sent and (
-        matrix.sum(axis=0) == received
-    ).all()
+    assert matrix.min() >= 0 and list(matrix.sum(axis=1)) == sent
+    assert (matrix.sum(axis=0) == received).all()
 
 
 def test_the_shuffle_is_even_mixed_and_independent_of_partitioning(spark, either_route):
@@ -55,6 +54,19 @@ def test_odd_rows_are_all_kept_whole(spark, key, shards):
     assert as_tuples(row[:-2] for row in rows) == as_tuples(docs)
 
 
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_sources(spark, monkeypatch):
+    draw_matrix, largest = sharding._draw_matrix, []
+
+    def noting(spark, sent, *rest):
+        largest.append(sent.max())
+        return draw_matrix(spark, sent, *rest)
+
+    monkeypatch.setattr(sharding, "_draw_matrix", noting)
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    assert_even_and_gapless(sharding.assign_shards(rows, 8).collect(), 8)
+    assert max(largest) < 100
+
+
 def test_shards_are_written_to_their_own_folders(spark, tmp_path):
     sharding.write_shards(spark.range(10).toDF("doc_id"), str(tmp_path / "out"), 3)
     assert [len(pq.read_table(tmp_path / "out" / f"shard={n}")) for n in range(3)] == [4, 3, 3]

@@ -23,6 +23,8 @@ from tillhouse.session import checkpoint, materialize
 TASK_ROWS = 1_000_000
 # The matrix has the square of this many cells. Beyond the upper limit, tasks grow instead.
 FEWEST_PARTS, MOST_PARTS = 256, 2**14
+# Only repeated keys can give a source this many times its share of the rows.
+CROWDING = 3
 
 
 def draw_without_replacement(
@@ -101,10 +103,10 @@ def assign_shards(
 ) -> DataFrame:
     """All rows with their columns, and with a `shard` and a `slot` in it, both gapless from 0.
 
-    Shard sizes are at most one apart. Existing columns of those two names are replaced. The result
-    depends only on the `key`s and the `seed`, not on how the rows are partitioned. Rows with null
-    or repeated keys get slots of their own too, but start in one source; if they are many, pass no
-    key, and rows are told apart by their place in a stored copy.
+    Shard sizes are at most one apart. Existing columns of those two names are replaced. With
+    distinct `key`s, the result depends only on them and the `seed`, not on how the rows are
+    partitioned. Rows with null or repeated keys get slots of their own too. If they would crowd a
+    source, or there is no key, rows are told apart by their place in a stored copy instead.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -118,6 +120,8 @@ def assign_shards(
     sent = np.zeros(parts, np.int64)
     for source, count in named.groupBy("source").count().collect():
         sent[source] = count
+    if key and sent.max() > CROWDING * (total / parts + 100):
+        return assign_shards(rows, shards, None, seed)
     per_shard = -(-parts // shards)
     received = np.array([_even_parts(size, per_shard) for size in _even_parts(total, shards)])
     matrix = _draw_matrix(rows.sparkSession, sent, received.ravel(), seed)

@@ -23,9 +23,8 @@ def model(spark):
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
     random = np.random.default_rng(0)
-    potentials, moves, lengths = random.random((6, 3)), random.random((3, 3)), np.array(
-        [2, 0, 5, 1, 5]
-    )
+    potentials, moves = random.random((6, 3)), random.random((3, 3))
+    lengths = np.array([2, 0, 5, 1, 5])
     tokens = random.integers(6, size=lengths.sum())
     beliefs, pairs = [], np.zeros((3, 3))
     for chain in np.split(tokens, lengths.cumsum()[:-1]):
@@ -55,9 +54,8 @@ def test_words_of_code_switched_text_get_their_own_languages(spark, model):
     assert mixed.langs == [name for name, count in runs for _ in range(count)]
     assert mixed.words == text.replace(" - ", " ").split() and empty.words == []
     whole = language.identify_languages(docs, model).where("doc_id = 1").first()
-    assert (whole.lang_pred, whole.n_words) == ("aa", 40) and whole.score == pytest.approx(
-        19 / 40, abs=0.02
-    )
+    assert (whole.lang_pred, whole.n_words) == ("aa", 40)
+    assert whole.score == pytest.approx(19 / 40, abs=0.02)
 
 
 def test_odd_rows(spark, model):
@@ -77,9 +75,8 @@ def test_the_filter_rejects_letterless_and_thoroughly_mixed_texts(spark, model):
         spark, [(1, prose(9, 30)), (2, prose(9, 30, "bb")), (3, None), (4, "42"), (5, mixed)]
     )
     assert as_tuples(language.keep_identified(docs, model)) == as_tuples(docs.where("doc_id < 3"))
-    assert as_tuples(
-        language.keep_identified(docs, model, languages=["bb"]).select("doc_id")
-    ) == [(2,)]
+    of_one_language = language.keep_identified(docs, model, languages=["bb"])
+    assert as_tuples(of_one_language.select("doc_id")) == [(2,)]
 
 
 def test_no_labels_one_label_and_no_rows(spark, model):
@@ -92,9 +89,8 @@ def test_no_labels_one_label_and_no_rows(spark, model):
 
 
 def test_the_sample_is_bounded_and_includes_rare_languages(spark):
-    rows = [("aa", prose(n, 200)) for n in range(500)] + [
-        ("bb", "ein berlich")
-    ] * 300 + [("cc", "ли")]
+    rows = [("aa", prose(n, 200)) for n in range(500)]
+    rows += [("bb", "ein berlich")] * 300 + [("cc", "ли")]
     sample = language._sample(labelled(spark, rows), 30, 50)
     assert len(sample) <= 30 and max(len(row.text) for row in sample) == 50
     assert {row.lang for row in sample} == {"aa", "bb", "cc"}

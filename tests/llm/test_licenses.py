@@ -9,16 +9,12 @@ from tillhouse.llm.license_rules import RULES, Rule
 from tillhouse.llm.licenses import Scanner, scan_licenses
 
 SCANNER = Scanner(RULES)
+PHRASES = ["Under the MIT license", "cc-by_NC", "apache license version 2"]
 
 
 def labels(text, scanner=SCANNER):
-    return sorted(
-        {
-            found.label
-            for found in scanner.scan(text.encode())[1]
-            if found.label and not found.suppressed
-        }
-    )
+    _, detections = scanner.scan(text.encode())
+    return sorted({found.label for found in detections if found.label and not found.suppressed})
 
 
 @pytest.mark.parametrize(
@@ -66,31 +62,15 @@ def test_only_containment_in_an_equal_or_higher_priority_suppresses():
         Rule("high", "<b> c", 9),
         Rule("twin", "b <c>", 9),
         Rule("inner", "<d>", 1),
+        Rule("across", "d <e>", 0),
     ]
-    assert labels("a b c d e", Scanner([*rules, Rule("across", "d <e>", 0)])) == [
-        "across", "high", "low"
-    ]
+    assert labels("a b c d e", Scanner(rules)) == ["across", "high", "low"]
     with pytest.raises(ValueError, match="keyword"):
         Scanner([Rule("ungated", "a b", 1)])
 
 
 @settings(deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [
-                "Under the MIT license",
-                "cc-by_NC",
-                "cc",
-                " ",
-                ",\n",
-                "é",
-                "2",
-                "apache license version 2",
-            ]
-        )
-    )
-)
+@given(st.lists(st.sampled_from([*PHRASES, "cc", " ", ",\n", "é", "2"])))
 def test_base_phrases_are_found_at_every_place(fragments):
     text = "".join(fragments)
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
@@ -102,18 +82,16 @@ def test_base_phrases_are_found_at_every_place(fragments):
         if words[at : at + len(phrase)] == phrase
     ]
     count, detections = SCANNER.scan(text.encode())
-    assert (count, [found.first_word for found in detections if found.pinned]) == (
-        len(words), places
-    )
+    assert count == len(words)
+    assert [found.first_word for found in detections if found.pinned] == places
 
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [
         *odd_rows(), (20, prose(0, 80_000) + " all rights reserved"), (21, "cc by nc " * 20_000)
     ]
-    found = scan_licenses(documents(spark, rows)).select(
-        "doc_id", "n_words", "labels", "score"
-    ).collect()
+    scanned = scan_licenses(documents(spark, rows))
+    found = scanned.select("doc_id", "n_words", "labels", "score").collect()
     assert len(found) == len(rows) and (1, 0, [], 0.0) in as_tuples(found)
     expected = [(20, 80_003, ["all-rights-reserved"], 0.5), (21, 60_000, ["cc-by-nc"], 0.8)]
     assert as_tuples(row for row in found if row.labels) == expected

@@ -153,6 +153,4 @@ def test_sample_pages_give_exactly_their_article_element(spark, data_root):
     expected = {
         row.page_id: article(row.html) for row in plans.read_table(spark, folder, "pages").collect()
     }
-    assert {
-        row.page_id: row.text for row in plans.page_articles(spark, folder).collect()
-    } == expected
+    assert dict(plans.page_articles(spark, folder).select("page_id", "text").collect()) == expected

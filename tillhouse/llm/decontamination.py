@@ -44,6 +44,10 @@ def _shingles(width: int, hashed: bool = False) -> Column:
     return bind(_words(corpus.whole_text()), of_words)
 
 
+def _shingle_hash(width: int) -> Column:
+    return F.xxhash64(*(F.col("shingle")[offset] for offset in range(width)))
+
+
 def _needed(shingles: Column, threshold: float) -> Column:
     """How many of so many shingles a match has. Decimals keep 80% of 35 at exactly 28."""
     return F.ceil(shingles * F.lit(threshold).cast("decimal(10, 9)")).cast("long")
@@ -63,7 +67,7 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
             "item_id",
             F.size("shingles").cast("long").alias("item_shingles"),
             F.explode("shingles").alias("shingle"),
-        ).withColumn("hash", F.xxhash64(*(F.col("shingle")[offset] for offset in range(width))))
+        ).withColumn("hash", _shingle_hash(width))
     )
 
 
@@ -132,7 +136,7 @@ def contaminated_pairs(
     suspect_shingles = (
         corpus.with_ids(docs.select("doc_id", "text"), candidates)
         .select("doc_id", F.explode(_shingles(width)).alias("shingle"))
-        .withColumn("hash", F.xxhash64(*(F.col("shingle")[offset] for offset in range(width))))
+        .withColumn("hash", _shingle_hash(width))
     )
     known = materialize(shingles.select("hash").distinct())
     # A struct equals another even where its field is null, so rows without an id join as well.

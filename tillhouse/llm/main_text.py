@@ -59,9 +59,8 @@ class Weights(NamedTuple):
 
 def _features(page: Page, layout: Layout) -> Iterator[tuple[float, ...]]:
     """Each block's features, in the order of `Weights`."""
-    for (text, link_share, element), inside, framed in zip(
-        page.blocks, layout.in_body, layout.framed
-    ):
+    placed = zip(page.blocks, layout.in_body, layout.framed)
+    for (text, link_share, element), inside, framed in placed:
         yield (
             1,
             min(log2(1 + len(text) / 10), 5),

@@ -175,9 +175,8 @@ class Layout:
         siblings = {each for each in self.holders if self._holder_of.get(each.parent) is parent}
         if not self._has_title(parent) or _within(self._links_before, parent):
             # The parent is no article, so only sections that look just like the core go with it.
-            alike = {
-                one for one in siblings if one.tag + one.attributes == core.tag + core.attributes
-            }
+            look = (core.tag, core.attributes)
+            alike = {each for each in siblings if (each.tag, each.attributes) == look}
             return alike if core.attributes or core.tag == "section" else set()
         if self._marked[core] is core:
             return {parent, *filter(self._has_title, siblings)}

@@ -16,7 +16,20 @@ from tillhouse.llm import batches, range_coder, token_files
 from tillhouse.llm.plans import BYTE_TOKENIZER
 
 FRAGMENTS = [
-    " ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "'s", "'", "the", "12", "<|endoftext|>", "é"
+    " ",
+    "  ",
+    "\n",
+    "\u00a0",
+    "\u2003",
+    "\x1c",
+    "'s",
+    "'",
+    "the",
+    "12",
+    ".",
+    "a,",
+    "<|endoftext|>",
+    "é",
 ]
 TEXTS = st.lists(st.text(max_size=4) | st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 

@@ -42,8 +42,9 @@ _PARQUET_OPTIONS = {
 class TextEncoder:
     """The ids that a `tokenizers` definition gives to whole texts, without special tokens.
 
-    A plain byte-level BPE starts afresh at a space before anything but white space, so its texts
-    are cut there and every distinct word is tokenized once. Other kinds get the texts uncut.
+    A plain byte-level BPE starts afresh at a space before anything but white space, and where
+    letters end. Its texts are cut there, and every distinct word is tokenized once. Other kinds get
+    the texts uncut.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -60,7 +61,8 @@ class TextEncoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not settings["normalizer"]
-            and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
+            and not any(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added)
+            and not any(" " in each["content"] for each in added)
         )
         self._memo = batches.WordMemo(self._encode_words)
         self._token_bytes = np.zeros(self.vocabulary, np.int32)
@@ -68,13 +70,18 @@ class TextEncoder:
         self._opens_word = np.arange(256) > ord(" ")
         # In UTF-8, all white space beyond ASCII begins with one of these bytes.
         self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        self._ends_letters = np.ones(256, bool)
         for each in added:
             content = each["content"].encode()
-            self._token_bytes[each["id"]], self._opens_word[content[0]] = len(content), False
+            self._token_bytes[each["id"]] = len(content)
+            self._opens_word[content[0]] = self._ends_letters[list(content)] = False
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        return spaces[self._opens_word[data[spaces + 1]]]
+        places = np.flatnonzero(data[1:-1] < ord("A"))
+        before, here, after = (data[shift:].take(places) for shift in range(3))
+        opens = (here == ord(" ")) & self._opens_word.take(after)
+        return places[opens | self._is_letter.take(before) & self._ends_letters.take(here)] + 1
 
     def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
         for text in texts.cast(pa.string()).to_pylist():

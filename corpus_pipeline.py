@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import decontamination, exact_dedup, language, sentence_pieces, simhash
 from tillhouse.llm.plans import PIECE_MODEL, read_table
 from tillhouse.session import materialize
+from tillhouse.sizing import spread_over_cores
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_over_cores(read_table(spark, sf_dir, "documents"), "doc_id")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

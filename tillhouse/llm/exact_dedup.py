@@ -7,6 +7,8 @@ compared byte for byte, so neither a false hit nor a hash collision can merge di
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +22,8 @@ from tillhouse.session import materialize, shuffle_partitions
 
 # A task holds one bucket, and needs about 100 bytes of memory for each of its keys.
 BUCKET_KEYS = 1_000_000
+# Arrow batches hold 10,000 rows by default.
+BATCHES_COUNTED_TOGETHER = 100
 
 _SHARD_COLUMNS = "bucket int, slots binary, keys array<long>, holders array<long>, hits array<long>"
 
@@ -33,13 +37,20 @@ def _key(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 16), 16, -10).cast("long").alias("key")
 
 
+def _count_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send a key's copies from one task as one row, so that a hot text cannot swell its bucket."""
+    for piece in batched(batches, BATCHES_COUNTED_TOGETHER):
+        counts = pa.Table.from_batches(piece)["key"].value_counts()
+        yield pa.record_batch(counts.flatten(), ["key", "holders"])
+
+
 def _apply_changes(bucket: tuple, shard: pa.Table, changes: pa.Table) -> pa.Table:
     live = LiveKeys(CuckooFilter.empty(), {})
     for stored in shard.to_pylist():
         live = LiveKeys(CuckooFilter(stored["slots"]), dict(zip(stored["keys"], stored["holders"])))
     changes = changes.sort_by("key")
     pairs = zip(changes["key"].to_pylist(), changes["holders"].to_pylist())
-    hits = [key for key, holders in pairs if live.change(key, holders)]
+    hits = {key for key, holders in pairs if live.change(key, holders)}
     lists = {"keys": live.holders, "holders": live.holders.values(), "hits": hits}
     return pa.table(
         {
@@ -102,8 +113,8 @@ class DigestIndex(NamedTuple):
         return shards.cogroup(keys.withColumn("bucket", bucket).groupBy("bucket"))
 
     def _changed(self, keys: DataFrame, sign: int) -> DigestIndex:
-        # Copies are counted before the shuffle, so a hot text cannot swell its bucket.
-        changes = keys.groupBy("key").agg((sign * F.count("*")).alias("holders"))
+        counted = keys.select("key").mapInArrow(_count_within_task, "key long, holders long")
+        changes = counted.withColumn("holders", sign * F.col("holders"))
         paired = self._beside(changes, "slots", "keys", "holders")
         changed = paired.applyInArrow(_apply_changes, _SHARD_COLUMNS)
         return self._replace(shards=materialize(changed))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, frame, orders_of, rows_of
 from tests.comparison import assert_same_rows, run_in_duckdb
 from tests.odd_shop import land_odd_shop
+from tillhouse.models.returns import return_risk
 from tillhouse.operators import cohorts, forecast, quality, rfm, sales
 from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.filters import OrderFilter
@@ -259,6 +260,12 @@ def test_datasets_from_shared_aggregates_equal_their_own_reports(store, history)
         assert_same_rows(store.read(name).collect(), expected.collect())
 
 
+def test_a_model_can_be_applied_in_a_session_that_has_run_the_writing_jobs(store, landed, history):
+    load.build_warehouse(landed, store)
+    dashboard.store_datasets(store, history, {"monthly": dashboard.Dataset(sales.monthly_revenue)})
+    assert return_risk(history, date(2025, 1, 1)).collect()
+
+
 def test_derived_tables_are_replaced_by_a_rerun(store, history, landed):
     for _ in range(2):
         derived.store_clean_orders(store, history, landed.city_geography)

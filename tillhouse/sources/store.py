@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -279,11 +279,11 @@ class Release:
     def _write(self, name: str, table: _Table, rows: DataFrame) -> _Part:
         # The random suffix keeps a second attempt apart from the files of a stopped one.
         part = _Part(f"{name}/{self.number:06d}-{uuid.uuid4().hex[:8]}")
-        written = Observation()
-        if table.partition_by:
-            rows = rows.observe(written, F.count("*").alias("rows"))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.sorted_by)
         FORMATS[table.file_format].write(rows, self.store._location(part), table.partition_by)
-        part.rows = written.get["rows"] if table.partition_by else None
+        if table.partition_by:
+            # This reads only footers. An `Observation` would leave a Spark 4.1 session unable to
+            # serialize fitted MLlib models.
+            part.rows = self.store._read_parts(table, [part]).count()
         return part

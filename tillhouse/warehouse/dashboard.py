@@ -11,17 +11,16 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
 from tillhouse.operators import cohorts, experiments, forecast, geography, products, rfm, sales
 from tillhouse.operators.customers import without_guests
 from tillhouse.operators.filters import OrderFilter, filter_orders
-from tillhouse.schemas import LONG, TEXT, record
-from tillhouse.session import concurrently, constant_rows, materialize
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources.store import Release, TableStore
 
 log = logging.getLogger(__name__)
@@ -40,12 +39,6 @@ class Dataset:
     revenue_column: str | None = "total_revenue"
     shared: tuple[Step, ...] = ()
 
-    def totals(self, rows: DataFrame) -> list[Column]:
-        """The count and the revenue of the dataset's `rows`; null revenue if they hold none."""
-        known = self.revenue_column in rows.columns
-        revenue = F.col(self.revenue_column) if known else F.lit(None).cast("long")
-        return [F.count("*").alias("row_count"), F.sum(revenue).alias("revenue")]
-
 
 def _customer_months(orders: DataFrame) -> DataFrame:
     """Each customer's orders of a month as if they were one, dated like the last of them."""
@@ -111,10 +104,9 @@ def store_datasets(
     """Compute datasets side by side and publish them together. Returns the errors, by dataset.
 
     One that fails does not stop the others. It is left out of the release, so that the dashboard
-    never mixes figures from different runs or filters. The manifest gets each one's rows and
-    revenue.
+    never mixes figures from different runs or filters.
     """
-    failures, contents, computed, lock = {}, {}, {(): orders}, threading.RLock()
+    failures, computed, lock = {}, {(): orders}, threading.RLock()
 
     def after(steps: tuple[Step, ...]) -> DataFrame:
         if steps not in computed:
@@ -124,11 +116,8 @@ def store_datasets(
         return computed[steps]
 
     def attempt(release: Release, name: str) -> None:
-        dataset, written = wanted[name], Observation()
         try:
-            rows = dataset.compute(after(dataset.shared))
-            release.replace(name, rows.observe(written, *dataset.totals(rows)))
-            contents[name] = written.get
+            release.replace(name, wanted[name].compute(after(wanted[name].shared)))
         except Exception as error:
             log.exception("The dashboard dataset '%s' failed.", name)
             release.withdraw(name)
@@ -136,9 +125,7 @@ def store_datasets(
 
     with store.release() as release:
         concurrently(store.spark, *(partial(attempt, release, name) for name in wanted))
-    store.manifest.update(
-        refreshed_at=datetime.now(UTC).isoformat(), datasets=contents, failed_datasets=failures
-    )
+    store.manifest.update(refreshed_at=datetime.now(UTC).isoformat(), failed_datasets=failures)
     return failures
 
 
@@ -148,7 +135,13 @@ def refresh_dashboard(store: TableStore, orders: DataFrame, selection: OrderFilt
     A dataset that failed has a null `row_count`; its error is in the manifest.
     """
     wanted = datasets(selection)
-    store_datasets(store, orders, wanted)
-    contents = dict.fromkeys(wanted, {}) | store.manifest.read()["datasets"]
-    listed = [(name, held.get("row_count"), held.get("revenue")) for name, held in contents.items()]
-    return constant_rows(store.spark, listed, record(dataset=TEXT, row_count=LONG, revenue=LONG))
+    failures = store_datasets(store, orders, wanted)
+
+    def describe(name: str) -> DataFrame:
+        nothing = F.lit(None).cast("long")
+        if name in failures:
+            return store.spark.range(1).select(F.lit(name), nothing, nothing)
+        revenue = F.sum(wanted[name].revenue_column or nothing)
+        return store.read(name).agg(F.lit(name), F.count("*"), revenue)
+
+    return reduce(DataFrame.union, map(describe, wanted)).toDF("dataset", "row_count", "revenue")

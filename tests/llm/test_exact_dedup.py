@@ -77,5 +77,19 @@ def test_a_digest_lives_until_its_last_holder_is_deleted(spark):
     assert index.insert(documents(spark, [(5, "b"), (6, "c")])).hits().count() == 1
 
 
+def test_an_index_that_outgrows_its_buckets_gets_more_and_keeps_its_counts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_KEYS", 20)
+    early = documents(spark, [(-1, "twice"), (-2, "twice"), (-3, "once")])
+    late = documents(spark, [(n, f"text {n}") for n in range(400)])
+    small = DigestIndex.empty(spark, 3).insert(early)
+    grown = small.insert(late)
+    sizes = [len(shard["keys"]) for shard in grown.shards.collect()]
+    assert grown.buckets > small.buckets and sum(sizes) == 402 and max(sizes) <= 20
+
+    everything = early.union(late)
+    found = grown.delete(early.where("doc_id < -1")).find(everything, everything)
+    assert sorted(row.doc_id for row in found.collect()) == list(range(-2, 400))
+
+
 def test_empty_table(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0

@@ -112,16 +112,27 @@ class DigestIndex(NamedTuple):
         shards = self.shards.select("bucket", *stored).groupBy("bucket")
         return shards.cogroup(keys.withColumn("bucket", bucket).groupBy("bucket"))
 
-    def _changed(self, keys: DataFrame, sign: int) -> DigestIndex:
-        counted = keys.select("key").mapInArrow(_count_within_task, "key long, holders long")
-        changes = counted.withColumn("holders", sign * F.col("holders"))
+    def _applied(self, changes: DataFrame) -> DigestIndex:
         paired = self._beside(changes, "slots", "keys", "holders")
         changed = paired.applyInArrow(_apply_changes, _SHARD_COLUMNS)
         return self._replace(shards=materialize(changed))
 
+    def _changed(self, keys: DataFrame, sign: int) -> DigestIndex:
+        counted = keys.select("key").mapInArrow(_count_within_task, "key long, holders long")
+        return self._applied(counted.withColumn("holders", sign * F.col("holders")))
+
+    def _with_room_for(self, arrivals: int) -> DigestIndex:
+        """The index, dealt anew from its stored keys if the arrivals could overfill its buckets."""
+        needed = arrivals + (self.shards.agg(F.sum(F.size("keys"))).first()[0] or 0)
+        if needed <= self.buckets * BUCKET_KEYS:
+            return self
+        stored = self.shards.select(F.inline(F.arrays_zip("keys", "holders")))
+        larger = DigestIndex.empty(self.shards.sparkSession, 2 * needed)
+        return larger._applied(stored.toDF("key", "holders"))
+
     def insert(self, docs: DataFrame) -> DigestIndex:
-        """The index with the `text` of each of these rows added."""
-        return self._changed(docs.select(_key(_digest())), 1)
+        """The index with the `text` of each of these rows added, in more buckets if need be."""
+        return self._with_room_for(docs.count())._changed(docs.select(_key(_digest())), 1)
 
     def delete(self, docs: DataFrame) -> DigestIndex:
         """The index without these rows. A digest lives until its last holder is deleted."""

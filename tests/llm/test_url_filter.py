@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import as_tuples, table
+from tillhouse.llm import url_filter
 from tillhouse.llm.bloom_cascade import build_cascade, listed_among
 from tillhouse.llm.plans import URL_RULES
 from tillhouse.llm.url_filter import judge_urls
@@ -53,7 +54,9 @@ def test_worked_cases(spark):
     assert "Join" not in plan and "Python" not in plan
 
 
-def test_many_rules_against_brute_force(spark):
+@pytest.mark.parametrize("rules_per_pass", [url_filter.RULES_PER_PASS, 300])
+def test_many_rules_against_brute_force(spark, monkeypatch, rules_per_pass):
+    monkeypatch.setattr(url_filter, "RULES_PER_PASS", rules_per_pass)
     draw = random.Random(0)
 
     def place():

@@ -3,6 +3,7 @@
 A URL's *keys* are the rules that would fit it: a tail of its host followed by a head of its path.
 The keys of all pages are the universe of a Bloom filter cascade that tells which of them are rules.
 A second cascade, over the rules alone, tells which of those block. Pages are never shuffled.
+A list too long for one cascade is applied in parts, each of which may overrule those before it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tillhouse.llm.bloom_cascade import build_cascade, listed_among
 from tillhouse.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# The first filter of so many rules takes under 10 MB, even against ten trillion keys.
+RULES_PER_PASS = 2_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -52,6 +55,32 @@ def _keys(rules: DataFrame) -> Column:
     return F.transform(F.from_json(F.lit(shapes), "array<array<int>>"), key)
 
 
+def _precedence(key: Column) -> Column:
+    host_length = F.length(F.substring_index(key, "/", 1))
+    return F.struct(F.length(key).alias("length"), host_length.alias("host"), key.alias("key"))
+
+
+def _overruled(judged: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pages, with a new `rule` and `verdict` where one of these rules takes precedence."""
+    keyed = judged.withColumn("keys", _keys(rules))
+    ruled = build_cascade(rules, keyed)
+    blocking = build_cascade(
+        rules.where(F.col("verdict") == BLOCK), rules.select(F.array("key").alias("keys"))
+    )
+    earlier, winner = F.col("rule"), F.col("winner")
+    fitting = F.array_compact(F.array_append(listed_among(F.col("keys"), ruled), earlier))
+    verdict = (
+        F.when(winner.eqNullSafe(earlier), F.col("verdict"))
+        .when(F.size(listed_among(F.array(winner), blocking)) > 0, BLOCK)
+        .otherwise(ALLOW)
+    )
+    return (
+        keyed.withColumn("winner", F.array_max(F.transform(fitting, _precedence))["key"])
+        .withColumns({"verdict": verdict, "rule": winner})
+        .drop("keys", "winner")
+    )
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Each row's `page_id`, `url`, `host`, `path`, the `rule` that decides it, and the `verdict`.
 
@@ -64,22 +93,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     one without a host or verdict is ignored.
     """
     rules, url = _checked(rules), F.coalesce("url", F.lit(""))
-    parsed = pages.select(
+    judged = pages.select(
         "page_id",
         "url",
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("keys", _keys(rules))
-    ruled = build_cascade(rules, parsed)
-    blocking = build_cascade(
-        rules.where(F.col("verdict") == BLOCK), rules.select(F.array("key").alias("keys"))
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(default).alias("verdict"),
     )
-
-    def precedence(key: Column) -> Column:
-        host_length = F.length(F.substring_index(key, "/", 1))
-        return F.struct(F.length(key).alias("length"), host_length.alias("host"), key.alias("key"))
-
-    rule = F.array_max(F.transform(listed_among(F.col("keys"), ruled), precedence))["key"]
-    blocks = F.size(listed_among(F.array("rule"), blocking)) > 0
-    verdict = F.when(F.col("rule").isNull(), default).when(blocks, BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict).drop("keys")
+    passes = rules.count() // RULES_PER_PASS + 1
+    for number in range(passes):
+        part = rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        judged = _overruled(materialize(judged) if number else judged, part)
+    return judged

@@ -93,9 +93,26 @@ def test_unigram_models_with_any_normaliser(rules, prefix, trim):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_pieces_stay_whole_and_are_not_normalised(kind):
+    # Made-up markers that overlap each other and ordinary pieces.
+    markers = ["<Turn>", "<Turn>>", "n><T", "ﬁ①", "cabfi", "bfic", "▁[X]", "[Y]▁ab", "\n\n"]
+    folding = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True
+    ).serialized_model_proto()
+    content = batches.tokenizer_file(PIECE_MODEL) if kind == "bpe" else unigram_model(folding)
+    for marker in markers:
+        content += field(1, field(1, marker.encode()) + field(3, piece_model.USER_DEFINED))
+    draw, parts = random.Random(3), [*markers, *"abcfi1 ", "[X]", "[Y] ", "<Tur", "the", "\n", "Ａ"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(3000)]
+    codec, library = codec_and_library(content)
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert_like_the_library(content, ["ab<Turn>ﬁ① [X] c"])
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        piece_model.parse_model(unigram_model(extra_kind=4))
+    with pytest.raises(ValueError, match="unused"):
+        piece_model.parse_model(unigram_model(extra_kind=5))
 
 
 def test_odd_rows_survive_the_round_trip(spark):

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 # The kinds of piece and of model that can be compiled, numbered as in the file format.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
 SPACE_MARK = "▁"
@@ -66,8 +66,8 @@ def parse_model(content: bytes) -> PieceModel:
     marks_word_ends, marks_spaces = trainer.get(24), normaliser.get(5, 1)
     if kind not in (UNIGRAM, BPE) or marks_word_ends or not marks_spaces:
         raise ValueError("Only unigram and BPE models that mark the starts of words are supported.")
-    if any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces):
-        raise ValueError("Models with user-defined or unused pieces are not supported.")
+    if any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE) for piece in pieces):
+        raise ValueError("Models with pieces marked as unused are not supported.")
     return PieceModel(
         pieces,
         merges=kind == BPE,

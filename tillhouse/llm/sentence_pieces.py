@@ -19,6 +19,7 @@ from tillhouse.llm.piece_model import (
     NORMAL,
     SPACE_MARK,
     UNKNOWN,
+    USER_DEFINED,
     Piece,
     PieceModel,
     parse_model,
@@ -43,7 +44,7 @@ class PieceCodec:
             self._ends_word[[SPACE_MARK.encode()[-1], *TEXT_START]] = False
 
     def _surface(self, piece: Piece) -> bytes:
-        if piece.kind == NORMAL:
+        if piece.kind in (NORMAL, USER_DEFINED):
             return piece.text.replace(SPACE_MARK, " ").encode()
         if piece.kind == BYTE:
             return bytes([int(piece.text[1:-1], 16)])

@@ -12,23 +12,30 @@ A unigram model's grammar allows everything. A BPE model's scores are merge rank
 nothing, so its grammar gives infinite weight to any two pieces that the merges would not leave side
 by side. One path remains, and it is the BPE segmentation (Berglund, Martens and van der Merwe,
 "Constructing a BPE Tokenization DFA", 2024).
+
+User-defined pieces, such as chat markers, pass the normaliser unchanged. A unigram model makes them
+nearly free. Under BPE every path must take them, so the search runs only from one to the next.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import cache
 from itertools import pairwise
 from math import inf
 
 import numpy as np
 
-from tillhouse.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from tillhouse.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 
 # The input symbol that begins every text. It is never part of UTF-8.
 TEXT_START = b"\xff"
 # A character without a piece weighs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
+# A unigram model scores a user-defined piece this much for each byte after its first.
+USER_BONUS = 0.1
 # The grammar has an arc for every two pieces. They are compiled on use, and this many are kept.
 KEPT_GRAMMAR_ARCS = 1_000_000
 
@@ -36,6 +43,15 @@ _OPENING, _INSIDE, _GAP = range(3)
 _FREE = -1
 
 
+def _user_pieces(model: PieceModel) -> dict[str, int]:
+    return {piece.text: n for n, piece in enumerate(model.pieces) if piece.kind == USER_DEFINED}
+
+
+def _longest_of(texts: Iterable[str]) -> str:
+    """A pattern that captures the longest of these texts at a place. Without any, it never fits."""
+    return f"({'|'.join(map(re.escape, sorted(texts, key=len, reverse=True))) or '(?!)'})"
+
+
 class Normaliser:
     """A deterministic transducer from UTF-8 to the characters that pieces are made of."""
 
@@ -44,6 +60,7 @@ class Normaliser:
         units = np.frombuffer(model.character_map[4 : 4 + size], "<u4").astype(np.int64)
         self._units, self._outputs = units.tolist(), model.character_map[4 + size :]
         self._jumps = (units >> 10 << ((units & 0x200) >> 6)).tolist()
+        self._verbatim = re.compile(_longest_of(_user_pieces(model)).encode())
 
         prefix = SPACE_MARK if model.adds_prefix else ""
         # By state: what is written before a character, and the output and next state for a space.
@@ -58,6 +75,10 @@ class Normaliser:
         """Replace the longest matches of the character map, which is a double-array trie."""
         written, start = bytearray(), 0
         while start < len(data):
+            if verbatim := self._verbatim.match(data, start):
+                written += verbatim[0]
+                start = verbatim.end()
+                continue
             node, stop, output = self._jumps[0], start + 1, data[start : start + 1]
             for at in range(start, len(data)):
                 node ^= data[at]
@@ -145,12 +166,13 @@ class Transducer:
         # A trie. Each character leads to the next state's arcs, and the piece that ends there.
         self._lexicon: dict[str, list] = {}
         self._bytes = {}
+        self._forced = _user_pieces(model) if model.merges else {}
+        self._at_forced = re.compile(_longest_of(self._forced))
         for number, piece in enumerate(model.pieces):
             if piece.kind == NORMAL:
-                node = [self._lexicon]
-                for character in piece.text:
-                    node = node[0].setdefault(character, [{}, None, inf])
-                node[1:] = number, -piece.score
+                self._add_piece(piece.text, number, -piece.score)
+            elif piece.kind == USER_DEFINED and not model.merges:
+                self._add_piece(piece.text, number, -USER_BONUS * (len(piece.text.encode()) - 1))
             elif piece.kind == BYTE:
                 self._bytes[int(piece.text[1:-1], 16)] = number
             elif piece.kind == UNKNOWN:
@@ -158,6 +180,12 @@ class Transducer:
         rarest = min(piece.score for piece in model.pieces if piece.kind == NORMAL)
         self._fallback_weight = UNKNOWN_PENALTY - rarest
 
+    def _add_piece(self, text: str, number: int, weight: float) -> None:
+        node = [self._lexicon]
+        for character in text:
+            node = node[0].setdefault(character, [{}, None, inf])
+        node[1:] = number, weight
+
     def _compile_arc(self, state: int, piece: int) -> int | None:
         self._arc_count += 1
         if self._arc_count % KEPT_GRAMMAR_ARCS == 0:
@@ -173,8 +201,16 @@ class Transducer:
         return path
 
     def shortest_path(self, data: bytes) -> list[int]:
-        """The ids of a stretch of text. Arcs only go forward, so one pass relaxes them all."""
-        symbols = self._normaliser.run(data)
+        """The ids of a stretch of text."""
+        symbols, ids = self._normaliser.run(data), []
+        if not self._forced:
+            return self._search(symbols)
+        for number, part in enumerate(self._at_forced.split(symbols)):
+            ids += [self._forced[part]] if number % 2 else self._search(part)
+        return ids
+
+    def _search(self, symbols: str) -> list[int]:
+        """The lightest path's ids. Arcs only go forward, so one pass relaxes them all."""
         length = len(symbols)
         # By input position and grammar state: the least weight so far, and that path's ids.
         reached: dict[int, dict] = {0: {_FREE: (0.0, None)}}

@@ -58,6 +58,14 @@ def test_colliding_keys_do_not_merge_different_texts(spark, monkeypatch):
     assert as_tuples(exact_duplicates(documents(spark, rows))) == as_tuples(brute_force(rows))
 
 
+def test_colliding_digests_do_not_merge_different_texts(spark, monkeypatch):
+    digest = exact_dedup._digest()
+    monkeypatch.setattr(exact_dedup, "_digest", lambda: F.substring(digest, 1, 1))
+    rows = odd_rows() + [(n, f"text {n % 80}") for n in range(100, 200)]
+    found = exact_duplicates(documents(spark, rows)).drop("text_sha256")
+    assert as_tuples(found) == as_tuples(row[:-1] for row in brute_force(rows))
+
+
 def test_dropping_leaves_one_whole_row_per_text(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (3, None), (4, ""), (None, "b")])
     kept = drop_exact_duplicates(docs)

@@ -25,6 +25,7 @@ BUCKET_KEYS = 1_000_000
 # Arrow batches hold 10,000 rows by default.
 BATCHES_COUNTED_TOGETHER = 100
 
+_SAME_TEXT = ["text_sha256", "text"]
 _SHARD_COLUMNS = "bucket int, slots binary, keys array<long>, holders array<long>, hits array<long>"
 
 
@@ -75,20 +76,36 @@ def _digests(docs: DataFrame) -> DataFrame:
 def _content_of(hits: DataFrame, docs: DataFrame, digests: DataFrame) -> DataFrame:
     """The id, digest and text of the documents whose key is among the stored `hits`."""
     suspects = join_lookup(digests, hits, ["key"], "inner")
-    return materialize(
-        corpus.with_ids(docs.select("doc_id", "text"), suspects).select(
-            "doc_id", _digest().alias("text_sha256"), corpus.whole_text().alias("text")
-        )
+    return corpus.with_ids(docs.select("doc_id", "text"), suspects).select(
+        "doc_id", _digest().alias("text_sha256"), corpus.whole_text().alias("text")
     )
 
 
-def _verify(content: DataFrame, indexed: DataFrame) -> DataFrame:
-    """The rows of `content` whose text is in `indexed`, with its last id and its count there."""
-    same = ["text_sha256", "text"]
-    groups = indexed.groupBy(same).agg(
+def _groups(content: DataFrame) -> DataFrame:
+    """Each distinct text with its last id and its count. A task sends only one of its copies."""
+    return content.groupBy(_SAME_TEXT).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    return join_lookup(content, groups, same, "inner").drop("text")
+
+
+def _verify(content: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The rows of `content` whose text is in `indexed`, with its last id and its count there."""
+    return join_lookup(materialize(content), _groups(indexed), _SAME_TEXT, "inner").drop("text")
+
+
+def _with_groups(digests: DataFrame, content: DataFrame) -> DataFrame:
+    """Add `keep_id` and `group_size` to the digests of the rows that are in `content`.
+
+    Once the comparison has shown each digest to stand for one text, the digest alone leads a row to
+    its group. Only after a collision must every copy's text be sent to find its own.
+    """
+    groups = materialize(_groups(content).drop("text"))
+    if groups.groupBy("text_sha256").count().where("count > 1").isEmpty():
+        return join_lookup(digests, groups, ["text_sha256"])
+    # A struct equals another even where its field is null, so rows without an id join as well.
+    row = F.struct("doc_id", "text_sha256").alias("row")
+    copies = _verify(content, content).select(row, "keep_id", "group_size").distinct()
+    return digests.select("*", row).join(copies, "row", "left")
 
 
 class DigestIndex(NamedTuple):
@@ -165,20 +182,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     digests = _digests(docs)
     index = DigestIndex.empty(docs.sparkSession, digests.count())._changed(digests, 1)
     content = _content_of(index.hits(), docs, digests)
-    # A struct equals another even where its field is null, so rows without an id join as well.
-    row = F.struct("doc_id", "text_sha256").alias("row")
-    copies = _verify(content, content).select(row, "keep_id", "group_size").distinct()
-    keep_id = F.coalesce("keep_id", "row.doc_id")
-    return (
-        digests.select(row)
-        .join(copies, "row", "left")
-        .select(
-            "row.doc_id",
-            keep_id.alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-            keep_id.eqNullSafe(F.col("row.doc_id")).alias("kept"),
-            "row.text_sha256",
-        )
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return _with_groups(digests, content).select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_sha256",
     )
 
 

@@ -96,6 +96,40 @@ def test_neighbours_keep_a_block_that_would_fall_alone():
     assert "See here" not in main_text(page, Weights(adjacent=0, same_holder=0))
 
 
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<script src=/a/b/>var words = 'Not for reading.';</script>",
+        '<script src="a.js"/><svg/>',
+        "<video>This browser cannot play it.</video><canvas>Nor can it draw.</canvas>",
+        "<span class=advert>Buy <span>these</span> shoes today.</span>",
+        '<ins class="adsbygoogle">Cheap flights.</ins><small id=cookieNote>You agree.</small>',
+        "<span hidden>Never closed",
+        f"<section id=newsletter><h3>Newsletter</h3><p>{OTHER}</p></section>",
+    ],
+)
+def test_inserts_within_an_article_are_left_out(insert):
+    page = f"<article><p>{FIRST}</p>{insert}<p>{SECOND}</p></article>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<p>One <span style='display:none'>unseen </span>line.</p>", "One line."),
+        ("<p>A <x-term>term</x-term> and <math><mi>x</mi></math> too.</p>", "A term and x too."),
+        ('<p>A <img class=ad>plain <a href="/?id=ad">link</a>.</p>', "A plain link."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ('<p><a href="/r">The report.</a><h2><a href="#two">Two</a></h2>', "The report.\nTwo"),
+        ('<h2 id="side-effects">Side effects</h2>', "Side effects"),
+        ("<section id=legal-history><h2>Legal history</h2><p>Yes</section>", "Legal history\nYes"),
+    ],
+)
+def test_parts_of_an_article_that_resemble_boilerplate_stay(part, text):
+    page = f"<article><p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+    assert main_text(page) == f"{FIRST}\n{text}\n{SECOND}"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><p title="a>b"> A&amp;B&#33; <b>bo</b>ld\n\t&lt;i&gt;'
     page += "&nbsp;1 < 2<br>next &amp;lt;</article>"

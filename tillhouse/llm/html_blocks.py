@@ -11,17 +11,22 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# Elements that lie within a line of text. All others, unknown ones too, begin and end blocks.
+# Elements that lie within a line of text. So do custom ones, which have a hyphen in their tag, if
+# they stand in a paragraph or heading. All others begin and end blocks.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math mfrac mi "
+    "mn mo mrow msqrt msub msup mtext nobr picture q rp rt ruby s samp small source span strike "
+    "strong sub sup time tt u var wbr".split()
 )
 # Elements that have no content and no end tag.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 # Elements whose content is not text of the page, and is skipped up to their end tag.
-OPAQUE_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
+OPAQUE_TAGS = frozenset(
+    "audio canvas iframe noembed noframes noscript object script style svg template textarea title "
+    "video".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph or the page's head.
 IMPLIED_ENDS = {
@@ -34,6 +39,11 @@ IMPLIED_ENDS = {
     "option": {"option"},
     "p": HEADING_TAGS,
 }
+# Words in a class, id or role that mark an advert or a notice, even within a line of text.
+INSERT_NAMES = frozenset(
+    "ad ads adsbygoogle adsense adslot advert advertisement advertising adverts consent cookie "
+    "cookies gdpr promo sponsor sponsored".split()
+)
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -43,6 +53,33 @@ _MARKUP = re.compile(
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in OPAQUE_TAGS}
 # More digits than any character's number has, and maybe more than Python will convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# A slash that ends a value without quotes belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+_MAY_BE_MARKED = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" or "tag-social" describe what an element goes with, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def names_in(attributes: str) -> set[str]:
+    """The lower-case words of a tag's class, id and role."""
+    values = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    return {part.lower() for part in _NAME_PART.findall(values)}
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes keep it from being shown."""
+    flags = _QUOTED.sub(" ", attributes).lower().replace("=", " ").split()
+    return "hidden" in flags or bool(_HIDING_STYLE.search(attributes))
+
+
+def _is_insert(attributes: str) -> bool:
+    if not _MAY_BE_MARKED.search(attributes):
+        return False
+    return is_hidden(attributes) or not INSERT_NAMES.isdisjoint(names_in(attributes))
 
 
 class Element:
@@ -71,6 +108,8 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
+        # The tag of a hidden or inserted inline element, and how many such tags are open.
+        self._skipped_tag, self._skipped_depth = "", 0
 
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -79,27 +118,43 @@ class Page:
             closing, tag, attributes = markup.groups("")
             tag = tag.lower()
             if tag in _OPAQUE_ENDS:
-                if not closing and not attributes.endswith("/"):
+                if not closing and not _SELF_CLOSING.search(attributes):
                     at = _OPAQUE_ENDS[tag].search(html, at).end()
-            elif tag == "a":
-                self._in_link = not closing and "href" in attributes.lower()
             elif tag == "br":
                 self._add_text(" ")
-            elif tag and tag not in INLINE_TAGS:
+            elif tag in INLINE_TAGS or ("-" in tag and self._is_within_a_line(tag)):
+                self._inline(tag, bool(closing), attributes)
+            elif tag:
                 self._end(tag) if closing else self._start(tag, attributes)
         self._add_text(html[at:])
         self._end_block()
         while self._current:
             self._leave()
 
+    def _is_within_a_line(self, tag: str) -> bool:
+        holds_a_line = self._current.tag == "p" or self._current.tag in HEADING_TAGS
+        return holds_a_line and not self._open_tags[tag]
+
+    def _inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            # A heading often links to itself, which does not make it part of a menu.
+            is_anchor = self._current.tag in HEADING_TAGS and "#" in attributes
+            self._in_link = not closing and "href" in attributes.lower() and not is_anchor
+        if self._skipped_depth:
+            if tag == self._skipped_tag:
+                self._skipped_depth += -1 if closing else 1
+        elif _is_insert(attributes) and not (tag in VOID_TAGS or _SELF_CLOSING.search(attributes)):
+            self._skipped_tag, self._skipped_depth = tag, 1
+
     def _add_text(self, text: str) -> None:
-        if text:
+        if text and not self._skipped_depth:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub("�", text))
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
+        self._skipped_depth = 0
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append(Block(text, min(1, self._linked / len(text)), self._current))

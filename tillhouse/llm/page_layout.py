@@ -11,7 +11,7 @@ from collections import Counter
 from itertools import accumulate, compress
 from operator import not_
 
-from tillhouse.llm.html_blocks import HEADING_TAGS, Element, Page
+from tillhouse.llm.html_blocks import HEADING_TAGS, INSERT_NAMES, Element, Page, is_hidden, names_in
 
 PAGE_TAGS = frozenset(["", "html", "body"])
 # Elements that only arrange text within whatever holds them.
@@ -21,13 +21,12 @@ FRAME_TAGS = frozenset(
     "aside button dialog fieldset footer form header label menu nav search select".split()
 )
 # Words in a class, id or role by which pages commonly mark boilerplate.
-FRAME_NAMES = frozenset(
-    "ad ads adsense adslot advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus foot footer gdpr header legal login masthead "
-    "menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
+FRAME_NAMES = INSERT_NAMES | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "contentinfo copyright dialog disclaimer discussion disqus foot footer header legal login "
+    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
     "recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar trending widget".split()
+    "subscribe toolbar topbar trending widget".split()
 )
 # Tags, and words in a class, id or role, by which pages mark an article or the area around it.
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -51,22 +50,6 @@ LEAD_CHARACTERS = 200
 MARKED_FACTOR, TITLED_FACTOR = 5, 3
 
 _NEVER_BODIES = HEADING_TAGS | PAGE_TAGS | {"p"}
-_NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as "has-sidebar" or "tag-social" describe what an element goes with, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]+")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-def _names(element: Element) -> set[str]:
-    values = _MODIFIER.sub("", " ".join(_NAMING.findall(element.attributes)))
-    return {part.lower() for part in _NAME_PART.findall(values)}
-
-
-def _is_hidden(element: Element) -> bool:
-    flags = _QUOTED.sub(" ", element.attributes).lower().replace("=", " ").split()
-    return "hidden" in flags or bool(_HIDING_STYLE.search(element.attributes))
 
 
 def _within(running: list[float], element: Element) -> float:
@@ -86,7 +69,7 @@ class Layout:
         self._marked: dict[Element, Element | None] = {root: None}
         self._holder_of, frames = {root: root}, set()
         for element in page.elements[1:]:
-            parent, names = element.parent, _names(element) if element.attributes else set()
+            parent, names = element.parent, self._names(element)
             if parent in frames or self._is_frame(element, names):
                 frames.add(element)
             is_marked = element.tag in BODY_NAMES or not BODY_NAMES.isdisjoint(names)
@@ -107,6 +90,16 @@ class Layout:
             for number, holder in enumerate(self.holders)
         ]
 
+    def _names(self, element: Element) -> set[str]:
+        """An element's names, unless they only spell its heading, like the id "side-effects"."""
+        names = names_in(element.attributes) if element.attributes else set()
+        is_section = element.tag == "section" or element.tag in HEADING_TAGS
+        if is_section and self._marked[element.parent] and element.first < element.stop:
+            text, _, opening = self._blocks[element.first]
+            if opening.tag in HEADING_TAGS and names == set(re.findall("[a-z]+", text.lower())):
+                return names if names <= FRAME_NAMES else set()
+        return names
+
     def _follows_its_title(self, core: Element) -> bool:
         if not core.first:
             return False
@@ -119,7 +112,7 @@ class Layout:
     def _is_frame(self, element: Element, names: set[str]) -> bool:
         if element.tag in PAGE_TAGS or element.tag == "main":
             return False
-        if element.attributes and _is_hidden(element):
+        if element.attributes and is_hidden(element.attributes):
             return True
         marks = FRAME_NAMES & names | FRAME_TAGS & {element.tag}
         if marks == {"header"}:

@@ -108,7 +108,9 @@ def _document_sketch(sketches: DataFrame, width: int) -> Column:
 def _join_on_hash(rows: DataFrame, stored: DataFrame) -> DataFrame:
     if corpus.are_few(stored):
         return rows.join(F.broadcast(stored), "hash")
-    return join_lookup(rows, stored, ["hash"], "inner")
+    likely, _ = corpus.screen(rows, stored, "hash")
+    # Stored, so that the search for hot hashes does not shingle the corpus a second time.
+    return join_lookup(materialize(likely), stored, ["hash"], "inner")
 
 
 def contaminated_pairs(

@@ -73,6 +73,14 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert as_tuples(kept.select("doc_id", "text")) == [(2, "a"), (4, ""), (None, "b")]
 
 
+def test_a_copy_goes_even_if_its_id_is_shared_with_a_text_that_stays(spark):
+    staying = [(1, "a"), (2, "b"), (None, "c"), (None, "d")]
+    docs = documents(spark, [*staying, (1, "b"), (None, "a"), (None, "c"), (3, None), (3, "")])
+    kept = drop_exact_duplicates(docs.withColumn("notes", F.create_map(F.lit("of"), "text")))
+    texts = kept.select("doc_id", F.coalesce("text", F.lit("")))
+    assert as_tuples(texts) == as_tuples([*staying, (3, "")])
+
+
 def test_a_digest_lives_until_its_last_holder_is_deleted(spark):
     corpus = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (4, "c")])
     arrivals = documents(spark, [(10, "a"), (11, "b"), (12, "c"), (13, "new")])

@@ -99,5 +99,13 @@ def test_dropping_leaves_the_least_id_of_each_group(spark):
     assert kept.columns == docs.columns and as_tuples(kept.select("doc_id")) == [(5,), (7,)]
 
 
+def test_one_row_of_each_group_stays_where_ids_are_null_or_shared(spark):
+    a, b, c, d = (prose(seed, 50) for seed in "abcd")
+    staying = [(1, a), (2, b), (None, c), (None, d)]
+    copies = [(1, a.upper()), (2, a), (None, b), (None, c.upper())]
+    kept = simhash.drop_near_duplicates(documents(spark, staying + copies)).collect()
+    assert as_tuples((row.doc_id, row.text.lower()) for row in kept) == as_tuples(staying)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0

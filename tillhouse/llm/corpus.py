@@ -81,14 +81,30 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _split_by_id(docs, ids)[1]
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply a deduplication's `doc_id` and `kept`, one row per document, to the documents.
+def kept_documents(docs: DataFrame, verdicts: DataFrame, content: Column) -> DataFrame:
+    """Apply a deduplication to the documents: one whole row stays of each group.
 
-    Rows that share an id stay if any of them is kept, but only one for each of their texts.
+    `verdicts` gives each row's `doc_id`, its `group`, whether it is `kept`, and the value of
+    `content`, a hash of its text. That hash tells apart the rows that share an id, null included,
+    and only those rows are regrouped. Ties between them go by hashes, so a rerun keeps the same.
     """
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
-    remaining = without_ids(docs, exceptions.where(~F.col("kept")))
-    if exceptions.where("kept").isEmpty():
+    remaining, shared_ids = without_ids(docs, exceptions), exceptions.where("kept")
+    if shared_ids.isEmpty():
         return remaining
-    return remaining.dropDuplicates(["doc_id", "text"])
+    # A struct equals another even where its field is null, so rows without an id join as well.
+    winners = (
+        with_ids(verdicts.where("kept"), shared_ids)
+        .groupBy("doc_id", "group")
+        .agg(F.min("content").alias("content"))
+        .select(F.struct("doc_id", "content").alias("name"))
+    )
+    rivals = (
+        with_ids(docs, shared_ids)
+        .select(F.struct("doc_id", content.alias("content")), whole_text(), F.struct("*"))
+        .toDF("name", "text", "row")
+        .groupBy("name", "text")
+        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    )
+    return remaining.union(rivals.join(winners, "name", "left_semi").select("row.*"))

@@ -193,5 +193,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each distinct text."""
-    return corpus.kept_documents(docs, exact_duplicates(docs))
+    """One row, with all its columns, for each distinct text, also where ids are null or shared."""
+    digest = F.col("text_sha256")
+    verdicts = exact_duplicates(docs).withColumns({"group": digest, "content": digest})
+    return corpus.kept_documents(docs, verdicts, _digest())

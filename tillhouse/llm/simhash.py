@@ -57,10 +57,15 @@ def simhash(text: bytes, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(lead > 0).tobytes(), signed=True)
 
 
+def _content() -> Column:
+    return F.xxhash64(corpus.whole_text())
+
+
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Each row's `doc_id`, and the `simhash` of its text as `value`."""
+    """Each row's `doc_id`, a plain hash of its text as `content`, and its `simhash` as `value`."""
+    rows = docs.select("doc_id", _content().alias("content"), corpus.unicode_text().alias("text"))
     each = batches.one_by_one(lambda text: (simhash(text, width),), "value long")
-    return batches.map_texts(docs, lambda texts: each(texts.cast(pa.binary())), "value long")
+    return batches.map_last_column(rows, lambda texts: each(texts.cast(pa.binary())), "value long")
 
 
 def _masks(count: int, radius: int) -> list[int]:
@@ -170,6 +175,23 @@ def near_components(values: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     return connected_components(materialize(links.where("a != b"))).toDF("value", "component")
 
 
+def _verdicts(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
+    """The `fingerprints`, with `component_id`, `kept`, and a `group` that is never null."""
+    prints = materialize(fingerprints(docs, width))
+    firsts = materialize(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")))
+    components = near_components(firsts.select("value"), max_distance)
+    linked = materialize(components.join(firsts, "value"))
+    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("least_id")))
+    named = join_lookup(linked, names, ["component"]).drop("first_id")
+    classes = firsts.join(named, "value", "left").select(
+        "value",
+        F.coalesce("component", "value").alias("group"),
+        F.coalesce("least_id", "first_id").alias("component_id"),
+    )
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return join_lookup(prints, classes, ["value"]).withColumn("kept", kept)
+
+
 def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -182,25 +204,16 @@ def near_duplicates(
     words is one shingle. A null or blank text has the fingerprint 0, which links like any other.
     Texts of any length are read whole, and repeated rows get the same verdict.
     """
-    prints = materialize(fingerprints(docs, width))
-    firsts = materialize(prints.groupBy("value").agg(F.min("doc_id").alias("first_id")))
-    components = near_components(firsts.select("value"), max_distance)
-    linked = materialize(components.join(firsts, "value"))
-    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("least_id")))
-    named = join_lookup(linked, names, ["component"]).select("value", "least_id")
-    classes = firsts.join(named, "value", "left").select(
-        "value", F.coalesce("least_id", "first_id").alias("component_id")
-    )
-    return join_lookup(prints, classes, ["value"]).select(
+    return _verdicts(docs, width, max_distance).select(
         "doc_id",
         F.lower(F.lpad(F.hex("value"), BITS // 4, "0")).alias("fingerprint"),
         "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        "kept",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row, with all its columns, for each group of near copies."""
-    return corpus.kept_documents(docs, near_duplicates(docs, width, max_distance))
+    """One whole row for each group of near copies, also where ids are null or shared."""
+    return corpus.kept_documents(docs, _verdicts(docs, width, max_distance), _content())

@@ -60,6 +60,15 @@ def test_case_punctuation_and_line_breaks_do_not_hide_an_item(spark):
     assert clean.columns == docs.columns and [row.doc_id for row in clean.collect()] == [2]
 
 
+def test_clean_rows_stay_although_they_share_an_id(spark, either_route):
+    words = [f"w{n}" for n in range(30)]
+    item, start, end = " ".join(words), " ".join(words[:17]), " ".join(words[13:])
+    clean = [(None, prose(1, 40)), (None, None), (1, prose(2, 40)), (2, start), (2, end)]
+    docs = documents(spark, [*clean, (None, item), (1, item)])
+    kept = decontaminate(docs, benchmark(spark, [(0, item)]))
+    assert as_tuples(kept.select("doc_id", "text")) == as_tuples(clean)
+
+
 def test_odd_rows_on_both_sides(spark):
     docs, tail = odd_rows(), " ".join(prose("long", 70_000).split()[-14:])
     items = [(1, None), (2, ""), (3, "One"), (4, tail), (4, tail), (4, prose("repeated", 9))]

@@ -164,5 +164,11 @@ def contaminated_pairs(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The documents, with all their columns, that contain no benchmark item."""
-    return corpus.without_ids(docs, contaminated_pairs(docs, benchmark, width, threshold))
+    """The rows, with all their columns, whose own text contains no benchmark item.
+
+    Rows that share an id, null included, are judged apart, so a clean one never goes with another.
+    """
+    name = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    named = docs.select(name.alias("doc_id"), "text", F.struct("*").alias("row"))
+    contaminated = contaminated_pairs(named, benchmark, width, threshold)
+    return corpus.without_ids(named, contaminated).select("row.*")

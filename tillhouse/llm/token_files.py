@@ -2,7 +2,8 @@
 
 The files are Parquet with one row per range-coded block of whole documents, so that Spark commits
 them on any file system and splits them between readers. In the order of their names, and within
-each by `block`, they hold the documents in ascending `doc_id` order.
+each by `block`, they hold the documents in ascending `doc_id` order. A block records its `offset`,
+the ids before it in its part, so that a reader has to sum only over parts to know where it starts.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import batches, range_coder
-from tillhouse.llm.corpus import unicode_text
+from tillhouse.llm.corpus import are_few, unicode_text
 from tillhouse.operators.ranking import with_running_totals
+from tillhouse.session import materialize
 
 BLOCK_IDS = 4 * 2**20
 # Every slice of text is looked up in the whole memo of words, so slices are larger than usual.
@@ -28,7 +30,9 @@ SLICE_BYTES = 6 * 2**20
 # New words go to the tokenizer this many at a time, as a call costs more than a word.
 WORDS_PER_CALL = 128
 
-_BLOCK_COLUMNS = "block int, doc_ids array<long>, lengths array<int>, n_ids long, data binary"
+_BLOCK_COLUMNS = (
+    "block int, `offset` long, doc_ids array<long>, lengths array<int>, n_ids long, data binary"
+)
 # Blocks are megabytes each and compressed already, so Parquet must neither pack nor pile them up.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -132,7 +136,7 @@ def write_token_files(
     shared = batches.PerWorker(docs.sparkSession, build)
 
     def compress(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.get()
+        encoder, offset = shared.get(), 0
         tokenized = (
             pa.record_batch({"doc_id": part["doc_id"], "ids": encoder.encode(part["text"])})
             for part in batches.slices(rows, SLICE_BYTES)
@@ -143,12 +147,14 @@ def write_token_files(
             yield pa.record_batch(
                 {
                     "block": pa.array([number], pa.int32()),
+                    "offset": [offset],
                     "doc_ids": pa.ListArray.from_arrays([0, len(run)], run["doc_id"]),
                     "lengths": [lengths + 1],
                     "n_ids": [len(ids)],
                     "data": [range_coder.encode_block(ids, max(encoder.vocabulary, end_id + 1))],
                 }
             )
+            offset += len(ids)
 
     (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -170,10 +176,8 @@ def _documents(blocks: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.
             if bounds[-1] != len(ids):
                 raise range_coder.CorruptBlockError("A block's documents do not add up to its ids.")
             columns = {
-                "part": pa.repeat(batch["part"][row], len(bounds) - 1),
-                "block": pa.repeat(batch["block"][row], len(bounds) - 1),
                 "doc_id": batch["doc_ids"][row].values,
-                "start": bounds[:-1],
+                "start": bounds[:-1] + batch["start"][row].as_py(),
                 "n_tokens": np.diff(bounds),
                 "ids_crc32": [range_coder.ids_crc32(ids[a:b]) for a, b in pairwise(bounds)],
             }
@@ -186,18 +190,18 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     """Decode token files: each document's `doc_id`, `start`, `n_tokens`, `ids_crc32` and `ids`.
 
     `start` counts the ids of all documents before it; the others include the end id. Leave out the
-    ids to audit the files without moving them out of Python. A damaged block fails the job.
+    ids to audit the files without moving them out of Python. Decoded ids are never shuffled. A
+    damaged block fails the job.
     """
     blocks = spark.read.schema(f"part int, {_BLOCK_COLUMNS}").parquet(path)
-    place = ["part", "block"]
-    totals = with_running_totals(blocks.select(*place, "n_ids"), place, ["n_ids"])
-    before = totals.select(*place, (F.col("n_ids_running") - F.col("n_ids")).alias("before"))
-    columns = "part int, block int, doc_id long, start long, n_tokens long, ids_crc32 long"
-    decoded = blocks.mapInArrow(
-        partial(_documents, with_ids=with_ids), columns + (", ids array<int>" if with_ids else "")
-    )
+    sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+    totals = with_running_totals(sizes, ["part"], ["n_ids"])
+    parts = materialize(totals.selectExpr("part", "n_ids_running - n_ids AS ids_before"))
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    if with_ids:
+        columns += ", ids array<int>"
     return (
-        decoded.join(before, place)
-        .withColumn("start", F.col("before") + F.col("start"))
-        .drop(*place, "before")
+        blocks.join(F.broadcast(parts) if are_few(parts) else parts, "part")
+        .selectExpr("ids_before + `offset` AS start", "doc_ids", "lengths", "data")
+        .mapInArrow(partial(_documents, with_ids=with_ids), columns)
     )

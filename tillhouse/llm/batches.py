@@ -111,24 +111,38 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class WordMemo:
     """Tokenizes texts word by word, asking `encode` only about words that it has not seen.
 
-    It keeps the first `MEMO_BYTES` of distinct words, which hold nearly all the frequent ones.
+    It holds up to `MEMO_BYTES` of words. When full, it forgets those that have come again least
+    often of late, so it follows a corpus from one language or source to the next.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
         self._words = pa.chunked_array([], pa.binary())
         self._ids = pa.chunked_array([], ID_LISTS)
+        self._uses = np.zeros(0, np.int32)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        if words.nbytes > MEMO_BYTES // 2:
+            return
+        while len(self._uses) and self._words.nbytes + words.nbytes > MEMO_BYTES:
+            used = self._uses > 0
+            self._words = self._words.filter(used)
+            self._ids = self._ids.filter(used)
+            self._uses = self._uses[used] // 2
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
+        self._uses = np.pad(self._uses, (0, len(words)))
 
     def _ids_of_distinct(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, words)
-        known, ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid()).chunks
+        wanted = places.is_valid()
+        self._uses += wanted.to_numpy()
+        known, ids = places.drop_null().to_numpy(), self._ids.filter(wanted).chunks
         unknown = np.delete(np.arange(len(words)), known)
         if len(unknown):
             new = words.take(unknown)
             ids.append(self._encode(new))
-            if self._words.nbytes + new.nbytes <= MEMO_BYTES:
-                self._words = pa.chunked_array([*self._words.chunks, new])
-                self._ids = pa.chunked_array([*self._ids.chunks, ids[-1]])
+            self._remember(new, ids[-1])
         in_order = pc.inverse_permutation(np.concatenate([known, unknown]))
         return pa.chunked_array(ids, ID_LISTS).combine_chunks().take(in_order)
 

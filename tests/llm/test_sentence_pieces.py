@@ -128,6 +128,12 @@ def test_a_space_mark_in_the_text_is_reported_as_a_loss(spark):
     assert as_tuples(result.drop("ids")) == [(1, "a b", False), (2, "", True)]
 
 
+def test_a_loss_is_reported_without_the_decoded_text_too(spark):
+    docs = documents(spark, [(1, "a▁b"), (2, "a b")])
+    result = sentence_pieces.round_trip(docs, PIECE_MODEL, with_text=False)
+    assert as_tuples(result.drop("ids")) == [(1, False), (2, True)]
+
+
 def test_decoding_odd_ids(spark):
     rows = [(1, None), (2, [1, 272, 2]), (3, [272, None, 32_000, -1]), (4, [272, 3 + 0xC3])]
     encoded = table(spark, rows, doc_id="int64", ids=pa.list_(pa.int32()))

@@ -103,16 +103,19 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     return batches.map_last_column(rows, lambda ids: [codec.get().decode(ids)], "text string")
 
 
-def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+def round_trip(docs: DataFrame, model_path: str, with_text: bool = True) -> DataFrame:
     """`encode` and `decode` in one pass: `doc_id`, `ids`, `decoded`, and whether it is `lossless`.
 
     A text is changed only by the model's normaliser, or if it holds the space mark U+2581 itself.
+    Leave out the decoded text to check the ids without moving the corpus back out of Python.
     """
     codec = _codec(docs, model_path)
 
     def both_ways(texts: pa.Array) -> list[pa.Array]:
         ids = codec.get().encode(texts)
         decoded = codec.get().decode(ids)
-        return [ids, decoded, pc.equal(decoded, texts)]
+        lossless = pc.equal(decoded, texts)
+        return [ids, decoded, lossless] if with_text else [ids, lossless]
 
-    return batches.map_texts(docs, both_ways, "ids array<int>, decoded string, lossless boolean")
+    text_column = "decoded string, " if with_text else ""
+    return batches.map_texts(docs, both_ways, f"ids array<int>, {text_column}lossless boolean")

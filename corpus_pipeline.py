@@ -4,8 +4,8 @@ Each stage takes the session, what the stage before it kept, and the landing fol
 last return documents with the columns that they were given, further ones included.
 
 Every stage reads whole texts of any length, and takes an empty table to an empty one. A null text
-counts as empty. Rows that share a `doc_id`, null included, are one document to the stages that
-compare documents, and of repeated rows only one is left after either deduplication.
+counts as empty. Rows that share a `doc_id`, null included, are each judged by their own text, and
+of repeated rows only one is left after either deduplication.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
-    both_ways = sentence_pieces.round_trip(docs, PIECE_MODEL)
-    return both_ways.drop("decoded").withColumn("n_tokens", F.size("ids").cast("long"))
+    checked = sentence_pieces.round_trip(docs, PIECE_MODEL, with_text=False)
+    return checked.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

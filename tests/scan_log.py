@@ -1,4 +1,4 @@
-"""Counting the rows that jobs read from files, by Spark's event log."""
+"""Counting the rows that jobs read from files or shuffle, by Spark's event log."""
 
 import json
 from collections import Counter
@@ -16,9 +16,9 @@ def _scan_metrics(node):
 
 
 @contextmanager
-def rows_scanned(spark):
-    """Gives a counter that, once the block has ended, holds the rows read from each location."""
-    context, jvm, scanned = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+def logged_events(spark):
+    """Gives a list that, once the block has ended, holds the events of the block's jobs."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf()
     for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
         settings.set(name, "false")
@@ -33,13 +33,27 @@ def rows_scanned(spark):
         listener.start()
         context.addSparkListener(listener)
         try:
-            yield scanned
+            yield events
             context.listenerBus().waitUntilEmpty()
         finally:
             context.removeSparkListener(listener)
             listener.stop()
         with Path(folder, "scans").open() as lines:
-            events = [json.loads(line) for line in lines]
+            events += map(json.loads, lines)
+
+
+def rows_shuffled(events):
+    """How many rows the tasks of some logged events wrote to shuffles."""
+    metrics = (each["Task Metrics"] for each in events if "Task Metrics" in each)
+    return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Gives a counter that, once the block has ended, holds the rows read from each location."""
+    scanned = Counter()
+    with logged_events(spark) as events:
+        yield scanned
     plans = [each["sparkPlanInfo"] for each in events if "sparkPlanInfo" in each]
     locations = {metric: place for plan in plans for metric, place in _scan_metrics(plan)}
     for task in (each["Task Info"] for each in events if each["Event"] == "SparkListenerTaskEnd"):

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tests.builders import column_of, frame, orders_of, rows_of
 from tests.comparison import assert_same_rows
 from tests.odd_shop import OddShop
+from tests.scan_log import logged_events, rows_shuffled
 from tillhouse import kernels
 from tillhouse.models import clusters, daily_revenue, outlook, recommendations, returns, uplift
+from tillhouse.operators import joins
 
 CUTOFF = date(2025, 1, 1)
 
@@ -251,6 +253,36 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(
         assert [scores.pop(row.product_id) for row in listed] == best
 
 
+def baskets_of_four(spark, customers):
+    draw = random.Random(3)
+    pairs = [
+        (customer, (10 * customer + product) % 100)
+        for customer in range(customers)
+        for product in draw.sample(range(12), 4)
+    ]
+    return frame(spark, "customer_id long, product_id long", pairs)
+
+
+def test_recommending_shuffles_a_purchase_only_a_few_times(spark, as_if_large):
+    with logged_events(spark) as events:
+        listed = recommendations.recommend_products(baskets_of_four(spark, 5000)).collect()
+    assert len(listed) == 10 * 5000
+    assert rows_shuffled(events) < 13 * 4 * 5000
+
+
+def test_heavy_buyers_stay_spread_and_change_no_list(spark, monkeypatch):
+    resellers = [(-1, product) for product in range(95)] + [(-2, 2 * n) for n in range(50)]
+    purchases = baskets_of_four(spark, 150)
+    purchases = purchases.union(frame(spark, purchases.schema, resellers))
+    gathered = rows_of(recommendations.recommend_products(purchases))
+
+    monkeypatch.setattr(joins, "PROFILED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda _: False)
+    ordinary, heavy = joins.HotKeys(purchases, ["customer_id"]).apart(purchases)
+    assert (ordinary.count(), rows_of(heavy)) == (4 * 150, sorted(resellers))
+    assert rows_of(recommendations.recommend_products(purchases)) == gathered
+
+
 def test_uplift_is_found_in_the_one_segment_that_has_it(spark):
     def one_of(salt, *values):
         return F.lit(list(values))[F.pmod(F.hash("id", F.lit(salt)), F.lit(len(values)))]

@@ -7,11 +7,16 @@ this product, and that it is this product by overall popularity alone.
 A family, or the whole catalogue, sorted by popularity is a *shelf*. A customer's best products are
 among the first ones not yet bought on their own shelves and on the catalogue's. The lists are
 therefore exact although customers are never paired with all products, nor products with each other.
+
+Each step brings a customer's rows to one task once, and does all its grouping and ranking there.
+Only *heavy* buyers, who have too many purchases for that, stay spread and are reduced in stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, join_lookup
@@ -24,25 +29,49 @@ OWN_TASTE = 0.2
 VOTING_PASSES = 4
 # Places on a shelf are kept as bits, this many to a block. Scores do not depend on it.
 BLOCK = 64
+# The narrow rows that a task can sort in memory. Scores do not depend on it either.
+ROWS_PER_TASK = 1_000_000
 
 _SHELF_KEY = ("is_family", "family")
 _BLOCK_KEY = (*_SHELF_KEY, "block")
+_LISTED = ("product_id", "buyers")
 
 
-def _votes(labelled: DataFrame, heavy_buyers: HotKeys, seed: int) -> DataFrame:
-    """Each product's `votes` for each `choice` of family, from purchases with their `family`.
+def _by_customer(rows: DataFrame, rows_to_sort: int) -> DataFrame:
+    """Bring each customer's rows together, in enough tasks to sort so many rows in memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows_to_sort // ROWS_PER_TASK + 1), "customer_id")
 
-    Every purchase votes for the family that leads among its customer's other purchases. That is
-    one of the customer's first two, so purchases are never paired with each other.
+
+def _standing(seed: int) -> WindowSpec:
+    """A customer's families by their `count` of purchases, with ties drawn by lot."""
+    return Window.partitionBy("customer_id").orderBy(
+        F.desc("count"), F.xxhash64("customer_id", "family", F.lit(seed))
+    )
+
+
+def _with_favourites(labelled: DataFrame, seed: int) -> DataFrame:
+    """Purchases with their customer's `first` family and its `lead`, its number of purchases.
+
+    `second` is the next family wherever that lead is 1.
     """
-    family, place = F.col("family"), F.col("place")
-    standing = Window.partitionBy("customer_id").orderBy(
-        F.desc("count"), F.xxhash64("customer_id", family, F.lit(seed))
+    ranked = _standing(seed).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = F.count("*").over(Window.partitionBy("customer_id", "family"))
+    return labelled.withColumn("count", count).select(
+        *labelled.columns,
+        F.first("family").over(ranked).alias("first"),
+        F.nth_value("family", 2).over(ranked).alias("second"),
+        F.first("count").over(ranked).alias("lead"),
     )
+
+
+def _with_heavy_favourites(labelled: DataFrame, seed: int) -> DataFrame:
+    """`_with_favourites` for the few heavy buyers, whose purchases stay where they are."""
+    family, place = F.col("family"), F.col("place")
     favourites = (
         labelled.groupBy("customer_id", family)
         .count()
-        .withColumn("place", F.row_number().over(standing))
+        .withColumn("place", F.row_number().over(_standing(seed)))
         .where(place <= 2)
         .groupBy("customer_id")
         .agg(
@@ -51,13 +80,22 @@ def _votes(labelled: DataFrame, heavy_buyers: HotKeys, seed: int) -> DataFrame:
             F.max("count").alias("lead"),
         )
     )
-    leads_alone = (family == F.col("first")) & (F.col("lead") == 1)
+    return labelled.join(F.broadcast(favourites), "customer_id")
+
+
+def _votes(purchases: DataFrame) -> DataFrame:
+    """Each product's `votes` for each `choice` of family, from purchases with their favourites.
+
+    Every purchase votes for the family that leads among its customer's other purchases. That is
+    one of the customer's first two, so purchases are never paired with each other.
+    """
+    leads_alone = (F.col("family") == F.col("first")) & (F.col("lead") == 1)
     choice = F.when(leads_alone, F.col("second")).otherwise(F.col("first"))
     return (
-        join_lookup(labelled, favourites, ["customer_id"], "inner", heavy_buyers)
-        .groupBy("product_id", choice.alias("choice"))
-        .agg(F.count("*").alias("votes"))
+        purchases.select("product_id", choice.alias("choice"))
         .dropna()
+        .groupBy("product_id", "choice")
+        .agg(F.count("*").alias("votes"))
     )
 
 
@@ -71,8 +109,10 @@ def _regrouped(families: DataFrame, votes: DataFrame) -> DataFrame:
     excess = F.col("votes") - by_chance - 2 * F.sqrt(by_chance)
     # A product never joins a family smaller than itself, so two products cannot just swap names.
     is_larger = F.array("size", "choice") >= F.array("buyers", product)
+    # Most choices get a single vote, which cannot exceed chance by more than one.
     moves = (
-        votes.join(voters, "product_id")
+        votes.where(F.col("votes") > 1)
+        .join(voters, "product_id")
         .join(choices.join(sizes, "choice"), "choice")
         .where(is_larger & (excess > 1))
         .groupBy(product)
@@ -89,29 +129,35 @@ def product_families(purchases: DataFrame, passes: int = VOTING_PASSES) -> DataF
     its own, and in each pass all purchases vote. `purchases` are distinct customer and product
     pairs.
     """
-    buyers = F.count("*")
-    share = buyers / purchases.agg(F.count("*")).scalar()
+    buyers, size = F.count("*"), purchases.count()
     families = materialize(
         purchases.groupBy("product_id")
-        .agg(buyers.alias("buyers"), share.alias("popularity"))
+        .agg(buyers.alias("buyers"), (buyers / size).alias("popularity"))
         .withColumn("family", F.col("product_id"))
     )
     best_sellers = HotKeys(purchases, ["product_id"])
-    heavy_buyers = HotKeys(purchases, ["customer_id"])
-    for number in range(passes):
+    pairs = purchases.select("customer_id", "product_id").dropna()
+    ordinary, heavy = HotKeys(purchases, ["customer_id"]).apart(pairs)
+
+    def labelled(rows: DataFrame, number: int) -> DataFrame:
+        if number == 0:
+            return rows.withColumn("family", F.col("product_id"))
         labels = families.select("product_id", "family")
-        labelled = join_lookup(purchases, labels, ["product_id"], "inner", best_sellers)
-        votes = materialize(_votes(labelled, heavy_buyers, seed=number))
-        families = materialize(_regrouped(families, votes))
+        return join_lookup(rows, labels, ["product_id"], "inner", best_sellers)
+
+    for number in range(passes):
+        voters = _with_favourites(_by_customer(labelled(ordinary, number), size), seed=number)
+        if heavy is not None:
+            voters = voters.unionByName(_with_heavy_favourites(labelled(heavy, number), number))
+        families = materialize(_regrouped(families, materialize(_votes(voters))))
     return families
 
 
 def _shelves(families: DataFrame) -> DataFrame:
-    """Every product on its family's shelf and on the catalogue's, with its `block` and `bit`."""
+    """Every product on its family's shelf and on the catalogue's, with its `place` from 0."""
     placed = families.select(
         "product_id",
         "buyers",
-        "popularity",
         F.lit(1).alias("products"),
         F.explode(F.array(F.lit(True), F.lit(False))).alias("is_family"),
         "family",
@@ -119,27 +165,45 @@ def _shelves(families: DataFrame) -> DataFrame:
     ranked = with_running_totals(
         placed, [F.desc("buyers"), F.asc("product_id")], ["products", "buyers"], _SHELF_KEY
     )
-    position = F.col("products_running") - 1
-    return materialize(
-        ranked.select(
-            "product_id",
-            *_SHELF_KEY,
-            F.floor(position / BLOCK).alias("block"),
-            (position % BLOCK).cast("int").alias("bit"),
-            (F.col("buyers") / F.col("buyers_total")).alias("shelf_share"),
-            "popularity",
-        )
+    place = (F.col("products_running") - 1).alias("place")
+    return materialize(ranked.select("product_id", *_SHELF_KEY, place, "buyers", "buyers_total"))
+
+
+def _block() -> Column:
+    return F.floor(F.col("place") / BLOCK).alias("block")
+
+
+def _places(shelves: DataFrame) -> DataFrame:
+    """One row per product, with its `family` and its places on both of its shelves."""
+    is_family = F.col("is_family")
+    return shelves.groupBy("product_id").agg(
+        F.max_by("family", is_family).alias("family"),
+        F.max_by("place", is_family).alias("family_place"),
+        F.min_by("place", is_family).alias("catalogue_place"),
+    )
+
+
+def _contents(shelves: DataFrame) -> DataFrame:
+    """One row per block, with arrays of `product_id` and `buyers` in the order of the shelf."""
+    listed = F.sort_array(F.collect_list(F.struct("place", "product_id", "buyers")))
+    return shelves.groupBy(*_SHELF_KEY, _block(), "buyers_total").agg(
+        *(listed[name].alias(name) for name in _LISTED)
     )
 
 
-def _bought_blocks(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
+def _bought_blocks(placed: DataFrame) -> DataFrame:
     """Each block that a customer has bought from, with a mask of what they have `bought`."""
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    places = shelves.select("product_id", *_BLOCK_KEY, mask.alias("mask"))
+    is_family = F.col("is_family")
+    on_shelf = {
+        "family": F.when(is_family, F.col("family")).otherwise(0),
+        "place": F.when(is_family, F.col("family_place")).otherwise(F.col("catalogue_place")),
+    }
+    bit = (F.col("place") % BLOCK).cast("int")
     return (
-        join_lookup(purchases, places, ["product_id"], "inner")
-        .groupBy("customer_id", *_BLOCK_KEY)
-        .agg(F.bit_or("mask").alias("bought"))
+        placed.withColumn("is_family", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumns(on_shelf)
+        .groupBy("customer_id", *_SHELF_KEY, _block())
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bought"))
     )
 
 
@@ -168,40 +232,67 @@ def _front_blocks(bought_blocks: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _scored_offers(blocks: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """From each of a customer's blocks, at least the first `count` products not yet bought."""
-    offer = F.struct("bit", "product_id", "shelf_share", "popularity")
-    contents = shelves.groupBy(*_BLOCK_KEY).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-    taken = F.col("taken")
+def _stocked(blocks: DataFrame, contents: DataFrame, count: int) -> DataFrame:
+    """A customer's blocks, each with enough of its contents to hold `count` products not bought.
+
+    The products stay in arrays, unscored, as that is far less to shuffle than a row for each.
+    """
+    enough = F.bit_count("bought") + count
+    return join_lookup(blocks, contents, _BLOCK_KEY, "inner").select(
+        "customer_id",
+        "bought",
+        F.when(F.col("is_family"), F.col("taken")).otherwise(0).alias("from_family"),
+        "buyers_total",
+        *(F.slice(name, 1, enough).alias(name) for name in _LISTED),
+    )
+
+
+def _scored_offers(stocked: DataFrame, all_purchases: int) -> DataFrame:
+    """The products in a customer's blocks that they have not bought, each with its `score`."""
+    taken, buyers = F.col("from_family"), F.col("offer.buyers")
     # Belief in a family grows with each purchase from it: 1/5 after one, 1/2 after two.
-    belief = F.when(F.col("is_family"), taken**2 / (taken**2 + 4)).otherwise(0.0)
-    score = OWN_TASTE * belief * F.col("shelf_share") + (1 - OWN_TASTE) * F.col("popularity")
+    belief = taken**2 / (taken**2 + 4)
+    shelf_share, popularity = buyers / F.col("buyers_total"), buyers / all_purchases
+    score = OWN_TASTE * belief * shelf_share + (1 - OWN_TASTE) * popularity
     return (
-        join_lookup(blocks, materialize(contents), _BLOCK_KEY, "inner")
-        .select("*", F.inline(F.slice("offers", 1, F.bit_count("bought") + count)))
+        stocked.select("*", F.posexplode(F.arrays_zip(*_LISTED)).alias("bit", "offer"))
         .where(F.getbit("bought", "bit") == 0)
-        .select("customer_id", "product_id", score.alias("score"))
+        .select("customer_id", "offer.product_id", score.alias("score"))
     )
 
 
-def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
-    """For every customer the `count` best products that they have not ordered, by `rec_rank`."""
-    if not 1 <= count <= BLOCK:
-        raise ValueError(f"Between 1 and {BLOCK} products can be recommended.")
-    purchases = materialize(orders.select("customer_id", "product_id").dropna().distinct())
-    shelves = _shelves(product_families(purchases))
-    blocks = materialize(_front_blocks(_bought_blocks(purchases, shelves), count))
-
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` products with the highest scores, by `rec_rank`."""
     rank = F.row_number().over(
         Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     )
-    # A product is offered at most twice. Spark applies the first rank filter before the shuffle.
+    # A product is offered at most twice. Spark applies the first rank filter before any shuffle.
     return (
-        _scored_offers(blocks, shelves, count)
-        .withColumn("rec_rank", rank)
+        offers.withColumn("rec_rank", rank)
         .where(F.col("rec_rank") <= 2 * count)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
         .select("customer_id", rank.alias("rec_rank"), "product_id", "score")
         .where(F.col("rec_rank") <= count)
     )
+
+
+def recommend_products(orders: DataFrame, count: int = 10) -> DataFrame:
+    """For every customer the `count` best products that they have not ordered, by `rec_rank`."""
+    if not 1 <= count <= BLOCK:
+        raise ValueError(f"Between 1 and {BLOCK} products can be recommended.")
+    pairs = orders.select("customer_id", "product_id").dropna().distinct()
+    # Every pass shuffles the purchases by product, and runs of one product compress well.
+    purchases = materialize(pairs.sortWithinPartitions("product_id", "customer_id"))
+    shelves, size = _shelves(product_families(purchases)), purchases.count()
+    places, contents = materialize(_places(shelves)), materialize(_contents(shelves))
+
+    def lists(some: DataFrame, gather: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        placed = gather(join_lookup(some, places, ["product_id"], "inner"), 2 * size)
+        blocks = materialize(_front_blocks(_bought_blocks(placed), count))
+        stocked = gather(_stocked(blocks, contents, count), count * blocks.count())
+        return _best_offers(_scored_offers(stocked, size), count)
+
+    ordinary, heavy = HotKeys(purchases, ["customer_id"]).apart(purchases)
+    found = lists(ordinary, _by_customer)
+    return found if heavy is None else found.unionByName(lists(heavy, lambda rows, _: rows))

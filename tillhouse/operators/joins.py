@@ -45,6 +45,13 @@ class HotKeys:
         hot = checkpoint(counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1"))
         return None if hot.isEmpty() else hot
 
+    def apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the keys that fit one task, and those of the hot keys if there are any."""
+        if self._pieces is None:
+            return rows, None
+        hot, is_hot = F.broadcast(self._pieces), F.xxhash64(*self.on) == F.col("_key_hash")
+        return rows.join(hot, is_hot, "anti"), rows.join(hot, is_hot, "semi")
+
     def split(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides of a join and its columns, salted so that hot keys spread over many tasks.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, frame, orders_of, rows_of
 from tests.comparison import assert_same_rows, run_in_duckdb
 from tests.odd_shop import land_odd_shop
+from tests.scan_log import logged_events, rows_shuffled
 from tillhouse.models.returns import return_risk
 from tillhouse.operators import cohorts, forecast, quality, rfm, sales
 from tillhouse.operators.customers import customer_profiles
@@ -21,6 +22,7 @@ from tillhouse.plans.ingestion_sql import EXTRACT_TO_STAGING
 from tillhouse.plans.warehouse import run_manifest
 from tillhouse.plans.warehouse_sql import BUILD_WAREHOUSE
 from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDER
+from tillhouse.session import OPEN_FILES_SETTING, unsorted_writes
 from tillhouse.sources.landing import read_orders
 from tillhouse.sources.store import MissingTableError
 from tillhouse.warehouse import dashboard, derived, export, extract, load, updates, views
@@ -199,6 +201,63 @@ def test_a_late_return_rewrites_only_the_month_in_which_it_was_booked(spark, sto
     assert rows_of(noted(), "change_kind") == [("unchanged",)] * 2
 
 
+def scattered_orders(spark, count, tasks):
+    """Orders of 100 customers over three months, which no id or task keeps together."""
+    orders = spark.range(count, numPartitions=tasks).select(
+        F.col("id").cast("string").alias("order_id"),
+        (F.col("id") % 100).alias("customer_id"),
+        F.add_months(F.lit(date(2024, 6, 1)), (F.col("id") % 3).cast("int")).alias("order_date"),
+        F.lit(100).alias("amount"),
+    )
+    return conform(orders, FACT_ORDERS).select(ORDER.names)
+
+
+def test_a_merge_shuffles_the_unchanged_orders_only_to_find_the_changes(
+    spark, store, shop, landed, as_if_large
+):
+    with store.release() as release:
+        load.write_fact(release, scattered_orders(spark, 10_000, tasks=1))
+    messages = [
+        {"message_id": number, "updated_at": NOON, "order_id": str(number), "status": "Returned"}
+        for number in (1, 5, 9999)
+    ]
+    lookups = (extract.saved_products(spark, shop), landed.city_geography)
+    with logged_events(spark) as events:
+        updates.merge_order_feed(store, frame(spark, "order_feed", messages), *lookups)
+        merged = updates.read_with_changes(store, FACT_ORDERS)
+        found = rows_of(merged, "change_kind", "is_returned")
+    assert found == [("unchanged", 0)] * 9997 + [("updated", 1)] * 3
+    assert rows_shuffled(events) < 11_000
+
+
+def test_orders_that_fill_their_files_are_stored_without_shuffle_or_sort(spark, store, as_if_large):
+    with logged_events(spark) as events, store.release() as release:
+        fact = load.write_fact(release, scattered_orders(spark, 90_000, tasks=2))
+    plans = [each.get("physicalPlanDescription", "") for each in events]
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any(") Sort" in plan for plan in writes)
+    assert fact.count() == 90_000 and rows_shuffled(events) < 100
+
+
+def test_orders_that_would_make_small_files_are_gathered_by_month(spark, store, as_if_large):
+    with store.release() as release:
+        fact = load.write_fact(release, scattered_orders(spark, 600, tasks=20))
+    assert fact.count() == 600 and len(fact.inputFiles()) == 3
+
+
+def test_unsorted_writes_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    with unsorted_writes(session):
+        with unsorted_writes(session):
+            pass
+        assert int(session.conf.get(OPEN_FILES_SETTING)) > 0
+    assert session.conf.get(OPEN_FILES_SETTING, None) is None
+    session.conf.set(OPEN_FILES_SETTING, "3")
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES_SETTING) == "3"
+    assert session.conf.get(OPEN_FILES_SETTING) == "3"
+
+
 def test_upserting_the_same_products_again_keeps_even_their_load_times(spark, store, shop):
     products = extract.saved_products(spark, shop).dropna(subset=["product_name"])
     updates.upsert_products(store, products)

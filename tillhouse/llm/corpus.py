@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import SCREEN_KEYS, SCREEN_WORDS, sift
 from tillhouse.session import materialize
 
 # Up to this many keys, some tens of megabytes, are broadcast to spare the texts a shuffle.
 BROADCAST_KEYS = 2_000_000
-# More keys are summed up in a screen of this many 64-bit words, which is about as large.
-SCREEN_WORDS = 2**21
-# It passes about 1% of other keys when it holds ten million, and a third when it holds this many.
-SCREEN_KEYS = 50_000_000
 
 
 def whole_text(name: str = "text") -> Column:
@@ -32,30 +27,9 @@ def are_few(stored_keys: DataFrame) -> bool:
     return stored_keys.count() <= BROADCAST_KEYS
 
 
-def _place_and_bits(key: Column) -> tuple[Column, Column]:
-    """A key's word in the screen, and the three bits that stand for it there."""
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-    shifts = (F.shiftright(hashed, low).bitwiseAND(63).cast("int") for low in (46, 52, 58))
-    bits = (F.call_function("shiftleft", one, shift) for shift in shifts)
-    return F.pmod(hashed, F.lit(SCREEN_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
 def screen(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `key` may be among the `stored` ones of the same type, and the others.
-
-    The screen is a blocked Bloom filter, broadcast as a table of at most `SCREEN_WORDS` rows. It
-    never turns a stored key away, so only the rows that pass need to be shuffled for a join.
-    """
-    if stored.count() > SCREEN_KEYS:
-        return rows, rows.limit(0)
-    place, bits = _place_and_bits(stored[key])
-    words = materialize(stored.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("word")))
-    place, bits = _place_and_bits(rows[key])
-    passes = (place == words["place"]) & (bits.bitwiseAND(words["word"]) == bits)
-    return (
-        rows.join(F.broadcast(words), passes, "left_semi"),
-        rows.join(F.broadcast(words), passes, "left_anti"),
-    )
+    """The rows whose `key` may be among the `stored` ones of the same type, and the others."""
+    return sift(rows, stored, key, SCREEN_WORDS, SCREEN_KEYS)
 
 
 def _split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

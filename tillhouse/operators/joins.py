@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpoint, shuffle_partitions
+from tillhouse.session import checkpoint, materialize, shuffle_partitions
 from tillhouse.sizing import fits_broadcast
 
 # The share of rows looked at to find hot keys. It steers where rows go, never which rows join.
 PROFILED_SHARE = 0.01
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# A list of keys is summed up in a screen of this many 64-bit words, some tens of megabytes at most.
+SCREEN_WORDS = 2**21
+# It passes about 1% of other keys when it holds ten million, and a third when it holds this many.
+SCREEN_KEYS = 50_000_000
 
 
 class HotKeys:
@@ -105,6 +109,38 @@ def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(lowest, highest))
 
 
+def _place_and_bits(key: Column, size: int) -> tuple[Column, Column]:
+    """A key's word in a screen of `size` words, and the three bits that stand for it there."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    shifts = (F.shiftright(hashed, low).bitwiseAND(63).cast("int") for low in (46, 52, 58))
+    bits = (F.call_function("shiftleft", one, shift) for shift in shifts)
+    return F.pmod(hashed, F.lit(size)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def sift(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    size: int = SCREEN_WORDS,
+    most_keys: int = SCREEN_KEYS,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among the `stored` ones of the same type, and the others.
+
+    The screen is a blocked Bloom filter, broadcast as a table of at most `size` rows. It never
+    turns a stored key away, so only the rows that pass need to be shuffled for a join.
+    """
+    if stored.count() > most_keys:
+        return rows, rows.limit(0)
+    place, bits = _place_and_bits(stored[key], size)
+    words = materialize(stored.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("word")))
+    place, bits = _place_and_bits(rows[key], size)
+    passes = (place == words["place"]) & (bits.bitwiseAND(words["word"]) == bits)
+    return (
+        rows.join(F.broadcast(words), passes, "left_semi"),
+        rows.join(F.broadcast(words), passes, "left_anti"),
+    )
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,7 +32,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task writes to this many partitions of a table at once, and sorts only the rows that remain.
+OPEN_FILES_PER_TASK = 40
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _FOLDER_LOCK = threading.Lock()
+_WRITES_LOCK = threading.Lock()
+_unsorted_writes: Counter[SparkSession] = Counter()
 
 
 def build_session(
@@ -88,6 +96,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep several files open, rather than sort and spill their rows.
+
+    Spark has only a session-wide setting for that. It is taken back when the last such block
+    ends, and a value that the user has set is left alone.
+    """
+    with _WRITES_LOCK:
+        is_ours = spark in _unsorted_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _WRITES_LOCK:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the jobs of one fill the gaps of another."""
     with ThreadPoolExecutor(len(steps)) as pool:

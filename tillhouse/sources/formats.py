@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TEXT, extended
+from tillhouse.session import unsorted_writes
 
 # RFC 4180: inner quotes are doubled, and a backslash is plain text.
 CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -36,7 +38,8 @@ class FileFormat:
 
     def write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
         """Write `rows` to a path that must not exist yet."""
-        rows.write.save(path, self.source, partitionBy=partition_by, **self.writing)
+        with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
+            rows.write.save(path, self.source, partitionBy=partition_by, **self.writing)
 
     def read(self, spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
         """Read files or folders with a declared schema."""

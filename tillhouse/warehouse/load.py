@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import sums
 from tillhouse.operators import quality
 from tillhouse.operators.customers import customer_profiles
 from tillhouse.operators.order_lines import parse_order_lines
@@ -25,6 +26,7 @@ from tillhouse.schemas import (
     WarehouseTable,
 )
 from tillhouse.session import concurrently, constant_rows
+from tillhouse.sizing import fits_broadcast
 from tillhouse.sources.formats import read_csv
 from tillhouse.sources.landing import read_if_landed
 from tillhouse.sources.store import MissingTableError, Release, TableStore
@@ -33,6 +35,9 @@ from tillhouse.warehouse import extract, views
 REJECTED_ORDERS = "quarantine_orders"
 REJECTED_PRODUCTS = "quarantine_products"
 
+# A month may be stored as several files if they hold about this many orders or more.
+ORDERS_WORTH_A_FILE = 20_000
+
 log = logging.getLogger(__name__)
 
 
@@ -45,6 +50,15 @@ def gather_months(orders: DataFrame) -> DataFrame:
     return months.hint("rebalance", "_month").drop("_month")
 
 
+def _needs_gathering(orders: DataFrame) -> bool:
+    """Whether the fact would be many small files if every task wrote its own orders by month."""
+    month = F.trunc("order_date", "month").alias("month")
+    files = orders.select(month, F.spark_partition_id().alias("task")).groupBy("month", "task")
+    months = files.count().groupBy("month").agg(F.count("*").alias("files"), *sums("count"))
+    too_many = F.sum(F.col("files") - 1) * ORDERS_WORTH_A_FILE > F.sum("count")
+    return bool(months.agg(too_many).first()[0])
+
+
 def _reload(
     release: Release, table: WarehouseTable, rows: DataFrame, partition_by: str | None = None
 ) -> DataFrame:
@@ -54,9 +68,15 @@ def _reload(
 
 
 def write_fact(release: Release, orders: DataFrame) -> DataFrame:
-    """Replace the order fact with orders that are known to keep its rules."""
-    # The derived columns are added after the shuffle, which then carries fewer bytes.
-    return _reload(release, FACT_ORDERS, as_fact(gather_months(orders)), partition_by="month")
+    """Replace the order fact with orders that are known to keep its rules.
+
+    Shuffled orders take about five times the space of stored ones, so a large table is shuffled
+    only to avoid small files.
+    """
+    if fits_broadcast(orders) or _needs_gathering(orders):
+        orders = gather_months(orders)
+    # The derived columns are added after any shuffle, which then carries fewer bytes.
+    return _reload(release, FACT_ORDERS, as_fact(orders), partition_by="month")
 
 
 def write_customers(release: Release, orders: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes
-from tillhouse.operators.joins import within_range_of
+from tillhouse.operators.joins import sift, within_range_of
 from tillhouse.operators.orders import enrich_orders
 from tillhouse.operators.records import conform
 from tillhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, WarehouseTable
 from tillhouse.session import checkpoint, concurrently, materialize
+from tillhouse.sizing import fits_broadcast
 from tillhouse.sources.store import Release, TableStore
 from tillhouse.warehouse.load import gather_months
 
@@ -21,21 +22,34 @@ REJECTED_FEED = "quarantine_feed"
 MONTHLY_RETURNS = "monthly_returns"
 
 
+def _set_apart(rows: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among the `changed` ones, and of a large table those that are not."""
+    return (rows, rows.limit(0)) if fits_broadcast(rows) else sift(rows, changed, key)
+
+
 def read_with_changes(store: TableStore, table: WarehouseTable) -> DataFrame:
     """A table with what the latest update since its load noted, such as the `change_kind`."""
     rows = store.read(table.name)
     if not store.has(table.changes_name):
         return rows.withColumn("change_kind", F.lit("unchanged"))
-    noted = rows.join(store.read(table.changes_name), table.key, "left")
+    notes = store.read(table.changes_name)
+    likely, untouched = _set_apart(rows, notes, table.key)
+    noted = likely.join(notes, table.key, "left").unionByName(untouched, allowMissingColumns=True)
     return noted.fillna("unchanged", ["change_kind"])
 
 
 def _rewrite_months(release: Release, fact: DataFrame, changed: DataFrame) -> None:
-    """Apply inserted and updated orders to the fact, rewriting only the months they fall in."""
+    """Apply inserted and updated orders to the fact, rewriting only the months they fall in.
+
+    Stored orders that no update can match are copied from file to file, without a shuffle.
+    """
     months = [row.month for row in changed.select("month").distinct().collect()]
-    amended = changes.amend_orders(fact.where(F.col("month").isin(months)), changed)
+    stored = fact.where(F.col("month").isin(months))
+    updated = changed.where(F.col("change_kind") == "updated")
+    likely, untouched = _set_apart(stored, updated, "order_id")
+    amended = changes.amend_orders(likely, updated)
     inserted = conform(changed.where(F.col("change_kind") == "inserted"), FACT_ORDERS)
-    merged = gather_months(amended.unionByName(inserted))
+    merged = gather_months(amended.unionByName(inserted)).unionByName(untouched)
     release.replace_partitions(FACT_ORDERS.name, merged, months)
 
 

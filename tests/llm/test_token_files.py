@@ -1,3 +1,4 @@
+import json
 import struct
 import zlib
 from functools import cache
@@ -5,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -50,6 +52,42 @@ def test_ids_are_those_of_whole_texts(texts, name):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_plain_words_are_tokenized_without_the_splitter(monkeypatch):
+    encoder, library = encoder_and_library(BYTE_TOKENIZER)
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    text = "Straße café слово 言葉 tokenizable tokenizable"
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
+def test_the_splitter_leaves_every_plain_letter_in_its_word():
+    characters = pa.array(map(chr, range(ord("!"), 0xD800)))
+    letters = characters.filter(pc.match_substring_regex(characters, token_files.PLAIN_WORD))
+    splitter = encoder_and_library(BYTE_TOKENIZER)[1].pre_tokenizer
+    assert len(splitter.pre_tokenize_str(" " + "".join(letters.to_pylist()))) == 1
+
+
+def test_a_vocabulary_that_merges_the_divider_gives_the_same_ids():
+    settings = json.loads(batches.tokenizer_file(BYTE_TOKENIZER))
+    settings["added_tokens"] = []
+    settings["model"]["vocab"]["xĀ"] = len(settings["model"]["vocab"])
+    settings["model"]["merges"].insert(0, ["x", "Ā"])
+    definition, text = json.dumps(settings).encode(), "six box x\0"
+    found = token_files.TextEncoder(definition).encode(pa.array([text]))
+    assert found.to_pylist() == [Tokenizer.from_buffer(definition).encode(text).ids]
+
+
+@pytest.mark.parametrize("run", [1, 2, 5, 100])
+def test_word_starts_are_found_across_the_runs_of_a_scan(monkeypatch, run):
+    monkeypatch.setattr(token_files, "SCAN_BYTES", run)
+    data = np.frombuffer(b"one two,  Three<|endoftext|> 4", np.uint8)
+    assert encoder_and_library(BYTE_TOKENIZER)[0]._word_starts(data).tolist() == [3, 7, 9, 28]
+
+
+def test_the_bytes_of_a_block_stay_those_of_stored_files():
+    block = range_coder.encode_block(np.arange(300_000) ** 2 // 97 % 701, 50_257)
+    assert (len(block), zlib.crc32(block[:-4])) == (189_932, 3_869_460_353)
+
+
 @pytest.mark.parametrize("vocabulary", [1, 3, 50_257, range_coder.MAX_VOCABULARY])
 @pytest.mark.parametrize("count", [1, 2, 1001, 70_003])
 def test_blocks_decode_to_their_ids(vocabulary, count):

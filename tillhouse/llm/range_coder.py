@@ -20,6 +20,8 @@ MAGIC = b"TID1"
 HEADER = "<4sIIII"
 # Not a power of two, which would make all lanes compete for the same cache lines.
 LANE_IDS = 1000
+# Ids are turned between lane order and step order in strips of this many rows, which fit a cache.
+STRIP_ROWS = 64
 
 # A probability is a mixing weight times a frequency, each a fraction with this many bits.
 WEIGHT_BITS = 8
@@ -35,6 +37,8 @@ MIXER_STATES = 2 ** (2 * TRUST_BITS + 1)
 MIXER_LANES = 256
 # Frequencies and weights are renewed after 1, 2, 4, ... steps, and then at this interval.
 RENEWAL_STEPS = 128
+# Shifting a 32-bit integer right by this gives all bits if it is negative, and else none.
+SIGN_BIT = 31
 
 DIGIT_BITS = 32
 DIGIT_MASK = 2**DIGIT_BITS - 1
@@ -52,78 +56,112 @@ class _Model:
     Order 0 is the frequency of each id so far. Orders 1 and 2 each name the id that leads a
     running majority vote among those that followed the last id, or the last two. The weights
     depend on how far each vote leads and on whether they agree, and are learned by online EM.
+
+    Arrays with two rows hold orders 1 and 2. Conditions are masks of all or no bits, because
+    NumPy is several times slower when it mixes booleans with integers.
     """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self._counts = np.zeros(vocabulary, np.int64)
-        self._votes = (np.zeros(vocabulary, np.int32), np.zeros(PAIR_SLOTS, np.int32))
+        # The slots of order 2 come first, then those of order 1.
+        self._votes = np.zeros(PAIR_SLOTS + vocabulary, np.int32)
+        self._slots = np.repeat([[PAIR_SLOTS], [0]], lanes, axis=1)
+        self._last = np.zeros(lanes, np.int32)
         self._credit = np.full((3, MIXER_STATES), 2**WEIGHT_BITS)
-        self._contexts = (np.zeros(lanes, np.int64),) * 2
-        self._unlearned: list[list[np.ndarray]] = []
-        self._steps = 0
+        self._new_ids = np.empty((RENEWAL_STEPS, lanes), np.int32)
+        # Of the mixer's lanes since the last renewal: the state, and each order's part.
+        self._lessons = np.empty((4, RENEWAL_STEPS, min(lanes, MIXER_LANES)), np.int32)
+        self._steps = self._unlearned = 0
         self._renew()
         self._predict()
 
     def _renew(self) -> None:
         spare = 2**FREQUENCY_BITS - len(self._counts)
         smoothed = self._counts * 64 + 1
-        self._sizes = (1 + smoothed * spare // smoothed.sum()).astype(np.int32)
-        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        self._sizes = 1 + smoothed * spare // smoothed.sum()
+        self._starts = np.append(0, np.cumsum(self._sizes)).astype(np.int32)
         self._owners = None
         shares = self._credit[1:] * (2**WEIGHT_BITS - 1) // self._credit.sum(axis=0)
-        weights = [2**WEIGHT_BITS - shares.sum(axis=0), *(shares << FREQUENCY_BITS)]
-        self._weight_table = np.array(weights, np.int32)
+        self._share_table = (shares[0] << WEIGHT_BITS | shares[1]).astype(np.int32)
 
     def _predict(self) -> None:
-        self._entries = [votes.take(at) for votes, at in zip(self._votes, self._contexts)]
-        self._guesses = first, second = [entry >> TRUST_BITS for entry in self._entries]
-        self._trust = [entry & FULL_TRUST for entry in self._entries]
-        self._state = (self._trust[0] << TRUST_BITS | self._trust[1]) << 1 | (first == second)
-        self._weights = self._weight_table.take(self._state, axis=1, mode="wrap")
+        entries = self._votes.take(self._slots, mode="wrap")
+        self._guesses, self._trust = entries >> TRUST_BITS, entries & FULL_TRUST
+        agree = (self._guesses[0] == self._guesses[1]).astype(np.int32)
+        self._state = (self._trust[0] << TRUST_BITS | self._trust[1]) << 1 | agree
+        shares = self._share_table.take(self._state, mode="wrap")
+        self._weights = np.empty_like(entries)
+        np.right_shift(shares, WEIGHT_BITS, out=self._weights[0])
+        np.bitwise_and(shares, 2**WEIGHT_BITS - 1, out=self._weights[1])
+        self._base = 2**WEIGHT_BITS - self._weights[0] - self._weights[1]
+        self._weights <<= FREQUENCY_BITS
 
     def _learn(self) -> None:
-        states, *parts = map(np.concatenate, zip(*self._unlearned))
-        self._unlearned = []
+        states, *parts = self._lessons[:, : self._unlearned].astype(np.int64).reshape(4, -1)
+        for ids in self._new_ids[: self._unlearned]:
+            np.add.at(self._counts, ids.astype(np.intp), 1)
+        self._unlearned = 0
         self._credit -= self._credit >> 1
         whole = sum(parts)
         for credit, part in zip(self._credit, parts):
-            np.add.at(credit, states, (part.astype(np.int64) << WEIGHT_BITS) // whole)
+            np.add.at(credit, states, (part << WEIGHT_BITS) // whole)
         self._renew()
 
+    def _vote(self, gaps: np.ndarray, hits: np.ndarray) -> None:
+        """Trust the guesses that hit more, and the others less. One without trust is replaced."""
+        trust = self._trust + (~hits | 1)
+        unseated = trust >> SIGN_BIT
+        # This brings both -1 and one more than full trust back into range.
+        trust -= trust >> TRUST_BITS
+        entries = (self._guesses - (gaps & unseated)) << TRUST_BITS | trust
+        self._votes[self._slots.ravel()] = entries.ravel()
+
     def find(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
-        (base, one, two), (first, second) = self._weights, self._guesses
+            ids = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
+            self._owners = np.repeat(ids, self._sizes)
+        (one, two), (first, second) = self._weights, self._guesses
         # A guess's weight opens its id's interval. Without the two, order 0 alone is left.
-        past_one = points - base * self._starts.take(first) - two * (second < first)
-        past_two = points - base * self._starts.take(second) - one * (first <= second)
-        rest = points - np.minimum(np.maximum(past_one, 0), one)
-        rest -= np.minimum(np.maximum(past_two, 0), two)
-        return self._owners.take(rest // base, mode="clip")
+        past = self._starts.take(self._guesses, mode="wrap")
+        swapped = (second - first) >> SIGN_BIT
+        np.subtract(points - (two & swapped), self._base * past[0], out=past[0])
+        np.subtract(points - (one & ~swapped), self._base * past[1], out=past[1])
+        past = np.minimum(past & ~(past >> SIGN_BIT), self._weights)
+        return self._owners.take((points - past[0] - past[1]) // self._base, mode="clip")
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the interval of each lane's id. The model then moves past them."""
-        (base, one, two), (first, second) = self._weights, self._guesses
-        wide = ids.astype(np.int64)
-        hits = (ids == first, ids == second)
-        parts = (base * self._sizes.take(wide), one * hits[0], two * hits[1])
-        start = base * self._starts.take(wide) + one * (ids > first) + two * (ids > second)
-
-        for order, hit in enumerate(hits):
-            entry, trust = self._entries[order], self._trust[order]
-            unseated = ~hit & (trust == 0)
-            moved = entry + (hit & (trust < FULL_TRUST)) - ~hit
-            moved += unseated * ((ids << TRUST_BITS) - moved)
-            self._votes[order][self._contexts[order]] = moved
-        self._contexts = (wide, (self._contexts[0] * PAIR_MULTIPLIER + wide) & (PAIR_SLOTS - 1))
-        np.add.at(self._counts, wide, 1)
-        self._unlearned.append([each[:MIXER_LANES].copy() for each in (self._state, *parts)])
+        gaps = self._guesses - ids
+        passed = gaps >> SIGN_BIT
+        hits = (gaps - 1) >> SIGN_BIT ^ passed
+        before, won = self._weights & passed, self._weights & hits
+        wide = ids.astype(np.intp)
+        low = self._starts.take(wide, mode="wrap")
+        plain = self._base * (self._starts[1:].take(wide, mode="wrap") - low)
+        start = self._base * low + before[0] + before[1]
+
+        self._vote(gaps, hits)
+        np.add(wide, PAIR_SLOTS, out=self._slots[0])
+        self._slots[1] = (self._last * (PAIR_MULTIPLIER % PAIR_SLOTS) + ids) & (PAIR_SLOTS - 1)
+        self._last = self._new_ids[self._unlearned]
+        self._last[:] = ids
+        lesson = self._lessons[:, self._unlearned]
+        lesson[0], lesson[1] = self._state[:MIXER_LANES], plain[:MIXER_LANES]
+        lesson[2:] = won[:, :MIXER_LANES]
         self._steps += 1
+        self._unlearned += 1
         if self._steps.bit_count() == 1 or self._steps % RENEWAL_STEPS == 0:
             self._learn()
         self._predict()
-        return start, parts[0] + parts[1] + parts[2]
+        return start.astype(np.int64), (plain + won[0] + won[1]).astype(np.int64)
+
+
+def _transposed(ids: np.ndarray) -> np.ndarray:
+    turned = np.empty(ids.shape[::-1], np.int32)
+    for row in range(0, len(ids), STRIP_ROWS):
+        turned[:, row : row + STRIP_ROWS] = ids[row : row + STRIP_ROWS].T
+    return turned
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -136,23 +174,28 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie within a vocabulary of at most {MAX_VOCABULARY}.")
     lanes = -(-len(ids) // LANE_IDS)
-    steps = np.pad(ids.astype(np.int32), (0, -len(ids) % lanes)).reshape(lanes, -1).T.copy()
+    by_lane = np.pad(np.asarray(ids, np.int32), (0, -len(ids) % lanes)).reshape(lanes, -1)
     model, span = _Model(vocabulary, lanes), np.full(lanes, FULL_RANGE)
-    # A lane's code is the sum of all its intervals' starts, so carries can wait until the end.
-    digits = np.zeros((len(steps) + 2, lanes), np.int64)
-    upper, lower, at = digits.ravel(), digits[1:].ravel(), np.arange(lanes)
-    for step in steps:
+    # A lane's code is the sum of all its intervals' starts. They are added up between one digit
+    # and the next, and carries can wait until the end.
+    sums = np.zeros((by_lane.shape[1] + 2) * lanes, np.int64)
+    risen, at = np.zeros(lanes, np.int64), np.arange(lanes)
+    for step in _transposed(by_lane):
         start, size = model.advance(step)
         unit = span >> (WEIGHT_BITS + FREQUENCY_BITS)
-        rise, span = unit * start, unit * size
-        np.add.at(upper, at, rise >> DIGIT_BITS)
-        np.add.at(lower, at, rise & DIGIT_MASK)
-        narrow = np.flatnonzero(span < NARROW_RANGE)
+        risen += unit * start
+        span = unit * size
+        (narrow,) = (span < NARROW_RANGE).nonzero()
+        places = at[narrow]
+        sums[places], at[narrow] = risen[narrow], places + lanes
+        risen[narrow] = 0
         span[narrow] <<= DIGIT_BITS
-        at[narrow] += lanes
+    sums[at] = risen
     lengths = at // lanes + 2
-    digits = digits[: lengths.max()]
+    sums = sums.reshape(-1, lanes)[: lengths.max()]
+    digits = sums >> DIGIT_BITS
     for place in range(len(digits) - 1, 0, -1):
+        digits[place] += sums[place - 1] & DIGIT_MASK
         digits[place - 1] += digits[place] >> DIGIT_BITS
     body = (
         struct.pack(HEADER, MAGIC, len(ids), vocabulary, lanes, ids_crc32(ids))
@@ -169,9 +212,9 @@ def decode_block(block: bytes) -> np.ndarray:
     _, count, vocabulary, lanes, checksum = struct.unpack_from(HEADER, block)
     body = memoryview(block)[struct.calcsize(HEADER) :]
     lengths = np.frombuffer(body[: 2 * lanes], "<u2").astype(np.int64)
-    digits = np.frombuffer(body[2 * lanes :], "<u4").astype(np.int64)
+    digits = np.frombuffer(body[2 * lanes :], "<u4")
     at = np.cumsum(lengths) - lengths + 1
-    code = digits[at - 1] << DIGIT_BITS | digits[at]
+    code = digits[at - 1].astype(np.int64) << DIGIT_BITS | digits[at]
     model, span = _Model(vocabulary, lanes), np.full(lanes, FULL_RANGE)
     steps = np.empty((-(-count // lanes), lanes), np.int32)
     for step in steps:
@@ -180,11 +223,11 @@ def decode_block(block: bytes) -> np.ndarray:
         start, size = model.advance(step)
         code -= unit * start
         span = unit * size
-        narrow = np.flatnonzero(span < NARROW_RANGE)
-        at[narrow] += 1
+        (narrow,) = (span < NARROW_RANGE).nonzero()
+        at[narrow] = places = at[narrow] + 1
         span[narrow] <<= DIGIT_BITS
-        code[narrow] = code[narrow] << DIGIT_BITS | digits[at[narrow]]
-    ids = steps.T.ravel()[:count]
+        code[narrow] = code[narrow] << DIGIT_BITS | digits[places]
+    ids = _transposed(steps).ravel()[:count]
     if ids_crc32(ids) != checksum:
         raise CorruptBlockError("A token block is damaged: its ids fail their checksum.")
     return ids

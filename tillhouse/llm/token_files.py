@@ -12,12 +12,14 @@ import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillhouse.llm import batches, range_coder
 from tillhouse.llm.corpus import are_few, unicode_text
@@ -27,8 +29,16 @@ from tillhouse.session import materialize
 BLOCK_IDS = 4 * 2**20
 # Every slice of text is looked up in the whole memo of words, so slices are larger than usual.
 SLICE_BYTES = 6 * 2**20
+# Word starts are sought in runs of this many bytes, which fit a cache.
+SCAN_BYTES = 2**17
 # New words go to the tokenizer this many at a time, as a call costs more than a word.
 WORDS_PER_CALL = 128
+# A byte-level BPE never splits these before merging: an optional space, then Latin, Greek,
+# Cyrillic, Japanese, Chinese or Korean letters, which are letters in every version of Unicode.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſα-ωА-яぁ-んァ-ヶ一-龥가-힣]+$"
+# Plain words are merged as one long word, which this character divides if no merge involves it.
+DIVIDER = b"\0"
+PLAIN_WORDS_PER_CALL = 32
 
 _BLOCK_COLUMNS = (
     "block int, `offset` long, doc_ids array<long>, lengths array<int>, n_ids long, data binary"
@@ -43,6 +53,40 @@ _PARQUET_OPTIONS = {
 }
 
 
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
+    for text in texts.cast(pa.string()).to_pylist():
+        yield tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _PlainWords:
+    """Tokenizes words that fit `PLAIN_WORD` with the model alone, sparing them the splitter."""
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict[str, Any]) -> None:
+        self._merger = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merger.pre_tokenizer = as_bytes
+        divider = as_bytes.pre_tokenize_str(DIVIDER.decode())[0][0]
+        self._divider_id = self._merger.token_to_id(divider)
+
+        model = settings["model"]
+        by_position = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        self.is_exact = (
+            model.get("type") == "BPE"
+            and not any(map(model.get, by_position))
+            and [token for token in model["vocab"] if divider in token] == [divider]
+            and not any(each["content"].isalpha() for each in settings["added_tokens"])
+        )
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """One list of ids per word."""
+        data, bounds = batches.raw_bytes(pc.binary_join_element_wise(words, b"", DIVIDER))
+        runs = batches.cut_bytes(data, np.append(bounds[:-1:PLAIN_WORDS_PER_CALL], len(data)))
+        ids = np.fromiter(chain.from_iterable(_tokenize(self._merger, runs)), np.int32)
+        ends = np.flatnonzero(ids == self._divider_id)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, ends))
+
+
 class TextEncoder:
     """The ids that a `tokenizers` definition gives to whole texts, without special tokens.
 
@@ -68,35 +112,47 @@ class TextEncoder:
             and not any(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added)
             and not any(" " in each["content"] for each in added)
         )
+        self._plain = _PlainWords(self._tokenizer, settings)
         self._memo = batches.WordMemo(self._encode_words)
         self._token_bytes = np.zeros(self.vocabulary, np.int32)
         self._token_bytes[list(tokens.values())] = [len(token) for token in tokens]
-        self._opens_word = np.arange(256) > ord(" ")
         # In UTF-8, all white space beyond ASCII begins with one of these bytes.
-        self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
-        self._ends_letters = np.ones(256, bool)
+        self._never_opening, self._never_ending = {0xC2, 0xE1, 0xE2, 0xE3}, set()
         for each in added:
             content = each["content"].encode()
             self._token_bytes[each["id"]] = len(content)
-            self._opens_word[content[0]] = self._ends_letters[list(content)] = False
+            self._never_opening.add(content[0])
+            self._never_ending.update(byte for byte in content if byte < ord("A"))
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(data[1:-1] < ord("A"))
-        before, here, after = (data[shift:].take(places) for shift in range(3))
-        opens = (here == ord(" ")) & self._opens_word.take(after)
-        return places[opens | self._is_letter.take(before) & self._ends_letters.take(here)] + 1
+    def _starts_in(self, data: np.ndarray) -> np.ndarray:
+        before, here, after = data[:-2], data[1:-1], data[2:]
+        opens = (here == ord(" ")) & (after > ord(" "))
+        for byte in self._never_opening:
+            opens &= after != byte
+        lower = before | 0x20
+        ends = (lower >= ord("a")) & (lower <= ord("z")) & (here < ord("A"))
+        for byte in self._never_ending:
+            ends &= here != byte
+        return np.flatnonzero(opens | ends) + 1
 
-    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
-        for text in texts.cast(pa.string()).to_pylist():
-            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        runs = range(0, len(data) + 1, SCAN_BYTES)
+        return np.concatenate([self._starts_in(data[at : at + SCAN_BYTES + 2]) + at for at in runs])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        matches = pc.match_substring_regex(words.cast(pa.string()), PLAIN_WORD)
+        is_plain = np.asarray(matches) & self._plain.is_exact
+        routes = ((self._plain.encode, is_plain), (self._split_and_encode, ~is_plain))
+        ids = [encode(words.filter(chosen)) for encode, chosen in routes if chosen.any()]
+        in_order = pc.inverse_permutation(np.argsort(~is_plain, stable=True))
+        return pa.concat_arrays(ids).take(in_order)
+
+    def _split_and_encode(self, words: pa.Array) -> pa.ListArray:
         data, bounds = batches.raw_bytes(words)
         joins = np.isin(bounds[:-1], self._word_starts(data), kind="table") & (np.diff(bounds) > 1)
         joins[::WORDS_PER_CALL] = False
         phrases = batches.cut_bytes(data, np.append(bounds[:-1][~joins], len(data)))
-        ids = np.fromiter(chain.from_iterable(self._tokenize(phrases)), np.int32)
+        ids = np.fromiter(chain.from_iterable(_tokenize(self._tokenizer, phrases)), np.int32)
         offsets = np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
@@ -104,7 +160,7 @@ class TextEncoder:
         """One list of ids per text."""
         if self._by_word:
             return self._memo.ids_of(texts, self._word_starts)
-        return pa.array(list(self._tokenize(texts)), batches.ID_LISTS)
+        return pa.array(list(_tokenize(self._tokenizer, texts)), batches.ID_LISTS)
 
 
 def _in_blocks(tokenized: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:

@@ -258,6 +258,14 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark):
     assert session.conf.get(OPEN_FILES_SETTING) == "3"
 
 
+def test_the_guard_builds_a_large_warehouse_without_shuffling_its_orders(spark, store, as_if_large):
+    build = partial(load.load_history, history=scattered_orders(spark, 90_000, tasks=2))
+    with logged_events(spark) as events:
+        assert load.ensure_warehouse(store, build)
+    assert [store.read(t.name).count() for t in (FACT_ORDERS, DIM_CUSTOMERS)] == [90_000, 100]
+    assert rows_shuffled(events) < 300
+
+
 def test_upserting_the_same_products_again_keeps_even_their_load_times(spark, store, shop):
     products = extract.saved_products(spark, shop).dropna(subset=["product_name"])
     updates.upsert_products(store, products)

@@ -42,10 +42,14 @@ def logged_events(spark):
             events += map(json.loads, lines)
 
 
+def task_figures(events, group, name):
+    """One of Spark's metrics, for each task of some logged events."""
+    return [each["Task Metrics"][group][name] for each in events if "Task Metrics" in each]
+
+
 def rows_shuffled(events):
     """How many rows the tasks of some logged events wrote to shuffles."""
-    metrics = (each["Task Metrics"] for each in events if "Task Metrics" in each)
-    return sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
+    return sum(task_figures(events, "Shuffle Write Metrics", "Shuffle Records Written"))
 
 
 @contextmanager

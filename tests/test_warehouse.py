@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, frame, orders_of, rows_of
 from tests.comparison import assert_same_rows, run_in_duckdb
 from tests.odd_shop import land_odd_shop
-from tests.scan_log import logged_events, rows_shuffled
+from tests.scan_log import logged_events, rows_shuffled, task_figures
 from tillhouse.models.returns import return_risk
 from tillhouse.operators import cohorts, forecast, quality, rfm, sales
 from tillhouse.operators.customers import customer_profiles
@@ -21,7 +21,14 @@ from tillhouse.operators.records import conform
 from tillhouse.plans.ingestion_sql import EXTRACT_TO_STAGING
 from tillhouse.plans.warehouse import run_manifest
 from tillhouse.plans.warehouse_sql import BUILD_WAREHOUSE
-from tillhouse.schemas import CUSTOMER, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDER
+from tillhouse.schemas import (
+    CUSTOMER,
+    CUSTOMER_ATTRIBUTES,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_ORDERS,
+    ORDER,
+)
 from tillhouse.session import OPEN_FILES_SETTING, unsorted_writes
 from tillhouse.sources.landing import read_orders
 from tillhouse.sources.store import MissingTableError
@@ -266,6 +273,43 @@ def test_the_guard_builds_a_large_warehouse_without_shuffling_its_orders(spark,
     assert rows_shuffled(events) < 300
 
 
+def with_buyers(orders, customer_id):
+    """`scattered_orders` with other customers, whose attributes vary and are at times missing."""
+    attributes = {}
+    for place, name in enumerate(CUSTOMER_ATTRIBUTES):
+        value = F.nullif((F.col("order_id").cast("long") + place) % 7, F.lit(0))
+        attributes[name] = F.concat(F.lit(name), value.cast("string"))
+    return orders.withColumns({"customer_id": customer_id, **attributes})
+
+
+def test_the_guard_needs_little_disk_for_a_long_history_of_rare_buyers(spark, store, as_if_large):
+    count = 1_100_000
+    buyer = F.col("order_id").cast("long") % (count // 2)
+    history = with_buyers(scattered_orders(spark, count, tasks=2), buyer)
+    with logged_events(spark) as events:
+        assert load.ensure_warehouse(store, partial(load.load_history, history=history))
+    assert [store.read(t.name).count() for t in (FACT_ORDERS, DIM_CUSTOMERS)] == [count, count // 2]
+    shuffled = sum(task_figures(events, "Shuffle Write Metrics", "Shuffle Bytes Written"))
+    written = sum(task_figures(events, "Output Metrics", "Bytes Written"))
+    assert shuffled < 45 * count
+    assert written < 16 * count
+
+
+@pytest.mark.parametrize("reseller_share", [0, 0.5])
+def test_profiles_are_the_same_when_no_task_gets_more_orders_than_it_can_sort(
+    spark, as_if_large, reseller_share
+):
+    number = F.col("order_id").cast("long")
+    buyer = F.when(number % 10 < 10 * reseller_share, -1).when(number % 11 > 0, number % 4001)
+    orders = with_buyers(scattered_orders(spark, 20_000, tasks=2), buyer)
+    unnumbered = orders.where(number < 50).withColumn("order_id", F.lit(None).cast("string"))
+    orders = orders.union(orders.where(number < 500)).union(unnumbered)
+    with logged_events(spark) as events:
+        found = rows_of(customer_profiles(orders, orders_per_task=400))
+    assert found == rows_of(customer_profiles(orders))
+    assert max(task_figures(events, "Shuffle Read Metrics", "Total Records Read")) < 600
+
+
 def test_upserting_the_same_products_again_keeps_even_their_load_times(spark, store, shop):
     products = extract.saved_products(spark, shop).dropna(subset=["product_name"])
     updates.upsert_products(store, products)

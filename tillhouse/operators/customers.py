@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import measures
+from tillhouse.operators.joins import HotKeys
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.schemas import CUSTOMER_ATTRIBUTES
+from tillhouse.sizing import fits_broadcast
+
+# A task sorts the orders whose customers it profiles. So many take about 200 MB of its memory.
+ORDERS_PER_TASK = 1_000_000
 
 
 def without_guests(orders: DataFrame) -> DataFrame:
@@ -37,23 +43,33 @@ def _first_attribute(name: str, order_id: str) -> list[Column]:
     return [first[name].alias(name), first["order_id"].alias(f"{name}_order_id")]
 
 
-def customer_profiles(orders: DataFrame) -> DataFrame:
+def _profiles(orders: DataFrame) -> DataFrame:
+    attributes = (_first_attribute(name, "order_id") for name in CUSTOMER_ATTRIBUTES)
+    return orders.groupBy("customer_id").agg(
+        *chain.from_iterable(attributes),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        measures.total_orders(),
+        F.sum("amount").cast("double").alias("total_spend"),
+    )
+
+
+def customer_profiles(orders: DataFrame, orders_per_task: int = ORDERS_PER_TASK) -> DataFrame:
     """The rows of the customer dimension.
 
     Each attribute is the customer's first non-null value in booking order, that is by `order_id`.
+
+    More than `orders_per_task` orders are first dealt out by customer, to tasks that can sort them
+    without spilling. A file of a long history seldom holds a customer twice, so its partial
+    profiles would outweigh its orders. Only the very largest buyers are reduced where they lie.
     """
-    attributes = (_first_attribute(name, "order_id") for name in CUSTOMER_ATTRIBUTES)
-    return (
-        without_guests(orders)
-        .groupBy("customer_id")
-        .agg(
-            *chain.from_iterable(attributes),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            measures.total_orders(),
-            F.sum("amount").cast("double").alias("total_spend"),
-        )
-    )
+    purchases = without_guests(orders)
+    if fits_broadcast(orders) or (count := orders.count()) <= orders_per_task:
+        return _profiles(purchases)
+    tasks = max(ceil(count / orders_per_task), orders.sparkSession.sparkContext.defaultParallelism)
+    ordinary, heavy = HotKeys(purchases, ["customer_id"], tasks).apart(purchases)
+    profiles = _profiles(ordinary.repartition(tasks, "customer_id"))
+    return profiles if heavy is None else profiles.unionByName(_profiles(heavy))
 
 
 def combine_profiles(profiles: DataFrame, *more_aggregates: Column) -> DataFrame:

@@ -25,12 +25,14 @@ class HotKeys:
     """The join keys that hold too many of some rows for one task.
 
     They are found on first use and remembered, so several joins can share one look at the data.
-    `rows` may be any table whose keys are spread like those of the rows to be joined.
+    `rows` may be any table whose keys are spread like those of the rows to be joined. `tasks` is
+    how many tasks will share the rows, if not as many as the session gives to a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, on: Sequence[str], tasks: int | None = None) -> None:
         self.on = list(on)
         self._rows = rows
+        self._tasks = tasks
 
     @cached_property
     def _pieces(self) -> DataFrame | None:
@@ -41,7 +43,7 @@ class HotKeys:
         """
         if fits_broadcast(self._rows):
             return None
-        partitions = shuffle_partitions(self._rows.sparkSession)
+        partitions = self._tasks or shuffle_partitions(self._rows.sparkSession)
         profiled = self._rows.select(self.on).sample(PROFILED_SHARE, seed=0)
         counts = profiled.groupBy(F.xxhash64(*self.on).alias("_key_hash")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()

@@ -48,6 +48,8 @@ class FileFormat:
 
 FORMATS = {
     "parquet": FileFormat("parquet"),
+    # Ids and names outgrow Parquet's dictionaries in a large table, and Snappy packs them poorly.
+    "compact_parquet": FileFormat("parquet", {"compression": "zstd"}),
     # In a sorted file, a filter on a range skips the other pages by their statistics.
     "sorted_parquet": FileFormat("parquet", {"parquet.page.row.count.limit": "1024"}),
     "json": FileFormat("json"),

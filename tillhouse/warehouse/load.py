@@ -64,13 +64,13 @@ def _reload(
 ) -> DataFrame:
     """Replace a table with conformed rows. Notes on earlier updates no longer apply to it."""
     release.withdraw(table.changes_name)
-    return release.replace(table.name, conform(rows, table), partition_by=partition_by)
+    return release.replace(table.name, conform(rows, table), "compact_parquet", partition_by)
 
 
 def write_fact(release: Release, orders: DataFrame) -> DataFrame:
     """Replace the order fact with orders that are known to keep its rules.
 
-    Shuffled orders take about five times the space of stored ones, so a large table is shuffled
+    Shuffled orders take several times the space of stored ones, so a large table is shuffled
     only to avoid small files.
     """
     if fits_broadcast(orders) or _needs_gathering(orders):

@@ -5,12 +5,15 @@ from datetime import date
 
 import pytest
 
-from tests.builders import orders_of
+from tests.builders import NOON, frame, orders_of, rows_of
 from tests.conftest import using_settings
 from tests.scan_log import rows_scanned
 from tillhouse import sizing
+from tillhouse.operators.carts import flatten_carts
 from tillhouse.operators.filters import OrderFilter
 from tillhouse.plans import customers, experiments, ingestion, sales, shoppers, warehouse
+from tillhouse.session import materialize
+from tillhouse.sources.landing import decode_cart_responses
 from tillhouse.warehouse import load
 
 
@@ -116,3 +119,14 @@ def test_packed_rows_are_shared_out_only_while_they_would_leave_cores_idle(
 
 def test_filtering_parsed_lines_does_not_parse_them_again(plan_of):
     assert plan_of(warehouse.read_staged_orders).count("from_csv(") == 1
+
+
+def test_flattening_carts_decodes_each_response_once(spark, explain):
+    # Made-up responses: a sound one that comes twice, then empty and deliberately broken ones.
+    sound = '{"carts": [null, {"id": 1}, {"products": [{"productId": 4}, null, {}]}]}'
+    bodies = [sound, sound, '{"carts": []}', '{"carts": null}', '{"carts": [', "", None]
+    responses = materialize(frame(spark, "product_pages", [(1, NOON, body) for body in bodies]))
+    pages = decode_cart_responses(responses)
+    lines = flatten_carts(pages)
+    assert rows_of(lines.drop("cart_date")) == [(None, 0, None, 1)] * 2 + [(None, 0, 4, 1)] * 2
+    assert explain(lines).count("parseJson") == explain(pages).count("parseJson") > 0

build_from_responses: decode each cart response once

Symptom: Reading the raw cart responses was the costliest stage of a build, with its longest task.
Evidence: Spark put a not-empty filter ahead of the explode and copied the JSON decoding into it, so each body was parsed three times: 14.1 of 79.4 task CPU seconds in the event log, on 10,000 cart pages and 400,000 order messages.
Fix: flatten_carts explodes the carts with explode_outer, which needs no such filter; pages without carts still give no lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 813 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2539 -> 2067 s, shuffle 4.81 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 13.02 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 932 -> 605 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.14 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -30,8 +30,10 @@ def flatten_carts(pages: DataFrame) -> DataFrame:
     A missing user is 0 and a missing quantity 1.
     """
     item = F.col("item")
+    # Before a plain explode Spark filters out the pages without carts, and decodes each raw
+    # response twice more to do so. Such a page has no items, and so gives no line either way.
     return (
-        pages.select("fetched_at", F.explode("carts").alias("cart"))
+        pages.select("fetched_at", F.explode_outer("carts").alias("cart"))
         .select(
             F.col("cart.id").alias("cart_id"),
             F.coalesce("cart.user_id", F.lit(0)).alias("user_id"),

@@ -7,12 +7,15 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, frame, orders_of, rows_of
 from tests.comparison import assert_same_rows, run_in_duckdb
+from tests.conftest import using_settings
 from tests.odd_shop import land_odd_shop
-from tests.scan_log import logged_events, rows_shuffled, task_figures
+from tests.scan_log import logged_events, rows_scanned, rows_shuffled, task_figures
 from tillhouse.models.returns import return_risk
 from tillhouse.operators import cohorts, forecast, quality, rfm, sales
 from tillhouse.operators.customers import customer_profiles
@@ -36,6 +39,9 @@ from tillhouse.warehouse import dashboard, derived, export, extract, load, updat
 
 STAR = (FACT_ORDERS, DIM_PRODUCTS, DIM_CUSTOMERS)
 
+# By default a plan gives only the first hundred characters of a location.
+WHOLE_LOCATIONS = {"spark.sql.maxMetadataStringLength": "2000"}
+
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
@@ -87,6 +93,30 @@ def test_the_manifest_agrees_with_figures_worked_out_from_the_landed_tables(spar
     assert recorded["load", "total_revenue"] == str(sum(month[2] for month in months))
 
 
+@pytest.mark.parametrize("messages", ["true", "product_id IS NULL", "order_id IS NULL", "false"])
+def test_the_extract_knows_what_it_staged_without_reading_it_back(spark, store, landed, messages):
+    feed = landed.order_feed.union(landed.order_feed).where(messages)
+    with using_settings(spark, WHOLE_LOCATIONS), rows_scanned(spark) as scanned:
+        totals = extract.run_extract(replace(landed, order_feed=feed), store).first()
+    assert scanned and not [location for location in scanned if "/staged_" in location]
+    amounts = rows_of(store.read(extract.STAGED_ORDERS), "amount")
+    assert totals.asDict() == {
+        "product_count": store.read(extract.STAGED_PRODUCTS).count(),
+        "cart_line_count": store.read(extract.STAGED_CARTS).count(),
+        "order_count": len(amounts),
+        "total_revenue": sum(amount or 0 for (amount,) in amounts),
+    }
+
+
+def test_a_fitted_model_can_still_be_applied_after_an_extract(spark, store, landed):
+    extract.run_extract(landed, store)
+    examples = spark.range(4).select(
+        (F.col("id") % 2).alias("label"), array_to_vector(F.array("id")).alias("features")
+    )
+    model = LogisticRegression(maxIter=1).fit(examples)
+    assert len(rows_of(model.transform(examples), "prediction")) == 4
+
+
 def test_a_reload_leaves_no_stale_months(spark, store, history):
     load.load_history(store, history)
     load.load_history(store, orders_of(spark, [{"customer_id": 500}]))

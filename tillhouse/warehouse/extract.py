build_from_responses: count staged rows while writing them

Symptom: The extract read all three staged CSV tables back, only to put their counts and revenue in the manifest.
Evidence: With 400,000 order messages those scans were 901,926 of the build's 5,370,343 rows read, and 75 MB of CSV.
Fix: The figures are observed during the writes. The writes run in copies of the session, because an Observation would stop the caller's session from applying fitted MLlib models.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 813 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2539 -> 2067 s, shuffle 4.81 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 13.02 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 932 -> 605 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.14 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.operators import catalogue
 from tillhouse.operators.carts import flatten_carts
 from tillhouse.operators.orders import enrich_orders
-from tillhouse.schemas import CART_LINE
+from tillhouse.schemas import CART_LINE, LONG, record
 from tillhouse.session import concurrently, constant_rows
 from tillhouse.sizing import spread_over_cores
 from tillhouse.sources import landing
 from tillhouse.sources.landing import read_if_landed, read_table
 from tillhouse.sources.store import MissingTableError, Release, TableStore
+from tillhouse.sources.tally import Tally
 
 SNAPSHOT = "catalogue_snapshot"
 STAGED_PRODUCTS = "staged_products"
@@ -117,15 +118,18 @@ def read_catalogue(
     raise MissingTableError(f"No usable catalogue response, and no snapshot in {store.root}.")
 
 
-def stage(release: Release, name: str, rows: DataFrame) -> DataFrame:
+def stage(release: Release, name: str, rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     """Write `rows` as CSV with a header, and return them as read back from the files."""
-    return release.replace(name, rows, "staging_csv")
+    return release.replace(name, tally.watch(rows) if tally else rows, "staging_csv")
 
 
-def stage_cart_lines(release: Release, pages: DataFrame | None) -> DataFrame:
+def stage_cart_lines(
+    release: Release, pages: DataFrame | None, tally: Tally | None = None
+) -> DataFrame:
     """Stage the lines of the fetched carts and return them. Without any, no file is written."""
     if pages is not None and not flatten_carts(pages).isEmpty():
-        return stage(release, STAGED_CARTS, flatten_carts(spread_over_cores(pages, "page_id")))
+        lines = flatten_carts(spread_over_cores(pages, "page_id"))
+        return stage(release, STAGED_CARTS, lines, tally)
     release.withdraw(STAGED_CARTS)
     return constant_rows(release.store.spark, [], CART_LINE)
 
@@ -138,24 +142,22 @@ def run_extract(landed: LandedData, store: TableStore) -> DataFrame:
     fetched = read_catalogue(store, landed.product_pages, landed.product_snapshot)
     products = fetched.cleaned(landed.category_map)
     orders = enrich_orders(landed.order_feed, products, landed.city_geography)
+    product_tally = Tally(product_count=F.count("*"))
+    line_tally = Tally(cart_line_count=F.count("*"))
+    order_tally = Tally(order_count=F.count("*"), total_revenue=F.sum("amount"))
     with store.release() as release:
-        staged_products, staged_lines, staged_orders = concurrently(
+        concurrently(
             store.spark,
-            lambda: stage(release, STAGED_PRODUCTS, products),
-            lambda: stage_cart_lines(release, landed.cart_pages),
-            lambda: stage(release, STAGED_ORDERS, orders),
+            lambda: stage(release, STAGED_PRODUCTS, products, product_tally),
+            lambda: stage_cart_lines(release, landed.cart_pages, line_tally),
+            lambda: stage(release, STAGED_ORDERS, orders, order_tally),
         )
-    totals = staged_orders.agg(
-        staged_products.agg(F.count("*")).scalar().alias("product_count"),
-        staged_lines.agg(F.count("*")).scalar().alias("cart_line_count"),
-        F.count("*").alias("order_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("total_revenue"),
-    )
-    counted = totals.first()
+    totals = product_tally.totals() | line_tally.totals() | order_tally.totals()
     store.manifest.update(
         extracted_at=datetime.now(UTC).isoformat(),
         source=landed.origin,
         catalogue=fetched.read_from,
-        **counted.asDict(),
+        **totals,
     )
-    return constant_rows(store.spark, [counted], totals.schema)
+    layout = record(**dict.fromkeys(totals, LONG))
+    return constant_rows(store.spark, [tuple(totals.values())], layout)

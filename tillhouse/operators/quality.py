build_from_responses: stop screening rows again for every reader

Symptom: Every use of the screened orders or products read all of them and repeated the join for duplicate keys.
Evidence: With 400,000 order messages the 223,256 screened orders were read six times, and the lists of repeated keys were broadcast seven times.
Fix: Screening stores sound and faulty rows apart, and joins only if some key repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 813 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.13 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2539 -> 2067 s, shuffle 4.81 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 13.02 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 932 -> 605 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.14 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,7 +13,7 @@ from tillhouse.functions import measures
 from tillhouse.functions.labels import CRORE
 from tillhouse.operators.joins import join_lookup
 from tillhouse.schemas import WarehouseTable
-from tillhouse.session import materialize
+from tillhouse.session import materialize, unsorted_writes
 
 
 def lacks_required(table: WarehouseTable) -> Column:
@@ -21,6 +21,14 @@ def lacks_required(table: WarehouseTable) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in (table.key, *table.required)))
 
 
+def _stored_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows without a `reason` and those with one. Reading either kind skips the other."""
+    with unsorted_writes(rows.sparkSession):
+        stored = materialize(rows.withColumn("_sound", F.col("reason").isNull()), "_sound")
+    is_sound = F.col("_sound")
+    return stored.where(is_sound).drop("_sound"), stored.where(~is_sound).drop("_sound")
+
+
 def screen(
     rows: DataFrame, table: WarehouseTable, sequence: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -33,25 +41,25 @@ def screen(
     reason = F.col("reason")
     given = reason if "reason" in rows.columns else F.lit(None).cast("string")
     missing = F.when(lacks_required(table), "missing_required")
-    checked = materialize(rows.withColumn("reason", F.coalesce(given, missing)))
+    sound, faulty = _stored_apart(rows.withColumn("reason", F.coalesce(given, missing)))
 
     # Only the keys are shuffled. Few repeat, so the wide rows can usually stay where they are.
     repeated = materialize(
-        checked.where(reason.isNull())
-        .groupBy(table.key)
+        sound.groupBy(table.key)
         .agg(F.count("*").alias("_copies"), F.max(sequence or F.lit(0)).alias("_last"))
         .where(F.col("_copies") > 1)
     )
+    if repeated.isEmpty():
+        return sound.drop("reason"), faulty
     if sequence:
         repeat = F.when(F.col(sequence) < F.col("_last"), "superseded")
     else:
         repeat = F.when(F.col("_copies").isNotNull(), "duplicate_key")
     screened = (
-        join_lookup(checked, repeated, [table.key])
-        .withColumn("reason", F.coalesce(reason, repeat))
-        .select(checked.columns)
+        join_lookup(sound, repeated, [table.key]).withColumn("reason", repeat).select(sound.columns)
     )
-    return screened.where(reason.isNull()).drop("reason"), screened.where(reason.isNotNull())
+    rejected = faulty.unionByName(screened.where(reason.isNotNull()))
+    return screened.where(reason.isNull()).drop("reason"), rejected
 
 
 def duplicate_count(key: str) -> Column:
